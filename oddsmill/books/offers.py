@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oddsmill import schemas
 from oddsmill.catalogue.entries import LIQUID_VOLUME
 from oddsmill.functions.ladders import fill, levels
+from oddsmill.operators.joins import even_join
 from oddsmill.sources.replies import market_items, newest_per_market
 
 ACTIVE = "ACTIVE"
@@ -70,7 +71,7 @@ def home_depth(books: DataFrame, matches: DataFrame, volume: float = LIQUID_VOLU
         .where((F.col("total_matched") > volume) & F.col("home").isNotNull())
         .selectExpr("market_id", "home.ex.availableToBack AS back", "home.ex.availableToLay AS lay")
     )
-    return _by_level(ladders.join(matches, "market_id"), REPORT_LEVELS).selectExpr(
+    return _by_level(even_join(ladders, matches, ["market_id"]), REPORT_LEVELS).selectExpr(
         "level",
         "back.price AS backs",
         "back.size AS backs_sizes",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill import schemas
+from oddsmill.operators.joins import even_join
 from oddsmill.operators.ordering import number_rows
 from oddsmill.sources.replies import market_items, newest_per_market
 
@@ -43,10 +44,8 @@ def is_match_odds() -> Column:
 def replies_for_markets(entries: DataFrame, markets: DataFrame) -> DataFrame:
     """The newest entry of each match-odds market among distinct ``markets``, as its own reply."""
     latest = newest_per_market(entries, "response_id", "fetched_at", "market_type", "item")
-    return (
-        latest.where(is_match_odds())
-        .join(markets, "market_id", "left_semi")
-        .selectExpr("response_id", "fetched_at", "to_json(struct(array(item) AS result)) AS body")
+    return even_join(latest.where(is_match_odds()), markets, ["market_id"], "left_semi").selectExpr(
+        "response_id", "fetched_at", "to_json(struct(array(item) AS result)) AS body"
     )
 
 
@@ -91,4 +90,4 @@ def lookup_requests(slots: DataFrame) -> DataFrame:
 def with_known_flag(markets: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``known`` to distinct ``markets``: whether any reply already has an entry for it."""
     known = entries.select("market_id").distinct().withColumn("known", F.lit(True))
-    return markets.join(known, "market_id", "left").fillna({"known": False})
+    return even_join(markets, known, ["market_id"], "left").fillna({"known": False})

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import iso_seconds
+from oddsmill.operators.joins import even_join
 from oddsmill.sources.replies import newest_per_market
 from oddsmill.sources.tables import Table
 
@@ -62,9 +63,10 @@ def upsert_runners(table: Table, update: DataFrame) -> DataFrame:
         .when(old.dropFields("as_of") != new.dropFields("as_of"), "updated")
         .otherwise("kept")
     )
+    before = stored.select(*_KEY, F.struct(*details).alias("old"))
+    after = update.select(*_KEY, F.struct(*details).alias("new"))
     merged = (
-        stored.select(*_KEY, F.struct(*details).alias("old"))
-        .join(update.select(*_KEY, F.struct(*details).alias("new")), _KEY, "full")
+        even_join(before, after, _KEY, "full")
         .withColumn("action", action)
         .withColumn("row", F.when(F.col("action") == "kept", old).otherwise(new))
     )

@@ -20,28 +20,45 @@ from oddsmill.session import materialize
 _SIDES = {"back": "batb", "lay": "batl"}
 
 
-def price_events(messages: DataFrame) -> DataFrame:
-    """Ticks that have a market and a time, with ``reset_at`` set on those of an image.
-
-    An image that lists a market without runners still resets it, as a row with a null ``id``.
-    """
-    changes = runner_changes(messages, keep_empty_markets=True).where(
+def _timed_changes(messages: DataFrame) -> DataFrame:
+    """Runner changes with a market and a time; an image without runners gives a null ``id``."""
+    return runner_changes(messages, keep_empty_markets=True).where(
         "market_id IS NOT NULL AND timestamp IS NOT NULL AND (id IS NOT NULL OR is_image)"
     )
-    reset_at = F.when(F.col("is_image"), F.col("timestamp"))
-    return merge_changes(changes, "is_image").withColumn("reset_at", reset_at)
 
 
-def event_states(events: DataFrame) -> DataFrame:
-    """Each price event as the runner state that it alone would lead to."""
-    return events.select(
-        *RUNNER_KEY,
-        *(_offer(side).alias(side) for side in _SIDES),
-        F.col("timestamp").alias("last_timestamp"),
-        "reset_at",
+def _priced_ticks(messages: DataFrame) -> DataFrame:
+    """Ticks in which a side without odds counts as not sent."""
+    return merge_changes(_timed_changes(messages), "is_image").withColumns(
+        {side: F.when(entry_odds(F.col(side)).isNotNull(), F.col(side)) for side in _SIDES}
     )
 
 
+def _states(changes: DataFrame) -> DataFrame:
+    offers = (_offer(side).alias(side) for side in _SIDES)
+    times = (F.col("timestamp").alias("last_timestamp"), _reset_time().alias("reset_at"))
+    return merge_states(changes.select(*RUNNER_KEY, *offers, *times))
+
+
+def latest_offers(messages: DataFrame) -> DataFrame:
+    """Each runner's state: per side, the last entry that has odds."""
+    return _states(_priced_ticks(messages))
+
+
+def latest_entries(messages: DataFrame) -> DataFrame:
+    """Like :func:`latest_offers`, but keeping a last entry even if it :func:`lacks_odds`.
+
+    These states can be merged across any split of the messages, even one between two copies of
+    the same tick.
+    """
+    return _states(_timed_changes(messages))
+
+
+def lacks_odds() -> Column:
+    """Whether a state holds an entry that was cut off before its odds."""
+    return F.least(*(F.array_size(f"{side}.entry") for side in _SIDES)) < 2
+
+
 def merge_states(states: DataFrame) -> DataFrame:
     """Combine runner states in any order or grouping, dropping runners that an image omitted."""
     latest = states.groupBy(*RUNNER_KEY).agg(
@@ -61,15 +78,14 @@ def standing_prices(states: DataFrame) -> DataFrame:
 
 def prices_at(messages: DataFrame, instant: int) -> DataFrame:
     """Every runner's standing best prices at an instant in epoch milliseconds."""
-    events = price_events(messages.where(F.col("pt") <= instant))
-    return standing_prices(merge_states(event_states(events)))
+    return standing_prices(latest_offers(messages.where(F.col("pt") <= instant)))
 
 
 def two_sided_quotes(messages: DataFrame) -> DataFrame:
     """Every tick with both sides as they stood after it, and the age of each side."""
     events = scan(
-        materialize(price_events(messages)),
-        {"reset_at": running_max(F.col("reset_at"))},
+        materialize(_priced_ticks(messages)),
+        {"reset_at": running_max(_reset_time())},
         keys=["market_id"],
         order=["timestamp", ~F.col("is_image")],
         segment=time_segment(),
@@ -89,11 +105,12 @@ def two_sided_quotes(messages: DataFrame) -> DataFrame:
 
 
 def _offer(side: str) -> Column:
-    """A tick's side if it is priced, as a struct that sorts in tick order."""
-    entry = F.col(side)
-    return F.when(
-        entry_odds(entry).isNotNull(), F.struct("timestamp", "image", entry.alias("entry"))
-    )
+    """A side, if it was sent, as a struct that sorts in tick order."""
+    return F.expr(f"if({side} IS NULL, NULL, struct(timestamp, image, {side} AS entry))")
+
+
+def _reset_time() -> Column:
+    return F.expr("if(is_image, timestamp, NULL)")
 
 
 def _survives(timestamp: Column) -> Column:

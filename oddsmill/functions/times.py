@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from oddsmill.settings import EARLIEST_TIME, LATEST_TIME
+
 SECOND_MS = 1_000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -15,9 +17,6 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 LOCAL_OFFSET_HOURS = 8
 """Hours by which the reporting clock is ahead of UTC."""
 
-PLAUSIBLE_SECONDS = (1_700_000_000, 1_800_000_000)
-"""Half-open range of believable epoch seconds, from 2023-11-14 to 2027-01-15."""
-
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _LARGEST_TIMESTAMP_MS = 9 * 10**15
 _ISO_TIME = r"\A\d\d(\d\d)-(\d\d)-(\d\d)T(\d\d:\d\d):\d\d\.\d\d\dZ\z"
@@ -33,16 +32,19 @@ def ceil_to(value: Column, step: int) -> Column:
     return value + F.pmod(-value, F.lit(step))
 
 
+def _is_believable(value: Column, units_per_second: int) -> Column:
+    earliest, latest = EARLIEST_TIME.get(), LATEST_TIME.get()
+    return (value >= earliest * units_per_second) & (value < latest * units_per_second)
+
+
 def is_epoch_millis(value: Column) -> Column:
     """Whether a number is a believable time in epoch milliseconds."""
-    low, high = PLAUSIBLE_SECONDS
-    return (value >= low * SECOND_MS) & (value < high * SECOND_MS)
+    return _is_believable(value, SECOND_MS)
 
 
 def is_epoch(value: Column) -> Column:
     """Whether a number is a believable time in either epoch seconds or milliseconds."""
-    low, high = PLAUSIBLE_SECONDS
-    return ((value >= low) & (value < high)) | is_epoch_millis(value)
+    return _is_believable(value, 1) | is_epoch_millis(value)
 
 
 def iso_millis(text: Column) -> Column:

@@ -23,7 +23,8 @@ def _runners(inputs: Inputs, as_of: int = LOAD_TIME) -> DataFrame:
 
 
 def _wide(inputs: Inputs, as_of: int) -> DataFrame:
-    return wide.wide_rows(to_ticks(parse_messages(inputs.feed_lines())), _runners(inputs, as_of))
+    ticks = to_ticks(parse_messages(inputs.feed_lines()))
+    return wide.wide_rows(ticks, wide.runner_index(_runners(inputs, as_of)))
 
 
 def _history_copy(inputs: Inputs) -> Table:

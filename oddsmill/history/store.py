@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from oddsmill.feed.ticks import best_prices
 from oddsmill.functions.times import DAY_MS, SECOND_MS, wall_clock
-from oddsmill.history.wide import left_waiting, wide_rows
+from oddsmill.history.wide import left_waiting, runner_index, wide_rows
 from oddsmill.operators.joins import lookup, missing_from, overlapping
 from oddsmill.schemas import TICK_KEY
-from oddsmill.session import materialize
+from oddsmill.session import concurrently, materialize
 from oddsmill.sources.tables import Table
 
 VOLUME_KEY = ("mkt_id", "total_matched", "change_time")
@@ -21,6 +21,11 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("change_date", F.col("change_time").cast("date"))
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Bring scattered rows together by day, for few files; a huge day still gets many tasks."""
+    return rows.hint("rebalance", "change_date")
+
+
 def import_history(history: Table, rows: DataFrame) -> None:
     """Start the stored history from existing wide rows, exactly as they are."""
     history.replace(_dated(rows))
@@ -33,7 +38,7 @@ def merge_unseen(history: Table, batch: DataFrame) -> DataFrame:
     batch is read twice, so materialize one that is costly to compute.
     """
     stored = overlapping(history.read(), batch, F.col("timestamp"), DAY_MS)
-    return history.append(_dated(missing_from(batch, stored, TICK_KEY)))
+    return history.append(_gathered(_dated(missing_from(batch, stored, TICK_KEY))))
 
 
 def append_by_volume(history: Table, batch: DataFrame) -> DataFrame:
@@ -45,7 +50,8 @@ def append_by_volume(history: Table, batch: DataFrame) -> DataFrame:
     """
     batch = _dated(batch)
     stored = overlapping(history.read(), batch, F.unix_date("change_date"), 1)
-    return history.append(missing_from(batch, stored.dropna(subset=VOLUME_KEY), VOLUME_KEY))
+    unseen = missing_from(batch, stored.dropna(subset=VOLUME_KEY), VOLUME_KEY)
+    return history.append(_gathered(unseen))
 
 
 def load_or_hold(
@@ -56,9 +62,11 @@ def load_or_hold(
     ``ticks`` must include those already waiting. The waiting table and its mark change last, so
     after a stop the same ticks are offered again and the merge skips those that got through.
     """
-    ticks = materialize(ticks)
-    merge_unseen(history, wide_rows(best_prices(ticks), runners))
-    waiting.replace(left_waiting(ticks, runners), mark)
+    offered, known = concurrently(
+        history.spark, lambda: materialize(ticks), lambda: runner_index(runners)
+    )
+    merge_unseen(history, wide_rows(best_prices(offered), known))
+    waiting.replace(left_waiting(offered, known), mark)
 
 
 def compact(history: Table) -> DataFrame:
@@ -66,7 +74,8 @@ def compact(history: Table) -> DataFrame:
     rows = history.read()
     details = F.struct("as_of", *(c for c in rows.columns if c not in (*TICK_KEY, "as_of")))
     ticks = rows.groupBy(*TICK_KEY).agg(F.min(details).alias("kept"), F.count("*").alias("copies"))
-    return history.extended("copies bigint").replace(ticks.select(*TICK_KEY, "kept.*", "copies"))
+    compacted = _gathered(ticks.select(*TICK_KEY, "kept.*", "copies"))
+    return history.extended("copies bigint").replace(compacted)
 
 
 def backfill(history: Table, runners: DataFrame) -> DataFrame:
@@ -89,5 +98,5 @@ def backfill(history: Table, runners: DataFrame) -> DataFrame:
         }
     )
     complete = rows.where(~has_gap).withColumn("filled", F.lit(0))
-    stored = history.extended("filled int").replace(complete.unionByName(repaired.drop("found")))
-    return stored.where("filled > 0")
+    rewritten = complete.unionByName(_gathered(repaired.drop("found")))
+    return history.extended("filled int").replace(rewritten).where("filled > 0")

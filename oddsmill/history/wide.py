@@ -6,34 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import LOCAL_OFFSET_HOURS, SECOND_MS, wall_clock
-from oddsmill.operators.joins import lookup
+from oddsmill.operators.joins import Measured, lookup, measure
 from oddsmill.schemas import RUNNER_KEY, TICK_COLUMNS
 
 LOAD_CLOCK_OFFSET_HOURS = 16
 """Hours by which ``as_of_time`` is ahead of UTC throughout the stored history."""
 
 
-def _keyed_like_ticks(runners: DataFrame) -> DataFrame:
-    return runners.selectExpr("*", "mkt_id AS market_id", "selection_id AS id")
+def runner_index(runners: DataFrame) -> Measured:
+    """The runner table, ready to be looked up by a tick's market and runner."""
+    rows, is_small = measure(runners)
+    return Measured(rows.selectExpr("*", "mkt_id AS market_id", "selection_id AS id"), is_small)
 
 
 def wide_rows(
     ticks: DataFrame,
-    runners: DataFrame,
+    runners: Measured,
     offset_hours: int = LOCAL_OFFSET_HOURS,
     load_offset_hours: int = LOAD_CLOCK_OFFSET_HOURS,
 ) -> DataFrame:
-    """Join ticks to the runner table and put three wall-clock columns in front."""
-    return lookup(ticks, _keyed_like_ticks(runners), RUNNER_KEY).select(
+    """Join ticks to a :func:`runner_index` and put three wall-clock columns in front."""
+    return lookup(ticks, runners, RUNNER_KEY).select(
         wall_clock(F.col("as_of") * SECOND_MS, load_offset_hours).alias("as_of_time"),
         wall_clock(F.col("opendate") * SECOND_MS, offset_hours).alias("match_start_time"),
         wall_clock(F.col("timestamp"), offset_hours).alias("change_time"),
-        *runners.columns,
+        *(name for name in runners.rows.columns if name not in RUNNER_KEY),
         *TICK_COLUMNS,
     )
 
 
-def left_waiting(ticks: DataFrame, runners: DataFrame) -> DataFrame:
+def left_waiting(ticks: DataFrame, runners: Measured) -> DataFrame:
     """The ticks that :func:`wide_rows` leaves out but that a later runner table could match."""
-    known = _keyed_like_ticks(runners).select(*RUNNER_KEY)
-    return lookup(ticks.dropna(subset=RUNNER_KEY), known, RUNNER_KEY, "left_anti")
+    return lookup(ticks.dropna(subset=RUNNER_KEY), runners, RUNNER_KEY, "left_anti")

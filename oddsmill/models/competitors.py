@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.components import connected_components
-from oddsmill.operators.joins import lookup
+from oddsmill.operators.joins import Measured, even_join, lookup, measure
 from oddsmill.prices.outcomes import final_results
 from oddsmill.session import materialize
 
@@ -31,7 +31,7 @@ def pools(runners: DataFrame) -> DataFrame:
     sizes = members.groupBy("component").agg(F.count("*").alias("pool_size"))
     ends = links.select(F.explode(F.array("low", "high")).alias("node"))
     opponents = ends.groupBy("node").agg(F.count("*").alias("opponents"))
-    return lookup(members.join(opponents, "node"), sizes, ["component"]).selectExpr(
+    return lookup(even_join(members, opponents, ["node"]), sizes, ["component"]).selectExpr(
         "node AS selection_id", "component AS pool_id", "pool_size", "opponents"
     )
 
@@ -43,24 +43,16 @@ def strengths(notices: DataFrame, iterations: int = 20) -> DataFrame:
     keeps the unbeaten and the winless finite and puts separate pools on one scale.
     """
     meetings = materialize(_meetings(notices))
-    ratings = meetings.groupBy("selection_id").agg(
-        F.sum("matches").alias("matches"), F.sum("wins").alias("wins"), F.lit(1.0).alias("strength")
+    record = [F.sum("matches").alias("matches"), F.sum("wins").alias("wins")]
+    improved = F.expr("(sum(wins) + 1) / (2 / (max(own) + 1) + sum(matches / (own + theirs)))")
+    ratings, is_small = measure(
+        meetings.groupBy("selection_id").agg(*record, F.lit(1.0).alias("strength"))
     )
-    own = F.col("own")
-    expected = 2 / (own + 1) + F.sum(F.col("matches") / (own + F.col("theirs")))
     for _ in range(iterations):
-        ours = ratings.selectExpr("selection_id", "strength AS own")
-        theirs = ratings.selectExpr("selection_id AS opponent", "strength AS theirs")
-        ratings = materialize(
-            lookup(lookup(meetings, theirs, ["opponent"]), ours, ["selection_id"])
-            .groupBy("selection_id", "own")
-            .agg(
-                F.sum("matches").alias("matches"),
-                F.sum("wins").alias("wins"),
-                ((F.sum("wins") + 1) / expected).alias("strength"),
-            )
-            .drop("own")
-        )
+        ours = Measured(ratings.selectExpr("selection_id", "strength AS own"), is_small)
+        theirs = Measured(ours.rows.toDF("opponent", "theirs"), is_small)
+        rated = lookup(lookup(meetings, theirs, ["opponent"]), ours, ["selection_id"])
+        ratings = materialize(rated.groupBy("selection_id").agg(*record, improved.alias("strength")))
     return ratings
 
 

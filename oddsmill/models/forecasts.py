@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import SECOND_MS, iso_seconds
 from oddsmill.models.linear import fit
-from oddsmill.operators.joins import lookup
+from oddsmill.operators.joins import even_join, lookup
 from oddsmill.operators.scans import with_margins
 from oddsmill.prices.outcomes import decided_runners
 from oddsmill.prices.points import back_points, opening_price
@@ -36,6 +36,7 @@ def win_chances(points: DataFrame, notices: DataFrame, cutoff: int) -> DataFrame
     The baseline is the price itself. The model learns how far it overrates outsiders and whether
     the drift since the opening says more. Each training market counts the same, however busy.
     """
+    points = materialize(points)
     market = Window.partitionBy("market_id")
     runners = (
         points.groupBy(*RUNNER_KEY)
@@ -50,18 +51,22 @@ def win_chances(points: DataFrame, notices: DataFrame, cutoff: int) -> DataFrame
             (F.min("opened_at").over(market) < cutoff * SECOND_MS).alias("is_training"),
             (1 / F.sum("points").over(market)).alias("share"),
         )
-        .join(decided_runners(notices), list(RUNNER_KEY))
     )
+    examples = lookup(points, even_join(runners, decided_runners(notices), RUNNER_KEY), RUNNER_KEY)
     features = {
         "favour": F.tanh(_log_odds("price") / 2),
         "drift": F.tanh(_log_odds("price") - _log_odds("opening")),
     }
-    examples = materialize(
-        lookup(points, runners, RUNNER_KEY).withColumns(features | {"baseline": _log_odds("price")})
+    inputs = features | {"baseline": _log_odds("price")}
+    # Prices repeat, so weighing each distinct example gives the same fit from far fewer rows.
+    training = (
+        examples.where("is_training")
+        .groupBy("price", "opening", "won")
+        .agg(F.sum("share").alias("share"))
+        .withColumns(inputs)
     )
-    training = examples.where("is_training")
     model = fit(training, list(features), F.col("won"), "binomial", F.col("share"))
-    scored = examples.where("NOT is_training")
+    scored = examples.where("NOT is_training").withColumns(inputs)
     return scored.select(*_POINT, "won", model.probability().alias("probability"))
 
 

@@ -10,6 +10,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.session import materialize
+
 _PENALTY = 0.01
 _DECIMALS = 6
 
@@ -38,19 +40,21 @@ def fit(
     family: str,
     weight: Column | None = None,
 ) -> LinearModel:
-    """Fit a ``binomial`` or ``gaussian`` model to materialized examples with a ``baseline``.
+    """Fit a ``binomial`` or ``gaussian`` model to examples that have a ``baseline``.
 
     Weights shrink towards the baseline, which is also the model when there are no examples. They
     keep six decimals, so the order in which tasks finish does not show in a rerun's predictions.
     """
-    if examples.isEmpty():
-        return LinearModel()
-    training = examples.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        label.cast("double").alias("label"),
-        (F.lit(1.0) if weight is None else weight).alias("weight"),
-        "baseline",
+    training = materialize(
+        examples.select(
+            array_to_vector(F.array(*features)).alias("features"),
+            label.cast("double").alias("label"),
+            (F.lit(1.0) if weight is None else weight).alias("weight"),
+            "baseline",
+        )
     )
+    if training.isEmpty():
+        return LinearModel()
     model = GeneralizedLinearRegression(
         family=family, offsetCol="baseline", weightCol="weight", regParam=_PENALTY, tol=1e-3
     ).fit(training)

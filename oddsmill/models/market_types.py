@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.books.timeline import hourly_volume
+from oddsmill.operators.joins import even_join
 from oddsmill.operators.ordering import number_rows
 from oddsmill.prices.paths import runner_profiles
 from oddsmill.prices.points import opening_price
@@ -23,6 +24,11 @@ PATH_MEASURES = ("activity", "choppiness", "deepest_fall", "drift", "volume", "s
 UNUSUAL_DISTANCE = 5.0
 """About one market in a thousand would be this far out if the measures were normal."""
 
+# The measures are shares or logarithms, in which a difference of a few percent means nothing.
+# Without these floors a measure that is almost always the same would swamp all the others.
+_LEAST_SPREAD = 0.05
+_LEAST_VARIANCE = 0.05
+
 
 def clusters(points: DataFrame, count: int = 5) -> DataFrame:
     """Label markets by k-means on how busy, how one-sided and how turbulent they were."""
@@ -68,7 +74,7 @@ def path_measures(points: DataFrame, books: DataFrame) -> DataFrame:
         F.try_divide(F.max("newly_matched"), F.max("running_total")).alias("surge"),
         (F.sum("falls") / F.sum("readings")).alias("reversals"),
     )
-    return prices.join(volumes, "market_id", "full")
+    return even_join(prices, volumes, ["market_id"], "full")
 
 
 def rank_unusual(markets: DataFrame, measures: Sequence[str] = PATH_MEASURES) -> DataFrame:
@@ -105,10 +111,9 @@ class _Normal:
         moments = markets.agg(F.array(*map(F.avg, measures)), F.expr(f"array({pairs})")).first()
         means, products = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
         covariance = products.reshape(len(measures), -1)
-        spreads = np.sqrt(np.diag(covariance)).clip(min=1e-6)
-        # The floor keeps the distance finite when measures are constant or move in lockstep.
+        spreads = np.sqrt(np.diag(covariance)).clip(min=_LEAST_SPREAD)
         variances, axes = np.linalg.eigh(covariance / np.outer(spreads, spreads))
-        whitening = (axes / np.sqrt(variances.clip(min=0.05))).T
+        whitening = (axes / np.sqrt(variances.clip(min=_LEAST_VARIANCE))).T
         return cls(measures, means.tolist(), spreads.tolist(), whitening.tolist())
 
     def scored(self, markets: DataFrame) -> DataFrame:

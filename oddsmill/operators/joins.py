@@ -1,13 +1,22 @@
-"""Joins whose hot keys are split over many tasks."""
+"""Joins that broadcast only what has been measured, and that split hot keys over many tasks.
+
+Catalyst sizes a side from its input files, which says little once JSON has been parsed and
+exploded: left alone, it will broadcast millions of ticks. So every join here names its strategy.
+"""
 
 from __future__ import annotations
 
 import functools
 import operator
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from oddsmill.session import materialize
+from oddsmill.settings import BROADCAST_LIMIT
 
 SALTS = 32
 """Ways to split every key when the session does not split skewed partitions itself."""
@@ -15,28 +24,49 @@ SALTS = 32
 MAX_PRUNING_RANGES = 64
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+class Measured(NamedTuple):
+    """A materialized table, and whether its rows fit within the broadcast limit."""
+
+    rows: DataFrame
+    is_small: bool
+
+
+def measure(table: DataFrame) -> Measured:
+    """Materialize a table and add up, in the same pass, about how many bytes its rows take."""
+    lengths = [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in table.schema
+        if isinstance(field.dataType, (StringType, ArrayType, StructType))
+    ]
+    row_bytes = " + ".join([f"{32 + 16 * len(table.columns)}L", *lengths])
+    size = Observation()
+    rows = materialize(table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
+    return Measured(rows, size.get["bytes"] <= BROADCAST_LIMIT.get())
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with one row per key.
 
-    Null keys equal each other. Nothing is hinted for broadcast, since lookup tables grow with the
-    data: Spark broadcasts one only if it measures as small, and otherwise cuts the partitions of
-    hot keys into pieces at run time. It can do so only when both sides come straight from a
-    shuffle, which a table that was just aggregated by the same keys does not. Joining on a hash
-    of the keys as well guarantees that shuffle. With skew splitting off, the keys are salted.
+    Null keys equal each other. The table is computed and measured first, and a small one is
+    broadcast. Otherwise both sides are shuffled and Spark cuts the partitions of hot keys into
+    pieces at run time; in a session that has this turned off, the keys are salted instead.
     """
-    salt = []
-    left, right = rows, table
-    if not _splits_skewed_joins(rows.sparkSession):
-        salt = ["_salt"]
-        left = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-
-    route = F.xxhash64(*keys, *salt)
-    theirs = {name: f"_their_{name}" for name in ("_route", *keys, *salt)}
-    left = left.withColumn("_route", route)
-    right = right.withColumn("_route", route).withColumnsRenamed(theirs)
-    same = [F.col(ours).eqNullSafe(F.col(other)) for ours, other in theirs.items()]
-    return left.join(right, same, how).drop("_route", *salt, *theirs.values())
+    table, is_small = table if isinstance(table, Measured) else measure(table)
+    if not is_small and not _splits_skewed_joins(rows.sparkSession):
+        rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+        table = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+        keys = [*keys, "_salt"]
+
+    # Spark will not split a join whose partitioning the next step reuses, and no step can reuse
+    # that of a null-safe join. The hash only gives its sorts a fast first key.
+    theirs = {name: f"_their_{name}" for name in keys}
+    same = [f"`{ours}` <=> {other}" for ours, other in theirs.items()]
+    if not is_small:
+        same.insert(0, f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})")
+    table = table.withColumnsRenamed(theirs).hint("broadcast" if is_small else "merge")
+    return rows.join(table, F.expr(" AND ".join(same)), how).drop("_salt", *theirs.values())
 
 
 def _splits_skewed_joins(spark: SparkSession) -> bool:
@@ -54,6 +84,14 @@ def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def even_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Sort-merge join of two growing tables on keys that cannot be hot, such as unique ones.
+
+    It costs no shuffle for a side that was just aggregated or windowed by the same keys.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def overlapping(stored: DataFrame, batch: DataFrame, value: Column, width: int) -> DataFrame:
     """Narrow a large ``stored`` table to the ranges of a whole-number key that a batch touches.
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsmill.operators.joins import even_join
 from oddsmill.operators.scans import before, so_far
 from oddsmill.session import materialize
 
@@ -66,7 +67,7 @@ def exact_quantiles(counts: DataFrame, fractions: dict[str, float]) -> DataFrame
         )
     )
     within = so_far(Window.partitionBy(*part).orderBy("value"))
-    ranked = counts.withColumn("reached", F.sum("weight").over(within)).join(ranges, part)
+    ranked = even_join(counts.withColumn("reached", F.sum("weight").over(within)), ranges, part)
 
     def value_at(rank: Column) -> Column:
         return F.min(F.when(F.col("ahead") + F.col("reached") > rank, F.col("value")))

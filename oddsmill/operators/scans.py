@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import MINUTE_MS, floor_to
+from oddsmill.operators.joins import even_join
 
 SEGMENT_MS = 15 * MINUTE_MS
 SEGMENT_LINES = 100_000
@@ -110,9 +111,9 @@ def scan(
         *part,
         *(m.fold(F.col(name)).over(across).alias(f"_{name}") for name, m in measures.items()),
     )
+    local = rows.withColumns({name: m.fold(m.value).over(within) for name, m in measures.items()})
     return (
-        rows.withColumns({name: m.fold(m.value).over(within) for name, m in measures.items()})
-        .join(carried, part, "left")
+        even_join(local, carried, part, "left")
         .withColumns({name: m.merge(F.col(f"_{name}"), F.col(name)) for name, m in measures.items()})
         .drop("_segment", *(f"_{name}" for name in measures))
     )

@@ -18,7 +18,7 @@ from oddsmill.catalogue.runners import runner_table
 from oddsmill.feed.logs import log_messages
 from oddsmill.feed.messages import parse_messages, runner_changes
 from oddsmill.feed.ticks import markets_with_ticks, merge_changes
-from oddsmill.history.store import load_or_hold
+from oddsmill.history.store import import_history, load_or_hold
 from oddsmill.session import concurrently
 from oddsmill.sources.warehouse import Warehouse
 
@@ -35,12 +35,16 @@ class StageFailed(RuntimeError):
 
 @dataclasses.dataclass(frozen=True)
 class OddsLoad:
-    """One run of the load. The inputs may overlap those of earlier runs."""
+    """One run of the load. The inputs may overlap those of earlier runs.
+
+    ``earlier_history`` holds wide rows to start from if the warehouse has no history yet.
+    """
 
     warehouse: Warehouse
     feed_lines: DataFrame
     catalogue_replies: DataFrame
     as_of: int
+    earlier_history: DataFrame | None = None
 
     @property
     def stages(self) -> list[Callable[[], None]]:
@@ -69,6 +73,7 @@ class OddsLoad:
             self.warehouse.spark,
             lambda: self.warehouse.landed_feed.land(self.feed_lines),
             lambda: self.warehouse.landed_catalogue.land(self.catalogue_replies),
+            self._start_history,
         )
 
     def log_messages(self) -> None:
@@ -109,6 +114,10 @@ class OddsLoad:
             store.change_log.mark,
         )
 
+    def _start_history(self) -> None:
+        if self.earlier_history is not None and not self.warehouse.history.pieces:
+            import_history(self.warehouse.history, self.earlier_history)
+
     def _logged_after(self, mark: int) -> DataFrame:
         store = self.warehouse
         return store.image_log.read_after(mark).unionByName(store.change_log.read_after(mark))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.defaults import LOAD_TIME
-from oddsmill.history.store import import_history
 from oddsmill.plans.depth import run_depth_report
 from oddsmill.plans.load import OddsLoad
 from oddsmill.session import concurrently, scratch_folder
@@ -19,8 +18,8 @@ from oddsmill.sources.warehouse import Warehouse
 def odds_load_run(spark: SparkSession, data_dir: str, as_of: int = LOAD_TIME) -> DataFrame:
     """Run the whole load on top of the existing history and return the stored table."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    import_history(warehouse.history, inputs.odds_history())
-    OddsLoad(warehouse, inputs.feed_lines(), inputs.catalogue_replies(), as_of).run()
+    feed, catalogue = inputs.feed_lines(), inputs.catalogue_replies()
+    OddsLoad(warehouse, feed, catalogue, as_of, earlier_history=inputs.odds_history()).run()
     return warehouse.history.read().drop("change_date")
 
 

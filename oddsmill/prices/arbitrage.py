@@ -61,7 +61,8 @@ def _instants(points: DataFrame, fresh_ms: int) -> DataFrame:
     A point adds its chance to a running total and takes out that of the point it replaces; one
     that nothing replaces in time drops out when it goes stale. Decimals keep the total exact.
     """
-    fields = points.groupBy("market_id").agg(F.count_distinct("id").alias("field"))
+    runners = points.select("market_id", "id").distinct()
+    fields = runners.groupBy("market_id").agg(F.count("*").alias("field"))
     rows = with_margins(lookup(points, fields.where("field >= 2"), ["market_id"]), fresh_ms)
 
     timestamp, chance = F.col("timestamp"), F.col("chance")

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import lookup
+from oddsmill.operators.joins import lookup, measure
 from oddsmill.operators.scans import before, last_known, scan, time_segment
 from oddsmill.schemas import RUNNER_KEY
 from oddsmill.session import materialize
@@ -24,15 +24,14 @@ _LANES = 8
 
 def lead_changes(points: DataFrame) -> DataFrame:
     """The instants at which another runner comes to stand at its market's shortest price."""
-    points = materialize(points)
     market = Window.partitionBy("market_id")
-    seats = materialize(
+    seats = measure(
         points.select(*RUNNER_KEY)
         .distinct()
         .withColumn("seat", F.row_number().over(market.orderBy("id")) - 1)
         .withColumn("field", F.count("*").over(market))
     )
-    widest = seats.agg(F.greatest(F.max("field"), F.lit(2))).first()[0]
+    widest = seats.rows.agg(F.greatest(F.max("field"), F.lit(2))).first()[0]
     entrants = lookup(points, seats, RUNNER_KEY).withColumn("leader", F.struct("price", "id"))
 
     finals = []

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import HOUR_MS, SECOND_MS, floor_to
+from oddsmill.operators.joins import even_join
 from oddsmill.operators.ordering import exact_quantiles, histogram
 from oddsmill.operators.scans import before, so_far
 from oddsmill.prices.points import timed_rows
@@ -38,7 +39,7 @@ def spreads(history: DataFrame) -> DataFrame:
         F.sum(value * weight).alias("total"),
     )
     medians = exact_quantiles(counts, {"median_spread": 0.5})
-    return totals.join(medians, "group", "left").selectExpr(
+    return even_join(totals, medians, ["group"], "left").selectExpr(
         "group.*",
         "quotes",
         "crossed",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import local_date
+from oddsmill.operators.joins import even_join
 from oddsmill.operators.scans import so_far
 from oddsmill.prices.points import opening_points
 from oddsmill.schemas import RUNNER_KEY
@@ -29,8 +30,7 @@ def calibration(points: DataFrame, notices: DataFrame) -> DataFrame:
     """Per tenth of implied chance at the opening: how often runners won, and the Brier score."""
     chance = 1 / F.col("price")
     return (
-        opening_points(points)
-        .join(decided_runners(notices), list(RUNNER_KEY))
+        even_join(opening_points(points), decided_runners(notices), RUNNER_KEY)
         .groupBy(F.floor(10 / F.col("price")).cast("int").alias("band"))
         .agg(
             F.count("*").alias("runners"),
@@ -52,7 +52,7 @@ def favourite_backtest(points: DataFrame, notices: DataFrame) -> DataFrame:
         .select("market_id", "pick.*")
     )
     days = (
-        favourites.join(decided_runners(notices), list(RUNNER_KEY))
+        even_join(favourites, decided_runners(notices), RUNNER_KEY)
         .groupBy(local_date(F.col("timestamp")).alias("local_date"))
         .agg(
             F.count("*").alias("bets"),

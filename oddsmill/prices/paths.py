@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import MINUTE_MS, SECOND_MS, floor_to
-from oddsmill.operators.joins import lookup
+from oddsmill.operators.joins import even_join, lookup
 from oddsmill.operators.scans import SEGMENT_MS, before, running_max, scan, so_far, time_segment
 from oddsmill.prices.points import TOLERANCE, closing_price, opening_price, timed_rows
 from oddsmill.schemas import RUNNER_KEY
@@ -119,10 +119,9 @@ def smooth(points: DataFrame, half_life_ms: int = 30 * SECOND_MS) -> DataFrame:
         .select(*_SEGMENT_KEY, inherited.alias("inherited"))
     )
     lag = (F.col("inherited") + F.col("moved")) / fade(segment + segment_ms - timestamp)
-    return (
-        moves.withColumn("moved", F.sum("move").over(so_far(within)))
-        .join(carried, _SEGMENT_KEY, "left")
-        .select(*RUNNER_KEY, "timestamp", "price", (price - lag).alias("smoothed"))
+    local = moves.withColumn("moved", F.sum("move").over(so_far(within)))
+    return even_join(local, carried, _SEGMENT_KEY, "left").select(
+        *RUNNER_KEY, "timestamp", "price", (price - lag).alias("smoothed")
     )
 
 
@@ -184,11 +183,15 @@ def best_trades(history: DataFrame) -> DataFrame:
         .agg(F.max_by(trade, F.struct("gain", -F.col("timestamp"))).alias("best"))
         .select(*RUNNER_KEY, "best.*")
     )
+    backs = timed_rows(history).where("batb_odds > 1")
     return (
-        lookup(prices, best_lays, RUNNER_KEY)
-        .where("timestamp < lay_time AND round(back / lay_odds, 9) = gain")
+        lookup(backs, best_lays, RUNNER_KEY)
+        .where("timestamp < lay_time AND round(batb_odds / lay_odds, 9) = gain")
         .groupBy(*RUNNER_KEY, "lay_time", "lay_odds")
-        .agg(F.min("timestamp").alias("back_time"), F.min_by("back", "timestamp").alias("back_odds"))
+        .agg(
+            F.min("timestamp").alias("back_time"),
+            F.expr("min_by(batb_odds, struct(timestamp, -batb_odds)) AS back_odds"),
+        )
         .selectExpr(
             *RUNNER_KEY,
             "back_time",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DAY_SECONDS, floor_to, is_epoch_millis
-from oddsmill.operators.joins import lookup
+from oddsmill.operators.joins import even_join, lookup
 from oddsmill.operators.scans import before, running_max, running_sum, scan
 from oddsmill.quality.outliers import outlying_odds
 from oddsmill.quality.rules import has_bad_epoch, has_bad_market_id, lacks_value
@@ -64,7 +64,7 @@ def growth_by_load(history: DataFrame) -> DataFrame:
     first_loads = history.groupBy(*TICK_KEY).agg(F.min("as_of").alias("as_of"))
     novelty = first_loads.groupBy("as_of").agg(F.count("*").alias("new_ticks"))
     loads = scan(
-        materialize(sizes.join(novelty, "as_of", "left")),
+        materialize(even_join(sizes, novelty, ["as_of"], "left")),
         {
             "rows_before": running_sum(F.col("rows_added")),
             "latest_before": running_max(F.col("latest")),

@@ -57,7 +57,7 @@ def dominant_markets(history: DataFrame, one_in: int = 500) -> DataFrame:
     The counts are exact: each task sends one counter per market it saw, no more than a sketch.
     """
     counts = history.groupBy("eventtype_name", "market_id").agg(F.count("*").alias("estimated_rows"))
-    sports = counts.groupBy("eventtype_name").agg(F.sum("estimated_rows").alias("sport_rows"))
+    sports = history.groupBy("eventtype_name").agg(F.count("*").alias("sport_rows"))
     return (
         lookup(counts, sports, ["eventtype_name"])
         .where(F.col("estimated_rows") * one_in >= F.col("sport_rows"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.functions.documents import with_document
-from oddsmill.operators.joins import overlapping
+from oddsmill.operators.joins import even_join, overlapping
 from oddsmill.session import concurrently, materialize
 from oddsmill.sources import files
 from oddsmill.sources.tables import NO_MARK, empty_frame
@@ -127,7 +127,8 @@ class Landing:
             return rows
         key = self.source.id_column
         receipts = self._read_parquet(self._receipts, f"{key} bigint")
-        return rows.join(overlapping(receipts, rows, F.col(key), _IDS_PER_RANGE), key, "left_anti")
+        nearby = overlapping(receipts, rows, F.col(key), _IDS_PER_RANGE)
+        return even_join(rows, nearby, [key], "left_anti")
 
     def _with_verdict(self, rows: DataFrame) -> DataFrame:
         payload = self.source.payload

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.functions.documents import with_document
+from oddsmill.operators.joins import even_join
 from oddsmill.sources.tables import Table
 
 
@@ -72,5 +73,5 @@ def record_failures(errors: Table, **replies: DataFrame) -> DataFrame:
     failures = functools.reduce(
         DataFrame.unionByName, (failed_replies(rows, source) for source, rows in replies.items())
     )
-    unseen = failures.join(errors.read(), ["source", "response_id"], "left_anti")
+    unseen = even_join(failures, errors.read(), ["source", "response_id"], "left_anti")
     return errors.append(unseen.hint("rebalance"))

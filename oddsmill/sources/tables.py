@@ -118,9 +118,6 @@ class Table:
         path = f"{self.path}/write={number:08d}_{mode}_{mark}_{uuid.uuid4().hex[:8]}"
         fields = StructType.fromDDL(self.schema)
         rows = rows.selectExpr(*(_typed(f"`{field.name}`", field) for field in fields))
-        if self.partition_by:
-            # Few files per partition, while a huge partition is still split over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
         files.marking_writer(rows).save(path, self.file_format, partitionBy=self.partition_by)
         return path
 

@@ -29,10 +29,11 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root
+        self.tables: dict[str, Table] = {}
 
         def table(name: str, schema: str, **layout: str) -> Table:
-            return Table(spark, f"{root}/{name}", schema, **layout)
+            self.tables[name] = Table(spark, f"{root}/{name}", schema, **layout)
+            return self.tables[name]
 
         self.landed_feed = Landing(spark, f"{root}/landing", FEED)
         self.landed_catalogue = Landing(spark, f"{root}/landing", CATALOGUE)
@@ -57,6 +58,11 @@ class Warehouse:
         self.quality_checkpoints = table("quality_checkpoints", schemas.QUALITY_CHECKPOINTS)
         self.daily_coverage = table("daily_coverage", _COVERAGE)
 
+    def publish_views(self) -> None:
+        """Make the current content of every table a temporary view, named like its folder."""
+        for name, table in self.tables.items():
+            table.read().createOrReplaceTempView(name)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse under the session's shared folder."""

@@ -13,13 +13,13 @@ from oddsmill.feed.messages import parse_lines, parse_messages, runner_changes
 from oddsmill.feed.ticks import best_prices
 from oddsmill.functions.times import DAY_MS
 from oddsmill.history.store import load_or_hold
-from oddsmill.operators.joins import overlapping
+from oddsmill.operators.joins import even_join, overlapping
 from oddsmill.operators.ordering import first_per_group
 from oddsmill.session import concurrently, materialize
 from oddsmill.sources import files
 from oddsmill.sources.tables import empty_frame
 from oddsmill.sources.warehouse import STORED_HISTORY
-from oddsmill.streaming.job import StreamingJob
+from oddsmill.streaming.job import BatchwiseJob, StreamingJob
 
 _LOG = """
     line_id bigint, capture_id bigint, token string, pt bigint, markets int, body string,
@@ -33,7 +33,7 @@ def _log_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-class TickStream(StreamingJob):
+class TickStream(BatchwiseJob):
     """Appends every runner change as a tick, and every malformed line to a quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -41,11 +41,7 @@ class TickStream(StreamingJob):
         self.ticks = self.table("ticks", f"line_id bigint, {schemas.TICKS}")
         self.quarantine = self.table("quarantine", schemas.FEED_LINES)
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self.process)
-
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        """Store one batch."""
         is_malformed = F.col("kind") == "malformed"
         parsed = parse_lines(lines).withColumn("body", F.when(is_malformed, F.col("body")))
         parsed = materialize(parsed)
@@ -73,7 +69,7 @@ class MessageLog(StreamingJob):
         return self.spark.read.schema(_LOG).parquet(f"{self.folder}/log")
 
 
-class DistinctMessages(StreamingJob):
+class DistinctMessages(BatchwiseJob):
     """Logs the first copy of each message, however late and however often it is sent again.
 
     A message is known by its token and publish time. The log itself is the memory: a batch is
@@ -84,22 +80,18 @@ class DistinctMessages(StreamingJob):
         super().__init__(spark, folder)
         self.log = self.table("log", _LOG)
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self.process)
-
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        """Store one batch."""
         own_line = F.when(F.col("token").isNull() | F.col("pt").isNull(), F.col("line_id"))
         rows = _log_rows(lines).withColumn("own_line", own_line)
         firsts = materialize(first_per_group(rows, ["pt", "token", "own_line"], "line_id"))
         logged = overlapping(self.log.read(), firsts, F.col("pt"), DAY_MS)
-        self.log.append_once(firsts.join(logged, ["pt", "token"], "left_anti"), batch_id)
+        self.log.append_once(even_join(firsts, logged, ["pt", "token"], "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.log.read()
 
 
-class WideStream(StreamingJob):
+class WideStream(BatchwiseJob):
     """Keeps the wide table current, holding ticks back until ``runners()`` knows their runner.
 
     ``runners`` is called for every batch, so it can read a table that another job refreshes.
@@ -111,9 +103,6 @@ class WideStream(StreamingJob):
         self.wide = self.table("odds_wide", STORED_HISTORY, partition_by="change_date")
         self.waiting = self.table("waiting_ticks", f"line_id bigint, {schemas.TICK_ENTRIES}")
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self.process)
-
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Store one batch, together with the waiting ticks that can now be matched."""
         if self.waiting.mark >= batch_id:

@@ -19,6 +19,11 @@ def read_arrivals(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
+def read_arrived(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Everything that :func:`read_arrivals` has to offer so far, as a plain table."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+
 class StreamingJob(abc.ABC):
     """A job that keeps its tables and its progress under ``folder``, and nothing in memory."""
 
@@ -49,6 +54,17 @@ class StreamingJob(abc.ABC):
         return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
 
 
+class BatchwiseJob(StreamingJob):
+    """A job that applies ordinary table operations to each batch of feed lines."""
+
+    @abc.abstractmethod
+    def process(self, lines: DataFrame, batch_id: int) -> None:
+        """Store one batch. After a failure the same batch comes again under the same id."""
+
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        return lines.writeStream.foreachBatch(self.process)
+
+
 @dataclasses.dataclass(frozen=True)
 class RollingTable:
     """An aggregate stored as partial results, which ``fold`` combines in any grouping.

@@ -6,19 +6,26 @@ would have to take all of a busy market's rows in one task; these are reduced be
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from oddsmill.feed.messages import parse_messages, runner_changes
-from oddsmill.feed.quotes import event_states, merge_states, price_events, standing_prices
+from oddsmill.feed.quotes import (
+    lacks_odds,
+    latest_entries,
+    latest_offers,
+    merge_states,
+    standing_prices,
+)
 from oddsmill.functions.ladders import entry_odds
 from oddsmill.operators.joins import matching
 from oddsmill.operators.scans import before, line_segment, running_max, scan
 from oddsmill.prices.points import TOLERANCE
 from oddsmill.schemas import RUNNER_KEY
 from oddsmill.session import materialize
-from oddsmill.streaming.job import RollingTable, StreamingJob
+from oddsmill.streaming.job import BatchwiseJob, RollingTable
 
 _OFFER = "struct<timestamp bigint, image string, entry array<double>>"
 _RUNNER_STATES = f"""
@@ -31,25 +38,30 @@ _ALERTS = """
 """
 
 
-class LiveOdds(StreamingJob):
-    """Keeps every runner's standing best prices; a late tick never overwrites a newer one."""
+class LiveOdds(BatchwiseJob):
+    """Keeps a stored table of every runner's current prices, without the runners an image omits.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.states = RollingTable(self.table("runner_states", _RUNNER_STATES), merge_states)
+    Only each side's last entry is kept, by publish time, so a late tick never overwrites a newer
+    price. Should that entry have come without odds, the price before it still stands; the prices
+    are then rebuilt from ``archive()``, the lines received so far.
+    """
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self.process)
+    def __init__(self, spark: SparkSession, folder: str, archive: Callable[[], DataFrame]) -> None:
+        super().__init__(spark, folder)
+        self.archive = archive
+        self.prices = RollingTable(self.table("prices", _RUNNER_STATES), merge_states)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        """Store one batch."""
-        self.states.add(merge_states(event_states(price_events(parse_messages(lines)))), batch_id)
+        self.prices.add(latest_entries(parse_messages(lines)), batch_id)
 
     def result(self) -> DataFrame:
-        return standing_prices(self.states.read()).drop("reset_at")
+        states = materialize(self.prices.read())
+        if not states.where(lacks_odds()).isEmpty():
+            states = latest_offers(parse_messages(self.archive()))
+        return standing_prices(states).drop("reset_at")
 
 
-class PriceAlerts(StreamingJob):
+class PriceAlerts(BatchwiseJob):
     """Appends an alert whenever a runner's back odds jump by more than ``threshold``.
 
     Quotes are taken in order of arrival, and one is accepted only if it was published after the
@@ -62,9 +74,6 @@ class PriceAlerts(StreamingJob):
         self.alerts = self.table("alerts", _ALERTS)
         self.last_quotes = RollingTable(self.table("last_quotes", _QUOTES), _last_accepted)
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self.process)
-
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Store one batch. The last quotes move on only once its alerts are safe."""
         quotes = materialize(

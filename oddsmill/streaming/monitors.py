@@ -16,7 +16,7 @@ from oddsmill.operators.joins import lookup, overlapping
 from oddsmill.operators.scans import before, running_max, scan, so_far
 from oddsmill.session import concurrently, materialize
 from oddsmill.sources.replies import market_items
-from oddsmill.streaming.job import RollingTable, StreamingJob
+from oddsmill.streaming.job import BatchwiseJob, RollingTable, StreamingJob
 
 PERIOD_MS = 30 * SECOND_MS
 SESSION_GAP_MS = 30 * SECOND_MS
@@ -154,7 +154,7 @@ def merge_spells(spells: DataFrame) -> DataFrame:
     return _total_spells(sessions, "session")
 
 
-class MarketSessions(StreamingJob):
+class MarketSessions(BatchwiseJob):
     """Groups each market's updates into spells of unbroken coverage, which late lines can join.
 
     Without a watermark Spark's session windows must emit every session again for each batch, so
@@ -166,11 +166,7 @@ class MarketSessions(StreamingJob):
         schema = "market_id string, first_pt bigint, last_pt bigint, updates bigint, images bigint"
         self.sessions = RollingTable(self.table("sessions", schema), merge_spells)
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return lines.writeStream.foreachBatch(self.process)
-
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        """Store one batch."""
         spells = _updates(lines).selectExpr(
             "market_id",
             "timestamp AS first_pt",

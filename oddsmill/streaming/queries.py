@@ -50,7 +50,8 @@ def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_live_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a live cache of every runner's best prices from images and changes."""
-    return run_through(LiveOdds(spark, scratch_folder(spark)), _feed(spark, data_dir))
+    feed = _feed(spark, data_dir)
+    return run_through(LiveOdds(spark, scratch_folder(spark), feed.delivered), feed)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

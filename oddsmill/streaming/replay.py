@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.session import scratch_folder
 from oddsmill.sources import files
-from oddsmill.streaming.job import StreamingJob, read_arrivals
+from oddsmill.streaming.job import StreamingJob, read_arrivals, read_arrived
 
 DELIVERIES = 3
 
@@ -19,20 +19,26 @@ class Replay:
     read in parallel.
     """
 
-    def __init__(self, rows: DataFrame, order: str, deliveries: int = DELIVERIES) -> None:
+    def __init__(self, rows: DataFrame, order: str | Column, deliveries: int = DELIVERIES) -> None:
         self._spark = rows.sparkSession
         folder = scratch_folder(self._spark)
         self._arrived = f"{folder}/arrived"
 
+        place = F.col(order) if isinstance(order, str) else order
         fractions = [number / deliveries for number in range(1, deliveries + 1)]
-        ends = rows.agg(F.percentile_approx(order, fractions, 100)).first()[0] or []
-        delivery = sum(((F.col(order) > end).cast("int") for end in ends[:-1]), F.lit(0))
+        ends = rows.agg(F.percentile_approx(place, fractions, 100)).first()[0] or []
+        delivery = sum(((place > end).cast("int") for end in ends[:-1]), F.lit(0))
         labelled = rows.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
         labelled.write.partitionBy("delivery").parquet(f"{folder}/pending")
         self._pending = files.glob(self._spark, f"{folder}/pending/delivery=*")
 
         files.make_folder(self._spark, self._arrived)
-        self.stream = read_arrivals(self._spark, self._arrived, rows.schema.toDDL())
+        self._schema = rows.schema.toDDL()
+        self.stream = read_arrivals(self._spark, self._arrived, self._schema)
+
+    def delivered(self) -> DataFrame:
+        """The rows that have arrived so far."""
+        return read_arrived(self._spark, self._arrived, self._schema)
 
     def deliver(self) -> bool:
         """Let the next delivery arrive; false if there is none left."""

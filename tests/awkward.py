@@ -60,13 +60,17 @@ def clock(millis: int | None, hours: int = 0) -> datetime.datetime | None:
     return datetime.datetime(1970, 1, 1) + datetime.timedelta(hours=hours, milliseconds=millis)
 
 
+def arrow_table(rows: list[tuple], ddl: str) -> pa.Table:
+    """Rows with a flat schema in Spark's DDL."""
+    fields = (field.split() for field in ddl.split(","))
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Write all input tables to a data folder; those not given are empty."""
     for name, ddl in SCHEMAS.items():
-        fields = (field.split() for field in ddl.split(","))
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), ddl), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -80,3 +80,9 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert actual.schema.types == expected.schema.types
     respell = _with_plain_json if name == "runner_change_fields" else tuple
     assert_same_rows(map(respell, _tuples(actual)), map(respell, _tuples(expected)))
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and return the physical plan that it ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
