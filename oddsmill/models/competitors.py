@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from oddsmill.operators.components import connected_components
 from oddsmill.operators.joins import Measured, even_join, lookup, measure
 from oddsmill.prices.outcomes import final_results
-from oddsmill.session import materialize
+from oddsmill.session import materialize, write_out
 
 DRAW = "Draw"
 
+_STEPS_PER_WRITE = 10
+
 
 def pools(runners: DataFrame) -> DataFrame:
     """Group competitors that any chain of two-runner markets links; the draw links nobody."""
@@ -48,11 +50,12 @@ def strengths(notices: DataFrame, iterations: int = 20) -> DataFrame:
     ratings, is_small = measure(
         meetings.groupBy("selection_id").agg(*record, F.lit(1.0).alias("strength"))
     )
-    for _ in range(iterations):
+    for step in range(1, iterations + 1):
         ours = Measured(ratings.selectExpr("selection_id", "strength AS own"), is_small)
         theirs = Measured(ours.rows.toDF("opponent", "theirs"), is_small)
         rated = lookup(lookup(meetings, theirs, ["opponent"]), ours, ["selection_id"])
-        ratings = materialize(rated.groupBy("selection_id").agg(*record, improved.alias("strength")))
+        keep = materialize if step % _STEPS_PER_WRITE else write_out
+        ratings = keep(rated.groupBy("selection_id").agg(*record, improved.alias("strength")))
     return ratings
 
 

@@ -110,8 +110,8 @@ class _Normal:
         pairs = ", ".join(f"covar_pop({a}, {b})" for a in measures for b in measures)
         moments = markets.agg(F.array(*map(F.avg, measures)), F.expr(f"array({pairs})")).first()
         means, products = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
-        covariance = products.reshape(len(measures), -1)
-        spreads = np.sqrt(np.diag(covariance)).clip(min=_LEAST_SPREAD)
+        covariance = products.reshape(len(measures), -1) + _LEAST_SPREAD**2 * np.eye(len(measures))
+        spreads = np.sqrt(np.diag(covariance))
         variances, axes = np.linalg.eigh(covariance / np.outer(spreads, spreads))
         whitening = (axes / np.sqrt(variances.clip(min=_LEAST_VARIANCE))).T
         return cls(measures, means.tolist(), spreads.tolist(), whitening.tolist())

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import lookup
-from oddsmill.session import materialize
+from oddsmill.session import materialize, write_out
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of distinct ``(low, high)`` links the least node it is connected to."""
     edges = links.select("low", "high")
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = write_out(_small_star(materialize(_large_star(edges))))
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return members.unionByName(centres)

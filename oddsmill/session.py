@@ -61,6 +61,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_out(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but through Parquet files, whose real size Spark then knows.
+
+    A checkpoint keeps the size estimate of the plan behind it, and joins multiply estimates. A loop
+    of joins must pass through here every few steps, or that number alone stalls the planner.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so one's last tasks leave no cores idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

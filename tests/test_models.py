@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from oddsmill import schemas
 from oddsmill.defaults import TRAINING_CUTOFF
-from oddsmill.models import forecasts, linear, market_types, queries
+from oddsmill.models import competitors, forecasts, linear, market_types, queries
 from oddsmill.prices.points import back_points
 from oddsmill.sources.inputs import Inputs
 from oddsmill.sources.replies import market_items
@@ -109,6 +110,21 @@ def test_identical_examples_give_a_finite_model(spark, family, copies):
     assert 0.5 < examples.select(prediction).first()[0] <= 1
 
 
+def test_many_rating_steps_settle_where_expected_wins_equal_actual_wins(spark):
+    outcomes = [("a", "b"), ("a", "b"), ("b", "a"), ("b", "c"), ("c", "a")]
+    notices = [
+        (f"1.{at}", side, status, 0)
+        for at, match in enumerate(outcomes)
+        for side, status in zip(match, ("WINNER", "LOSER"), strict=True)
+    ]
+    rated = competitors.strengths(samples.frame(spark, notices, schemas.RUNNER_RESULTS), iterations=35)
+    rows = {row.selection_id: row for row in rated.collect()}
+    for name, row in rows.items():
+        rivals = [rows[other].strength for pair in outcomes if name in pair for other in {*pair} - {name}]
+        expected = sum(row.strength / (row.strength + rival) for rival in [*rivals, 1, 1])
+        assert expected == pytest.approx(row.wins + 1, abs=1e-4)
+
+
 def test_a_market_with_wild_prices_is_the_most_unusual(spark, data_sets):
     inputs, chance = Inputs(spark, data_sets["realistic"]), random.Random(1)
     wild = samples.points(spark, *(("7", at, chance.choice([1.1, 900])) for at in range(60)))
