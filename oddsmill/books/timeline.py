@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from oddsmill.books.offers import book_runners
 from oddsmill.functions.ladders import best_price
-from oddsmill.functions.times import HOUR_SECONDS, SECOND_MS, ceil_to, floor_to
+from oddsmill.functions.times import HOUR_SECONDS, SECOND_MS, floor_to
 from oddsmill.operators.joins import lookup, matching
-from oddsmill.operators.scans import before, so_far
-from oddsmill.session import materialize
+from oddsmill.operators.scans import before, so_far, with_margins
+from oddsmill.session import concurrently, materialize
 
 TICK_HORIZON_MS = 30 * SECOND_MS
 
+_MOMENT = ("market_id", "selection_id", "fetched_at")
+
 
 def hourly_volume(books: DataFrame) -> DataFrame:
     """Per market and hour: the money newly matched, and how often the reported total fell.
@@ -58,8 +60,6 @@ def reconcile_with_feed(books: DataFrame, ticks: DataFrame) -> DataFrame:
     Only markets that the feed covers are compared. The ``verdict`` is ``agree``, ``differ`` or
     ``no_tick``.
     """
-    ticks = materialize(ticks.drop("batl_odds", "batl_amount"))
-    fetched = F.col("fetched_at") * SECOND_MS
     runners = book_runners(books).where("is_active").select(
         "response_id",
         F.col("position").alias("book_pos"),
@@ -69,40 +69,38 @@ def reconcile_with_feed(books: DataFrame, ticks: DataFrame) -> DataFrame:
         "selection_id",
         best_price(F.col("back")).alias("book_odds"),
     )
-    covered = matching(runners, ticks, ["market_id"])
-    nearby = lookup(
-        covered.withColumn("block", floor_to(fetched, TICK_HORIZON_MS)),
-        _ticks_by_block(ticks),
-        ["market_id", "selection_id", "block"],
-        "left",
+    listed, streamed = concurrently(
+        books.sparkSession,
+        lambda: materialize(runners),
+        lambda: materialize(ticks.drop("batl_odds", "batl_amount")),
     )
-    recent = F.filter("ticks", lambda t: t["timestamp"].between(fetched - TICK_HORIZON_MS, fetched))
+    moments = matching(listed.select(*_MOMENT).distinct(), streamed, ["market_id"])
     verdict = (
-        F.when(F.col("tick").isNull(), "no_tick")
-        .when(F.col("tick.odds").eqNullSafe(F.col("book_odds")), "agree")
+        F.when(F.col("tick_timestamp").isNull(), "no_tick")
+        .when(F.col("feed_odds").eqNullSafe(F.col("book_odds")), "agree")
         .otherwise("differ")
     )
-    return nearby.withColumn("tick", F.array_max(recent)).select(
-        *runners.columns,
-        F.col("tick.timestamp").alias("tick_timestamp"),
-        F.col("tick.odds").alias("feed_odds"),
-        verdict.alias("verdict"),
-    )
+    return lookup(listed, _last_ticks(moments, streamed), _MOMENT).withColumn("verdict", verdict)
 
 
-def _ticks_by_block(ticks: DataFrame) -> DataFrame:
-    """Per runner and 30-second block, the back ticks that a book fetched in it could match.
-
-    Books are fetched on whole seconds, so only the last tick up to each second can be the answer.
-    With the block before included, a list therefore never has more than 60 elements.
-    """
-    odds = F.when(~F.col("batb_amount").eqNullSafe(0), F.col("batb_odds"))
-    block = floor_to(F.col("second"), TICK_HORIZON_MS)
+def _last_ticks(moments: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Each runner's last back tick within the horizon of each moment, from one merged timeline."""
+    priced = ticks.dropna(subset=["market_id", "id", "timestamp", "batb_odds"]).selectExpr(
+        "market_id",
+        "id AS selection_id",
+        "timestamp",
+        "image",
+        "struct(timestamp AS sent, if(batb_amount = 0, NULL, batb_odds) AS odds) AS tick",
+    )
+    asked = moments.withColumn("timestamp", F.col("fetched_at") * SECOND_MS)
+    timeline = with_margins(priced.unionByName(asked, allowMissingColumns=True), TICK_HORIZON_MS)
+    # Ticks have no fetched_at, so they sort before a book of the same millisecond.
+    in_time = Window.partitionBy("segment", "market_id", "selection_id").orderBy(
+        "timestamp", "fetched_at", "image"
+    )
+    tick = F.when(F.col("tick.sent") >= F.col("timestamp") - TICK_HORIZON_MS, F.col("tick"))
     return (
-        ticks.dropna(subset=["market_id", "id", "timestamp", "batb_odds"])
-        .groupBy(ceil_to(F.col("timestamp"), SECOND_MS).alias("second"), "market_id", "id")
-        .agg(F.max(F.struct("timestamp", "image", odds.alias("odds"))).alias("tick"))
-        .withColumn("block", F.explode(F.array(block, block + TICK_HORIZON_MS)))
-        .groupBy("block", "market_id", F.col("id").alias("selection_id"))
-        .agg(F.collect_list("tick").alias("ticks"))
+        timeline.withColumn("tick", F.last("tick", ignorenulls=True).over(so_far(in_time)))
+        .where("is_own AND fetched_at IS NOT NULL")
+        .select(*_MOMENT, tick["sent"].alias("tick_timestamp"), tick["odds"].alias("feed_odds"))
     )

@@ -18,8 +18,10 @@ from oddsmill.quality.checks import run_checks
 from oddsmill.registry import ready_made_queries
 from oddsmill.session import build_session
 from oddsmill.sources.inputs import Inputs
+from oddsmill.sources.landing import CATALOGUE, FEED
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming import ingest, live, monitors
+from oddsmill.streaming.captures import as_replies, import_captures
 from oddsmill.streaming.job import read_arrivals, read_arrived
 
 STREAMING_JOBS = {
@@ -46,14 +48,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
-    inputs = Inputs(spark, args.data)
-    OddsLoad(
-        Warehouse(spark, args.warehouse),
-        inputs.feed_lines(),
-        inputs.catalogue_replies(),
-        args.as_of,
-        inputs.odds_history() if args.import_history else None,
-    ).run()
+    if args.captures:
+        feed, replies = (
+            import_captures(spark, f"{args.captures}/{name}", f"{args.warehouse}/captures/{name}")
+            for name in (FEED.folder, CATALOGUE.folder)
+        )
+        replies = as_replies(replies)
+    else:
+        inputs = Inputs(spark, args.data)
+        feed, replies = inputs.feed_lines(), inputs.catalogue_replies()
+    earlier = Inputs(spark, args.start_from).odds_history() if args.start_from else None
+    OddsLoad(Warehouse(spark, args.warehouse), feed, replies, args.as_of, earlier).run()
     return 0
 
 
@@ -112,12 +117,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     query.add_argument("--output", metavar="FOLDER", help="new folder for the result, as Parquet")
 
-    load = command("load", _load, "load new captures into the history", "data", "warehouse")
+    load = command("load", _load, "load new captures into the history", "warehouse")
+    source = load.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", metavar="FOLDER", help="input tables")
+    source.add_argument("--captures", metavar="FOLDER", help="raw files in Streams and MatchInfos")
     load.add_argument("--as-of", type=int, default=int(time.time()), help="epoch seconds (now)")
     load.add_argument(
-        "--import-history",
-        action="store_true",
-        help="start a missing history from the data folder's odds_history",
+        "--start-from", metavar="FOLDER", help="data folder whose odds_history starts a new history"
     )
 
     command("check", _check, "check the history; exit with 1 if a check fails", "warehouse")

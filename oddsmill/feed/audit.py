@@ -1,4 +1,4 @@
-"""An account of every captured line."""
+"""An account of every captured line, and of the time that no capture covers."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.feed.messages import parse_lines
-from oddsmill.functions.times import utc_millis
+from oddsmill.functions.times import DAY_MS, floor_to, utc_millis
 from oddsmill.operators.scans import before, line_segment, running_max, scan
 from oddsmill.session import materialize
 
@@ -45,3 +45,25 @@ def audit_captures(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("pt") < F.col("latest_before")).alias("out_of_order"),
         F.max("delay").alias("max_delay_ms"),
     )
+
+
+def uncovered_periods(lines: DataFrame) -> DataFrame:
+    """The periods between captures, in epoch milliseconds, in which price changes went unseen."""
+    captures = lines.groupBy("capture_id").agg(
+        utc_millis(F.min("received_at")).alias("opened"),
+        utc_millis(F.max("received_at")).alias("closed"),
+    )
+    ordered = scan(
+        materialize(captures),
+        {"covered": running_max(F.col("closed"))},
+        keys=[],
+        order=["opened", "capture_id"],
+        segment=floor_to(F.col("opened"), DAY_MS),
+        frame=before,
+    )
+    return ordered.where("opened > covered").selectExpr(
+        "covered AS gap_start",
+        "opened AS gap_end",
+        "opened - covered AS gap_ms",
+        "capture_id AS next_capture_id",
+    )

@@ -68,3 +68,24 @@ def with_known_volume(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     )
     every_tick = placed.where("is_tick").drop("is_tick").unionByName(timeline.where(~is_placed))
     return every_tick.select(*ticks.columns, "known.*")
+
+
+def waits_for_catalogue(ticks: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per market, how long after its first tick it was first looked up, and the ticks that waited.
+
+    ``lag_ms`` is negative if the lookup came first and null if there has been none.
+    """
+    looked_up = entries.groupBy("market_id").agg(
+        (F.min("fetched_at") * SECOND_MS).alias("first_lookup")
+    )
+    timed = ticks.dropna(subset=["market_id", "timestamp"])
+    return (
+        lookup(timed, looked_up, ["market_id"], "left")
+        .groupBy("market_id", "first_lookup")
+        .agg(
+            F.min("timestamp").alias("first_tick"),
+            F.count("*").alias("ticks"),
+            F.expr("count_if(first_lookup IS NULL OR timestamp < first_lookup) AS waiting_ticks"),
+        )
+        .withColumn("lag_ms", F.col("first_lookup") - F.col("first_tick"))
+    )

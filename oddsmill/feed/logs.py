@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DAY_MS
-from oddsmill.operators.joins import missing_from, overlapping
-from oddsmill.operators.ordering import first_per_group
+from oddsmill.operators.joins import even_join, first_unseen, overlapping
 from oddsmill.session import materialize
 from oddsmill.sources.tables import NO_MARK, Table
 
-_CONTENT = ("pt", "clk", "initialClk", "mc")
+# A JSON string, which is kept, or the sign of a negative zero, which is dropped.
+_STRING_OR_SIGN_OF_ZERO = r'("(?:[^"\\]++|\\.)*+")|-(?=0\.0[,\]])'
+
+
+def _fingerprint(canonical: Column) -> Column:
+    unsigned = F.regexp_replace(canonical, _STRING_OR_SIGN_OF_ZERO, "$1")
+    return F.unhex(F.sha2(F.when(canonical.contains("-0.0"), unsigned).otherwise(canonical), 256))
 
 
 def log_messages(messages: DataFrame, images: Table, changes: Table, mark: int = NO_MARK) -> None:
     """Append each new capture's top message to ``images`` and other new content to ``changes``.
 
     The top message stands for the capture even if its real image was lost. Messages are compared
-    by their parsed content, so a replay with other spacing or key order is not logged again, and
-    neither is anything when the call is repeated.
+    by a digest of their parsed fields, so a replay with other spacing or key order is not logged
+    again, and neither is anything when the call is repeated.
     """
-    messages = materialize(messages.select("line_id", "capture_id", *_CONTENT, "body"))
-
-    tops = first_per_group(messages, ["capture_id"], "line_id")
-    images.append(missing_from(tops, images.read(), ["capture_id"]), mark)
-
+    messages = materialize(
+        messages.withColumn("content", F.to_json(F.struct("initialClk", "clk", "pt", "mc")))
+        .withColumn("content", _fingerprint(F.col("content")))
+        .drop("received_at", "kind", "token")
+    )
     logged = overlapping(images.read().unionByName(changes.read()), messages, F.col("pt"), DAY_MS)
-    distinct = first_per_group(messages, _CONTENT, "line_id")
-    changes.append(missing_from(distinct, logged, _CONTENT), mark)
+    tops = messages.groupBy("capture_id").agg(F.expr("min_by(struct(*), line_id) AS top"))
+    unlogged = even_join(tops, images.read(), ["capture_id"], "left_anti").select("top.*")
+    logged = logged.unionByName(images.append(unlogged, mark))
+    changes.append(first_unseen(messages, logged, ["content"], "line_id"), mark)
 
 
 def describe_logs(images: Table, changes: Table) -> DataFrame:

@@ -48,6 +48,11 @@ def capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_captures(Inputs(spark, data_dir).feed_lines())
 
 
+def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the periods in which no capture was receiving the feed."""
+    return audit.uncovered_periods(Inputs(spark, data_dir).feed_lines())
+
+
 def markets_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored list of markets that have ticks in the feed."""
     seen = ticks.markets_with_ticks(_messages(spark, data_dir))
@@ -108,3 +113,9 @@ def ticks_with_known_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each tick the volume and in-play flag known at its own time, free of hindsight."""
     flat = ticks.to_ticks(_messages(spark, data_dir))
     return enrichment.with_known_volume(flat, _entries(spark, data_dir))
+
+
+def catalogue_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each market's ticks waited for its first catalogue lookup."""
+    flat = ticks.to_ticks(_messages(spark, data_dir))
+    return enrichment.waits_for_catalogue(flat, _entries(spark, data_dir))

@@ -9,7 +9,7 @@ from oddsmill.catalogue.runners import runner_table
 from oddsmill.defaults import LOAD_TIME
 from oddsmill.feed.messages import parse_messages
 from oddsmill.feed.ticks import to_ticks
-from oddsmill.history import store, wide
+from oddsmill.history import audit, store, wide
 from oddsmill.session import concurrently, materialize
 from oddsmill.sources.inputs import Inputs
 from oddsmill.sources.tables import Table
@@ -72,3 +72,14 @@ def backfill_history_details(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     history, runners = _history_copy_and(inputs, _runners(inputs))
     return store.backfill(history, runners).drop("change_date")
+
+
+def load_key_audit(spark: SparkSession, data_dir: str, as_of: int = LOAD_TIME) -> DataFrame:
+    """Count, per market, the ticks that appending by volume would lose or store twice."""
+    inputs = Inputs(spark, data_dir)
+    return audit.volume_key_errors(inputs.odds_history(), _wide(inputs, as_of))
+
+
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, day by day, how long ticks took from publication into the history."""
+    return audit.load_delays(Inputs(spark, data_dir).odds_history())

@@ -21,9 +21,9 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("change_date", F.col("change_time").cast("date"))
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
+def _gathered(rows: DataFrame, history: Table) -> DataFrame:
     """Bring scattered rows together by day, for few files; a huge day still gets many tasks."""
-    return rows.hint("rebalance", "change_date")
+    return rows.hint("rebalance", history.partition_by) if history.partition_by else rows
 
 
 def import_history(history: Table, rows: DataFrame) -> None:
@@ -38,7 +38,7 @@ def merge_unseen(history: Table, batch: DataFrame) -> DataFrame:
     batch is read twice, so materialize one that is costly to compute.
     """
     stored = overlapping(history.read(), batch, F.col("timestamp"), DAY_MS)
-    return history.append(_gathered(_dated(missing_from(batch, stored, TICK_KEY))))
+    return history.append(_gathered(_dated(missing_from(batch, stored, TICK_KEY)), history))
 
 
 def append_by_volume(history: Table, batch: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def append_by_volume(history: Table, batch: DataFrame) -> DataFrame:
     batch = _dated(batch)
     stored = overlapping(history.read(), batch, F.unix_date("change_date"), 1)
     unseen = missing_from(batch, stored.dropna(subset=VOLUME_KEY), VOLUME_KEY)
-    return history.append(_gathered(unseen))
+    return history.append(_gathered(unseen, history))
 
 
 def load_or_hold(
@@ -74,7 +74,7 @@ def compact(history: Table) -> DataFrame:
     rows = history.read()
     details = F.struct("as_of", *(c for c in rows.columns if c not in (*TICK_KEY, "as_of")))
     ticks = rows.groupBy(*TICK_KEY).agg(F.min(details).alias("kept"), F.count("*").alias("copies"))
-    compacted = _gathered(ticks.select(*TICK_KEY, "kept.*", "copies"))
+    compacted = _gathered(ticks.select(*TICK_KEY, "kept.*", "copies"), history)
     return history.extended("copies bigint").replace(compacted)
 
 
@@ -98,5 +98,5 @@ def backfill(history: Table, runners: DataFrame) -> DataFrame:
         }
     )
     complete = rows.where(~has_gap).withColumn("filled", F.lit(0))
-    rewritten = complete.unionByName(_gathered(repaired.drop("found")))
+    rewritten = complete.unionByName(_gathered(repaired.drop("found"), history))
     return history.extended("filled int").replace(rewritten).where("filled > 0")

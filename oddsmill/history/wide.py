@@ -15,8 +15,8 @@ LOAD_CLOCK_OFFSET_HOURS = 16
 
 def runner_index(runners: DataFrame) -> Measured:
     """The runner table, ready to be looked up by a tick's market and runner."""
-    rows, is_small = measure(runners)
-    return Measured(rows.selectExpr("*", "mkt_id AS market_id", "selection_id AS id"), is_small)
+    rows, size = measure(runners)
+    return Measured(rows.selectExpr("*", "mkt_id AS market_id", "selection_id AS id"), size)
 
 
 def wide_rows(

@@ -47,12 +47,12 @@ def strengths(notices: DataFrame, iterations: int = 20) -> DataFrame:
     meetings = materialize(_meetings(notices))
     record = [F.sum("matches").alias("matches"), F.sum("wins").alias("wins")]
     improved = F.expr("(sum(wins) + 1) / (2 / (max(own) + 1) + sum(matches / (own + theirs)))")
-    ratings, is_small = measure(
+    ratings, size = measure(
         meetings.groupBy("selection_id").agg(*record, F.lit(1.0).alias("strength"))
     )
     for step in range(1, iterations + 1):
-        ours = Measured(ratings.selectExpr("selection_id", "strength AS own"), is_small)
-        theirs = Measured(ours.rows.toDF("opponent", "theirs"), is_small)
+        ours = Measured(ratings.selectExpr("selection_id", "strength AS own"), size)
+        theirs = Measured(ours.rows.toDF("opponent", "theirs"), size)
         rated = lookup(lookup(meetings, theirs, ["opponent"]), ours, ["selection_id"])
         keep = materialize if step % _STEPS_PER_WRITE else write_out
         ratings = keep(rated.groupBy("selection_id").agg(*record, improved.alias("strength")))

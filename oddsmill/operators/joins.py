@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from oddsmill.session import materialize
 from oddsmill.settings import BROADCAST_LIMIT
@@ -25,23 +25,28 @@ MAX_PRUNING_RANGES = 64
 
 
 class Measured(NamedTuple):
-    """A materialized table, and whether its rows fit within the broadcast limit."""
+    """A materialized table and about how many bytes its rows take in memory."""
 
     rows: DataFrame
-    is_small: bool
+    size: int
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size <= BROADCAST_LIMIT.get()
 
 
 def measure(table: DataFrame) -> Measured:
-    """Materialize a table and add up, in the same pass, about how many bytes its rows take."""
+    """Materialize a table, adding up the size of its rows in the same pass."""
     lengths = [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
         for field in table.schema
-        if isinstance(field.dataType, (StringType, ArrayType, StructType))
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     ]
     row_bytes = " + ".join([f"{32 + 16 * len(table.columns)}L", *lengths])
     size = Observation()
     rows = materialize(table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-    return Measured(rows, size.get["bytes"] <= BROADCAST_LIMIT.get())
+    return Measured(rows, size.get["bytes"])
 
 
 def lookup(
@@ -49,24 +54,36 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with one row per key.
 
-    Null keys equal each other. The table is computed and measured first, and a small one is
-    broadcast. Otherwise both sides are shuffled and Spark cuts the partitions of hot keys into
-    pieces at run time; in a session that has this turned off, the keys are salted instead.
+    Null keys equal each other. The table is computed and measured at once. A small one is
+    broadcast, so that ``rows`` are not shuffled at all; a large one gets a :func:`skew_join`.
+    """
+    measured = table if isinstance(table, Measured) else measure(table)
+    if measured.size == 0 and how == "left_anti":
+        return rows
+    if measured.is_small:
+        return _null_safe_join(rows, F.broadcast(measured.rows), keys, how)
+    return skew_join(rows, measured.rows, keys, how)
+
+
+def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Shuffle join of ``rows`` with hot keys and a ``table`` without. Null keys equal each other.
+
+    Spark cuts the partitions of hot keys into pieces at run time, but only if no neighbouring step
+    shares the join's partitioning. Joining on a hash of the keys as well rules that out, and gives
+    the sorts a fast first key. In a session with skew splitting off, the keys are salted instead.
     """
-    table, is_small = table if isinstance(table, Measured) else measure(table)
-    if not is_small and not _splits_skewed_joins(rows.sparkSession):
+    if not _splits_skewed_joins(rows.sparkSession):
         rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         table = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
         keys = [*keys, "_salt"]
+    rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return _null_safe_join(rows, table.hint("merge"), ["_hash", *keys], how).drop("_hash", "_salt")
+
 
-    # Spark will not split a join whose partitioning the next step reuses, and no step can reuse
-    # that of a null-safe join. The hash only gives its sorts a fast first key.
+def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     theirs = {name: f"_their_{name}" for name in keys}
-    same = [f"`{ours}` <=> {other}" for ours, other in theirs.items()]
-    if not is_small:
-        same.insert(0, f"xxhash64({', '.join(theirs)}) = xxhash64({', '.join(theirs.values())})")
-    table = table.withColumnsRenamed(theirs).hint("broadcast" if is_small else "merge")
-    return rows.join(table, F.expr(" AND ".join(same)), how).drop("_salt", *theirs.values())
+    same = " AND ".join(f"`{ours}` <=> `{other}`" for ours, other in theirs.items())
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(same), how).drop(*theirs.values())
 
 
 def _splits_skewed_joins(spark: SparkSession) -> bool:
@@ -84,6 +101,28 @@ def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def first_unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """For each key that ``seen`` lacks, the row with the least value of the unique ``order``.
+
+    The choice is made on the keys alone, and only keys that need one are joined back, so bulky
+    rows are not sorted and often not even shuffled.
+    """
+    claims = rows.select(*keys, order).unionByName(seen.select(*keys), allowMissingColumns=True)
+    contested = (
+        claims.groupBy(*keys)
+        .agg(
+            F.count("*").alias("_claims"),
+            F.when(F.count(order) == F.count("*"), F.min(order)).alias("_winner"),
+        )
+        .where("_claims > 1")
+    )
+    return (
+        lookup(rows, contested, keys, "left")
+        .where(F.col("_claims").isNull() | (F.col(order) == F.col("_winner")))
+        .drop("_claims", "_winner")
+    )
+
+
 def even_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Sort-merge join of two growing tables on keys that cannot be hot, such as unique ones.
 

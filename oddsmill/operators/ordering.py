@@ -1,4 +1,4 @@
-"""First rows, row numbers and exact quantiles, none of which sorts a group in one task."""
+"""Row numbers and exact quantiles, computed on range partitions instead of in one task."""
 
 from __future__ import annotations
 
@@ -7,16 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import even_join
+from oddsmill.operators.joins import even_join, lookup, measure
 from oddsmill.operators.scans import before, so_far
 from oddsmill.session import materialize
 
-
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The row with the least ``order`` in each group, chosen before the shuffle as well as after."""
-    others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
-    return chosen.select(*keys, "_first.*")
+LARGE_GROUP_ROWS = 100_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
@@ -38,6 +33,32 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     )
 
 
+def exact_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: dict[str, float],
+    large_group_rows: int = LARGE_GROUP_ROWS,
+) -> DataFrame:
+    """Linearly interpolated quantiles of the non-null ``value`` per group, one column each.
+
+    Spark's own percentile holds a group in memory, so it gets only the groups that were counted
+    and found small. Larger ones are spread over range partitions.
+    """
+    rows = rows.select(*keys, value).dropna(subset=value)
+    large = measure(rows.groupBy(*keys).count().where(F.col("count") > large_group_rows))
+    quantiles = (
+        lookup(rows, large, keys, "left_anti")
+        .groupBy(*keys)
+        .agg(F.percentile(value, list(fractions.values())).alias("found"))
+        .select(*keys, *(F.col("found")[at].alias(name) for at, name in enumerate(fractions)))
+    )
+    if large.size == 0:
+        return quantiles
+    counts = histogram(lookup(rows, large, keys, "left_semi"), keys, F.col(value))
+    return quantiles.union(histogram_quantiles(counts, fractions).select("group.*", *fractions))
+
+
 def histogram(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """Count each ``value`` per group: ``group`` (a struct), ``value``, ``weight`` and ``range``.
 
@@ -52,7 +73,7 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     )
 
 
-def exact_quantiles(counts: DataFrame, fractions: dict[str, float]) -> DataFrame:
+def histogram_quantiles(counts: DataFrame, fractions: dict[str, float]) -> DataFrame:
     """Linearly interpolated quantiles of each ``group`` of a :func:`histogram`, ignoring nulls."""
     counts = counts.where(F.col("value").isNotNull())
     part = ["range", "group"]

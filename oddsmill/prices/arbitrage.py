@@ -59,37 +59,33 @@ def _instants(points: DataFrame, fresh_ms: int) -> DataFrame:
     """Per market and point time, the sum of the fresh implied chances and whether it ``is_open``.
 
     A point adds its chance to a running total and takes out that of the point it replaces; one
-    that nothing replaces in time drops out when it goes stale. Decimals keep the total exact.
+    that nothing replaces in time drops out when it goes stale. The total starts afresh in every
+    segment, so rounding errors stay far below the tolerance.
     """
     runners = points.select("market_id", "id").distinct()
     fields = runners.groupBy("market_id").agg(F.count("*").alias("field"))
     rows = with_margins(lookup(points, fields.where("field >= 2"), ["market_id"]), fresh_ms)
 
-    timestamp, chance = F.col("timestamp"), F.col("chance")
+    timestamp, chance = F.col("timestamp"), 1 / F.col("price")
     runner = Window.partitionBy(*_SEGMENT_KEY, "id").orderBy("timestamp")
-    follows_closely = timestamp - F.lag(timestamp).over(runner) <= fresh_ms
+    replaces = timestamp - F.lag(timestamp).over(runner) <= fresh_ms
     is_replaced = F.lead(timestamp).over(runner) - timestamp <= fresh_ms
+    steps = {
+        "gained": F.when(replaces, chance - F.lag(chance).over(runner)).otherwise(chance),
+        "lost": F.when(is_replaced, 0.0).otherwise(chance),
+        "entered": F.when(replaces, 0).otherwise(1),
+        "left": F.when(is_replaced, 0).otherwise(1),
+    }
 
-    market = Window.partitionBy(*_SEGMENT_KEY).orderBy("timestamp")
-    arrived = market.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    aged = market.rangeBetween(Window.unboundedPreceding, -fresh_ms - 1)
-
-    def standing(aggregate) -> Column:
-        def over(name: str, frame) -> Column:
-            return F.zeroifnull(aggregate(name).over(frame))
-
-        return over("chance", arrived) - over("replaces", arrived) - over("expires", aged)
+    def balance(arriving: str, expiring: str) -> Column:
+        market = Window.partitionBy(*_SEGMENT_KEY).orderBy("timestamp")
+        stale = market.rangeBetween(Window.unboundedPreceding, -fresh_ms - 1)
+        return F.sum(arriving).over(market) - F.zeroifnull(F.sum(expiring).over(stale))
 
     return (
         rows.repartition(*_SEGMENT_KEY)
-        .withColumn("chance", (1 / F.col("price")).cast("decimal(18, 18)"))
-        .withColumns(
-            {
-                "replaces": F.when(follows_closely, F.lag(chance).over(runner)),
-                "expires": F.when(is_replaced, None).otherwise(chance),
-            }
-        )
-        .withColumns({"fresh": standing(F.count), "overround": standing(F.sum).cast("double")})
+        .withColumns(steps)
+        .withColumns({"fresh": balance("entered", "left"), "overround": balance("gained", "lost")})
         .where("is_own")
         .withColumn(
             "is_open", (F.col("fresh") == F.col("field")) & (F.col("overround") < 1 - TOLERANCE)

@@ -70,7 +70,7 @@ def _run_heats(entrants: DataFrame, width: int) -> DataFrame:
         )
     )
     standing = scan(
-        instants,
+        materialize(instants),
         {f"old_{lane}": last_known(F.col(lane)) for lane in lanes},
         keys=["market_id", "heat"],
         order=["timestamp"],

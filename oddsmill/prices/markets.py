@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import HOUR_MS, SECOND_MS, floor_to
 from oddsmill.operators.joins import even_join
-from oddsmill.operators.ordering import exact_quantiles, histogram
+from oddsmill.operators.ordering import histogram, histogram_quantiles
 from oddsmill.operators.scans import before, so_far
 from oddsmill.prices.points import timed_rows
 from oddsmill.schemas import RUNNER_KEY
@@ -38,7 +38,7 @@ def spreads(history: DataFrame) -> DataFrame:
         F.sum(F.when(value.isNull(), weight).otherwise(0)).alias("crossed"),
         F.sum(value * weight).alias("total"),
     )
-    medians = exact_quantiles(counts, {"median_spread": 0.5})
+    medians = histogram_quantiles(counts, {"median_spread": 0.5})
     return even_join(totals, medians, ["group"], "left").selectExpr(
         "group.*",
         "quotes",

@@ -1,14 +1,14 @@
-"""Opening odds set against how the matches ended."""
+"""Opening and starting odds set against how the matches ended."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmill.functions.times import local_date
+from oddsmill.functions.times import SECOND_MS, local_date
 from oddsmill.operators.joins import even_join
 from oddsmill.operators.scans import so_far
-from oddsmill.prices.points import opening_points
+from oddsmill.prices.points import back_points, closing_price, opening_points, opening_price
 from oddsmill.schemas import RUNNER_KEY
 
 
@@ -65,3 +65,19 @@ def favourite_backtest(points: DataFrame, notices: DataFrame) -> DataFrame:
     return days.withColumn(
         "return_to_date", F.sum("returned").over(to_date) / F.sum("bets").over(to_date)
     )
+
+
+def prices_at_the_start(history: DataFrame, notices: DataFrame) -> DataFrame:
+    """Each runner's last back odds before its match began, their drift and its result.
+
+    The starting price is the usual yardstick for earlier bets: ``opening_edge`` is the expected
+    profit per unit staked at the opening odds if the starting odds were fair.
+    """
+    early = history.where(F.floor(F.col("timestamp") / SECOND_MS) < F.col("opendate"))
+    runners = back_points(early).groupBy(*RUNNER_KEY).agg(
+        opening_price().alias("opening_odds"),
+        closing_price().alias("starting_odds"),
+        F.max("timestamp").alias("priced_at"),
+        (opening_price() / closing_price() - 1).alias("opening_edge"),
+    )
+    return even_join(runners, final_results(notices), RUNNER_KEY, "left")

@@ -78,3 +78,9 @@ def favourite_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track, day by day, what backing every market's opening favourite returned."""
     notices = Inputs(spark, data_dir).runner_results()
     return outcomes.favourite_backtest(_points(spark, data_dir), notices)
+
+
+def starting_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each runner's last back odds before the start, with its drift and its result."""
+    inputs = Inputs(spark, data_dir)
+    return outcomes.prices_at_the_start(inputs.odds_history(), inputs.runner_results())

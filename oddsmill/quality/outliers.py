@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.operators.joins import lookup
-from oddsmill.operators.ordering import exact_quantiles, histogram
+from oddsmill.operators.ordering import exact_quantiles
 from oddsmill.prices.points import TOLERANCE, odds_by_side
 from oddsmill.schemas import RUNNER_KEY
 
@@ -30,10 +30,10 @@ def _is_outside(name: str) -> Column:
 def outlying_odds(history: DataFrame) -> DataFrame:
     """One row per history row and side whose odds lie outside the runner's exact fences."""
     odds = odds_by_side(history, *RUNNER_KEY, "timestamp", "image")
-    counts = histogram(odds, _SIDE_KEY, F.col("odds"))
-    quartiles = exact_quantiles(counts, {"least": 0, "q1": 0.25, "q3": 0.75, "greatest": 1})
+    fractions = {"least": 0.0, "q1": 0.25, "q3": 0.75, "greatest": 1.0}
+    quartiles = exact_quantiles(odds, _SIDE_KEY, "odds", fractions)
     suspects = quartiles.where(_is_outside("least") | _is_outside("greatest"))
-    return lookup(odds, suspects.select("group.*", "q1", "q3"), _SIDE_KEY).where(_is_outside("odds"))
+    return lookup(odds, suspects.drop("least", "greatest"), _SIDE_KEY).where(_is_outside("odds"))
 
 
 def approximate_fences(history: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ ODDS_HISTORY = f"""
     {MARKET_RUNNERS}, {TICKS}
 """
 
-LOGGED_MESSAGES = f"line_id bigint, capture_id bigint, {MESSAGE}, body string"
+LOGGED_MESSAGES = f"line_id bigint, capture_id bigint, {MESSAGE}, body string, content binary"
 
 # Column groups.
 

@@ -123,12 +123,17 @@ class Landing:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _without_receipt(self, rows: DataFrame) -> DataFrame:
+        """Compare ids first, so that the bodies of rows landed long ago are not read again."""
         if self.mark == NO_MARK:
             return rows
         key = self.source.id_column
-        receipts = self._read_parquet(self._receipts, f"{key} bigint")
-        nearby = overlapping(receipts, rows, F.col(key), _IDS_PER_RANGE)
-        return even_join(rows, nearby, [key], "left_anti")
+
+        def near(stored: DataFrame, batch: DataFrame) -> DataFrame:
+            return overlapping(stored, batch, F.col(key), _IDS_PER_RANGE)
+
+        receipts = near(self._read_parquet(self._receipts, f"{key} bigint"), rows)
+        new_ids = materialize(even_join(rows.select(key), receipts, [key], "left_anti"))
+        return even_join(near(rows, new_ids), new_ids, [key], "left_semi")
 
     def _with_verdict(self, rows: DataFrame) -> DataFrame:
         payload = self.source.payload

@@ -72,6 +72,10 @@ class Table:
         """The part of the current content that was written with a greater mark."""
         return self._read([write.path for write in self._current() if write.mark > mark])
 
+    def read_before(self, mark: int) -> DataFrame:
+        """The part of the current content that was written with a smaller mark."""
+        return self._read([write.path for write in self._current() if write.mark < mark])
+
     def append(self, rows: DataFrame, mark: int = NO_MARK) -> DataFrame:
         """Add rows, matching columns by name, and return just those rows read back."""
         return self._read([self._write(rows, "append", mark)])

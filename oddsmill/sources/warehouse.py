@@ -9,8 +9,7 @@ from oddsmill.session import scratch_folder
 from oddsmill.sources.landing import CATALOGUE, FEED, Landing
 from oddsmill.sources.tables import Table
 
-STORED_HISTORY = f"{schemas.ODDS_HISTORY}, change_date date"
-
+_HISTORY = f"{schemas.ODDS_HISTORY}, change_date date"
 _FAILED_REPLIES = """
     source string, response_id bigint, fetched_at bigint, reason string,
     error_code bigint, error_message string, body string
@@ -50,7 +49,7 @@ class Warehouse:
         self.market_runners = table("market_runners", schemas.MARKET_RUNNERS)
         self.failed_replies = table("failed_replies", _FAILED_REPLIES)
 
-        self.history = table("odds_history", STORED_HISTORY, partition_by="change_date")
+        self.history = table("odds_history", _HISTORY, partition_by="change_date")
         self.waiting_ticks = table("waiting_ticks", schemas.TICK_ENTRIES)
 
         self.valid_history = table("valid_history", schemas.ODDS_HISTORY)

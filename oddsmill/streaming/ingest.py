@@ -13,12 +13,10 @@ from oddsmill.feed.messages import parse_lines, parse_messages, runner_changes
 from oddsmill.feed.ticks import best_prices
 from oddsmill.functions.times import DAY_MS
 from oddsmill.history.store import load_or_hold
-from oddsmill.operators.joins import even_join, overlapping
-from oddsmill.operators.ordering import first_per_group
+from oddsmill.operators.joins import first_unseen, overlapping
 from oddsmill.session import concurrently, materialize
 from oddsmill.sources import files
 from oddsmill.sources.tables import empty_frame
-from oddsmill.sources.warehouse import STORED_HISTORY
 from oddsmill.streaming.job import BatchwiseJob, StreamingJob
 
 _LOG = """
@@ -81,11 +79,13 @@ class DistinctMessages(BatchwiseJob):
         self.log = self.table("log", _LOG)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        own_line = F.when(F.col("token").isNull() | F.col("pt").isNull(), F.col("line_id"))
-        rows = _log_rows(lines).withColumn("own_line", own_line)
-        firsts = materialize(first_per_group(rows, ["pt", "token", "own_line"], "line_id"))
-        logged = overlapping(self.log.read(), firsts, F.col("pt"), DAY_MS)
-        self.log.append_once(even_join(firsts, logged, ["pt", "token"], "left_anti"), batch_id)
+        # Without a token or a time a message has no identity, so it counts as unlike any other.
+        own_line = F.expr("if(token IS NULL OR pt IS NULL, line_id, NULL)")
+        rows = materialize(_log_rows(lines)).withColumn("own_line", own_line)
+        logged = overlapping(self.log.read(), rows, F.col("pt"), DAY_MS)
+        seen = logged.withColumn("own_line", own_line)
+        unseen = first_unseen(rows, seen, ["pt", "token", "own_line"], "line_id")
+        self.log.append_once(unseen, batch_id)
 
     def result(self) -> DataFrame:
         return self.log.read()
@@ -100,7 +100,7 @@ class WideStream(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, runners: Callable[[], DataFrame]) -> None:
         super().__init__(spark, folder)
         self.runners = runners
-        self.wide = self.table("odds_wide", STORED_HISTORY, partition_by="change_date")
+        self.wide = self.table("odds_wide", schemas.ODDS_HISTORY)
         self.waiting = self.table("waiting_ticks", f"line_id bigint, {schemas.TICK_ENTRIES}")
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
@@ -121,4 +121,4 @@ class WideStream(BatchwiseJob):
         load_or_hold(ticks, self.runners(), self.wide, self.waiting, batch_id)
 
     def result(self) -> DataFrame:
-        return self.wide.read().drop("change_date")
+        return self.wide.read()

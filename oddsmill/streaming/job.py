@@ -49,9 +49,9 @@ class StreamingJob(abc.ABC):
         """Process everything that has arrived, then stop."""
         self.start(*streams).awaitTermination()
 
-    def table(self, name: str, schema: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str, schema: str) -> Table:
         """A stored table that belongs to this job."""
-        return Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        return Table(self.spark, f"{self.folder}/{name}", schema)
 
 
 class BatchwiseJob(StreamingJob):
@@ -85,7 +85,8 @@ class RollingTable:
         if table.pieces < self.max_pieces:
             table.append(partial, batch_id)
         else:
-            table.replace(self.fold(partial.unionByName(table.read())), batch_id)
+            stored = table.read()
+            table.replace(self.fold(stored.unionByName(partial.select(*stored.columns))), batch_id)
 
     def read(self) -> DataFrame:
         """The aggregate over all batches so far."""

@@ -12,10 +12,11 @@ from oddsmill import schemas
 from oddsmill.feed.messages import market_changes, parse_lines, parse_messages, runner_changes
 from oddsmill.functions.ladders import entry_amount
 from oddsmill.functions.times import DAY_SECONDS, SECOND_MS, ceil_to, floor_to, utc_millis
-from oddsmill.operators.joins import lookup, overlapping
+from oddsmill.operators.joins import overlapping, skew_join
 from oddsmill.operators.scans import before, running_max, scan, so_far
 from oddsmill.session import concurrently, materialize
 from oddsmill.sources.replies import market_items
+from oddsmill.sources.tables import Table
 from oddsmill.streaming.job import BatchwiseJob, RollingTable, StreamingJob
 
 PERIOD_MS = 30 * SECOND_MS
@@ -180,8 +181,8 @@ class MarketSessions(BatchwiseJob):
         return self.sessions.read()
 
 
-def _total_updates(rows: DataFrame, keys: tuple[str, ...] = _BOOK_KEY) -> DataFrame:
-    return rows.groupBy(*keys).agg(
+def _total_updates(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_BOOK_KEY).agg(
         F.zeroifnull(F.sum("updates")).alias("updates"), F.max("last_pt").alias("last_pt")
     )
 
@@ -222,15 +223,20 @@ class BookActivity(StreamingJob):
         new_books = totals.where("response_id IS NOT NULL").select(*_BOOK_KEY)
         new_seconds = totals.where("response_id IS NULL").drop("response_id", "book_pos")
 
-        second = F.col("fetched_at")
-        old_seconds, old_books = concurrently(
+        def with_stored(new: DataFrame, table: Table, other_side: DataFrame, flag: str) -> DataFrame:
+            near = overlapping(table.read_before(batch_id), other_side, F.col("fetched_at"), DAY_SECONDS)
+            return new.withColumn(flag, F.lit(True)).unionByName(
+                near.select(*new.columns), allowMissingColumns=True
+            )
+
+        books, seconds = concurrently(
             self.spark,
-            lambda: overlapping(self.seconds.read(), new_books, second, DAY_SECONDS),
-            lambda: overlapping(self.books.partials.read(), new_seconds, second, DAY_SECONDS),
+            lambda: with_stored(new_books, self.books.partials, new_seconds, "is_new_book"),
+            lambda: with_stored(new_seconds, self.seconds, new_books, "is_new_update"),
         )
-        all_seconds = _total_updates(new_seconds.unionByName(old_seconds), _SECOND_KEY)
-        matched = lookup(new_books, all_seconds, _SECOND_KEY, "left").unionByName(
-            lookup(old_books.select(*_BOOK_KEY).distinct(), new_seconds, _SECOND_KEY)
+        matched = skew_join(books.distinct(), seconds, _SECOND_KEY, "left")
+        concurrently(
+            self.spark,
+            lambda: self.books.add(matched.where("is_new_book OR is_new_update"), batch_id),
+            lambda: self.seconds.append_once(new_seconds, batch_id),
         )
-        self.books.add(matched, batch_id)
-        self.seconds.append_once(new_seconds, batch_id)

@@ -47,6 +47,16 @@ def test_a_warehouse_is_loaded_kept_checked_and_followed(spark, data, capsys):
     assert capsys.readouterr().out.count("Birch-Lane") == 2
 
 
+def test_raw_capture_files_are_loaded(spark, tmp_path):
+    for folder, bodies in [("Streams", samples.FEED), ("MatchInfos", samples.catalogue())]:
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "capture.json").write_text("\r\n".join(bodies))
+    root, as_of = str(tmp_path / "warehouse"), str(samples.AS_OF)
+    assert main(["load", "--captures", str(tmp_path), "--warehouse", root, "--as-of", as_of]) == 0
+    stored = Warehouse(spark, root).history.read().drop("change_date")
+    assert rows_of(stored) == rows_of(samples.wide_table(spark))
+
+
 def test_book_activity_needs_its_second_stream():
     with pytest.raises(SystemExit):
         main(["follow", "book-activity", "--feed", "feed", "--warehouse", "warehouse"])

@@ -72,6 +72,14 @@ def test_a_capture_sent_again_adds_an_image_but_no_changes(spark, warehouse, mes
     )
 
 
+def test_messages_are_compared_by_value_not_by_spelling(spark, warehouse):
+    logs = warehouse.image_log, warehouse.change_log
+    variants = [("[0.0]", 0), ("[0.0]", -0.0), ("[-0.0]", 0), ("[0.0]", -0.01)]
+    feed = [change(token, 0, {"1.1": [runner(1, back=(2, amount))]}) for token, amount in variants]
+    log_messages(parse_messages(samples.lines(spark, feed)), *logs)
+    assert rows_of(describe_logs(*logs).select("line_id")) == [(1,), (3,), (4,)]
+
+
 @pytest.mark.parametrize("depth", [1, 2])
 def test_slimming_twice_changes_nothing(spark, data_sets, depth):
     whole = parse_messages(Inputs(spark, data_sets["awkward"]).feed_lines())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators import joins, scans
 from oddsmill.operators.components import connected_components
-from oddsmill.operators.ordering import exact_quantiles, histogram, number_rows
+from oddsmill.operators.ordering import exact_quantiles, number_rows
 from oddsmill.settings import BROADCAST_LIMIT
 from tests.compare import assert_same_rows, final_plan, rows_of
 from tests.samples import frame
@@ -128,7 +128,8 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, configure):
     assert largest_partition_share(numbered) < 0.25
 
 
-def test_quantiles_are_exact_for_groups_that_span_partitions(spark, configure):
+@pytest.mark.parametrize("large_group_rows", [0, 500, 5000])
+def test_quantiles_are_exact_for_small_and_large_groups(spark, configure, large_group_rows):
     configure(UNCOALESCED)
     chance = random.Random(2)
     groups = {
@@ -138,10 +139,11 @@ def test_quantiles_are_exact_for_groups_that_span_partitions(spark, configure):
         None: [1.0, 2.0],
     }
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
-    counts = histogram(frame(spark, values, "key string, x double"), ["key"], F.col("x"))
-    found = exact_quantiles(counts, {"low": 0.25, "mid": 0.5, "top": 1})
+    rows = frame(spark, values, "key string, x double")
+    fractions = {"low": 0.25, "mid": 0.5, "top": 1.0}
+    found = exact_quantiles(rows, ["key"], "x", fractions, large_group_rows)
     expected = [(key, *np.quantile(group, [0.25, 0.5, 1]).tolist()) for key, group in groups.items()]
-    assert_same_rows(rows_of(found.select("group.key", "low", "mid", "top")), expected)
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_components_of_long_chains_and_hubs(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from oddsmill.defaults import LOAD_TIME
 from oddsmill.sources.inputs import Inputs
 from oddsmill.sources.tables import Table
 from oddsmill.streaming import ingest, live, monitors
+from oddsmill.streaming.captures import as_replies, import_captures
 from oddsmill.streaming.job import RollingTable, read_arrivals, read_arrived
 from oddsmill.streaming.replay import Replay, run_through
 from tests import samples
@@ -173,3 +176,25 @@ def test_a_rolling_table_folds_its_pieces_without_changing_the_total(spark, fold
         rolling.add(spark.range(batch + 1, batch + 2), batch)
         assert rolling.partials.pieces <= 2
     assert rows_of(rolling.read()) == [(15,)]
+
+
+def test_raw_capture_files_are_numbered_in_order_and_imported_once(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    raw, bodies = tmp_path / "raw", [change(str(n), n, {}) for n in range(300)]
+    raw.mkdir()
+
+    def capture(name: str, part: list[str], written_at: int) -> None:
+        (raw / name).write_bytes("\r\n".join(part).encode())
+        os.utime(raw / name, (written_at, written_at))
+
+    capture("b.json", bodies[:200], 1000)
+    capture("a.json", bodies[200:250], 2000)
+    capture("notes.txt", ["not a capture"], 2000)
+    import_captures(spark, str(raw), str(tmp_path / "job"))
+    capture("c.json", bodies[250:], 3000)
+    lines = import_captures(spark, str(raw), str(tmp_path / "job"))
+
+    assert [row.body for row in lines.orderBy("line_id").collect()] == bodies
+    assert lines.select("capture_id").distinct().count() == 3
+    fetched = as_replies(lines).groupBy("fetched_at").count()
+    assert rows_of(fetched) == [(1000, 200), (2000, 50), (3000, 50)]
