@@ -64,7 +64,7 @@ def current_offers(books: DataFrame) -> DataFrame:
 
 
 def home_depth(books: DataFrame, matches: DataFrame, volume: float = LIQUID_VOLUME) -> DataFrame:
-    """The home runner's ladders, padded to three levels, for matches with a book above ``volume``."""
+    """The home runner's ladders, padded to three levels, for matches above ``volume``."""
     home = books.withColumn("home", F.get("runners", 0))
     ladders = (
         newest_per_market(home, "total_matched", "home")

@@ -7,37 +7,64 @@ from pyspark.sql import functions as F
 
 from oddsmill.catalogue.entries import LIQUID_VOLUME
 from oddsmill.functions.times import DAY_SECONDS, floor_to
+from oddsmill.operators.joins import even_join
 from oddsmill.operators.scans import so_far
+from oddsmill.session import materialize
 from oddsmill.sources.replies import newest, newest_per_market
 
 VERSIONED_DETAILS = ("market_start_time", "event_name", "competition_name", "in_play")
 
+_DAY_KEY = ("day", "market_id")
+
 
 def market_versions(entries: DataFrame) -> DataFrame:
     """One row per market and run of lookups with the same details, with its validity period.
 
-    Runs are found within each day, where a market has at most one lookup per second, and only the
-    runs are then joined up across days.
+    Runs are found within each day, where a market has at most one lookup per second. A summary with
+    one row per market and day then says how each day's runs are numbered, so that a run that goes
+    on past midnight gets the same number on both sides.
     """
-    lookups = (
-        entries.groupBy(F.col("fetched_at").alias("valid_from"), "market_id")
-        .agg(newest(*VERSIONED_DETAILS).alias("details"))
-        .withColumns({"day": floor_to(F.col("valid_from"), DAY_SECONDS), "lookups": F.lit(1)})
+    runs = materialize(_daily_runs(entries))
+    by_day = Window.partitionBy("market_id").orderBy("day")
+    continues = F.lag("closing").over(by_day).eqNullSafe(F.col("opening"))
+    days = (
+        runs.groupBy(*_DAY_KEY)
+        .agg(
+            F.max("run").alias("runs"),
+            F.min("valid_from").alias("first_lookup"),
+            F.min_by("details", "run").alias("opening"),
+            F.max_by("details", "run").alias("closing"),
+        )
+        .withColumn("new_versions", F.col("runs") - continues.cast("int"))
+        .select(
+            *_DAY_KEY,
+            (F.sum("new_versions").over(so_far(by_day)) - F.col("runs")).alias("offset"),
+            F.lead("first_lookup").over(by_day).alias("next_day"),
+        )
     )
-    versions = _merge_runs(_merge_runs(lookups, "day", "market_id"), "market_id")
-    valid_to = F.lead("valid_from").over(Window.partitionBy("market_id").orderBy("version"))
-    return versions.select(
-        "market_id", "version", "details.*", "valid_from", valid_to.alias("valid_to"), "lookups"
+    return (
+        even_join(runs, days, _DAY_KEY)
+        .groupBy("market_id", (F.col("offset") + F.col("run")).alias("version"), "details")
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.max_by(F.coalesce("next_run", "next_day"), "day").alias("valid_to"),
+            F.sum("lookups").alias("lookups"),
+        )
+        .select("market_id", "version", "details.*", "valid_from", "valid_to", "lookups")
     )
 
 
-def _merge_runs(rows: DataFrame, *keys: str) -> DataFrame:
-    in_time = Window.partitionBy(*keys).orderBy("valid_from")
+def _daily_runs(entries: DataFrame) -> DataFrame:
+    in_day = Window.partitionBy(*_DAY_KEY).orderBy("valid_from")
     return (
-        rows.withColumn("starts", ~F.lag("details").over(in_time).eqNullSafe(F.col("details")))
-        .withColumn("version", F.count_if("starts").over(so_far(in_time)))
-        .groupBy(*keys, "version", "details")
-        .agg(F.min("valid_from").alias("valid_from"), F.sum("lookups").alias("lookups"))
+        entries.groupBy(F.col("fetched_at").alias("valid_from"), "market_id")
+        .agg(newest(*VERSIONED_DETAILS).alias("details"))
+        .withColumn("day", floor_to(F.col("valid_from"), DAY_SECONDS))
+        .withColumn("starts", ~F.lag("details").over(in_day).eqNullSafe(F.col("details")))
+        .withColumn("run", F.count_if("starts").over(so_far(in_day)))
+        .groupBy(*_DAY_KEY, "run", "details")
+        .agg(F.min("valid_from").alias("valid_from"), F.count("*").alias("lookups"))
+        .withColumn("next_run", F.lead("valid_from").over(in_day))
     )
 
 

@@ -125,7 +125,8 @@ def pairs_from_lists(entries: DataFrame) -> DataFrame:
     pairs = (
         lists.select("*", F.posexplode("names").alias("position", "name"))
         .where("position < array_size(ids)")
-        .withColumns({"runner_name": F.trim("name"), "selection_id": F.trim(F.get("ids", "position"))})
+        .withColumn("runner_name", F.trim("name"))
+        .withColumn("selection_id", F.trim(F.get("ids", "position")))
     )
     is_right = F.array_contains("truth", F.struct("runner_name", "selection_id"))
     return pairs.select(

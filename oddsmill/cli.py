@@ -20,7 +20,7 @@ from oddsmill.session import build_session
 from oddsmill.sources.inputs import Inputs
 from oddsmill.sources.landing import CATALOGUE, FEED
 from oddsmill.sources.warehouse import Warehouse
-from oddsmill.streaming import ingest, live, monitors
+from oddsmill.streaming import books, ingest, live, monitors
 from oddsmill.streaming.captures import as_replies, import_captures
 from oddsmill.streaming.job import read_arrivals, read_arrived
 
@@ -34,7 +34,7 @@ STREAMING_JOBS = {
     "market-activity": monitors.MarketActivity,
     "market-sessions": monitors.MarketSessions,
     "feed-health": monitors.FeedHealth,
-    "book-activity": monitors.BookActivity,
+    "book-activity": books.BookActivity,
 }
 
 
@@ -133,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = command("follow", _follow, "run a streaming job", "feed", "warehouse")
     follow.add_argument("job", choices=STREAMING_JOBS)
-    follow.add_argument("--books", metavar="FOLDER", help="arriving book replies, for book-activity")
+    follow.add_argument("--books", metavar="FOLDER", help="book replies, for book-activity")
     follow.add_argument("--every", help='keep running at an interval such as "30 seconds"')
     return parser
 

@@ -35,7 +35,8 @@ def in_subscription(
 
 def without_runner(ticks: DataFrame, entries: DataFrame) -> DataFrame:
     """The ticks whose runner is not in its market's newest entry, each with a ``reason``."""
-    markets = newest_per_market(entries.withColumn("listed", F.col("runners.selectionId")), "listed")
+    listings = entries.withColumn("listed", F.col("runners.selectionId"))
+    markets = newest_per_market(listings, "listed")
     known = lookup(ticks, markets.withColumn("has_entry", F.lit(True)), ["market_id"], "left")
     is_listed = F.coalesce(F.array_contains("listed", F.col("id")), F.lit(False))
     reason = (
@@ -87,5 +88,5 @@ def waits_for_catalogue(ticks: DataFrame, entries: DataFrame) -> DataFrame:
             F.count("*").alias("ticks"),
             F.expr("count_if(first_lookup IS NULL OR timestamp < first_lookup) AS waiting_ticks"),
         )
-        .withColumn("lag_ms", F.col("first_lookup") - F.col("first_tick"))
+        .withColumn("lag_ms", F.try_subtract("first_lookup", "first_tick"))
     )

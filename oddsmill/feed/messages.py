@@ -52,6 +52,12 @@ def market_changes(messages: DataFrame) -> DataFrame:
     return markets.select("*", "market.*").drop("market").withColumnRenamed("id", "market_id")
 
 
+def market_updates(lines: DataFrame) -> DataFrame:
+    """The market changes that have an id and a publish time, without parsing their runners."""
+    listed = market_changes(parse_messages(lines, schemas.MESSAGE_HEADER))
+    return listed.dropna(subset=["market_id", "timestamp"])
+
+
 def runner_changes(messages: DataFrame, keep_empty_markets: bool = False) -> DataFrame:
     """One row per runner change, with the first entry of each ladder as ``back`` and ``lay``.
 

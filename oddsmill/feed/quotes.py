@@ -98,7 +98,7 @@ def two_sided_quotes(messages: DataFrame) -> DataFrame:
         segment=time_segment(),
     )
     ages = (
-        (F.col("timestamp") - _standing(side)["timestamp"]).alias(f"{side}_age_ms")
+        F.try_subtract("timestamp", _standing(side)["timestamp"]).alias(f"{side}_age_ms")
         for side in _SIDES
     )
     return quotes.select("market_id", "image", "timestamp", "id", *_price_columns(), *ages)

@@ -23,8 +23,8 @@ _ISO_TIME = r"\A\d\d(\d\d)-(\d\d)-(\d\d)T(\d\d:\d\d):\d\d\.\d\d\dZ\z"
 
 
 def floor_to(value: Column, step: int) -> Column:
-    """The greatest multiple of ``step`` at or below a whole number."""
-    return value - F.pmod(value, F.lit(step))
+    """The greatest multiple of ``step`` at or below a whole number; null if it overflows."""
+    return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
 def ceil_to(value: Column, step: int) -> Column:

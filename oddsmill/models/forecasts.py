@@ -101,9 +101,9 @@ def next_moves(history: DataFrame, cutoff: int) -> DataFrame:
         "spread": F.tanh(20 * F.log(F.col("lay_price") / price)),
         "cannot_fall": (price <= SHORTEST_ODDS).cast("double"),
     }
-    is_example = (F.col("next_time") - timestamp <= MOVE_HORIZON_MS) & (F.col("next_price") != price)
+    is_example = f"is_own AND next_price != price AND next_time - timestamp <= {MOVE_HORIZON_MS}"
     examples = materialize(
-        moves.where(F.col("is_own") & is_example).select(
+        moves.where(is_example).select(
             *_POINT,
             "next_time",
             (F.col("next_price") > price).cast("int").alias("rose"),
@@ -142,7 +142,7 @@ def final_volumes(entries: DataFrame, books: DataFrame, cutoff: int) -> DataFram
         .withColumns(features | {"baseline": features["size"]})
     )
     model = fit(examples.where(start < cutoff), list(features), F.log1p("final_volume"), "gaussian")
-    predicted = F.greatest(F.expm1(model.score()), F.lit(0.0))
+    predicted = F.greatest(F.expm1(model.score()), F.lit(0.0)).alias("predicted_volume")
     return examples.where(start >= cutoff).select(
-        "market_id", "start_time", "early_volume", "final_volume", predicted.alias("predicted_volume")
+        "market_id", "start_time", "early_volume", "final_volume", predicted
     )

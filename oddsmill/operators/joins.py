@@ -123,7 +123,9 @@ def first_unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], order: s
     )
 
 
-def even_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def even_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Sort-merge join of two growing tables on keys that cannot be hot, such as unique ones.
 
     It costs no shuffle for a side that was just aggregated or windowed by the same keys.

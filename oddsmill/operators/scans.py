@@ -38,8 +38,8 @@ def with_margins(rows: DataFrame, behind_ms: int, ahead_ms: int = 0) -> DataFram
     """
     timestamp = F.col("timestamp")
     needed_by = F.sequence(
-        floor_to(timestamp - ahead_ms, SEGMENT_MS),
-        floor_to(timestamp + behind_ms, SEGMENT_MS),
+        floor_to(F.try_subtract(timestamp, F.lit(ahead_ms)), SEGMENT_MS),
+        floor_to(F.try_add(timestamp, F.lit(behind_ms)), SEGMENT_MS),
         F.lit(SEGMENT_MS),
     )
     copies = rows.withColumn("segment", F.explode(needed_by))
@@ -104,19 +104,17 @@ def scan(
     within = frame(Window.partitionBy(*part).orderBy(*order))
     across = before(Window.partitionBy(*keys).orderBy("_segment"))
 
-    summaries = rows.groupBy(*part).agg(
-        *(_summarize(measure, order).alias(name) for name, measure in measures.items())
-    )
-    carried = summaries.select(
-        *part,
-        *(m.fold(F.col(name)).over(across).alias(f"_{name}") for name, m in measures.items()),
-    )
-    local = rows.withColumns({name: m.fold(m.value).over(within) for name, m in measures.items()})
-    return (
-        even_join(local, carried, part, "left")
-        .withColumns({name: m.merge(F.col(f"_{name}"), F.col(name)) for name, m in measures.items()})
-        .drop("_segment", *(f"_{name}" for name in measures))
-    )
+    summaries, carries, local, merged = [], {}, {}, {}
+    for name, measure in measures.items():
+        carry = f"_carried_{name}"
+        summaries.append(_summarize(measure, order).alias(carry))
+        carries[carry] = measure.fold(F.col(carry)).over(across)
+        local[name] = measure.fold(measure.value).over(within)
+        merged[name] = measure.merge(F.col(carry), F.col(name))
+
+    carried = rows.groupBy(*part).agg(*summaries).withColumns(carries)
+    joined = even_join(rows.withColumns(local), carried, part, "left")
+    return joined.withColumns(merged).drop("_segment", *carries)
 
 
 def _summarize(measure: Running, order: Sequence[str | Column]) -> Column:

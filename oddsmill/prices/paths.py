@@ -16,6 +16,7 @@ from oddsmill.operators.joins import even_join, lookup
 from oddsmill.operators.scans import SEGMENT_MS, before, running_max, scan, so_far, time_segment
 from oddsmill.prices.points import TOLERANCE, closing_price, opening_price, timed_rows
 from oddsmill.schemas import RUNNER_KEY
+from oddsmill.session import materialize
 
 _SEGMENT_KEY = ["segment", *RUNNER_KEY]
 _HALF_LIVES_PER_SEGMENT = 120
@@ -39,20 +40,20 @@ def _segment_ends() -> list[Column]:
     ]
 
 
+def _step(old_price: Column, new_price: Column, held_ms: Column) -> dict[str, Column]:
+    """What one move adds to the area under the path and to the sum of squared log returns."""
+    return {"step_area": old_price * held_ms, "step_square": F.log(new_price / old_price) ** 2}
+
+
 def runner_profiles(points: DataFrame) -> DataFrame:
     """Per runner: opening, closing and time-weighted odds, volatility and the deepest fall."""
     price, timestamp = F.col("price"), F.col("timestamp")
     within, across = _within_segment(), _across_segments()
 
-    def step(old_price: Column, old_time: Column, new_price: Column, new_time: Column) -> dict:
-        return {
-            "step_area": old_price * (new_time - old_time),
-            "step_square": F.pow(F.log(new_price / old_price), 2),
-        }
-
+    held_ms = timestamp - F.lag(timestamp).over(within)
     segments = (
         points.withColumn("segment", time_segment())
-        .withColumns(step(F.lag(price).over(within), F.lag(timestamp).over(within), price, timestamp))
+        .withColumns(_step(F.lag(price).over(within), price, held_ms))
         .withColumn("step_fall", 1 - price / F.max(price).over(so_far(within)))
         .groupBy(*_SEGMENT_KEY)
         .agg(
@@ -67,7 +68,7 @@ def runner_profiles(points: DataFrame) -> DataFrame:
     )
     closing, closed_at = F.lag("closing").over(across), F.lag("closed_at").over(across)
     joined_up = segments.withColumns(
-        step(closing, closed_at, F.col("opening"), F.col("opened_at"))
+        _step(closing, F.col("opening"), F.col("opened_at") - closed_at)
     ).withColumn("step_fall", 1 - F.col("low") / F.max("high").over(before(across)))
 
     def total(name: str) -> Column:
@@ -120,7 +121,7 @@ def smooth(points: DataFrame, half_life_ms: int = 30 * SECOND_MS) -> DataFrame:
     )
     lag = (F.col("inherited") + F.col("moved")) / fade(segment + segment_ms - timestamp)
     local = moves.withColumn("moved", F.sum("move").over(so_far(within)))
-    return even_join(local, carried, _SEGMENT_KEY, "left").select(
+    return even_join(local, carried, _SEGMENT_KEY).select(
         *RUNNER_KEY, "timestamp", "price", (price - lag).alias("smoothed")
     )
 
@@ -132,11 +133,11 @@ def swings(points: DataFrame, trail_ms: int = MINUTE_MS, threshold: float = 0.2)
     block plus the end of the block before: two running sums, where a sliding frame would add up
     the whole trail again for every point.
     """
-    placed = points.withColumn("is_own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumns(
-        {
-            "offset": F.pmod("timestamp", F.lit(trail_ms)),
-            "block": F.floor(F.col("timestamp") / trail_ms) + F.when(F.col("is_own"), 0).otherwise(1),
-        }
+    own_block = floor_to(F.col("timestamp"), trail_ms)
+    placed = (
+        points.withColumn("block", F.explode(F.array(own_block, own_block + trail_ms)))
+        .withColumn("is_own", F.col("block") == own_block)
+        .withColumn("offset", F.col("timestamp") - own_block)
     )
     block = Window.partitionBy("block", *RUNNER_KEY)
     head = before(block.orderBy("offset"))
@@ -159,7 +160,7 @@ def best_trades(history: DataFrame) -> DataFrame:
     The best back for any lay is the highest before it, so no pairs are formed. Ties go to the
     earliest lay and then the earliest back.
     """
-    prices = (
+    prices = materialize(
         timed_rows(history)
         .where("batb_odds > 1 OR batl_odds > 1")
         .groupBy(*RUNNER_KEY, "timestamp")
@@ -183,14 +184,13 @@ def best_trades(history: DataFrame) -> DataFrame:
         .agg(F.max_by(trade, F.struct("gain", -F.col("timestamp"))).alias("best"))
         .select(*RUNNER_KEY, "best.*")
     )
-    backs = timed_rows(history).where("batb_odds > 1")
     return (
-        lookup(backs, best_lays, RUNNER_KEY)
-        .where("timestamp < lay_time AND round(batb_odds / lay_odds, 9) = gain")
+        lookup(prices, best_lays, RUNNER_KEY)
+        .where("timestamp < lay_time AND round(back / lay_odds, 9) = gain")
         .groupBy(*RUNNER_KEY, "lay_time", "lay_odds")
         .agg(
             F.min("timestamp").alias("back_time"),
-            F.expr("min_by(batb_odds, struct(timestamp, -batb_odds)) AS back_odds"),
+            F.min_by("back", "timestamp").alias("back_odds"),
         )
         .selectExpr(
             *RUNNER_KEY,

@@ -47,8 +47,9 @@ def daily_movers(points: DataFrame, places: int = 10) -> DataFrame:
         closing_price().alias("last_odds"),
         F.count("*").alias("points"),
     )
+    size = F.round(F.abs("shift"), 9)
     # Spark cuts every task's rows down to the top places before this window's shuffle.
-    ranking = Window.partitionBy("local_date").orderBy(F.round(F.abs("shift"), 9).desc(), *RUNNER_KEY)
+    ranking = Window.partitionBy("local_date").orderBy(size.desc(), *RUNNER_KEY)
     return (
         days.where("points >= 2")
         .withColumn("shift", 1 / F.col("last_odds") - 1 / F.col("first_odds"))

@@ -42,11 +42,10 @@ def approximate_fences(history: DataFrame) -> DataFrame:
     sketched = F.percentile_approx("batb_odds", [0.25, 0.75], _QUARTILE_ACCURACY)
     quartiles = odds.groupBy(*RUNNER_KEY).agg(sketched[0].alias("q1"), sketched[1].alias("q3"))
     low, high = _fences()
+    fences = low.alias("low_fence"), high.alias("high_fence")
     return (
         lookup(odds, quartiles, RUNNER_KEY)
         .groupBy(*RUNNER_KEY, "q1", "q3")
         .agg(F.count("*").alias("n"), F.count_if(_is_outside("batb_odds")).alias("outliers"))
-        .select(
-            *RUNNER_KEY, "n", "q1", "q3", low.alias("low_fence"), high.alias("high_fence"), "outliers"
-        )
+        .select(*RUNNER_KEY, "n", "q1", "q3", *fences, "outliers")
     )

@@ -56,10 +56,10 @@ def dominant_markets(history: DataFrame, one_in: int = 500) -> DataFrame:
 
     The counts are exact: each task sends one counter per market it saw, no more than a sketch.
     """
-    counts = history.groupBy("eventtype_name", "market_id").agg(F.count("*").alias("estimated_rows"))
+    counts = history.groupBy("eventtype_name", "market_id").count()
     sports = history.groupBy("eventtype_name").agg(F.count("*").alias("sport_rows"))
     return (
         lookup(counts, sports, ["eventtype_name"])
-        .where(F.col("estimated_rows") * one_in >= F.col("sport_rows"))
-        .select("eventtype_name", "market_id", "sport_rows", "estimated_rows")
+        .where(F.col("count") * one_in >= F.col("sport_rows"))
+        .selectExpr("eventtype_name", "market_id", "sport_rows", "count AS estimated_rows")
     )

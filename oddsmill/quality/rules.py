@@ -36,18 +36,19 @@ def null_profile(history: DataFrame) -> DataFrame:
         f"'{name}', count(*) - count(`{name}`), count(*), {name not in PRICE_COLUMNS}"
         for name in history.columns
     )
-    profile = history.selectExpr(
-        f"stack({len(history.columns)}, {columns}) AS (column_name, null_rows, total_rows, required)"
+    profile = history.selectExpr(f"stack({len(history.columns)}, {columns})").toDF(
+        "column_name", "null_rows", "total_rows", "required"
     )
     return profile.withColumn("passed", ~F.col("required") | (F.col("null_rows") == 0))
 
 
 def split_by_faults(history: DataFrame, valid: Table, quarantine: Table) -> None:
     """Replace ``valid`` with the sound rows and ``quarantine`` with the rest and their faults."""
+    tick_time, load_time, start_time = map(has_bad_epoch, ("timestamp", "as_of", "opendate"))
     faults = {
         "has_null": lacks_value(history),
         "bad_market_id": has_bad_market_id(),
-        "bad_epoch": has_bad_epoch("timestamp") | has_bad_epoch("as_of") | has_bad_epoch("opendate"),
+        "bad_epoch": tick_time | load_time | start_time,
     }
     flagged = history.withColumns(faults)
     is_faulty = F.expr(" OR ".join(faults))

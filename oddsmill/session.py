@@ -25,7 +25,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Get a session with the recommended settings. No result depends on them."""
     builder = SparkSession.builder.appName("oddsmill")
     if master:

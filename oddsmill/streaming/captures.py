@@ -58,5 +58,5 @@ def import_captures(spark: SparkSession, source: str, folder: str) -> DataFrame:
 
 def as_replies(lines: DataFrame) -> DataFrame:
     """Imported lines as lookup replies, each fetched when its file was written."""
-    fetched_at = F.floor(utc_millis(F.col("received_at")) / SECOND_MS)
-    return lines.select(F.col("line_id").alias("response_id"), fetched_at.alias("fetched_at"), "body")
+    fetched_at = F.floor(utc_millis(F.col("received_at")) / SECOND_MS).alias("fetched_at")
+    return lines.select(F.col("line_id").alias("response_id"), fetched_at, "body")

@@ -110,9 +110,8 @@ class WideStream(BatchwiseJob):
         waiting = self.waiting.read()
         changes = runner_changes(parse_messages(lines)).select(*waiting.columns)
         # Later lines with the same tick are replays, so both sides come from the first line.
-        sides = (
-            F.max_by(side, F.struct(-F.col("line_id"), side)).alias(side) for side in ("back", "lay")
-        )
+        earliness = -F.col("line_id")
+        sides = (F.max_by(side, F.struct(earliness, side)).alias(side) for side in ("back", "lay"))
         ticks = (
             changes.unionByName(waiting)
             .groupBy(*schemas.TICK_KEY)

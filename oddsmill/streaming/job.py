@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import abc
 import dataclasses
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from oddsmill.sources.tables import Table
@@ -53,6 +54,15 @@ class StreamingJob(abc.ABC):
         """A stored table that belongs to this job."""
         return Table(self.spark, f"{self.folder}/{name}", schema)
 
+    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> RollingTable:
+        """A table in which rows with a later ``batch_id`` replace all rows of their keys."""
+
+        def latest(rows: DataFrame) -> DataFrame:
+            age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
+            return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+        return RollingTable(self.table(name, f"{schema}, batch_id bigint"), latest)
+
 
 class BatchwiseJob(StreamingJob):
     """A job that applies ordinary table operations to each batch of feed lines."""

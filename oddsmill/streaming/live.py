@@ -49,13 +49,17 @@ class LiveOdds(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, archive: Callable[[], DataFrame]) -> None:
         super().__init__(spark, folder)
         self.archive = archive
-        self.prices = RollingTable(self.table("prices", _RUNNER_STATES), merge_states)
+        self.prices = self.keyed_table("prices", _RUNNER_STATES, ["market_id"])
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        self.prices.add(latest_entries(parse_messages(lines)), batch_id)
+        """Rewrite the prices of the markets that the batch touches, and of no others."""
+        changes = materialize(latest_entries(parse_messages(lines)))
+        stored = matching(self.prices.partials.read().drop("batch_id"), changes, ["market_id"])
+        current = merge_states(changes.unionByName(stored))
+        self.prices.add(current.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
-        states = materialize(self.prices.read())
+        states = self.prices.read()
         if not states.where(lacks_odds()).isEmpty():
             states = latest_offers(parse_messages(self.archive()))
         return standing_prices(states).drop("reset_at")

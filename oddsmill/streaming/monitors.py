@@ -9,22 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddsmill import schemas
-from oddsmill.feed.messages import market_changes, parse_lines, parse_messages, runner_changes
+from oddsmill.feed.messages import market_updates, parse_lines, parse_messages, runner_changes
 from oddsmill.functions.ladders import entry_amount
-from oddsmill.functions.times import DAY_SECONDS, SECOND_MS, ceil_to, floor_to, utc_millis
-from oddsmill.operators.joins import overlapping, skew_join
+from oddsmill.functions.times import DAY_SECONDS, SECOND_MS, floor_to, utc_millis
 from oddsmill.operators.scans import before, running_max, scan, so_far
-from oddsmill.session import concurrently, materialize
-from oddsmill.sources.replies import market_items
-from oddsmill.sources.tables import Table
 from oddsmill.streaming.job import BatchwiseJob, RollingTable, StreamingJob
 
 PERIOD_MS = 30 * SECOND_MS
 SESSION_GAP_MS = 30 * SECOND_MS
-BOOK_LEAD_MS = 2 * SECOND_MS
-
-_BOOK_KEY = ("response_id", "book_pos", "fetched_at", "market_id")
-_SECOND_KEY = ("fetched_at", "market_id")
 
 
 class _StatefulAggregate(StreamingJob):
@@ -35,8 +27,7 @@ class _StatefulAggregate(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        stored = self.table("metrics", f"{self.schema}, batch_id bigint")
-        self.metrics = RollingTable(stored, self._latest)
+        self.metrics = self.keyed_table("metrics", self.schema, self.keys)
 
     @abc.abstractmethod
     def aggregate(self, lines: DataFrame) -> DataFrame:
@@ -55,10 +46,6 @@ class _StatefulAggregate(StreamingJob):
         else:
             self.metrics.add(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = (F.max_by(c, "batch_id").alias(c) for c in rows.columns if c not in self.keys)
-        return rows.groupBy(*self.keys).agg(*values)
-
 
 class MarketActivity(_StatefulAggregate):
     """Counts each market's runner changes in one-minute windows that start every 30 seconds."""
@@ -89,7 +76,9 @@ class FeedHealth(_StatefulAggregate):
     """Counts lines per 30 seconds of arrival; a period is ``fresh`` if publish time moved on."""
 
     keys = ("period_start",)
-    schema = "period_start bigint, lines bigint, malformed bigint, messages bigint, latest_pt bigint"
+    schema = """
+        period_start bigint, lines bigint, malformed bigint, messages bigint, latest_pt bigint
+    """
 
     def aggregate(self, lines: DataFrame) -> DataFrame:
         period = F.floor(floor_to(utc_millis(F.col("received_at")), PERIOD_MS) / SECOND_MS)
@@ -119,12 +108,6 @@ class FeedHealth(_StatefulAggregate):
         return periods.withColumn("fresh", fresh).drop("seen")
 
 
-def _updates(lines: DataFrame) -> DataFrame:
-    """One row per market listed in a message that has a publish time."""
-    listed = market_changes(parse_messages(lines, schemas.MESSAGE_HEADER))
-    return listed.dropna(subset=["market_id", "timestamp"])
-
-
 def _total_spells(spells: DataFrame, label: str) -> DataFrame:
     return (
         spells.groupBy("market_id", label)
@@ -146,7 +129,7 @@ def merge_spells(spells: DataFrame) -> DataFrame:
     """
     periods = spells.withColumn("period", floor_to(F.col("first_pt"), SESSION_GAP_MS))
     in_time = Window.partitionBy("market_id").orderBy("first_pt")
-    covered_until = F.max("last_pt").over(before(in_time)) + SESSION_GAP_MS
+    covered_until = F.try_add(F.max("last_pt").over(before(in_time)), F.lit(SESSION_GAP_MS))
     sessions = (
         _total_spells(periods, "period")
         .withColumn("follows_gap", F.col("first_pt") > covered_until)
@@ -168,7 +151,7 @@ class MarketSessions(BatchwiseJob):
         self.sessions = RollingTable(self.table("sessions", schema), merge_spells)
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        spells = _updates(lines).selectExpr(
+        spells = market_updates(lines).selectExpr(
             "market_id",
             "timestamp AS first_pt",
             "timestamp AS last_pt",
@@ -179,64 +162,3 @@ class MarketSessions(BatchwiseJob):
 
     def result(self) -> DataFrame:
         return self.sessions.read()
-
-
-def _total_updates(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_BOOK_KEY).agg(
-        F.zeroifnull(F.sum("updates")).alias("updates"), F.max("last_pt").alias("last_pt")
-    )
-
-
-class BookActivity(StreamingJob):
-    """Counts, for every looked-up book, its market's feed updates in the two seconds before.
-
-    Books are fetched on whole seconds, so updates are first totalled under the seconds they lead
-    up to. The interval join then becomes an equi-join with one partner per book. New books meet
-    all updates so far and old books meet the new updates, so either stream may run ahead.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        counts = "fetched_at bigint, market_id string, updates bigint, last_pt bigint"
-        self.seconds = self.table("updates_by_second", counts)
-        matches = self.table("books", f"response_id bigint, book_pos int, {counts}")
-        self.books = RollingTable(matches, _total_updates)
-
-    def writer(self, replies: DataFrame, lines: DataFrame) -> DataStreamWriter:
-        books = market_items(replies).withColumnRenamed("position", "book_pos").select(*_BOOK_KEY)
-        updates = _updates(lines).select("market_id", "timestamp")
-        both = books.unionByName(updates, allowMissingColumns=True)
-        return both.writeStream.foreachBatch(self._match)
-
-    def result(self) -> DataFrame:
-        return self.books.read()
-
-    def _match(self, batch: DataFrame, batch_id: int) -> None:
-        pt = F.col("timestamp")
-        led_up_to = F.sequence(
-            F.floor(ceil_to(pt, SECOND_MS) / SECOND_MS), F.floor((pt + BOOK_LEAD_MS) / SECOND_MS)
-        )
-        placed = batch.withColumn("fetched_at", F.explode(F.coalesce(led_up_to, F.array("fetched_at"))))
-        totals = materialize(
-            placed.groupBy(*_BOOK_KEY).agg(F.count(pt).alias("updates"), F.max(pt).alias("last_pt"))
-        )
-        new_books = totals.where("response_id IS NOT NULL").select(*_BOOK_KEY)
-        new_seconds = totals.where("response_id IS NULL").drop("response_id", "book_pos")
-
-        def with_stored(new: DataFrame, table: Table, other_side: DataFrame, flag: str) -> DataFrame:
-            near = overlapping(table.read_before(batch_id), other_side, F.col("fetched_at"), DAY_SECONDS)
-            return new.withColumn(flag, F.lit(True)).unionByName(
-                near.select(*new.columns), allowMissingColumns=True
-            )
-
-        books, seconds = concurrently(
-            self.spark,
-            lambda: with_stored(new_books, self.books.partials, new_seconds, "is_new_book"),
-            lambda: with_stored(new_seconds, self.seconds, new_books, "is_new_update"),
-        )
-        matched = skew_join(books.distinct(), seconds, _SECOND_KEY, "left")
-        concurrently(
-            self.spark,
-            lambda: self.books.add(matched.where("is_new_book OR is_new_update"), batch_id),
-            lambda: self.seconds.append_once(new_seconds, batch_id),
-        )

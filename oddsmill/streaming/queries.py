@@ -10,9 +10,10 @@ from oddsmill.defaults import LOAD_TIME
 from oddsmill.session import concurrently, scratch_folder
 from oddsmill.sources.inputs import Inputs
 from oddsmill.sources.warehouse import Warehouse
+from oddsmill.streaming.books import BookActivity
 from oddsmill.streaming.ingest import DistinctMessages, MessageLog, TickStream, WideStream
 from oddsmill.streaming.live import LiveOdds, PriceAlerts
-from oddsmill.streaming.monitors import BookActivity, FeedHealth, MarketActivity, MarketSessions
+from oddsmill.streaming.monitors import FeedHealth, MarketActivity, MarketSessions
 from oddsmill.streaming.replay import Replay, run_through
 
 

@@ -116,14 +116,16 @@ class _Maker(random.Random):
             return {k: respell(v) for k, v in fields if v is not None or self.random() < 0.3}
 
         separators = self.choice([(",", ":"), (", ", ": ")])
-        return json.dumps(respell(document), separators=separators, ensure_ascii=self.random() < 0.5)
+        escaped = self.random() < 0.5
+        return json.dumps(respell(document), separators=separators, ensure_ascii=escaped)
 
     def body(self, document: dict) -> str:
         text = self.text(document)
         if self.random() > 0.08:
             return self.choice(["", "", " ", "\t"]) + text
         cut = self.randrange(1, len(text))
-        return self.choice([text[:cut], text[cut:], text + text, f"[{text}]", text + "]}", "", "null"])
+        damaged = [text[:cut], text[cut:], text + text, f"[{text}]", text + "]}", "", "null"]
+        return self.choice(damaged)
 
     def ladder(self):
         def entry() -> list:
@@ -139,7 +141,8 @@ class _Maker(random.Random):
 
     def market_change(self) -> dict:
         runners = self.maybe(self.some(self.runner_change))
-        return {"id": self.wire_id(MARKETS[: self.choice([2, 12])]), "rc": runners, "status": "OPEN"}
+        market = self.wire_id(MARKETS[: self.choice([2, 12])])
+        return {"id": market, "rc": runners, "status": "OPEN"}
 
     def feed_lines(self) -> list[tuple]:
         lines, sent, now = [], [], NOW_MS - 1_200_000
@@ -157,7 +160,8 @@ class _Maker(random.Random):
                 document = self.choice([earlier, earlier | {"mc": document["mc"]}])
             sent.append(document)
             received_at = clock(now) + datetime.timedelta(microseconds=self.choice([0, 999]))
-            lines.append((number * 997, number // 40 + self.randint(0, 2), received_at, self.body(document)))
+            capture = number // 40 + self.randint(0, 2)
+            lines.append((number * 997, capture, received_at, self.body(document)))
         self.shuffle(lines)
         return lines
 
@@ -209,7 +213,8 @@ class _Maker(random.Random):
         def runner() -> dict:
             ladders = {f"availableTo{s}": self.maybe(self.some(offer, 5)) for s in ("Back", "Lay")}
             status = self.choice(["ACTIVE"] * 6 + ["REMOVED", "active", None])
-            return {"selectionId": self.wire_id(RUNNERS[:3]), "status": status, "ex": self.maybe(ladders)}
+            runner_id = self.wire_id(RUNNERS[:3])
+            return {"selectionId": runner_id, "status": status, "ex": self.maybe(ladders)}
 
         runners = self.maybe(self.some(runner, 4))
         return {"marketId": self.any_market(), "totalMatched": self.volume(), "runners": runners}

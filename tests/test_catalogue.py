@@ -21,8 +21,8 @@ def test_names_stay_with_their_ids_where_joined_lists_mix_them_up(spark):
 
 
 def test_within_one_second_the_entry_with_more_money_is_newer(spark):
-    listings = [entry("1.1", 9.0, {1: "New"}), entry("1.1", 5.0, {2: "Old"}), entry("1.1", None, {})]
-    assert rows_of(runners.home_runners(parsed(spark, *listings))) == [("1.1", "1", "New", 1)]
+    listed = [entry("1.1", 9.0, {1: "New"}), entry("1.1", 5.0, {2: "Old"}), entry("1.1", None, {})]
+    assert rows_of(runners.home_runners(parsed(spark, *listed))) == [("1.1", "1", "New", 1)]
 
 
 def test_the_schedule_orders_by_instant_not_by_display_text(spark):
@@ -54,7 +54,8 @@ def test_merging_the_same_update_again_changes_no_value(spark, warehouse):
 def test_lookup_requests_cover_every_market_within_the_cap(spark, warehouse):
     ids = sorted(f"1.{n}" for n in range(2300))
     markets = samples.frame(spark, [(market,) for market in [None, *ids]], "market_id string")
-    stored = warehouse.lookup_requests.replace(entries.lookup_requests(entries.lookup_slots(markets)))
+    slots = entries.lookup_slots(markets)
+    stored = warehouse.lookup_requests.replace(entries.lookup_requests(slots))
     requests = [row["filter"] for row in stored.orderBy("batch").collect()]
     assert [request.marketIds for request in requests] == [ids[:1000], ids[1000:2000], ids[2000:]]
     assert all(request.marketTypeCodes == ["MATCH_ODDS"] for request in requests)
@@ -71,5 +72,9 @@ def test_versions_span_days_and_a_return_to_old_details_is_a_new_version(spark):
     versions = reports.market_versions(entries.parse_entries(replies))
     assert_same_rows(
         rows_of(versions.select("version", "in_play", "valid_from", "valid_to", "lookups")),
-        [(1, False, 0, 2 * day + 1, 3), (2, True, 2 * day + 1, 4 * day, 1), (3, False, 4 * day, None, 1)],
+        [
+            (1, False, 0, 2 * day + 1, 3),
+            (2, True, 2 * day + 1, 4 * day, 1),
+            (3, False, 4 * day, None, 1),
+        ],
     )

@@ -32,7 +32,8 @@ def test_query_writes_its_result(spark, data):
 
 def test_a_warehouse_is_loaded_kept_checked_and_followed(spark, data, capsys):
     root = ["--warehouse", f"{data}/warehouse"]
-    for command in (["load", "--data", data, "--as-of", str(samples.AS_OF)], ["compact"], ["backfill"]):
+    load = ["load", "--data", data, "--as-of", str(samples.AS_OF)]
+    for command in (load, ["compact"], ["backfill"]):
         assert main([*command, *root]) == 0
     stored = Warehouse(spark, root[1]).history.read().drop("change_date")
     assert rows_of(stored) == rows_of(samples.wide_table(spark))

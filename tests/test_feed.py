@@ -11,8 +11,10 @@ from oddsmill.feed import queries, quotes, ticks
 from oddsmill.feed.audit import audit_captures
 from oddsmill.feed.logs import describe_logs, log_messages
 from oddsmill.feed.messages import parse_messages, slim_messages
+from oddsmill.registry import ready_made_queries
 from oddsmill.sources.inputs import Inputs
 from tests import samples
+from tests.awkward import write_tables
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import FEED, T0, change, image, runner
 
@@ -102,3 +104,29 @@ def test_exported_files_are_in_order_by_name(spark, warehouse, data_sets, config
 def test_ticks_are_published_for_sql(spark, data_sets):
     flat = queries.feed_ticks(spark, data_sets["awkward"])
     assert rows_of(spark.sql("SELECT * FROM ticks")) == rows_of(flat)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "merge_odds_history",
+        "quote_history",
+        "ticks_with_known_volume",
+        "catalogue_lag",
+        "book_feed_reconciliation",
+        "stream_book_activity",
+        "stream_market_activity",
+        "stream_market_sessions",
+    ],
+)
+def test_absurd_publish_times_stop_no_job(spark, tmp_path, name):
+    times = [T0, T0 * 1000, -T0 * 100, 2**63 - 1, -(2**63)]
+    feed = [change("c", pt - T0, {"1.100": [runner(9, back=(2, 5))]}) for pt in times]
+    books = [samples.reply(samples.book("1.100", 1.0, (9, "ACTIVE", [], [])))]
+    data = write_tables(
+        tmp_path,
+        feed_lines=rows_of(samples.lines(spark, feed)),
+        catalogue_responses=rows_of(samples.replies(spark, samples.catalogue())),
+        book_responses=rows_of(samples.replies(spark, books)),
+    )
+    assert ready_made_queries()[name](spark, data).toArrow().num_rows > 0

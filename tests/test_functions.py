@@ -54,11 +54,13 @@ def test_readability_agrees_with_a_strict_parser_on_damaged_text(spark):
 def test_ids_keep_their_text_whether_quoted_or_bare(spark):
     body = '{"mc":[{"id":"1.100"},{"id":123456789012345678901234567890},{"ID":"5"}]}'
     parsed = with_document(samples.lines(spark, [body]), schemas.MESSAGE)
-    assert parsed.select("doc.mc.id").first()[0] == ["1.100", "123456789012345678901234567890", None]
+    ids = parsed.select("doc.mc.id").first()[0]
+    assert ids == ["1.100", "123456789012345678901234567890", None]
 
 
 def test_only_real_instants_in_the_exact_form_are_valid_times(spark):
-    texts = ["2024-03-31T23:30:59.999Z", "2024-02-30T00:00:00.000Z", "2024-03-31T23:30:00", "", None]
+    texts = ["2024-03-31T23:30:59.999Z", "2024-02-30T00:00:00.000Z", "2024-03-31T23:30:00"]
+    texts += ["", None]
     assert evaluate(spark, times.iso_seconds, texts, "string") == [1711927859, *[None] * 4]
     assert evaluate(spark, times.iso_display, texts, "string") == ["31/03/24 23:30", *[None] * 4]
 
@@ -76,8 +78,9 @@ def test_a_time_beyond_any_timestamp_gives_null(spark):
 
 def test_multiples_are_right_on_both_sides_of_zero(spark):
     values = [-11, -10, 0, 9, 10]
-    assert evaluate(spark, lambda v: times.floor_to(v, 10), values, "bigint") == [-20, -10, 0, 0, 10]
-    assert evaluate(spark, lambda v: times.ceil_to(v, 10), values, "bigint") == [-10, -10, 0, 10, 10]
+    floors = evaluate(spark, lambda value: times.floor_to(value, 10), values, "bigint")
+    ceilings = evaluate(spark, lambda value: times.ceil_to(value, 10), values, "bigint")
+    assert (floors, ceilings) == ([-20, -10, 0, 0, 10], [-10, -10, 0, 10, 10])
 
 
 def test_the_range_of_believable_times_can_be_extended(spark, configure):

@@ -34,7 +34,9 @@ def test_wall_clocks_are_fixed_offsets_from_utc(spark):
     ],
     ids=["same input", "changed volume", "null volume", "runner missed at first"],
 )
-def test_rows_added_by_a_second_load(spark, warehouse, first, condition, second, by_volume, by_tick):
+def test_rows_added_by_a_second_load(
+    spark, warehouse, first, condition, second, by_volume, by_tick
+):
     stored, batch = wide_table(spark, **first).where(condition), wide_table(spark, **second)
     for load, expected in [(store.append_by_volume, by_volume), (store.merge_unseen, by_tick)]:
         store.import_history(warehouse.history, stored)

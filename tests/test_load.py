@@ -53,7 +53,7 @@ def test_a_feed_loaded_in_overlapping_parts_gives_the_same_tables(warehouse):
     assert_sample_is_loaded_once(warehouse)
 
 
-def test_a_run_that_stops_in_every_stage_in_turn_still_loads_everything_once(warehouse, monkeypatch):
+def test_stopping_in_every_stage_in_turn_still_loads_everything_once(warehouse, monkeypatch):
     job, marking_writer = load(warehouse), files.marking_writer
     for done, stage in enumerate(job.stages):
         for earlier in job.stages[:done]:

@@ -117,10 +117,11 @@ def test_many_rating_steps_settle_where_expected_wins_equal_actual_wins(spark):
         for at, match in enumerate(outcomes)
         for side, status in zip(match, ("WINNER", "LOSER"), strict=True)
     ]
-    rated = competitors.strengths(samples.frame(spark, notices, schemas.RUNNER_RESULTS), iterations=35)
+    settled = samples.frame(spark, notices, schemas.RUNNER_RESULTS)
+    rated = competitors.strengths(settled, iterations=35)
     rows = {row.selection_id: row for row in rated.collect()}
     for name, row in rows.items():
-        rivals = [rows[other].strength for pair in outcomes if name in pair for other in {*pair} - {name}]
+        rivals = [rows[b if a == name else a].strength for a, b in outcomes if name in (a, b)]
         expected = sum(row.strength / (row.strength + rival) for rival in [*rivals, 1, 1])
         assert expected == pytest.approx(row.wins + 1, abs=1e-4)
 

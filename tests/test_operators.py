@@ -36,7 +36,7 @@ def skewed(spark):
 def test_lookup_gives_the_same_rows_by_every_strategy(spark, configure, settings):
     configure(settings)
     rows = frame(spark, [("a", 1), ("a", 1), ("", 2), (None, 3), ("c", 4)], "key string, n bigint")
-    table = joins.measure(frame(spark, [("a", "A"), (None, "N"), ("z", "Z")], "key string, v string"))
+    table = frame(spark, [("a", "A"), (None, "N"), ("z", "Z")], "key string, v string")
     found = [("a", 1, "A"), ("a", 1, "A"), (None, 3, "N")]
     expected = {
         "inner": found,
@@ -101,7 +101,9 @@ def test_scan_equals_a_window_over_the_whole_series(spark, keys, window_frame):
         "known": scans.last_known(value),
     }
     segment = F.floor(F.col("time") / 20)
-    scanned = scans.scan(rows, measures, keys=keys, order=["time"], segment=segment, frame=window_frame)
+    scanned = scans.scan(
+        rows, measures, keys=keys, order=["time"], segment=segment, frame=window_frame
+    )
     whole = window_frame(Window.partitionBy(*keys).orderBy("time"))
     expected = rows.select(
         "*",
@@ -116,7 +118,9 @@ def test_scan_spreads_a_single_series_over_all_tasks(spark, configure):
     configure(UNCOALESCED)
     rows = spark.range(20_000).selectExpr("'hot' AS key", "id * 20000 AS timestamp")
     measures = {"peak": scans.running_max(F.col("timestamp"))}
-    scanned = scans.scan(rows, measures, keys=["key"], order=["timestamp"], segment=scans.time_segment())
+    scanned = scans.scan(
+        rows, measures, keys=["key"], order=["timestamp"], segment=scans.time_segment()
+    )
     assert largest_partition_share(scanned.where("peak >= 0")) < 0.2
 
 
@@ -142,14 +146,15 @@ def test_quantiles_are_exact_for_small_and_large_groups(spark, configure, large_
     rows = frame(spark, values, "key string, x double")
     fractions = {"low": 0.25, "mid": 0.5, "top": 1.0}
     found = exact_quantiles(rows, ["key"], "x", fractions, large_group_rows)
-    expected = [(key, *np.quantile(group, [0.25, 0.5, 1]).tolist()) for key, group in groups.items()]
+    expected = [(key, *np.quantile(xs, [0.25, 0.5, 1]).tolist()) for key, xs in groups.items()]
     assert_same_rows(rows_of(found), expected)
 
 
 def test_components_of_long_chains_and_hubs(spark):
     chance = random.Random(4)
     nodes = [str(n) for n in chance.sample(range(10_000), 700)]
-    shuffled, ascending, hub, pair = nodes[:300], sorted(nodes[300:600]), nodes[600:698], nodes[698:]
+    shuffled, ascending = nodes[:300], sorted(nodes[300:600])
+    hub, pair = nodes[600:698], nodes[698:]
     links = [link for chain in (shuffled, ascending, pair) for link in zip(chain, chain[1:])]
     links += [(max(hub), node) for node in hub if node != max(hub)]
     edges = frame(spark, [tuple(sorted(link)) for link in links], "low string, high string")

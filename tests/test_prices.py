@@ -20,7 +20,7 @@ HOUR = 3_600_000
 @pytest.mark.parametrize("half_life", [100, 30_000, 6 * HOUR])
 def test_smoothing_equals_the_step_by_step_average(spark, half_life):
     chance = random.Random(half_life)
-    gaps = [chance.choice([1, 50, 900, 20_000, 200_000] * 9 + [HOUR, 30 * HOUR]) for _ in range(3000)]
+    gaps = chance.choices([1, 50, 900, 20_000, 200_000] * 9 + [HOUR, 30 * HOUR], k=3000)
     path = [(at, chance.choice([1.01, 2.5, 3.0, 1000.0])) for at in itertools.accumulate(gaps)]
 
     expected, (last_at, average) = [], path[0]
@@ -71,7 +71,10 @@ def test_an_arbitrage_runs_across_segments_until_a_price_goes_stale(spark):
 
 def test_trades_that_tie_go_to_the_earliest_lay_and_back(spark):
     prices = [(4.0, 1.1), (4.0000000001, None), (None, 2.0), (3.0, 2.0)]
-    rows = [("1.1", "c", T0 + at * HOUR, "1", b, 1.0, lay, 1.0) for at, (b, lay) in enumerate(prices)]
+    rows = [
+        ("1.1", "c", T0 + at * HOUR, "1", back, 1.0, lay, 1.0)
+        for at, (back, lay) in enumerate(prices)
+    ]
     trade = paths.best_trades(samples.frame(spark, rows, schemas.TICKS))
     assert rows_of(trade) == [("1.1", "1", T0, 4.0, T0 + 2 * HOUR, 2.0, 2.0)]
 

@@ -84,7 +84,7 @@ def test_odds_percentiles_are_close_in_rank(spark, data_sets, data_set):
     assert len(rows) == history.eventtype_name.nunique() * 2 * len(profiles.PERCENTILES)
     for sport, group in history.groupby("eventtype_name"):
         for side, odds in [("back", group.batb_odds), ("lay", group.batl_odds)]:
-            found = [row for row in rows if (row.eventtype_name or "none", row.side) == (sport, side)]
+            found = [r for r in rows if (r.eventtype_name or "none", r.side) == (sport, side)]
             assert [row.odds for row in found] == sorted(row.odds for row in found)
             for row in found:
                 assert row.n == (odds > 1).sum()
@@ -102,7 +102,8 @@ def test_approximate_fences_count_their_outliers_exactly(spark, data_sets, data_
         assert_rank_within(odds, row.q1, 0.25, 0.01)
         assert_rank_within(odds, row.q3, 0.75, 0.01)
         assert (row.n, row.low_fence, row.high_fence) == (len(odds), row.q1 - reach, row.q3 + reach)
-        assert row.outliers == ((odds < row.low_fence - 1e-9) | (odds > row.high_fence + 1e-9)).sum()
+        outside = (odds < row.low_fence - 1e-9) | (odds > row.high_fence + 1e-9)
+        assert row.outliers == outside.sum()
 
 
 @pytest.mark.parametrize("data_set", ["large", "awkward"])

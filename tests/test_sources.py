@@ -77,8 +77,9 @@ def test_bare_landing_keeps_bodies_exactly_and_sets_the_rest_aside(spark, tmp_pa
     landing.land(samples.lines(spark, [*samples.FEED, padded, padded]))
 
     texts = [path.read_text("utf-8") for path in (tmp_path / "Streams").glob("*/*.json")]
-    assert sorted("".join(texts).splitlines()) == sorted([*MESSAGES, padded, padded])
-    assert sorted(row.body for row in landing.read().collect()) == sorted([*MESSAGES, padded, padded])
+    expected = sorted([*MESSAGES, padded, padded])
+    assert sorted("".join(texts).splitlines()) == expected
+    assert sorted(row.body for row in landing.read().collect()) == expected
     assert rows_of(landing.quarantined()) == [("feed", 9, samples.FEED[8])]
 
 

@@ -14,7 +14,7 @@ from oddsmill.catalogue.runners import runner_table
 from oddsmill.defaults import LOAD_TIME
 from oddsmill.sources.inputs import Inputs
 from oddsmill.sources.tables import Table
-from oddsmill.streaming import ingest, live, monitors
+from oddsmill.streaming import books, ingest, live, monitors
 from oddsmill.streaming.captures import as_replies, import_captures
 from oddsmill.streaming.job import RollingTable, read_arrivals, read_arrived
 from oddsmill.streaming.replay import Replay, run_through
@@ -31,7 +31,7 @@ JOBS = {
     "stream_market_activity": monitors.MarketActivity,
     "stream_market_sessions": monitors.MarketSessions,
     "stream_feed_health": monitors.FeedHealth,
-    "stream_book_activity": monitors.BookActivity,
+    "stream_book_activity": books.BookActivity,
 }
 NEED_LINE_ORDER = ("stream_drop_replays", "stream_odds_wide", "stream_price_alerts")
 
@@ -72,10 +72,8 @@ def test_a_batch_that_fails_after_a_write_is_neither_lost_nor_repeated(
     inputs = Inputs(spark, data_sets["awkward"])
     order = F.col("line_id") if name in NEED_LINE_ORDER else F.xxhash64("line_id")
     replays = [Replay(inputs.feed_lines(), order, deliveries=2)]
-    needs = {
-        "stream_live_odds": [replays[0].delivered],
-        "stream_odds_wide": [lambda: runner_table(parse_entries(inputs.catalogue_replies()), LOAD_TIME)],
-    }
+    runners = runner_table(parse_entries(inputs.catalogue_replies()), LOAD_TIME)
+    needs = {"stream_live_odds": [replays[0].delivered], "stream_odds_wide": [lambda: runners]}
     if name == "stream_book_activity":
         replays.insert(0, Replay(inputs.book_replies(), "response_id", deliveries=2))
     streams, write = [replay.stream for replay in replays], Table._write
@@ -96,7 +94,7 @@ def test_a_batch_that_fails_after_a_write_is_neither_lost_nor_repeated(
 
 @pytest.mark.parametrize("ahead", ["books", "feed"])
 def test_either_stream_may_run_ahead(spark, data_sets, folder, ahead):
-    inputs, job = Inputs(spark, data_sets["awkward"]), monitors.BookActivity(spark, folder)
+    inputs, job = Inputs(spark, data_sets["awkward"]), books.BookActivity(spark, folder)
     replays = {
         "books": Replay(inputs.book_replies(), "response_id", deliveries=1),
         "feed": Replay(inputs.feed_lines(), "line_id", deliveries=1),
@@ -115,7 +113,8 @@ def test_the_message_log_consumes_each_capture_once(spark, inbox, folder, tmp_pa
     query = job.start(inbox.stream)
     query.awaitTermination()
     assert sum(progress.numInputRows for progress in query.recentProgress) == 0
-    assert rows_of(job.result().select("line_id", "body")) == [(n, FEED[n - 1]) for n in (3, 4, 5, 7, 8)]
+    logged = rows_of(job.result().select("line_id", "body"))
+    assert logged == [(n, FEED[n - 1]) for n in (3, 4, 5, 7, 8)]
     assert {path.name for path in tmp_path.glob("job/log/kind=*")} == {"kind=image", "kind=change"}
 
 
@@ -164,7 +163,7 @@ def test_alerts_compare_with_the_last_accepted_quote_of_an_earlier_run(spark, in
 
     assert inbox.send(live.PriceAlerts(spark, folder), quote(10, 2), quote(20, 2.4)).count() == 0
     alerts = inbox.send(live.PriceAlerts(spark, folder), quote(15, 9), quote(20, 9), quote(30, 3))
-    assert rows_of(alerts.select("line_id", "previous_odds", "odds", "move")) == [(5, 2.4, 3.0, 0.25)]
+    assert rows_of(alerts) == [("1.1", "1", T0 + 30, 5, 2.4, 3.0, 0.25)]
 
 
 def test_a_rolling_table_folds_its_pieces_without_changing_the_total(spark, folder):
