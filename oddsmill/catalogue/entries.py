@@ -41,9 +41,16 @@ def is_match_odds() -> Column:
     return F.coalesce("market_type", F.lit(MATCH_ODDS)) == MATCH_ODDS
 
 
-def replies_for_markets(entries: DataFrame, markets: DataFrame) -> DataFrame:
-    """The newest entry of each match-odds market among distinct ``markets``, as its own reply."""
-    latest = newest_per_market(entries, "response_id", "fetched_at", "market_type", "item")
+def newest_entries(entries: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each market's newest entry, whole. An ``earlier`` result stands in for the entries it saw."""
+    kept = ("response_id", "fetched_at", "position", "total_matched", "market_type", "item")
+    if earlier is not None:
+        entries = entries.select("market_id", *kept).unionByName(earlier)
+    return newest_per_market(entries, *kept)
+
+
+def replies_for_markets(latest: DataFrame, markets: DataFrame) -> DataFrame:
+    """The :func:`newest_entries` of match-odds markets among distinct ``markets``, as replies."""
     return even_join(latest.where(is_match_odds()), markets, ["market_id"], "left_semi").selectExpr(
         "response_id", "fetched_at", "to_json(struct(array(item) AS result)) AS body"
     )

@@ -29,7 +29,8 @@ def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seen_market_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the match-odds entry of every market seen in the feed as JSON, and read it back."""
-    replies = entries.replies_for_markets(_entries(spark, data_dir), _seen_markets(spark, data_dir))
+    latest = entries.newest_entries(_entries(spark, data_dir))
+    replies = entries.replies_for_markets(latest, _seen_markets(spark, data_dir))
     stored = Warehouse.scratch(spark).seen_catalogue.replace(replies)
     return entries.describe_entries(entries.parse_entries(stored))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill.catalogue.entries import parse_entries
@@ -33,10 +35,10 @@ def _history_copy(inputs: Inputs) -> Table:
     return history
 
 
-def _history_copy_and(inputs: Inputs, rows: DataFrame) -> tuple[Table, DataFrame]:
-    """Copy the history while ``rows`` are being computed."""
+def _history_copy_and(inputs: Inputs, build: Callable[[], DataFrame]) -> tuple[Table, DataFrame]:
+    """Copy the history while the rows that ``build`` gives are being computed."""
     history, computed = concurrently(
-        inputs.spark, lambda: _history_copy(inputs), lambda: materialize(rows)
+        inputs.spark, lambda: _history_copy(inputs), lambda: materialize(build())
     )
     return history, computed
 
@@ -51,14 +53,14 @@ def odds_wide(spark: SparkSession, data_dir: str, as_of: int = LOAD_TIME) -> Dat
 def append_odds_history(spark: SparkSession, data_dir: str, as_of: int = LOAD_TIME) -> DataFrame:
     """Append wide rows to the history by market, volume and change time, and return them."""
     inputs = Inputs(spark, data_dir)
-    history, batch = _history_copy_and(inputs, _wide(inputs, as_of))
+    history, batch = _history_copy_and(inputs, lambda: _wide(inputs, as_of))
     return store.append_by_volume(history, batch).drop("change_date")
 
 
 def merge_odds_history(spark: SparkSession, data_dir: str, as_of: int = LOAD_TIME) -> DataFrame:
     """Add only unseen ticks to the history, and return them."""
     inputs = Inputs(spark, data_dir)
-    history, batch = _history_copy_and(inputs, _wide(inputs, as_of))
+    history, batch = _history_copy_and(inputs, lambda: _wide(inputs, as_of))
     return store.merge_unseen(history, batch)
 
 
@@ -70,7 +72,7 @@ def compact_odds_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_history_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing market details in the history from the catalogue; return the changed rows."""
     inputs = Inputs(spark, data_dir)
-    history, runners = _history_copy_and(inputs, _runners(inputs))
+    history, runners = _history_copy_and(inputs, lambda: _runners(inputs))
     return store.backfill(history, runners).drop("change_date")
 
 

@@ -11,7 +11,7 @@ import operator
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -37,16 +37,15 @@ class Measured(NamedTuple):
 
 
 def measure(table: DataFrame) -> Measured:
-    """Materialize a table, adding up the size of its rows in the same pass."""
+    """Materialize a table and add up the size of its rows."""
     lengths = [
         f"coalesce(octet_length(string(`{field.name}`)), 0)"
         for field in table.schema
         if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
     ]
     row_bytes = " + ".join([f"{32 + 16 * len(table.columns)}L", *lengths])
-    size = Observation()
-    rows = materialize(table.observe(size, F.expr(f"coalesce(sum({row_bytes}), 0) AS bytes")))
-    return Measured(rows, size.get["bytes"])
+    rows = materialize(table)
+    return Measured(rows, rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0])
 
 
 def lookup(

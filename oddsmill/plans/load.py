@@ -1,8 +1,8 @@
 """The whole load: captured feed and catalogue replies in, stored odds history out.
 
 Stages talk to each other only through the warehouse, and each is safe to repeat, so a run that
-stopped anywhere is simply started again. Stages that read the feed take only the landed batches
-beyond their table's mark: a run costs what is new, not what is stored.
+stopped anywhere is simply started again. A stage reads only the landed batches beyond its
+table's mark; all that a run rewrites is the tables of markets, runners and waiting ticks.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from oddsmill.catalogue.entries import parse_entries, replies_for_markets
+from oddsmill.catalogue.entries import newest_entries, parse_entries, replies_for_markets
 from oddsmill.catalogue.runners import runner_table
 from oddsmill.feed.logs import log_messages
 from oddsmill.feed.messages import parse_messages, runner_changes
@@ -53,6 +53,7 @@ class OddsLoad:
             self.land_captures,
             self.log_messages,
             self.list_markets,
+            self.update_catalogue,
             self.look_up_catalogue,
             self.rebuild_runners,
             self.extend_history,
@@ -90,11 +91,18 @@ class OddsLoad:
         markets = markets_with_ticks(self._logged_after(seen.mark)).unionByName(seen.read())
         seen.replace(markets.distinct(), self.warehouse.change_log.mark)
 
+    def update_catalogue(self) -> None:
+        """Fold newly landed replies into the table of every market's newest entry."""
+        landed, newest = self.warehouse.landed_catalogue, self.warehouse.newest_entries
+        if landed.mark > newest.mark:
+            entries = parse_entries(landed.read(after=newest.mark))
+            newest.replace(newest_entries(entries, newest.read()), landed.mark)
+
     def look_up_catalogue(self) -> None:
         """Pick the newest match-odds entry of every market seen."""
         store = self.warehouse
-        entries = parse_entries(store.landed_catalogue.read())
-        store.seen_catalogue.replace(replies_for_markets(entries, store.markets_seen.read()))
+        replies = replies_for_markets(store.newest_entries.read(), store.markets_seen.read())
+        store.seen_catalogue.replace(replies)
 
     def rebuild_runners(self) -> None:
         """Replace the runner table from the picked entries."""

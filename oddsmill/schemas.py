@@ -74,6 +74,11 @@ ODDS_HISTORY = f"""
     {MARKET_RUNNERS}, {TICKS}
 """
 
+NEWEST_ENTRIES = f"""
+    market_id string, response_id bigint, fetched_at bigint, position int, total_matched double,
+    market_type string, item struct<{CATALOGUE_ENTRY}>
+"""
+
 LOGGED_MESSAGES = f"line_id bigint, capture_id bigint, {MESSAGE}, body string, content binary"
 
 # Column groups.

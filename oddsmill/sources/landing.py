@@ -68,12 +68,12 @@ class Landing:
     def land(self, rows: DataFrame) -> None:
         """Land the captured ``rows`` that have no receipt yet, as one batch."""
         source = self.source
-        sorted_rows = materialize(self._with_verdict(self._without_receipt(rows)))
-        if sorted_rows.isEmpty():
+        triaged = materialize(self._with_verdict(self._without_receipt(rows)))
+        if triaged.isEmpty():
             return
         batch = f"{self.mark + 1:08d}_{uuid.uuid4().hex[:8]}"
-        wanted = sorted_rows.where("wanted").select(*rows.columns)
-        malformed = sorted_rows.where("malformed").select(
+        wanted = triaged.where("wanted").select(*rows.columns)
+        malformed = triaged.where("malformed").select(
             F.lit(source.name).alias("source"), F.col(source.id_column).alias("record_id"), "body"
         )
         concurrently(
@@ -81,7 +81,7 @@ class Landing:
             lambda: self._write_documents(wanted, f"{self._documents}/{batch}"),
             lambda: malformed.hint("rebalance").write.parquet(f"{self._quarantine}/{batch}"),
         )
-        receipts = sorted_rows.select(source.id_column)
+        receipts = triaged.select(source.id_column)
         files.marking_writer(receipts).parquet(f"{self._receipts}/{batch}")
 
     def read(self, after: int = NO_MARK) -> DataFrame:

@@ -45,6 +45,7 @@ class Warehouse:
         self.markets_seen = table("markets_seen", "market_id string")
 
         self.lookup_requests = table("lookup_requests", _LOOKUP_REQUESTS, file_format="json")
+        self.newest_entries = table("newest_entries", schemas.NEWEST_ENTRIES)
         self.seen_catalogue = table("seen_catalogue", schemas.REPLIES, file_format="json")
         self.market_runners = table("market_runners", schemas.MARKET_RUNNERS)
         self.failed_replies = table("failed_replies", _FAILED_REPLIES)

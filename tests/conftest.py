@@ -20,6 +20,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
