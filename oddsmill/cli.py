@@ -7,7 +7,7 @@ import functools
 import inspect
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -38,8 +38,23 @@ STREAMING_JOBS = {
 }
 
 
+def _options(query: Callable) -> dict[str, object]:
+    parameters = list(inspect.signature(query).parameters.values())
+    return {parameter.name: parameter.default for parameter in parameters[2:]}
+
+
+def _describe(query: Callable) -> str:
+    options = "".join(f" [{name}={default}]" for name, default in _options(query).items())
+    return f"{query.__name__:26}{inspect.getdoc(query).splitlines()[0]}{options}"
+
+
+def _option(text: str) -> tuple[str, int | float]:
+    name, _, value = text.partition("=")
+    return name, float(value) if "." in value else int(value)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    result = ready_made_queries()[args.name](spark, args.data)
+    result = ready_made_queries()[args.name](spark, args.data, **dict(args.set))
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -106,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made queries")
 
-    def command(name: str, run, summary: str, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, summary: str, *folders: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(run=run)
         for folder in folders:
@@ -116,6 +131,14 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a ready-made query", "data")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     query.add_argument("--output", metavar="FOLDER", help="new folder for the result, as Parquet")
+    query.add_argument(
+        "--set",
+        type=_option,
+        action="append",
+        default=[],
+        metavar="OPTION=NUMBER",
+        help="change one of the options that the list command shows",
+    )
 
     load = command("load", _load, "load new captures into the history", "warehouse")
     source = load.add_mutually_exclusive_group(required=True)
@@ -143,11 +166,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in ready_made_queries().items():
-            print(f"{name:26}{inspect.getdoc(query).splitlines()[0]}")
+        print("\n".join(map(_describe, ready_made_queries().values())))
         return 0
     if args.command == "follow" and bool(args.books) != (args.job == "book-activity"):
         parser.error("--books is required for book-activity and for no other job")
+    if args.command == "query":
+        unknown = dict(args.set).keys() - _options(ready_made_queries()[args.name]).keys()
+        if unknown:
+            parser.error(f"{args.name} has no option {', '.join(sorted(unknown))}")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("oddsmill").setLevel(logging.INFO)
     return args.run(SparkSession.getActiveSession() or build_session(), args)

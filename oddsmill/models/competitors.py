@@ -50,6 +50,7 @@ def strengths(notices: DataFrame, iterations: int = 20) -> DataFrame:
     ratings, size = measure(
         meetings.groupBy("selection_id").agg(*record, F.lit(1.0).alias("strength"))
     )
+    # Only the strengths change from step to step, so the size measured once stays right.
     for step in range(1, iterations + 1):
         ours = Measured(ratings.selectExpr("selection_id", "strength AS own"), size)
         theirs = Measured(ours.rows.toDF("opponent", "theirs"), size)

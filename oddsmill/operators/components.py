@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import lookup
-from oddsmill.session import materialize, write_out
+from oddsmill.operators.joins import skew_join
+from oddsmill.session import write_out
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` of distinct ``(low, high)`` links the least node it is connected to."""
     edges = links.select("low", "high")
     while not _are_stars(edges):
-        edges = write_out(_small_star(materialize(_large_star(edges))))
+        edges = write_out(_small_star(_large_star(edges)))
     members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return members.unionByName(centres)
@@ -30,13 +30,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every node's greater neighbours to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup(edges, least, ["low"], "left")
+    moved = skew_join(edges, least, ["low"], "left")
     return moved.select(F.coalesce("least", "low").alias("low"), "high").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
-    moved = lookup(edges, _least_neighbours(edges), ["high"])
+    moved = skew_join(edges, _least_neighbours(edges), ["high"], "inner")
     member = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return moved.select(F.col("least").alias("low"), member.alias("high")).distinct()
 

@@ -20,14 +20,14 @@ SEGMENT_MS = 15 * MINUTE_MS
 SEGMENT_LINES = 100_000
 
 
-def time_segment(millis: str = "timestamp") -> Column:
-    """The start of the quarter of an hour that holds an epoch-millisecond column."""
-    return floor_to(F.col(millis), SEGMENT_MS)
+def time_segment() -> Column:
+    """The start of the quarter of an hour that holds ``timestamp``, in epoch milliseconds."""
+    return floor_to(F.col("timestamp"), SEGMENT_MS)
 
 
-def line_segment(line_id: str = "line_id") -> Column:
+def line_segment() -> Column:
     """A segment for series in order of arrival; line ids are unique, which bounds its size."""
-    return floor_to(F.col(line_id), SEGMENT_LINES)
+    return floor_to(F.col("line_id"), SEGMENT_LINES)
 
 
 def with_margins(rows: DataFrame, behind_ms: int, ahead_ms: int = 0) -> DataFrame:
@@ -94,10 +94,10 @@ def scan(
     segment: Column,
     frame: Callable[[WindowSpec], WindowSpec] = so_far,
 ) -> DataFrame:
-    """Add one column per measure, as a window by ``keys`` in ascending ``order`` would.
+    """Add one column per measure, as a window by ``keys`` ordered by ``segment, *order`` would.
 
-    ``segment`` must never fall as ``order`` rises, and neither it nor a key may be null. ``frame``
-    is :func:`so_far` or :func:`before`. ``rows`` is read twice, so materialize costly input.
+    The order is ascending, and neither the segment nor a key may be null. ``frame`` is
+    :func:`so_far` or :func:`before`. ``rows`` is read twice, so materialize costly input.
     """
     rows = rows.withColumn("_segment", segment)
     part = ["_segment", *keys]

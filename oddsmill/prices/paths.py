@@ -104,6 +104,7 @@ def smooth(points: DataFrame, half_life_ms: int = 30 * SECOND_MS) -> DataFrame:
     moves = points.withColumn("segment", floor_to(timestamp, segment_ms)).withColumn(
         "move", move(price, F.lag(price).over(within), F.lag(timestamp).over(within))
     )
+    # A segment inherits the move into its first point and the net moves of earlier segments.
     entry = move(F.col("opening"), F.lag("closing").over(across), F.lag("closed_at").over(across))
     # Beyond this many segments the fading factor is exactly zero in double precision.
     reach = math.ceil(_HALF_LIVES_TO_ZERO * half_life_ms / segment_ms)

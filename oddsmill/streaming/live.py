@@ -20,7 +20,7 @@ from oddsmill.feed.quotes import (
     standing_prices,
 )
 from oddsmill.functions.ladders import entry_odds
-from oddsmill.operators.joins import matching
+from oddsmill.operators.joins import lookup, matching, measure
 from oddsmill.operators.scans import before, line_segment, running_max, scan
 from oddsmill.prices.points import TOLERANCE
 from oddsmill.schemas import RUNNER_KEY
@@ -87,9 +87,10 @@ class PriceAlerts(BatchwiseJob):
             .dropna()
             .where("odds > 1")
         )
-        earlier = matching(self.last_quotes.partials.read(), quotes, RUNNER_KEY)
+        latest = measure(_last_accepted(quotes))
+        earlier = lookup(self.last_quotes.partials.read(), latest, RUNNER_KEY, "left_semi")
         self.alerts.append_once(self._alerts(quotes, earlier), batch_id)
-        self.last_quotes.add(_last_accepted(quotes), batch_id)
+        self.last_quotes.add(latest.rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

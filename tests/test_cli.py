@@ -30,6 +30,13 @@ def test_query_writes_its_result(spark, data):
     assert_same_rows(rows_of(spark.read.parquet(f"{data}/out")), samples.TICKS)
 
 
+def test_query_options_can_be_set(spark, data):
+    options = ["--data", data, "--output", f"{data}/out", "--set", f"now={samples.T0 // 1000}"]
+    assert main(["query", "odds_as_of", *options]) == 0
+    prices = spark.read.parquet(f"{data}/out").select("id", "batb_odds")
+    assert_same_rows(rows_of(prices), [("9", 1.5), ("10", 2.9), ("21", 4.0)])
+
+
 def test_a_warehouse_is_loaded_kept_checked_and_followed(spark, data, capsys):
     root = ["--warehouse", f"{data}/warehouse"]
     load = ["load", "--data", data, "--as-of", str(samples.AS_OF)]
@@ -58,6 +65,14 @@ def test_raw_capture_files_are_loaded(spark, tmp_path):
     assert rows_of(stored) == rows_of(samples.wide_table(spark))
 
 
-def test_book_activity_needs_its_second_stream():
+@pytest.mark.parametrize(
+    "command",
+    [
+        "follow book-activity --feed feed --warehouse warehouse",
+        "query odds_as_of --data data --set stake=5",
+        "query odds_as_of --data data --set now=soon",
+    ],
+)
+def test_wrong_arguments_are_refused(command):
     with pytest.raises(SystemExit):
-        main(["follow", "book-activity", "--feed", "feed", "--warehouse", "warehouse"])
+        main(command.split())
