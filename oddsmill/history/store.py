@@ -28,7 +28,7 @@ def _gathered(rows: DataFrame, history: Table) -> DataFrame:
 
 def import_history(history: Table, rows: DataFrame) -> None:
     """Start the stored history from existing wide rows, exactly as they are."""
-    history.replace(_dated(rows))
+    history.replace(_gathered(_dated(rows), history))
 
 
 def merge_unseen(history: Table, batch: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ class Table:
 
     def replace(self, rows: DataFrame, mark: int = NO_MARK) -> DataFrame:
         """Make ``rows`` the whole content and return it read back. They may read this table."""
-        return self._read([self._write(rows, "replace", mark)])
+        return self._read([self._write(rows, "replace", max(mark, self.mark))])
 
     def extended(self, columns: str) -> Table:
         """The same table with extra DDL columns, which readers of the plain schema ignore."""

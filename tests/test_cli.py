@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from oddsmill.cli import main
@@ -25,6 +28,11 @@ def test_list_describes_every_query(capsys):
     assert listed == list(ready_made_queries())
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### (\w+)$", page, re.MULTILINE)) == sorted(ready_made_queries())
+
+
 def test_query_writes_its_result(spark, data):
     assert main(["query", "feed_ticks", "--data", data, "--output", f"{data}/out"]) == 0
     assert_same_rows(rows_of(spark.read.parquet(f"{data}/out")), samples.TICKS)

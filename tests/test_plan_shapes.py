@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from oddsmill.history import store
 from oddsmill.registry import ready_made_queries
 from oddsmill.settings import BROADCAST_LIMIT
+from tests import samples
 from tests.compare import assert_matches_definition, final_plan
 
 QUERIES = ready_made_queries()
@@ -34,6 +36,29 @@ def test_filters_and_columns_reach_the_history_scan(spark, data_sets, configure)
     assert "struct<market_id:string,timestamp:bigint,id:string,batb_odds:double>" in plan
 
 
+@pytest.mark.parametrize(
+    ("load", "pruning"),
+    [
+        (store.merge_unseen, r"PushedFilters: .*GreaterThanOrEqual\(timestamp,1704067200000\)"),
+        (store.append_by_volume, r"PartitionFilters: \[[^\]]*unix_date\(change_date"),
+    ],
+)
+def test_a_load_reads_only_the_history_near_its_batch(
+    spark, warehouse, configure, monkeypatch, load, pruning
+):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    batch, plans = samples.wide_table(spark), []
+
+    def record(rows, stored, keys):
+        plans.append(final_plan(stored))
+        return rows
+
+    store.import_history(warehouse.history, batch)
+    monkeypatch.setattr(store, "missing_from", record)
+    load(warehouse.history, batch)
+    assert re.search(pruning, plans[0])
+
+
 def test_top_movers_are_cut_down_before_their_shuffle(spark, data_sets):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(spark, data_sets, "top_price_movers"))
 

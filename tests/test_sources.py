@@ -66,6 +66,12 @@ def test_marks_make_batches_idempotent_and_incremental(spark, table):
     assert rows_of(table.read_after(0)) == [("row", 1)]
 
 
+def test_a_replacement_covers_all_batches_before_it(spark, table):
+    table.append(frame(spark, [("row", 1)], SCHEMA), mark=7)
+    table.replace(table.read())
+    assert rows_of(table.read_after(6)) == [("row", 1)]
+
+
 def test_a_missing_column_is_an_error(spark, table):
     with pytest.raises(AnalysisException):
         table.append(spark.range(1).selectExpr("id AS n"))
