@@ -25,9 +25,9 @@ def time_segment() -> Column:
     return floor_to(F.col("timestamp"), SEGMENT_MS)
 
 
-def line_segment() -> Column:
+def line_segment(lines: int = SEGMENT_LINES) -> Column:
     """A segment for series in order of arrival; line ids are unique, which bounds its size."""
-    return floor_to(F.col("line_id"), SEGMENT_LINES)
+    return floor_to(F.col("line_id"), lines)
 
 
 def with_margins(rows: DataFrame, behind_ms: int, ahead_ms: int = 0) -> DataFrame:

@@ -27,6 +27,8 @@ from oddsmill.schemas import RUNNER_KEY
 from oddsmill.session import materialize
 from oddsmill.streaming.job import BatchwiseJob, RollingTable
 
+_BATCH_SEGMENT_LINES = 5_000
+
 _OFFER = "struct<timestamp bigint, image string, entry array<double>>"
 _RUNNER_STATES = f"""
     market_id string, id string, back {_OFFER}, lay {_OFFER}, last_timestamp bigint, reset_at bigint
@@ -101,7 +103,7 @@ class PriceAlerts(BatchwiseJob):
             {"previous": running_max(_acceptance())},
             keys=RUNNER_KEY,
             order=["line_id", -F.col("odds")],
-            segment=line_segment(),
+            segment=line_segment(_BATCH_SEGMENT_LINES),
             frame=before,
         )
         return (

@@ -130,6 +130,7 @@ def test_only_json_files_are_read_from_the_landing_area(spark, tmp_path):
 
 
 def test_failed_replies_are_stored_once_with_their_bodies(spark, warehouse):
+    # Replies made up for the test; one is cut off on purpose.
     bodies = ['{"result":[],"error":{}}', '{"error":{"code":7}}', "{}", "{", None]
     for _ in range(2):
         record_failures(warehouse.failed_replies, book=samples.replies(spark, bodies))
