@@ -67,14 +67,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame) -> DataFrame:
+def write_out(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but through Parquet files, whose real size Spark then knows.
 
     A checkpoint keeps the size estimate of the plan behind it, and joins multiply estimates. A loop
     of joins must pass through here every few steps, or that number alone stalls the planner.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -16,6 +16,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def qualified(spark: SparkSession, *parts: str) -> str:
+    """A path with its file system, in a form that does not depend on any working folder."""
+    system, path = _open(spark, "/".join(parts))
+    return system.makeQualified(path).toString()
+
+
 def total_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, path = _open(spark, location)
