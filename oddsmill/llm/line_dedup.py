@@ -162,7 +162,10 @@ class LineIndex:
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
         if not runs:
             return empty_frame(self.spark, _RUN_SCHEMA)
-        counts = functools.reduce(DataFrame.unionByName, map(self._read, runs))
+        # Spark 4.1 plans a union of bucketed scans without a shuffle, but lines the buckets up only
+        # if the union works on rows. The filter sees to that; bare scans would give split sums.
+        scans = (self._read(run).where("n_docs > 0") for run in runs)
+        counts = functools.reduce(DataFrame.unionByName, scans)
         return counts.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"))
 
     def _write(self, counts: DataFrame, level: int, first: int, last: int, buckets: int) -> None:

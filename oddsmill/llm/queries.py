@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from oddsmill.llm.corpus import Corpus
 from oddsmill.llm.decontamination import decontaminate
 from oddsmill.llm.frames import text_or_empty
+from oddsmill.llm.importance import resample
+from oddsmill.llm.language_model import train_language_model
+from oddsmill.llm.licenses import train_license_model
 from oddsmill.llm.line_dedup import drop_common_lines
 from oddsmill.llm.mixing import cycled_weights, plan_mix
+from oddsmill.llm.near_dedup import near_duplicate_groups
 from oddsmill.llm.repetition import judge_repetition
 from oddsmill.llm.secret_scan import BASE_RULES, BlobLedger
 from oddsmill.llm.words import NOT_BLANK
@@ -23,6 +27,22 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return stripped.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence family of each document, and how many of its notices a template confirms."""
+    docs = Corpus(spark, data_dir).documents()
+    confirmed = F.filter("notices", lambda notice: notice.confirmed)
+    return train_license_model(docs).scan(docs).select(
+        "doc_id",
+        "license",
+        "probability",
+        F.array_join("families", ",").alias("families"),
+        "n_paragraphs",
+        F.size("notices").cast("long").alias("n_predicted"),
+        F.size(confirmed).cast("long").alias("n_confirmed"),
+        F.array_max("notices.resemblance").alias("resemblance"),
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of the three base kinds."""
     scanned = BlobLedger(spark, scratch_folder(spark)).scan(Corpus(spark, data_dir).documents())
@@ -44,6 +64,12 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weight towards the well-labelled ones, and whether resampling keeps it."""
+    corpus = Corpus(spark, data_dir)
+    return resample(corpus.documents(), corpus.labels()).verdicts()
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are too short or repeat themselves too much, with the measures behind it."""
     judged = judge_repetition(Corpus(spark, data_dir).documents(), min_words=5)
@@ -64,6 +90,27 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document, by a model that never saw a seventh of them."""
+    docs = Corpus(spark, data_dir).documents()
+    held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by 85% similarity of three-word shingles."""
+    return near_duplicate_groups(Corpus(spark, data_dir).documents(), shingle_words=3, percent=85)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents share ten words in a row, or a whole shorter item, with the benchmark."""
     corpus = Corpus(spark, data_dir)
