@@ -30,11 +30,11 @@ PRIOR_COUNT = 10
 STANDARD_NGRAMS = 1000
 """Every document is weighed as if it had this many n-grams, or length alone would decide."""
 
-_UNITS_PER_NAT = 2**20
+UNITS_PER_NAT = 2**20
 _HELD_OUT_ONE_IN = 4
 
 
-def _buckets(words: Words) -> np.ndarray:
+def ngram_buckets(words: Words) -> np.ndarray:
     """Two rows: the bucket of each word, and of the word with the one before it."""
     hashes = words.hashes()
     previous = np.roll(hashes, 1)
@@ -49,7 +49,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for rows in slices_by_size(batch["text"], 4 * SLICE_BYTES):
             words = split_words(batch["text"][rows])
             in_target = np.repeat(np.array(batch["is_target"][rows]), words.counts)
-            counts += np.bincount((2 * _buckets(words) + in_target).ravel(), minlength=len(counts))
+            counts += np.bincount((2 * ngram_buckets(words) + in_target).ravel(), minlength=len(counts))
     raw, target = counts[::2] + counts[1::2], counts[1::2]
     used = np.flatnonzero(raw)
     yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
@@ -70,14 +70,14 @@ def fit_log_ratios(texts: DataFrame) -> np.ndarray:
     buckets, raw, target = (column.to_numpy() for column in counts.columns)
     expected = raw * (target.sum() / max(raw.sum(), 1))
     ratios = np.zeros(1 << BUCKET_BITS, np.int32)
-    ratios[buckets] = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)) * _UNITS_PER_NAT
+    ratios[buckets] = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)) * UNITS_PER_NAT
     return ratios
 
 
 def _weigh(log_ratios: np.ndarray, texts: pa.Array) -> dict[str, np.ndarray]:
     words = split_words(texts)
-    totals = group_sums(log_ratios[_buckets(words)].sum(axis=0, dtype=np.int64), words.bounds)
-    mean = totals / np.maximum(2 * words.counts, 1) / _UNITS_PER_NAT
+    totals = group_sums(log_ratios[ngram_buckets(words)].sum(axis=0, dtype=np.int64), words.bounds)
+    mean = totals / np.maximum(2 * words.counts, 1) / UNITS_PER_NAT
     return {"log_weight": np.ma.array(mean * STANDARD_NGRAMS, mask=words.counts == 0)}
 
 
