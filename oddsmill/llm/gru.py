@@ -107,7 +107,7 @@ class Network(NamedTuple):
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray, slopes: Weights
     ) -> np.ndarray:
-        """Add the gradient of a window's negative log-likelihood to ``slopes``; return its state."""
+        """Add the gradient of a window's log loss to ``slopes`` and return the last state."""
         weights, hidden = self.weights, len(state)
         trace = self._unroll(inputs, state)
         _, from_outputs = self._predict(trace.after, targets, slopes)
@@ -185,7 +185,7 @@ class Network(NamedTuple):
         firsts = np.searchsorted(tokens, bounds)
         classes = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
         softmax("class", slice(None), slice(None), classes)
-        for (low, high), (first, end) in zip(*map(itertools.pairwise, (bounds, firsts)), strict=True):
+        for (low, first), (high, end) in itertools.pairwise(zip(bounds, firsts, strict=True)):
             if high - low > 1 and end > first:
                 softmax("word", slice(low, high), slice(first, end), tokens[first:end] - low)
 

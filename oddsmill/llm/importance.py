@@ -25,7 +25,7 @@ from oddsmill.session import write_out
 
 BUCKET_BITS = 18
 PRIOR_COUNT = 10
-"""Added to a bucket's seen and expected target counts, so that rare n-grams weigh next to nothing."""
+"""Added to a bucket's seen and expected target counts, so that rare n-grams hardly weigh."""
 
 STANDARD_NGRAMS = 1000
 """Every document is weighed as if it had this many n-grams, or length alone would decide."""
@@ -49,7 +49,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for rows in slices_by_size(batch["text"], 4 * SLICE_BYTES):
             words = split_words(batch["text"][rows])
             in_target = np.repeat(np.array(batch["is_target"][rows]), words.counts)
-            counts += np.bincount((2 * ngram_buckets(words) + in_target).ravel(), minlength=len(counts))
+            slots = 2 * ngram_buckets(words) + in_target
+            counts += np.bincount(slots.ravel(), minlength=len(counts))
     raw, target = counts[::2] + counts[1::2], counts[1::2]
     used = np.flatnonzero(raw)
     yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})

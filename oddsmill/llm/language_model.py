@@ -86,7 +86,9 @@ def _train_locally(
         yield pa.record_batch({"tokens": [seen], "weights": [units]})
 
 
-def _train_phase(texts: DataFrame, network: gru.Network, known: pa.Array, rate: float) -> gru.Network:
+def _train_phase(
+    texts: DataFrame, network: gru.Network, known: pa.Array, rate: float
+) -> gru.Network:
     """Every task trains a copy on its own texts, and Spark averages the copies by their tokens.
 
     Whole numbers make the average the same in whatever order the tasks finish.
@@ -154,7 +156,8 @@ class LanguageModel:
             "n_words long, n_rare long, log_counts double, rare_log_counts double, "
             "network_score double, unlisted array<binary>"
         )
-        rows = annotate(docs.select("doc_id", "text"), examine, schema, slice_bytes=_LONG_SLICE_BYTES)
+        rows = docs.select("doc_id", "text")
+        rows = annotate(rows, examine, schema, slice_bytes=_LONG_SLICE_BYTES)
         rows = write_out(rows.drop("text").withColumn("row_no", F.monotonically_increasing_id()))
         words = rows.select("row_no", F.explode("unlisted").alias("word"))
         rarest = (
@@ -165,7 +168,8 @@ class LanguageModel:
                 F.expr("double(sum(CAST(log10(count + 1) AS decimal(16, 14)))) AS joined"),
             )
         )
-        rows = even_join(rows.withColumn("n_unlisted", F.size("unlisted")), rarest, ["row_no"], "left")
+        rows = rows.withColumn("n_unlisted", F.size("unlisted"))
+        rows = even_join(rows, rarest, ["row_no"], "left")
         n_tokens = F.col("n_words") + 1
         base = F.expr("log_counts + joined") + math.log10(self.texts + 1)
         base -= n_tokens * math.log10(self.tokens + self.distinct_tokens + 1)

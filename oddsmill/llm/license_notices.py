@@ -67,7 +67,7 @@ FAMILIES = {
     "Apache": Family(
         ("the Apache License, Version 2.0", "the Apache 2.0 license"),
         "Apache-2.0",
-        ("Licensed to the Apache Software Foundation under one or more contributor license agreements",),
+        ("Licensed to the Apache Software Foundation under one or more contributor license",),
     ),
     "BSD": Family(
         ("the BSD License", "the BSD 3-Clause License", "a BSD-style license"),

@@ -58,6 +58,10 @@ def _ngrams(text: Column, vocabulary: Sequence[str] | None = None) -> Column:
     return F.array_distinct(ngrams)
 
 
+def _ngrams_of_each(texts: Column) -> Column:
+    return F.transform(texts, lambda text: _ngrams(text))
+
+
 def _resemblance(text: Column, templates: Column) -> Column:
     """The greatest share of a template's words and word pairs that a text has."""
 
@@ -112,7 +116,9 @@ class LicenseModel:
         return dataclasses.replace(
             self,
             intercepts=[value / temperature for value in intercepts],
-            weights={key: [value / temperature for value in own] for key, own in self.weights.items()},
+            weights={
+                key: [value / temperature for value in own] for key, own in self.weights.items()
+            },
         )
 
     def scan(
@@ -123,8 +129,8 @@ class LicenseModel:
         ``notices`` lists the paragraphs (numbered from 0) with a ``family`` of at least
         ``min_probability``, their ``resemblance`` to its nearest template, and whether that makes
         them ``confirmed``. ``families`` has the confirmed ones, sorted, and ``license`` the most
-        probable of them, or ``unknown``. Its ``probability`` is, for ``unknown``, that class's least
-        in any paragraph. A paragraph has one family; of equally probable notices the last wins.
+        probable of them, or ``unknown``. Its ``probability`` is, for ``unknown``, the least in any
+        paragraph. A paragraph has one family; of equally probable notices the last wins.
 
         A null or empty text is one paragraph and unknown. Long texts are scanned whole. Rows are
         scanned alone, so repeated ones agree, other columns may be null and no rows give no rows.
@@ -172,7 +178,9 @@ class LicenseModel:
             )
 
         def examine(verdicts: Column) -> Column:
-            likely = F.filter(verdicts, lambda v: (v.label > 0) & (v.probability >= min_probability))
+            likely = F.filter(
+                verdicts, lambda v: (v.label > 0) & (v.probability >= min_probability)
+            )
             return _using(F.transform(likely, confirm), lambda found: summarise(verdicts, found))
 
         result = _using(F.transform(F.split(text_or_empty(), PARAGRAPH_BREAK), classify), examine)
@@ -181,7 +189,7 @@ class LicenseModel:
 
 
 def _contexts(docs: DataFrame, templates: list[list[str]], count: int, seed: int) -> DataFrame:
-    """At most ``count`` ordinary paragraphs, each with a ``slot`` from 0, and none like a notice."""
+    """At most ``count`` ordinary paragraphs, each with a ``slot``, and none like a notice."""
     draw = F.xxhash64(F.lit(seed), "text")
     paragraph = _using(
         F.split(text_or_empty(), PARAGRAPH_BREAK),
@@ -238,9 +246,10 @@ def train_license_model(
     known = list(families.values())
     wording = [text for own in known for text in own.notices()] + list(DECOYS)
     templates = _constant([[], *(own.templates() for own in known)], "array<array<string>>")
-    candidates, templates = docs.sparkSession.sql("SELECT 1").select(
-        F.array_distinct(F.flatten(F.transform(_constant(wording, "array<string>"), lambda t: _ngrams(t)))),
-        F.transform(templates, lambda own: F.transform(own, lambda text: _ngrams(text))),
+    candidates = F.array_distinct(F.flatten(_ngrams_of_each(_constant(wording, "array<string>"))))
+    one_row = docs.sparkSession.sql("SELECT 1")
+    candidates, templates = one_row.select(
+        candidates, F.transform(templates, _ngrams_of_each)
     ).first()
     contexts = _contexts(docs, list(itertools.chain(*templates)), sample_size, seed)
     examples = _examples(contexts, known, sample_size, seed)

@@ -87,7 +87,9 @@ class LineIndex:
     def runs(self) -> list[Run]:
         """The finished runs that no merge has replaced, oldest first."""
         names = map(_RUN_FOLDER.fullmatch, files.finished_folders(self.spark, self.folder))
-        found = [Run(*map(int, name.groups()), f"{self.folder}/{name[0]}") for name in names if name]
+        found = [
+            Run(*map(int, name.groups()), f"{self.folder}/{name[0]}") for name in names if name
+        ]
         live: list[Run] = []
         for run in sorted(found, key=lambda run: (run.first, -run.level)):
             if not live or run.first > live[-1].last:
@@ -172,8 +174,9 @@ class LineIndex:
         name = f"level{level}_batches{first}-{last}_buckets{buckets}_{uuid.uuid4().hex[:8]}"
         writer = files.marking_writer(counts.repartition(buckets, "line_hash"))
         writer = writer.bucketBy(buckets, "line_hash").sortBy("line_hash")
+        path = files.qualified(self.spark, self.folder, name)
         with self._catalog_entry() as table:
-            writer.saveAsTable(table, "parquet", path=files.qualified(self.spark, self.folder, name))
+            writer.saveAsTable(table, "parquet", path=path)
 
     def _read(self, run: Run) -> DataFrame:
         location = files.qualified(self.spark, run.path).replace("\\", "\\\\").replace("'", "\\'")

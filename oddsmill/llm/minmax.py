@@ -46,7 +46,8 @@ class ShingleSets(NamedTuple):
             runs = extend_hashes(runs, spaced[offset : offset - width])
 
         sizes = np.maximum(words.counts - width + 1, words.counts > 0)
-        values, bounds = runs[np.repeat(origins[:-1], sizes) + places_in_groups(sizes)], bounds_of(sizes)
+        values = runs[np.repeat(origins[:-1], sizes) + places_in_groups(sizes)]
+        bounds = bounds_of(sizes)
         for first, end in itertools.pairwise(bounds.tolist()):
             values[first:end].sort()
         is_new = values != np.roll(values, 1)

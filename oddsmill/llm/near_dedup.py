@@ -38,7 +38,9 @@ def _shingle(width: int, texts: pa.Array) -> dict[str, object]:
 def _followers(originals: DataFrame) -> DataFrame:
     """Each ``doc_id`` in a ``bucket`` that has a lesser one, with the least as its ``leader``."""
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    leaders = entries.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.count("*").alias("n")
+    )
     shared = skew_join(entries, leaders.where("n > 1").drop("n"), ["bucket"], "inner")
     return shared.where("doc_id != leader")
 
@@ -104,7 +106,9 @@ def near_duplicate_groups(
     followers = write_out(_followers(originals))
     involved = followers.selectExpr("explode(array(doc_id, leader)) AS doc_id")
     shingle = functools.partial(_shingle, shingle_words)
-    sets = annotate(matching(texts, involved, ["doc_id"]), shingle, "size long, shingles array<long>")
+    sets = annotate(
+        matching(texts, involved, ["doc_id"]), shingle, "size long, shingles array<long>"
+    )
     sets = write_out(sets.drop("text").withColumn("set_no", F.monotonically_increasing_id()))
     led = group_linked(_links_to_leaders(followers, sets, percent))
 

@@ -113,9 +113,9 @@ class BlobLedger:
         A null text is the empty blob, and long texts are scanned whole. Every row comes back, also
         if it repeats or its keys are null. No rows give no rows. Other columns are not read.
         """
-        addressed = versions.select(
-            F.struct(*keys).alias("path"), "text", F.unhex(F.sha2(text_or_empty(), 256)).alias("blob_id")
-        ).withColumn("carrier", F.xxhash64("path", "blob_id"))
+        blob_id = F.unhex(F.sha2(text_or_empty(), 256)).alias("blob_id")
+        addressed = versions.select(F.struct(*keys).alias("path"), "text", blob_id)
+        addressed = addressed.withColumn("carrier", F.xxhash64("path", "blob_id"))
         paths = write_out(addressed.drop("text"))
         self._scan_unseen(addressed, paths)
         found = skew_join(paths, self._findings(), ["blob_id"], "left")

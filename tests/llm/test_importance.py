@@ -23,14 +23,18 @@ def text_of(number: int) -> str:
 
 def test_unlabelled_spam_goes_and_prose_of_any_length_stays(spark):
     rows = [(number, text_of(number)) for number in range(300)]
-    rows += [(301, text_of(1)), (301, text_of(1)), (305, None), (310, " "), (None, prose(0, 10**5, 30))]
+    rows += [
+        (301, text_of(1)), (301, text_of(1)), (305, None), (310, " "), (None, prose(0, 10**5, 30))
+    ]
     docs = with_clashing_columns(table(spark, rows, "doc_id long, text string"))
     labels = [(number, int(number % 5 > 0), None) for number in range(100)]
     labels += [(0, 1, 0), (101, None, 1), (None, 1, 0), (999, 0, 0)]
     selection = importance.resample(docs, table(spark, labels, LABELS))
     judged = by_id(selection.apply(docs.repartition(3)))
-    assert [row.kept for row in judged] == [(number or 1) % 5 > 0 and number != 0 for number, _ in rows]
-    assert [row.sampling_key for row in judged] == [r.sampling_key for r in by_id(selection.verdicts())]
+    assert [row.kept for row in judged] == [number is None or number % 5 > 0 for number, _ in rows]
+    assert [row.sampling_key for row in judged] == [
+        r.sampling_key for r in by_id(selection.verdicts())
+    ]
     assert judged[0].bucket == "bucket"
 
 
@@ -70,6 +74,8 @@ def test_accuracy_on_labels_that_were_withheld(spark, data_sets):
     labels = corpus.labels()
     verdicts = importance.resample(corpus.documents(), labels.where("doc_id % 3 > 0")).verdicts()
     withheld = verdicts.join(labels.where("doc_id % 3 = 0 AND toxic = 0"), "doc_id")
-    kept = dict(withheld.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    kept = dict(
+        withheld.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect()
+    )
     assert kept[1] > 0.99
     assert kept[0] < 0.03

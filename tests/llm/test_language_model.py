@@ -92,7 +92,14 @@ def test_counts_are_exact_for_listed_and_joined_words_and_odd_rows(spark):
     counts = Counter(word for text in training for word in [*words_of(lowered(text)), ""])
     total = counts.total() + len(counts) + 1
 
-    rows = [(0, None), (1, ""), (2, "W1 new É"), (2, "W1 new É"), (3, "X" * 99), (None, prose(1, 5000, 80))]
+    rows = [
+        (0, None),
+        (1, ""),
+        (2, "W1 new É"),
+        (2, "W1 new É"),
+        (3, "X" * 99),
+        (None, prose(1, 5000, 80)),
+    ]
     docs = with_clashing_columns(table(spark, rows, "doc_id long, text string"))
     for (_, text), row in zip(rows, by_id(model.score(docs)), strict=True):
         seen = [counts[word] for word in [*words_of(lowered(text)), ""]]

@@ -53,7 +53,9 @@ def test_paragraphs_are_judged_apart_and_wrapped_lines_together(spark, model):
     text = f"{ordinary(1)}\nLicensed under the GNU Lesser\nGeneral Public License\n\n{MIT}"
     scanned = model.scan(documents(spark, [text]))
     row = scanned.first()
-    assert [(notice.paragraph, notice.family) for notice in row.notices] == [(1, "LGPL"), (2, "MIT")]
+    assert [(notice.paragraph, notice.family) for notice in row.notices] == [
+        (1, "LGPL"), (2, "MIT")
+    ]
     assert (row.n_paragraphs, row.families) == (3, ["LGPL", "MIT"])
     assert not any(step in final_plan(scanned) for step in ("Python", "Exchange", "UDF"))
 

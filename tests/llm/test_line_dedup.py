@@ -33,7 +33,9 @@ def test_repeated_rows_null_ids_long_texts_and_clashing_columns(spark):
     result = drop_common_lines(docs, min_documents=5, batches=1)
     assert "Python" not in final_plan(result)
     rows = result.collect()
-    assert Counter(row.text for row in rows) == {"x": 2, "y": 1, "z": 1, long.replace("ad\n", ""): 1}
+    assert Counter(row.text for row in rows) == {
+        "x": 2, "y": 1, "z": 1, long.replace("ad\n", ""): 1
+    }
     assert result.columns == [*docs.columns, "n_dropped"]
     assert {(row.lines, row.rest, row["a.b"]) for row in rows} == {("lines", "rest", "a.b")}
 

@@ -83,9 +83,13 @@ def test_only_the_seed_changes_the_choice(docs, mix):
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (2, "a", None), (3, "empty", ""), (4, "unwanted", "z")]
+    rows = [
+        (1, "a", "x y"), (1, "a", "x y"), (2, "a", None), (3, "empty", ""), (4, "unwanted", "z")
+    ]
     docs = with_clashing_columns(table(spark, [*rows, (None, "a", "w " * 300_000)], DOCS))
-    weights = table(spark, [("a", 1.0), ("empty", 5.0), ("absent", 1.0)], "source string, weight double")
+    weights = table(
+        spark, [("a", 1.0), ("empty", 5.0), ("absent", 1.0)], "source string, weight double"
+    )
     mix = plan_mix(docs, weights)
     assert [(row.doc_id, row.taken) for row in by_id(mix.usage())] == [
         (1, 2), (2, 0), (3, 0), (4, 0), (None, 300_000)

@@ -61,7 +61,9 @@ def test_a_long_shuffled_chain_contracts_to_a_star():
 
 def test_groups_match_brute_force_on_chains_crowds_and_boilerplate(spark):
     chance, passage = random.Random(5), prose("passage", 80)
-    texts = list(itertools.accumulate(range(25), lambda t, n: edited(t, n, 2), initial=prose(0, 100)))
+    texts = list(
+        itertools.accumulate(range(25), lambda t, n: edited(t, n, 2), initial=prose(0, 100))
+    )
     texts += [edited(prose(1, 100), ("crowd", n), chance.randint(1, 3)) for n in range(120)]
     texts += [f"{passage} {prose(('own', n), chance.randint(4, 25))}" for n in range(120)]
     texts += [prose(2, 50)] * 30 + [None, "", " \n", "One", "one", "one two", "É", "é", "a a a a"]

@@ -31,13 +31,20 @@ def test_the_columns_that_sql_can_state(spark, data_sets, query, definition):
         connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     expected = connection.sql(sql_definition(definition)).to_arrow_table()
     actual = query(spark, data_dir).toArrow().select(range(expected.num_columns))
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
-    assert_same_rows(*([tuple(row.values()) for row in own.to_pylist()] for own in (actual, expected)))
+    assert (actual.column_names, actual.schema.types) == (
+        expected.column_names, expected.schema.types
+    )
+    assert_same_rows(
+        *([tuple(row.values()) for row in own.to_pylist()] for own in (actual, expected))
+    )
 
 
 def test_secret_findings(spark, data_sets):
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [
+        ("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    ]
     docs = by_id(Corpus(spark, data_sets["realistic"]).documents())
     rows = by_id(queries.secret_findings(spark, data_sets["realistic"]))
     for doc, row in zip(docs, rows, strict=True):

@@ -41,7 +41,11 @@ def test_base_rules_at_their_limits(spark, tmp_path):
         ("github_token", "({})", "ghp_" + "X" * 36),
         ("slack_token", "{} ", "xoxb-" + "0" * 10),
         ("google_key", "k={}&", "AIza" + "X" * 35),
-        ("private_key", "{}\nrest", f"-----BEGIN PRIVATE KEY-----\n{'Q' * 64}\nQQ==\n-----END PRIVATE KEY-----"),
+        (
+            "private_key",
+            "{}\nrest",
+            f"-----BEGIN PRIVATE KEY-----\n{'Q' * 64}\nQQ==\n-----END PRIVATE KEY-----",
+        ),
     ],
 )
 def test_known_formats(kind, text, secret):
