@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsmill.llm.frames import text_or_empty
-from oddsmill.operators.scans import before, last_known, running_sum, scan
+from oddsmill.operators.joins import even_join
+from oddsmill.operators.scans import before
 
 TURNS_PER_PART = 256
 """The most turns in one row of formatted text. A longer conversation goes on in further rows."""
 
+_STRETCH = ["conversation", "stretch"]
+
 
 class Role(NamedTuple):
     """A state of the machine: how the role's turns begin, and who may speak next."""
@@ -121,27 +124,28 @@ HEADINGS = Template(
 )
 
 
-def emit_segments(turns: DataFrame, template: Template = HEADINGS) -> DataFrame:
-    """Run the machine over ``conv_id``, ``turn``, ``role`` and ``text``; one row for each turn.
-
-    It has ``conv_id``, ``position`` (from 0), ``role``, ``in_order`` and three ``segments`` of
-    ``text`` and ``loss``: the header, the escaped text and the end.
-    """
+def _run_machine(turns: DataFrame, template: Template) -> DataFrame:
+    """Shuffle the texts once, by stretch. Each stretch learns its first state from a summary."""
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
-        F.col("turn").cast("long").alias("turn"),
+        F.coalesce(F.expr(f"bigint(turn) DIV {TURNS_PER_PART}"), F.lit(2**63 - 1)).alias("stretch"),
+        "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         text_or_empty().alias("text"),
     )
-    role = F.col("role")
-    stepped = scan(
-        rows,
-        {"position": running_sum(F.lit(1)), "state": last_known(role)},
-        keys=["conversation"],
-        order=["turn", "role", "text"],
-        segment=F.coalesce(F.expr(f"turn DIV {TURNS_PER_PART}"), F.lit(2**63 - 1)),
-        frame=before,
+    whole = Window.partitionBy("conversation")
+    stretches = (
+        rows.groupBy(*_STRETCH)
+        .agg(F.count("*").alias("size"), F.max(F.struct("turn", "role")).alias("last"))
+        .select(
+            *_STRETCH,
+            F.zeroifnull(F.sum("size").over(before(whole.orderBy("stretch")))).alias("ahead"),
+            F.lag("last.role").over(whole.orderBy("stretch")).alias("first_state"),
+            F.sum("size").over(whole).alias("all_turns"),
+        )
     )
+    role, within = F.col("role"), Window.partitionBy(*_STRETCH).orderBy("turn", "role", "text")
+    state = F.coalesce(F.lag(role).over(within), "first_state")
 
     def segment(text: Column, loss: Column) -> Column:
         return F.struct(text.alias("text"), loss.alias("loss"))
@@ -152,25 +156,42 @@ def emit_segments(turns: DataFrame, template: Template = HEADINGS) -> DataFrame:
         segment(template.escape(F.col("text")), learned),
         segment(F.lit(template.end), learned & F.lit(template.learn_end)),
     )
-    in_order = template.allows(F.col("state"), role).alias("in_order")
-    return stepped.select("conversation.*", "position", role, in_order, segments.alias("segments"))
+    return even_join(rows, stretches, _STRETCH).select(
+        *_STRETCH,
+        (F.col("ahead") + F.row_number().over(within) - 1).alias("position"),
+        "all_turns",
+        role,
+        template.allows(state, role).alias("in_order"),
+        segments.alias("segments"),
+    )
+
+
+def emit_segments(turns: DataFrame, template: Template = HEADINGS) -> DataFrame:
+    """Run the machine over ``conv_id``, ``turn``, ``role`` and ``text``; one row for each turn.
+
+    It has ``conv_id``, ``position`` (from 0), ``role``, ``in_order`` and three ``segments`` of
+    ``text`` and ``loss``: the header, the escaped text and the end.
+    """
+    emitted = _run_machine(turns, template)
+    return emitted.select("conversation.*", "position", "role", "in_order", "segments")
 
 
 def format_chats(turns: DataFrame, template: Template = HEADINGS) -> DataFrame:
-    """Format conversations: one row for each ``conv_id`` and ``part`` of 256 turns, from 0.
+    """Join the segments of :func:`emit_segments` into one row for each part of a conversation.
 
-    It has ``n_turns``, the ``formatted`` text, its ``loss_spans`` in code points, ``first_fault``
-    (the position of the first turn out of order, if any) and ``may_close`` (whether a conversation
-    may end with the part's last role). Faulty conversations are formatted too, and only flagged.
+    A part has ``n_turns`` of the conversation's ``all_turns``, at most 256, from ``position`` on.
+    With it come the ``formatted`` text, its ``loss_spans`` in code points, ``first_fault`` (the
+    position of its first turn out of order, if any) and ``may_close`` (whether a conversation may
+    end with its last role). Faulty conversations are formatted too, and only flagged.
 
     Turns are ordered by ``turn`` with null last, then by role and text; repeated rows all stay. A
     null text or role is empty, and an unknown role is out of order. A null ``conv_id`` names a
     conversation like any other. Long texts stay whole, no rows give no rows, and other columns are
     not read.
     """
-    part = ["conv_id", "part"]
+    part = [*_STRETCH, "part", "all_turns"]
     segments = (
-        emit_segments(turns, template)
+        _run_machine(turns, template)
         .selectExpr("*", f"position DIV {TURNS_PER_PART} AS part", "posexplode(segments)")
         .select(*part, "position", "pos", "role", "in_order", "col.*")
     )
@@ -178,13 +199,16 @@ def format_chats(turns: DataFrame, template: Template = HEADINGS) -> DataFrame:
     placed = segments.withColumn("start", F.zeroifnull(F.sum(F.length("text")).over(ahead)))
     span = F.struct("start", (F.col("start") + F.length("text")).alias("end"))
     texts = F.sort_array(F.collect_list(F.struct("position", "pos", "text")))["text"]
-    return placed.groupBy(*part).agg(
-        F.count_if(F.col("pos") == 0).alias("n_turns"),
-        F.array_join(texts, "").alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("loss"), span))).alias("loss_spans"),
-        F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_fault"),
-        template.has(F.max_by("role", "position"), "may_close").alias("may_close"),
-    )
+    results = {
+        "position": F.min("position"),
+        "n_turns": F.count_if(F.col("pos") == 0),
+        "formatted": F.array_join(texts, ""),
+        "loss_spans": F.sort_array(F.collect_list(F.when(F.col("loss"), span))),
+        "first_fault": F.min(F.when(~F.col("in_order"), F.col("position"))),
+        "may_close": template.has(F.max_by("role", "position"), "may_close"),
+    }
+    parts = placed.groupBy(*part).agg(*(value.alias(name) for name, value in results.items()))
+    return parts.select("conversation.*", *results, "all_turns")
 
 
 def read_back(parts: DataFrame, template: Template = HEADINGS) -> DataFrame:
@@ -192,7 +216,8 @@ def read_back(parts: DataFrame, template: Template = HEADINGS) -> DataFrame:
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars``
     and ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be computed in
-    pieces, so this step, unlike formatting, needs a conversation to fit in one task.
+    pieces, so here, unlike in formatting, the parts of a long conversation must meet in one task.
+    A conversation of one part is digested where it lies.
     """
     formatted = F.col("formatted")
 
@@ -203,29 +228,23 @@ def read_back(parts: DataFrame, template: Template = HEADINGS) -> DataFrame:
         start, size = (span.start + 1).cast("int"), (span.end - span.start).cast("int")
         return template.unescape(formatted.substr(start, size))
 
-    def whole(texts: Column) -> Column:
-        pieces = F.collect_list(F.struct("part", F.array_join(texts, "").alias("text")))
-        return F.array_join(F.sort_array(pieces)["text"], "")
-
-    conversations = (
-        parts.withColumn("turns", template.parse(formatted))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            whole(F.transform("turns", lines)).alias("transcript"),
-            whole(F.transform("loss_spans", masked)).alias("learned"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.min("first_fault").alias("first_fault"),
-            F.max_by("may_close", "part").alias("may_close"),
-        )
-    )
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
-        F.length("learned").cast("long").alias("loss_chars"),
-        F.sha2("learned", 256).alias("loss_sha256"),
-        "formatted_chars",
-        (F.isnull("first_fault") & F.col("may_close")).alias("valid"),
-        "first_fault",
+    def digest(text: str) -> Column:
+        is_whole = F.col("n_turns") == F.col("all_turns")
+        pieces = F.sort_array(F.collect_list(F.when(~is_whole, F.struct("position", text))))
+        joined = F.sha2(F.array_join(pieces[text], ""), 256)
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), joined)
+
+    texts = {
+        "transcript": F.array_join(F.transform("turns", lines), ""),
+        "learned": F.array_join(F.transform("loss_spans", masked), ""),
+    }
+    parsed = parts.withColumn("turns", template.parse(formatted)).withColumns(texts)
+    return parsed.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("transcript").alias("turns_sha256"),
+        F.sum(F.length("learned")).alias("loss_chars"),
+        digest("learned").alias("loss_sha256"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        (F.isnull(F.min("first_fault")) & F.max_by("may_close", "position")).alias("valid"),
+        F.min("first_fault").alias("first_fault"),
     )

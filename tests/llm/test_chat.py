@@ -61,7 +61,7 @@ def test_hostile_texts_and_odd_rows_survive_the_round_trip(spark):
         )
         for _ in range(1500)
     ]
-    rows += [*rows[:50], (41, 0, "assistant", "#\\" * 300_000)]
+    rows += [*rows[:50], (41, 0, "assistant", "#\\" * 300_000), *[(0, 1, "user", "tie")] * 600]
     parts = format_chats(with_clashing_columns(table(spark, rows, TURNS)))
     audited = {row.conv_id: row for row in read_back(parts).collect()}
     assert audited.keys() == {row[0] for row in rows}
