@@ -101,3 +101,13 @@ def drop_repeated(packed: DataFrame, *keys: str) -> DataFrame:
     singles = lookup(packed, repeated, ["doc_id"], "left_anti")
     others = lookup(packed, repeated, ["doc_id"], "left_semi")
     return singles.unionByName(others.dropDuplicates(["doc_id", *keys]))
+
+
+def bounded_sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """At most ``size`` distinct rows: those with the least seeded ``draw``, a number from 0 to 1.
+
+    Only about twice that many leave the scan, however many partitions the table has.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 11) / 2**53
+    likely = rows.withColumn("draw", draw).where(F.col("draw") < 2 * size / max(rows.count(), 1))
+    return likely.distinct().orderBy("draw").limit(size)

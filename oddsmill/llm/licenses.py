@@ -17,7 +17,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.llm.frames import text_or_empty, with_fields
+from oddsmill.llm.frames import bounded_sample, text_or_empty, with_fields
 from oddsmill.llm.license_notices import DECOYS, FAMILIES, Family
 from oddsmill.session import write_out
 
@@ -190,16 +190,15 @@ class LicenseModel:
 
 def _contexts(docs: DataFrame, templates: list[list[str]], count: int, seed: int) -> DataFrame:
     """At most ``count`` ordinary paragraphs, each with a ``slot``, and none like a notice."""
-    draw = F.xxhash64(F.lit(seed), "text")
+    pick = F.hash("draw")
     paragraph = _using(
         F.split(text_or_empty(), PARAGRAPH_BREAK),
-        lambda paragraphs: F.get(paragraphs, F.pmod(draw, F.size(paragraphs)).cast("int")),
+        lambda paragraphs: F.get(paragraphs, F.pmod(pick, F.size(paragraphs))),
     )
     sample = (
-        docs.select(draw.alias("draw"), F.explode(F.array(paragraph)).alias("context"))
+        bounded_sample(docs.select("text"), count, seed)
+        .select("draw", F.explode(F.array(paragraph)).alias("context"))
         .where(F.length("context") <= _LONGEST_CONTEXT)
-        .orderBy("draw")
-        .limit(count)
         .agg(F.sort_array(F.collect_set(F.struct("draw", "context")))["context"].alias("contexts"))
         .selectExpr("posexplode(contexts) AS (slot, context)")
     )
