@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.llm.frames import SLICE_BYTES, annotate
+from oddsmill.llm.frames import SLICE_BYTES, annotate, bounded_sample
 from oddsmill.llm.words import Words, extend_hashes, group_sums, slices_by_size, split_words
 from oddsmill.operators.ordering import number_rows
 from oddsmill.session import write_out
@@ -149,16 +149,15 @@ def resample(
     the worst counts. Without both good and poor labels every text with words is kept by default.
     No rows give no rows, and the results replace input columns of the same names.
     """
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    examples = write_out(
+    judged = (
         labels.dropna(subset=["doc_id", "quality"])
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.zeroifnull(F.max("toxic")).alias("toxic"))
         .where("quality = 0 OR toxic = 0")
-        .orderBy(draw)
-        .limit(max_labels)
-        .select("doc_id", "quality", (F.pmod(draw, F.lit(_HELD_OUT_ONE_IN)) == 0).alias("held_out"))
     )
+    held_out = (F.pmod(F.hash("draw"), F.lit(_HELD_OUT_ONE_IN)) == 0).alias("held_out")
+    examples = bounded_sample(judged, max_labels, seed)
+    examples = write_out(examples.select("doc_id", "quality", held_out))
     is_target = F.expr("coalesce(quality > 0 AND NOT held_out, false)")
     texts = docs.select("doc_id", "text")
     marked = texts.join(F.broadcast(examples), "doc_id", "left").withColumn("is_target", is_target)
