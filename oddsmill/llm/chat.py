@@ -55,7 +55,7 @@ class Template:
         headers = sorted([self.other_header[0], *(role.header for role in self.roles.values())])
         if any(len(control) < 2 or "\\" in control for control in self.controls):
             raise ValueError("A control string needs two characters and may hold no backslash.")
-        if not all(any(part in marker for part in self.controls) for marker in [*headers, self.end]):
+        if not all(any(part in own for part in self.controls) for own in [*headers, self.end]):
             raise ValueError("Every marker must hold a control string.")
         if any(map(str.startswith, headers[1:], headers)):
             raise ValueError("No header may begin with another.")
@@ -65,7 +65,8 @@ class Template:
     def escape(self, text: Column) -> Column:
         """Put a backslash before each backslash and after the first character of each control."""
         inside = [f"(?<={re.escape(word[0])})(?={re.escape(word[1:])})" for word in self.controls]
-        return F.regexp_replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), "|".join(inside), r"\\")
+        doubled = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+        return F.regexp_replace(doubled, "|".join(inside), r"\\")
 
     def unescape(self, text: Column) -> Column:
         """Undo :meth:`escape`."""

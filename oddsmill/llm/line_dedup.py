@@ -123,20 +123,24 @@ class LineIndex:
         counts = self._merged(self.runs())
         return counts.where(F.col("n_docs") >= self.min_documents).select("line_hash")
 
-    def strip(self, docs: DataFrame, hashes: DataFrame | None = None) -> DataFrame:
+    def strip(
+        self, docs: DataFrame, hashes: DataFrame | None = None, spare_first: bool = False
+    ) -> DataFrame:
         """Remove the common lines from ``text``, and add ``n_lines`` and ``n_dropped``.
 
         Pass the documents' :func:`line_hashes` if they are stored already. With ``min_documents``
         of 1, stripping a batch before adding it leaves just the lines that no earlier batch had.
+        ``spare_first`` leaves each common line in the least ``doc_id`` of those that hold it.
         """
         hashes = line_hashes(docs) if hashes is None else hashes
         lines = hashes.select(*_ROW_KEY, F.posexplode("hashes").alias("line_no", "line_hash"))
         lines = lines.dropna(subset="line_hash")
-        dropped = (
-            skew_join(lines, self.common_lines(), ["line_hash"], "left_semi")
-            .groupBy(*_ROW_KEY)
-            .agg(F.collect_set("line_no").alias("dropped"))
-        )
+        common = skew_join(lines, self.common_lines(), ["line_hash"], "left_semi")
+        if spare_first:
+            common = write_out(common)
+            firsts = common.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id"))
+            common = skew_join(common, firsts, ["line_hash", "doc_id"], "left_anti")
+        dropped = common.groupBy(*_ROW_KEY).agg(F.collect_set("line_no").alias("dropped"))
         rows = pack(docs, "doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
         rows = attach(rows, dropped, _ROW_KEY, "left").withColumn("lines", _lines())
         staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
@@ -197,8 +201,10 @@ class LineIndex:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4) -> DataFrame:
-    """Remove every line that at least ``min_documents`` of ``docs`` hold, from all of them.
+def drop_common_lines(
+    docs: DataFrame, min_documents: int = 10, batches: int = 4, spare_first: bool = False
+) -> DataFrame:
+    """Remove every line that at least ``min_documents`` of ``docs`` hold, from all or all but one.
 
     The corpus enters a new :class:`LineIndex` in ``batches`` parts and is then stripped. Each row
     comes back once, with the shorter ``text``, ``n_lines`` (before) and ``n_dropped``.
@@ -214,4 +220,4 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, batches: int = 4
     hashes = write_out(line_hashes(docs).withColumn("batch", batch), partition_by="batch")
     for number in range(batches):
         index.add(hashes.where(F.col("batch") == number), number)
-    return index.strip(docs, hashes)
+    return index.strip(docs, hashes, spare_first)

@@ -40,6 +40,12 @@ def test_repeated_rows_null_ids_long_texts_and_clashing_columns(spark):
     assert {(row.lines, row.rest, row["a.b"]) for row in rows} == {("lines", "rest", "a.b")}
 
 
+def test_the_first_holder_of_a_common_line_can_be_spared(spark):
+    docs = documents(spark, ["x", "a\ny", "a\nb", "b\na\nz"])
+    stripped = drop_common_lines(docs, min_documents=2, batches=1, spare_first=True)
+    assert [row.text for row in by_id(stripped)] == ["x", "a\ny", "b", "z"]
+
+
 def test_no_documents(spark):
     assert drop_common_lines(documents(spark, []), batches=1).collect() == []
 

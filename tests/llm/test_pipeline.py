@@ -29,9 +29,11 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     spam = {number: text(number).replace(" ", "$$$ ") for number in range(200, 240)}
     blank = {250: None, 251: ""}
     footed = {number: f"{clean[number]}\n{text('footer', 60)}" for number in range(10)}
+    clean[0] = footed[0]
+    viral = dict.fromkeys(range(500, 512), clean[40])
     copies = {300: clean[20], 301: f"{clean[20]} w1 w2"}
     leaks = {400: f"{text(400)} {text('question', 20)} {text(401)}"}
-    texts = [*(clean | spam | blank | footed | copies | leaks).items(), (30, clean[30])]
+    texts = [*(clean | spam | blank | footed | viral | copies | leaks).items(), (30, clean[30])]
     chance = random.Random(1)
     rows = [(n, t, None, chance.choice(["a", "b", None]), t and len(t) or 0) for n, t in texts]
     labels = [(n, 1, 0) for n in range(0, 150, 2)] + [(n, 0, 0) for n in range(200, 220)]
@@ -44,7 +46,7 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     assert all(output.dtypes == docs.dtypes for output in outputs[:-1])
     *kept, mix = (output.collect() for output in outputs[1:])
     assert [{row.doc_id: row.text for row in rows} for rows in kept] == [
-        clean | footed | copies | leaks,
+        clean | footed | viral | copies | leaks,
         clean | copies | leaks,
         clean | leaks,
         clean,
