@@ -22,11 +22,12 @@ from oddsmill.llm.importance import resample
 from oddsmill.llm.line_dedup import drop_common_lines
 from oddsmill.llm.mixing import cycled_weights, plan_mix
 from oddsmill.llm.near_dedup import drop_near_duplicates
+from oddsmill.llm.words import NOT_BLANK
 from oddsmill.session import build_session, write_out
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars``, if there is such a column, up to date with a text that may have changed."""
+    """Bring ``n_chars``, if there is such a column, up to date with the text."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -43,12 +44,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the lines that ten or more rows share out of every text.
+    """Take the lines that ten or more rows share out of all but the first document that has them.
 
-    Every row stays, also one that is left empty. A null text stays null.
+    A much-copied text thus survives once. Documents that lose all their words go; those that had
+    none, null ones too, stay as they are. Repeated rows each count, and stay or go together.
     """
-    stripped = drop_common_lines(pack(docs, "doc_id", "text"), min_documents=10)
-    return _recounted(unpack(stripped, docs, "doc_id", "text"))
+    stripped = drop_common_lines(pack(docs, "doc_id", "text"), min_documents=10, spare_first=True)
+    kept = stripped.where((F.col("n_dropped") == 0) | F.col("text").rlike(NOT_BLANK))
+    return _recounted(unpack(kept, docs, "doc_id", "text"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
