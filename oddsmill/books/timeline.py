@@ -9,7 +9,7 @@ from oddsmill.books.offers import book_runners
 from oddsmill.functions.ladders import best_price
 from oddsmill.functions.times import HOUR_SECONDS, SECOND_MS, floor_to
 from oddsmill.operators.joins import lookup, matching
-from oddsmill.operators.scans import before, so_far, with_margins
+from oddsmill.operators.scans import before, in_ranges, last_known, scan, so_far
 from oddsmill.session import concurrently, materialize
 
 TICK_HORIZON_MS = 30 * SECOND_MS
@@ -93,14 +93,16 @@ def _last_ticks(moments: DataFrame, ticks: DataFrame) -> DataFrame:
         "struct(timestamp AS sent, if(batb_amount = 0, NULL, batb_odds) AS odds) AS tick",
     )
     asked = moments.withColumn("timestamp", F.col("fetched_at") * SECOND_MS)
-    timeline = with_margins(priced.unionByName(asked, allowMissingColumns=True), TICK_HORIZON_MS)
     # Ticks have no fetched_at, so they sort before a book of the same millisecond.
-    in_time = Window.partitionBy("segment", "market_id", "selection_id").orderBy(
-        "timestamp", "fetched_at", "image"
+    runner, order = ["market_id", "selection_id"], ["timestamp", "fetched_at", "image"]
+    timeline = scan(
+        in_ranges(priced.unionByName(asked, allowMissingColumns=True), *runner, *order),
+        {"tick": last_known(F.col("tick"))},
+        keys=runner,
+        order=order,
+        segment=F.col("range"),
     )
     tick = F.when(F.col("tick.sent") >= F.col("timestamp") - TICK_HORIZON_MS, F.col("tick"))
-    return (
-        timeline.withColumn("tick", F.last("tick", ignorenulls=True).over(so_far(in_time)))
-        .where("is_own AND fetched_at IS NOT NULL")
-        .select(*_MOMENT, tick["sent"].alias("tick_timestamp"), tick["odds"].alias("feed_odds"))
+    return timeline.where("fetched_at IS NOT NULL").select(
+        *_MOMENT, tick["sent"].alias("tick_timestamp"), tick["odds"].alias("feed_odds")
     )

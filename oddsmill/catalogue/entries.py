@@ -18,10 +18,17 @@ LOOKUP_SIZE = 1000
 LIQUID_VOLUME = 10_000.0
 """A market is liquid once more than this much money is matched."""
 
+_AS_REPLY = "to_json(struct(array(item) AS result)) AS body"
+
 
 def parse_entries(replies: DataFrame) -> DataFrame:
     """One row per market in each readable catalogue reply; ``item`` keeps the nested entry."""
-    return market_items(replies, schemas.CATALOGUE_ENTRY).selectExpr(
+    return with_details(market_items(replies, schemas.CATALOGUE_ENTRY))
+
+
+def with_details(items: DataFrame) -> DataFrame:
+    """Spell out the fields of each nested entry ``item`` as columns."""
+    return items.drop("market_type").selectExpr(
         "*",
         "item.marketName AS market_name",
         "item.marketStartTime AS market_start_time",
@@ -52,7 +59,7 @@ def newest_entries(entries: DataFrame, earlier: DataFrame | None = None) -> Data
 def replies_for_markets(latest: DataFrame, markets: DataFrame) -> DataFrame:
     """The :func:`newest_entries` of match-odds markets among distinct ``markets``, as replies."""
     return even_join(latest.where(is_match_odds()), markets, ["market_id"], "left_semi").selectExpr(
-        "response_id", "fetched_at", "to_json(struct(array(item) AS result)) AS body"
+        "response_id", "fetched_at", _AS_REPLY
     )
 
 
@@ -98,3 +105,16 @@ def with_known_flag(markets: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``known`` to distinct ``markets``: whether any reply already has an entry for it."""
     known = entries.select("market_id").distinct().withColumn("known", F.lit(True))
     return even_join(markets, known, ["market_id"], "left").fillna({"known": False})
+
+
+def requested_markets(requests: DataFrame) -> DataFrame:
+    """The ``batch``, ``slot`` and ``market_id`` of every market in :func:`lookup_requests`."""
+    return requests.select("batch", F.posexplode("filter.marketIds").alias("slot", "market_id"))
+
+
+def answer_requests(requests: DataFrame, latest: DataFrame, first_id: int) -> DataFrame:
+    """Answer lookup requests from recorded :func:`newest_entries`, with one reply per market."""
+    asked = even_join(latest.where(is_match_odds()), requested_markets(requests), ["market_id"])
+    return asked.selectExpr(
+        f"{first_id:d} + batch * {LOOKUP_SIZE} + slot AS response_id", "fetched_at", _AS_REPLY
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.catalogue.entries import is_match_odds, with_details
 from oddsmill.functions.times import iso_seconds
 from oddsmill.operators.joins import even_join
 from oddsmill.sources.replies import newest_per_market
@@ -38,6 +39,10 @@ def runner_table(entries: DataFrame, as_of: int) -> DataFrame:
     latest = newest_per_market(
         entries, "competition_name", "open_date", "eventtype_name", "total_matched", "runners"
     )
+    return _runners_of(latest, as_of)
+
+
+def _runners_of(latest: DataFrame, as_of: int) -> DataFrame:
     return latest.withColumn("opendate", iso_seconds(F.col("open_date"))).select(
         "competition_name",
         F.lit(as_of).cast("bigint").alias("as_of"),
@@ -49,6 +54,11 @@ def runner_table(entries: DataFrame, as_of: int) -> DataFrame:
     )
 
 
+def match_odds_runners(latest: DataFrame, as_of: int) -> DataFrame:
+    """The runner table of the match-odds markets among every market's newest entry."""
+    return _runners_of(with_details(latest).where(is_match_odds()), as_of)
+
+
 def upsert_runners(table: Table, update: DataFrame) -> DataFrame:
     """Merge newer runners into the stored table and return it with each row's ``action``.
 

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import argparse
+import datetime
 import functools
 import inspect
 import logging
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill import schemas
+from oddsmill.catalogue.runners import match_odds_runners
+from oddsmill.functions.times import DAY_SECONDS
 from oddsmill.history import store
-from oddsmill.plans.load import OddsLoad
+from oddsmill.plans.load import OddsLoad, load_imports
 from oddsmill.quality.checks import run_checks
 from oddsmill.registry import ready_made_queries
 from oddsmill.session import build_session
@@ -21,7 +24,7 @@ from oddsmill.sources.inputs import Inputs
 from oddsmill.sources.landing import CATALOGUE, FEED
 from oddsmill.sources.warehouse import Warehouse
 from oddsmill.streaming import books, ingest, live, monitors
-from oddsmill.streaming.captures import as_replies, import_captures
+from oddsmill.streaming.captures import import_captures
 from oddsmill.streaming.job import read_arrivals, read_arrived
 
 STREAMING_JOBS = {
@@ -45,7 +48,7 @@ def _options(query: Callable) -> dict[str, object]:
 
 def _describe(query: Callable) -> str:
     options = "".join(f" [{name}={default}]" for name, default in _options(query).items())
-    return f"{query.__name__:26}{inspect.getdoc(query).splitlines()[0]}{options}"
+    return f"{query.__name__:28} {inspect.getdoc(query).splitlines()[0]}{options}"
 
 
 def _option(text: str) -> tuple[str, int | float]:
@@ -53,6 +56,10 @@ def _option(text: str) -> tuple[str, int | float]:
     return name, float(value) if "." in value else int(value)
 
 
+def _day(text: str) -> str:
+    return datetime.date.fromisoformat(text).isoformat()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     result = ready_made_queries()[args.name](spark, args.data, **dict(args.set))
     if args.output:
@@ -63,29 +70,31 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, args.warehouse)
+    earlier = Inputs(spark, args.start_from).odds_history() if args.start_from else None
     if args.captures:
         feed, replies = (
             import_captures(spark, f"{args.captures}/{name}", f"{args.warehouse}/captures/{name}")
             for name in (FEED.folder, CATALOGUE.folder)
         )
-        replies = as_replies(replies)
+        load_imports(warehouse, feed, replies, args.as_of, earlier)
     else:
         inputs = Inputs(spark, args.data)
         feed, replies = inputs.feed_lines(), inputs.catalogue_replies()
-    earlier = Inputs(spark, args.start_from).odds_history() if args.start_from else None
-    OddsLoad(Warehouse(spark, args.warehouse), feed, replies, args.as_of, earlier).run()
+        OddsLoad(warehouse, feed, replies, args.as_of, earlier).run()
     return 0
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
-    report = run_checks(warehouse.history.read().drop("change_date"), warehouse.quality_checkpoints)
+    history, tomorrow = warehouse.history.read().drop("change_date"), int(time.time()) + DAY_SECONDS
+    report = run_checks(history, warehouse.quality_checkpoints, until=tomorrow)
     report.show(truncate=False)
     return 0 if report.where("NOT passed").isEmpty() else 1
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
-    store.compact(Warehouse(spark, args.warehouse).history)
+    store.compact(Warehouse(spark, args.warehouse).history, args.day)
     return 0
 
 
@@ -102,8 +111,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, args.warehouse)
+
+    def runners() -> DataFrame:
+        return match_odds_runners(warehouse.newest_entries.read(), int(time.time()))
+
     needs = {
-        "odds-wide": [Warehouse(spark, args.warehouse).market_runners.read],
+        "odds-wide": [runners, warehouse.history],
         "live-odds": [functools.partial(read_arrived, spark, args.feed, schemas.FEED_LINES)],
     }
     folder = f"{args.warehouse}/streams/{args.job}"
@@ -150,7 +164,10 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     command("check", _check, "check the history; exit with 1 if a check fails", "warehouse")
-    command("compact", _compact, "rewrite the history with one row per tick", "warehouse")
+    compact = command("compact", _compact, "rewrite the history with one row per tick", "warehouse")
+    compact.add_argument(
+        "--day", type=_day, action="append", metavar="YYYY-MM-DD", help="only this local date"
+    )
     command("backfill", _backfill, "fill missing market details in the history", "warehouse")
     command("sql", _sql, "run SQL over the stored tables", "warehouse").add_argument("statement")
 

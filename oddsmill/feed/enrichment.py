@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from oddsmill.catalogue.entries import is_match_odds
 from oddsmill.functions.times import SECOND_MS
 from oddsmill.operators.joins import lookup
-from oddsmill.operators.scans import last_known, scan, time_segment
-from oddsmill.session import materialize
+from oddsmill.operators.scans import in_ranges, last_known, scan
 from oddsmill.sources.replies import newest, newest_per_market
 
 # The exchange's ids of tennis, cricket and Australian rules football.
@@ -58,16 +57,18 @@ def with_known_volume(ticks: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(newest("fetched_at", "total_matched", "in_play").alias("known"))
         .select("market_id", (F.col("fetched_at") * SECOND_MS).alias("timestamp"), "known")
     )
-    timeline = materialize(ticks.unionByName(lookups, allowMissingColumns=True))
+    both = ticks.unionByName(lookups, allowMissingColumns=True)
+    order = ["timestamp", "is_tick", "image", "id"]
+    timeline = in_ranges(both.withColumn("is_tick", F.isnull("known")), "market_id", *order)
     is_placed = F.col("market_id").isNotNull() & F.col("timestamp").isNotNull()
     placed = scan(
-        timeline.where(is_placed).withColumn("is_tick", F.col("known").isNull()),
+        timeline.where(is_placed),
         {"known": last_known(F.col("known"))},
         keys=["market_id"],
-        order=["timestamp", "is_tick"],
-        segment=time_segment(),
+        order=order,
+        segment=F.col("range"),
     )
-    every_tick = placed.where("is_tick").drop("is_tick").unionByName(timeline.where(~is_placed))
+    every_tick = placed.where("is_tick").unionByName(timeline.where(~is_placed))
     return every_tick.select(*ticks.columns, "known.*")
 
 

@@ -2,43 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions.times import DAY_MS
-from oddsmill.operators.joins import even_join, first_unseen, overlapping
-from oddsmill.session import materialize
-from oddsmill.sources.tables import NO_MARK, Table
+from oddsmill.feed.ticks import to_ticks
+from oddsmill.operators.joins import even_join, first_unseen, lookup, measure, overlapping
+from oddsmill.session import concurrently, materialize
+from oddsmill.sources.partitioned import AppendTable, partitions_of
 
 # A JSON string, which is kept, or the sign of a negative zero, which is dropped.
 _STRING_OR_SIGN_OF_ZERO = r'("(?:[^"\\]++|\\.)*+")|-(?=0\.0[,\]])'
 
 
-def _fingerprint(canonical: Column) -> Column:
+def _digests(messages: DataFrame) -> DataFrame:
+    """Each message's ids and time, and a digest of its parsed fields as its ``content``."""
+    canonical = F.col("canonical")
     unsigned = F.regexp_replace(canonical, _STRING_OR_SIGN_OF_ZERO, "$1")
-    return F.unhex(F.sha2(F.when(canonical.contains("-0.0"), unsigned).otherwise(canonical), 256))
+    digest = F.sha2(F.when(canonical.contains("-0.0"), unsigned).otherwise(canonical), 256)
+    spelt = messages.withColumn("canonical", F.to_json(F.struct("initialClk", "clk", "pt", "mc")))
+    return spelt.select("line_id", "capture_id", "pt", F.unhex(digest).alias("content"))
 
 
-def log_messages(messages: DataFrame, images: Table, changes: Table, mark: int = NO_MARK) -> None:
+def log_messages(
+    messages: DataFrame, images: AppendTable, changes: AppendTable, batch: int = 0
+) -> None:
     """Append each new capture's top message to ``images`` and other new content to ``changes``.
 
     The top message stands for the capture even if its real image was lost. Messages are compared
     by a digest of their parsed fields, so a replay with other spacing or key order is not logged
-    again, and neither is anything when the call is repeated.
+    again, and neither is anything when the call is repeated. All choices are made on ids and
+    digests, against only the days and captures that the batch touches.
     """
-    messages = materialize(
-        messages.withColumn("content", F.to_json(F.struct("initialClk", "clk", "pt", "mc")))
-        .withColumn("content", _fingerprint(F.col("content")))
-        .drop("received_at", "kind", "token")
+    spark, digests = messages.sparkSession, materialize(_digests(messages))
+    days, blocks = partitions_of(digests, images.partitions["day"], images.partitions["captures"])
+    tops = digests.groupBy("capture_id").agg(F.expr("min(struct(line_id, content)) AS top"))
+    tops = even_join(tops, images.read(captures=blocks), ["capture_id"], "left_anti")
+    tops = measure(tops.select("top.*"))
+
+    taken = tops.rows.select("content")
+    logged = images.read(day=days).unionByName(changes.read(day=days))
+    if logged.inputFiles():
+        taken = taken.union(_digests(overlapping(logged, digests, "pt")).select("content"))
+    firsts = first_unseen(digests, taken, ["content"], "line_id")
+
+    messages = messages.withColumn("batch", F.lit(batch))
+    concurrently(
+        spark,
+        lambda: images.append(lookup(messages, tops, ["line_id"], "left_semi"), gather=True),
+        lambda: changes.append(lookup(messages, firsts, ["line_id"], "left_semi"), gather=True),
     )
-    logged = overlapping(images.read().unionByName(changes.read()), messages, F.col("pt"), DAY_MS)
-    tops = messages.groupBy("capture_id").agg(F.expr("min_by(struct(*), line_id) AS top"))
-    unlogged = even_join(tops, images.read(), ["capture_id"], "left_anti").select("top.*")
-    logged = logged.unionByName(images.append(unlogged, mark))
-    changes.append(first_unseen(messages, logged, ["content"], "line_id"), mark)
 
 
-def describe_logs(images: Table, changes: Table) -> DataFrame:
+def ticks_by_log(images: AppendTable, changes: AppendTable) -> DataFrame:
+    """The ticks of each log apart, under its ``log_name`` and with that log's own clock token."""
+
+    def ticks(log: AppendTable, name: str, other_token: str) -> DataFrame:
+        messages = log.read().withColumn(other_token, F.lit(None).cast("string"))
+        return to_ticks(messages).select(F.lit(name).alias("log_name"), "*")
+
+    return ticks(images, "image", "clk").unionByName(ticks(changes, "change", "initialClk"))
+
+
+def describe_logs(images: AppendTable, changes: AppendTable) -> DataFrame:
     """One row per logged message: its log, line, clock fields and number of markets."""
     logged = images.read().withColumn("log_name", F.lit("image"))
     logged = logged.unionByName(changes.read().withColumn("log_name", F.lit("change")))

@@ -40,7 +40,7 @@ def parse_messages(lines: DataFrame, fields: str = schemas.MESSAGE) -> DataFrame
     return parse_lines(lines, fields).where("mc IS NOT NULL")
 
 
-def market_changes(messages: DataFrame) -> DataFrame:
+def market_changes(messages: DataFrame, *extra: str) -> DataFrame:
     """One row per market listed in a message, with its runner changes in ``rc``."""
     markets = messages.selectExpr(
         "line_id",
@@ -48,6 +48,7 @@ def market_changes(messages: DataFrame) -> DataFrame:
         "pt AS timestamp",
         "initialClk IS NOT NULL AS is_image",
         "posexplode(mc) AS (market_pos, market)",
+        *extra,
     )
     return markets.select("*", "market.*").drop("market").withColumnRenamed("id", "market_id")
 
@@ -58,14 +59,15 @@ def market_updates(lines: DataFrame) -> DataFrame:
     return listed.dropna(subset=["market_id", "timestamp"])
 
 
-def runner_changes(messages: DataFrame, keep_empty_markets: bool = False) -> DataFrame:
+def runner_changes(messages: DataFrame, *extra: str, keep_empty_markets: bool = False) -> DataFrame:
     """One row per runner change, with the first entry of each ladder as ``back`` and ``lay``.
 
     With ``keep_empty_markets`` a market listed without runners gives one row with a null ``id``.
+    The ``extra`` columns of the messages are carried along.
     """
     explode = F.explode_outer if keep_empty_markets else F.explode
     return (
-        market_changes(messages)
+        market_changes(messages, *extra)
         .withColumn("runner", explode("rc"))
         .selectExpr(
             "line_id",
@@ -76,6 +78,7 @@ def runner_changes(messages: DataFrame, keep_empty_markets: bool = False) -> Dat
             "runner.id AS id",
             "get(runner.batb, 0) AS back",
             "get(runner.batl, 0) AS lay",
+            *extra,
         )
     )
 

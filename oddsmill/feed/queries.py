@@ -28,6 +28,13 @@ def _landed_messages(warehouse: Warehouse, data_dir: str) -> DataFrame:
     return messages.parse_messages(warehouse.landed_feed.read())
 
 
+def _with_filled_logs(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    landed = _landed_messages(warehouse, data_dir)
+    logs.log_messages(landed, warehouse.image_log, warehouse.change_log)
+    return warehouse
+
+
 def feed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed and flatten it to ticks, published for SQL as the view ``ticks``."""
     flat = ticks.to_ticks(_landed_messages(Warehouse.scratch(spark), data_dir))
@@ -37,12 +44,16 @@ def feed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_message_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed, load it into the image and change logs and list what they hold."""
-    warehouse = Warehouse.scratch(spark)
-    landed = _landed_messages(warehouse, data_dir)
-    logs.log_messages(landed, warehouse.image_log, warehouse.change_log)
+    warehouse = _with_filled_logs(spark, data_dir)
     return logs.describe_logs(warehouse.image_log, warehouse.change_log)
 
 
+def logged_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the image and change logs, publish their ticks for SQL and read both logs' back."""
+    warehouse = _with_filled_logs(spark, data_dir)
+    return spark.sql("SELECT * FROM {published}", published=warehouse.publish_tick_views())
+
+
 def capture_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every captured line, with disorder and delay, per capture."""
     return audit.audit_captures(Inputs(spark, data_dir).feed_lines())
@@ -105,8 +116,7 @@ def unmatched_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ticks that have no catalogue runner for a later load to retry, and say why."""
     merged = ticks.merge_changes(messages.runner_changes(_messages(spark, data_dir)))
     unmatched = enrichment.without_runner(merged, _entries(spark, data_dir))
-    waiting = Warehouse.scratch(spark).waiting_ticks.extended("reason string")
-    return ticks.best_prices(waiting.replace(unmatched), "reason")
+    return ticks.best_prices(Warehouse.scratch(spark).unmatched_ticks.replace(unmatched), "reason")
 
 
 def ticks_with_known_volume(spark: SparkSession, data_dir: str) -> DataFrame:

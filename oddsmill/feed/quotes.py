@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from oddsmill.feed.messages import runner_changes
 from oddsmill.feed.ticks import merge_changes
 from oddsmill.functions.ladders import entry_amount, entry_odds
-from oddsmill.operators.scans import last_known, running_max, scan, time_segment
+from oddsmill.operators.joins import matching
+from oddsmill.operators.scans import in_ranges, last_known, running_max, scan
 from oddsmill.schemas import RUNNER_KEY
-from oddsmill.session import materialize
 
 _SIDES = {"back": "batb", "lay": "batl"}
 
@@ -27,50 +27,49 @@ def _timed_changes(messages: DataFrame) -> DataFrame:
     )
 
 
-def _priced_ticks(messages: DataFrame) -> DataFrame:
+def _priced_ticks(changes: DataFrame) -> DataFrame:
     """Ticks in which a side without odds counts as not sent."""
-    return merge_changes(_timed_changes(messages), "is_image").withColumns(
+    return merge_changes(changes, "is_image").withColumns(
         {side: F.when(entry_odds(F.col(side)).isNotNull(), F.col(side)) for side in _SIDES}
     )
 
 
-def _states(changes: DataFrame) -> DataFrame:
-    offers = (_offer(side).alias(side) for side in _SIDES)
-    times = (F.col("timestamp").alias("last_timestamp"), _reset_time().alias("reset_at"))
-    return merge_states(changes.select(*RUNNER_KEY, *offers, *times))
+def latest_offers(messages: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The state of every runner, or ``only`` of some: per side, the last entry that has odds."""
+    changes = _timed_changes(messages)
+    ticks = _priced_ticks(changes if only is None else matching(changes, only, RUNNER_KEY))
+    offers = (F.max(_offer(side)).alias(side) for side in _SIDES)
+    return drop_omitted(ticks.groupBy(*RUNNER_KEY).agg(*offers, *_latest_times()))
 
 
-def latest_offers(messages: DataFrame) -> DataFrame:
-    """Each runner's state: per side, the last entry that has odds."""
-    return _states(_priced_ticks(messages))
+def running_states(messages: DataFrame) -> DataFrame:
+    """Each runner's state as one plain aggregate, which a stream can keep in any order of arrival.
 
-
-def latest_entries(messages: DataFrame) -> DataFrame:
-    """Like :func:`latest_offers`, but keeping a last entry even if it :func:`lacks_odds`.
-
-    These states can be merged across any split of the messages, even one between two copies of
-    the same tick.
+    It equals :func:`latest_offers` but for one case: another copy of the last priced tick may hold
+    a greater entry that was cut off before its odds, and so cancel the price. ``in_doubt`` is set
+    wherever that can have happened.
     """
-    return _states(_timed_changes(messages))
-
-
-def lacks_odds() -> Column:
-    """Whether a state holds an entry that was cut off before its odds."""
-    return F.least(*(F.array_size(f"{side}.entry") for side in _SIDES)) < 2
-
-
-def merge_states(states: DataFrame) -> DataFrame:
-    """Combine runner states in any order or grouping, dropping runners that an image omitted."""
-    latest = states.groupBy(*RUNNER_KEY).agg(
-        *(F.max(name).alias(name) for name in (*_SIDES, "last_timestamp", "reset_at"))
-    )
+    aggregates, doubts = [], []
+    for side in _SIDES:
+        is_cut = F.array_size(side) < 2
+        priced = F.max(F.when(~is_cut, _offer(side)))
+        cut_at, cut = (F.max(F.when(is_cut, F.col(name))) for name in ("timestamp", side))
+        aggregates.append(priced.alias(side))
+        doubts.append((cut_at >= priced["timestamp"]) & (cut > priced["entry"]))
+    in_doubt = F.greatest(*doubts, F.lit(False)).alias("in_doubt")
+    runners = _timed_changes(messages).groupBy(*RUNNER_KEY)
+    return runners.agg(in_doubt, *aggregates, *_latest_times())
+
+
+def drop_omitted(states: DataFrame) -> DataFrame:
+    """Give each runner's state its market's last reset, and drop those that the image omitted."""
     # The window sees one row per runner of a market, however many ticks the market has.
     reset_at = F.max("reset_at").over(Window.partitionBy("market_id"))
-    return latest.withColumn("reset_at", reset_at).where(_survives(F.col("last_timestamp")))
+    return states.withColumn("reset_at", reset_at).where(_survives(F.col("last_timestamp")))
 
 
 def standing_prices(states: DataFrame) -> DataFrame:
-    """The best prices of every runner in merged states."""
+    """The best prices of every runner that :func:`drop_omitted` has left."""
     return states.where("id IS NOT NULL").select(
         *RUNNER_KEY, *_price_columns(), "last_timestamp", "reset_at"
     )
@@ -84,18 +83,18 @@ def prices_at(messages: DataFrame, instant: int) -> DataFrame:
 def two_sided_quotes(messages: DataFrame) -> DataFrame:
     """Every tick with both sides as they stood after it, and the age of each side."""
     events = scan(
-        materialize(_priced_ticks(messages)),
+        in_ranges(_priced_ticks(_timed_changes(messages)), "market_id", "timestamp"),
         {"reset_at": running_max(_reset_time())},
         keys=["market_id"],
         order=["timestamp", ~F.col("is_image")],
-        segment=time_segment(),
+        segment=F.col("range"),
     )
     quotes = scan(
         events.where("id IS NOT NULL"),
         {side: last_known(_offer(side)) for side in _SIDES},
         keys=RUNNER_KEY,
         order=["timestamp", "image"],
-        segment=time_segment(),
+        segment=F.col("range"),
     )
     ages = (
         F.try_subtract("timestamp", _standing(side)["timestamp"]).alias(f"{side}_age_ms")
@@ -113,6 +112,10 @@ def _reset_time() -> Column:
     return F.expr("if(is_image, timestamp, NULL)")
 
 
+def _latest_times() -> list[Column]:
+    return [F.max("timestamp").alias("last_timestamp"), F.max(_reset_time()).alias("reset_at")]
+
+
 def _survives(timestamp: Column) -> Column:
     return F.col("reset_at").isNull() | (timestamp >= F.col("reset_at"))
 

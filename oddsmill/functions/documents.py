@@ -17,18 +17,20 @@ def with_document(rows: DataFrame, fields: str) -> DataFrame:
 
     ``doc`` is null unless the body is exactly one complete JSON object. ``from_json`` alone stops
     at the first closing brace, so it would accept two messages run together or the tail of a torn
-    one. The body is therefore parsed as the first item of a list that must end in a marker.
+    one. The body is therefore parsed as the first item of a list that must end in a marker. The
+    marker is a hash of the body, so the body cannot bring its own.
 
     The parse sits in a generator because Catalyst copies a plain projection into every filter
     above it, which would parse each body several times.
     """
-    framed = F.concat(F.lit('{"items":['), F.col("body"), F.lit(',{"_end":"end"}]}'))
+    marker = F.xxhash64("body").cast("string")
+    framed = F.concat(F.lit('{"items":['), "body", F.lit(',{"_end":"'), marker, F.lit('"}]}'))
     schema = f"items array<struct<{fields}, _end string>>, corrupt string"
     parsed = rows.withColumn("doc", F.explode(F.array(F.from_json(framed, schema, _STRICT))))
     items = F.col("doc.items")
     is_whole = (
         F.col("doc.corrupt").isNull()
         & (F.array_size(items) == 2)
-        & (F.get(items, 1)["_end"] == "end")
+        & (F.get(items, 1)["_end"] == marker)
     )
     return parsed.withColumn("doc", F.when(is_whole, F.get(items, 0)))

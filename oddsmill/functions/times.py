@@ -32,8 +32,10 @@ def ceil_to(value: Column, step: int) -> Column:
     return value + F.pmod(-value, F.lit(step))
 
 
-def _is_believable(value: Column, units_per_second: int) -> Column:
-    earliest, latest = EARLIEST_TIME.get(), LATEST_TIME.get()
+def _is_believable(
+    value: Column, units_per_second: int, until: Column | int | None = None
+) -> Column:
+    earliest, latest = EARLIEST_TIME.get(), LATEST_TIME.get() if until is None else until
     return (value >= earliest * units_per_second) & (value < latest * units_per_second)
 
 
@@ -42,9 +44,20 @@ def is_epoch_millis(value: Column) -> Column:
     return _is_believable(value, SECOND_MS)
 
 
-def is_epoch(value: Column) -> Column:
+def is_epoch(value: Column, until: int | None = None) -> Column:
     """Whether a number is a believable time in either epoch seconds or milliseconds."""
-    return _is_believable(value, 1) | is_epoch_millis(value)
+    return _is_believable(value, 1, until) | _is_believable(value, SECOND_MS, until)
+
+
+def published_millis(timestamp: Column, loaded_at: Column) -> Column:
+    """A stored publish time in milliseconds, whichever unit it has; null if it cannot be right.
+
+    It is judged against the row's own load time, with a day's grace, so the rule never expires.
+    """
+    until = loaded_at.cast("double") + DAY_SECONDS
+    return F.when(_is_believable(timestamp, SECOND_MS, until), timestamp).when(
+        _is_believable(timestamp, 1, until), F.try_multiply(timestamp, F.lit(SECOND_MS))
+    )
 
 
 def iso_millis(text: Column) -> Column:

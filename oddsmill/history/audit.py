@@ -1,46 +1,64 @@
-"""How well loading works: how late ticks are stored, and what the volume key gets wrong."""
+"""How well loading works: delays, the errors of the volume key, and agreement with the feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.functions.times import DAY_MS, DAY_SECONDS, SECOND_MS, local_date
+from oddsmill.functions.times import DAY_SECONDS, SECOND_MS, local_date, published_millis
 from oddsmill.history.store import VOLUME_KEY
-from oddsmill.operators.joins import even_join, lookup, overlapping
+from oddsmill.operators.joins import even_join, lookup, skew_join
 from oddsmill.operators.ordering import histogram, histogram_quantiles
-from oddsmill.prices.points import timed_rows
-from oddsmill.schemas import TICK_KEY
+from oddsmill.schemas import PRICE_COLUMNS, TICK_KEY
 from oddsmill.session import materialize
+from oddsmill.sources.partitioned import day_of
 
 
 def load_delays(history: DataFrame) -> DataFrame:
-    """Per local date of publication, the whole seconds from a tick to its first load."""
-    ticks = (
-        timed_rows(history)
-        .groupBy(*TICK_KEY)
-        .agg(F.min("as_of").alias("as_of"))
-        .withColumn("local_date", local_date(F.col("timestamp")))
-    )
-    delay = F.col("as_of") - F.floor(F.col("timestamp") / SECOND_MS)
-    counts = histogram(ticks, ["local_date"], delay)
+    """Per local date of publication, the whole seconds from a tick to its first load.
+
+    Ticks without a believable time, in either unit, are counted in a row without a date.
+    """
+    published = published_millis(F.col("timestamp"), F.col("as_of"))
+    ticks = history.groupBy(*TICK_KEY).agg(F.min("as_of").alias("as_of"))
+    ticks = ticks.withColumn("local_date", local_date(published))
+    counts = histogram(ticks, ["local_date"], F.col("as_of") - F.floor(published / SECOND_MS))
     totals = counts.groupBy("group").agg(
         F.sum("weight").alias("ticks"),
         F.expr(f"sum(if(value > {DAY_SECONDS}, weight, 0)) AS over_a_day"),
         F.max("value").alias("worst_seconds"),
     )
     typical = histogram_quantiles(counts, {"median_seconds": 0.5, "p99_seconds": 0.99})
-    return even_join(totals, typical, ["group"]).select(
+    return even_join(totals, typical, ["group"], "left").select(
         "group.*", "ticks", "median_seconds", "p99_seconds", "worst_seconds", "over_a_day"
     )
 
 
+def _any_of(tests: list[Column]) -> Column:
+    """A balanced disjunction, which stays shallow however many tests there are."""
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]
+
+
+def in_times_of(batch: DataFrame, name: str) -> Column:
+    """Whether a time column lies in a span that a wide batch covers, as bounds that reach a scan.
+
+    There is one span for each day, and one each for null, too early and too late times.
+    """
+    value, kind = F.col(name), batch.schema[name].dataType
+    spans = batch.groupBy(F.expr(day_of("timestamp")), F.expr("timestamp < 1e12"), value.isNull())
+    tests = [
+        value.between(F.lit(low).cast(kind), F.lit(high).cast(kind)) if low else value.isNull()
+        for *_, low, high in spans.agg(*(f(value).cast("string") for f in (F.min, F.max))).collect()
+    ]
+    return _any_of(tests or [F.lit(False)])
+
+
 def volume_key_errors(history: DataFrame, batch: DataFrame) -> DataFrame:
     """Per market of a wide batch, the ticks that loading by volume would lose or store twice."""
     batch = materialize(batch)
-    same_day = F.unix_date(F.col("change_time").cast("date"))
-    by_tick = overlapping(history, batch, F.col("timestamp"), DAY_MS).select(*TICK_KEY)
-    by_volume = overlapping(history, batch, same_day, 1).select(*VOLUME_KEY).dropna()
+    by_tick = history.where(in_times_of(batch, "timestamp")).select(*TICK_KEY)
+    by_volume = history.where(in_times_of(batch, "change_time")).select(*VOLUME_KEY).dropna()
     for flag, keys in [("is_stored", by_tick), ("is_held_back", by_volume)]:
         batch = lookup(batch, keys.distinct().withColumn(flag, F.lit(True)), keys.columns, "left")
     return batch.groupBy("market_id").agg(
@@ -49,3 +67,50 @@ def volume_key_errors(history: DataFrame, batch: DataFrame) -> DataFrame:
         F.expr("count_if(is_held_back AND is_stored IS NULL) AS would_be_lost"),
         F.expr("count_if(is_stored AND is_held_back IS NULL) AS would_be_repeated"),
     )
+
+
+def compare_with_feed(history: DataFrame, ticks: DataFrame) -> DataFrame:
+    """Per market, the ticks that are stored intact, altered, missing, or stored without a source.
+
+    A tick's stored rows all equal the feed's if the least and the greatest do, so they are reduced
+    before the shuffle, however often a tick is repeated.
+    """
+    prices = F.struct(*PRICE_COLUMNS)
+    stored, sent = history.select(*TICK_KEY, prices.alias("stored")), prices.alias("sent")
+    compared = (
+        stored.unionByName(ticks.select(*TICK_KEY, sent), allowMissingColumns=True)
+        .groupBy(*TICK_KEY)
+        .agg(
+            F.count("stored").alias("copies"),
+            F.expr("count(sent) > 0 AS was_sent"),
+            F.expr("min(stored) = max(sent) AND max(stored) = max(sent) AS agrees"),
+        )
+    )
+    return compared.groupBy("market_id").agg(
+        F.count("*").alias("ticks"),
+        F.expr("count_if(agrees) AS intact"),
+        F.expr("count_if(NOT agrees) AS altered"),
+        F.expr("count_if(copies = 0) AS missing"),
+        F.expr("count_if(NOT was_sent) AS unsourced"),
+        F.expr("sum(greatest(copies - 1, 0)) AS surplus_rows"),
+    )
+
+
+def rows_per_market(history: DataFrame) -> DataFrame:
+    """The ``count`` of each market's stored rows as they are now."""
+    return materialize(history.groupBy("market_id").count())
+
+
+def load_progress(ticks: DataFrame, history: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per market: ``ticks``, rows ``added`` since :func:`rows_per_market` and ticks ``waiting``."""
+    keys = history.select(*TICK_KEY).distinct().withColumn("is_stored", F.lit(True))
+    markets = (
+        skew_join(ticks, keys, TICK_KEY, "left")
+        .groupBy("market_id")
+        .agg(F.count("*").alias("ticks"), F.expr("count_if(is_stored IS NULL) AS waiting"))
+    )
+    counts = history.selectExpr("market_id", "1 AS n")
+    counts = counts.union(earlier.selectExpr("market_id", "-count"))
+    growth = counts.groupBy("market_id").agg(F.sum("n").alias("added"))
+    joined = even_join(markets, growth, ["market_id"], "left").fillna(0, "added")
+    return joined.select("market_id", "ticks", "added", "waiting")

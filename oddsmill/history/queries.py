@@ -14,7 +14,7 @@ from oddsmill.feed.ticks import to_ticks
 from oddsmill.history import audit, store, wide
 from oddsmill.session import concurrently, materialize
 from oddsmill.sources.inputs import Inputs
-from oddsmill.sources.tables import Table
+from oddsmill.sources.partitioned import DailyTable
 from oddsmill.sources.warehouse import Warehouse
 
 WIDE_VIEW = "odds_wide"
@@ -29,13 +29,15 @@ def _wide(inputs: Inputs, as_of: int) -> DataFrame:
     return wide.wide_rows(ticks, wide.runner_index(_runners(inputs, as_of)))
 
 
-def _history_copy(inputs: Inputs) -> Table:
+def _history_copy(inputs: Inputs) -> DailyTable:
     history = Warehouse.scratch(inputs.spark).history
     store.import_history(history, inputs.odds_history())
     return history
 
 
-def _history_copy_and(inputs: Inputs, build: Callable[[], DataFrame]) -> tuple[Table, DataFrame]:
+def _history_copy_and(
+    inputs: Inputs, build: Callable[[], DataFrame]
+) -> tuple[DailyTable, DataFrame]:
     """Copy the history while the rows that ``build`` gives are being computed."""
     history, computed = concurrently(
         inputs.spark, lambda: _history_copy(inputs), lambda: materialize(build())
@@ -85,3 +87,10 @@ def load_key_audit(spark: SparkSession, data_dir: str, as_of: int = LOAD_TIME) -
 def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, day by day, how long ticks took from publication into the history."""
     return audit.load_delays(Inputs(spark, data_dir).odds_history())
+
+
+def history_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per market, the feed's ticks that the history holds intact, has altered or lacks."""
+    inputs = Inputs(spark, data_dir)
+    ticks = to_ticks(parse_messages(inputs.feed_lines()))
+    return audit.compare_with_feed(inputs.odds_history(), ticks)

@@ -1,17 +1,20 @@
-"""Loading and upkeep of the stored history, which is kept by the date of ``change_time``."""
+"""Loading and upkeep of the stored history.
+
+It is kept by the ``day`` of a tick's own timestamp and below that by ``change_date``. The two agree
+in sound rows. The first says where all copies of a tick must be, whatever their other columns hold.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.feed.ticks import best_prices
-from oddsmill.functions.times import DAY_MS, SECOND_MS, wall_clock
-from oddsmill.history.wide import left_waiting, runner_index, wide_rows
-from oddsmill.operators.joins import lookup, missing_from, overlapping
+from oddsmill.functions.times import SECOND_MS, wall_clock
+from oddsmill.operators.joins import lookup, measure, missing_from, overlapping
 from oddsmill.schemas import TICK_KEY
-from oddsmill.session import concurrently, materialize
-from oddsmill.sources.tables import Table
+from oddsmill.sources.partitioned import UNDATED, DailyTable, partitions_of
 
 VOLUME_KEY = ("mkt_id", "total_matched", "change_time")
 BACKFILLED_COLUMNS = ("competition_name", "eventtype_name", "runner_name", "opendate")
@@ -21,82 +24,85 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("change_date", F.col("change_time").cast("date"))
 
 
-def _gathered(rows: DataFrame, history: Table) -> DataFrame:
-    """Bring scattered rows together by day, for few files; a huge day still gets many tasks."""
-    return rows.hint("rebalance", history.partition_by) if history.partition_by else rows
+def _days(history: DailyTable, rows: DataFrame) -> list[str]:
+    return partitions_of(rows, history.partitions["day"])[0]
+
 
+def _add(history: DailyTable, rows: DataFrame, days: list[str]) -> DataFrame:
+    """Append rows under a new load id, by which they are then read back."""
+    tagged, load_id = history.extended("load_id string"), F.lit(uuid.uuid4().hex)
+    if days:
+        tagged.append(_dated(rows).withColumn("load_id", load_id), gather=True, days=days)
+    return tagged.read(day=days).where(F.col("load_id") == load_id).drop("load_id")
 
-def import_history(history: Table, rows: DataFrame) -> None:
+
+def import_history(history: DailyTable, rows: DataFrame) -> None:
     """Start the stored history from existing wide rows, exactly as they are."""
-    history.replace(_gathered(_dated(rows), history))
+    history.replace(_dated(rows))
 
 
-def merge_unseen(history: Table, batch: DataFrame) -> DataFrame:
+def merge_unseen(history: DailyTable, batch: DataFrame) -> DataFrame:
     """Append the wide rows whose tick is not stored yet, and return them read back.
 
-    A tick keeps the values of its first load, so retries and changed volumes add nothing. The
-    batch is read twice, so materialize one that is costly to compute.
+    A tick keeps the values of its first load, so retries and changed volumes add nothing. Only the
+    batch's days are read, and of those only the keys at its instants are shuffled. The batch is
+    read several times, so materialize one that is costly to compute.
     """
-    stored = overlapping(history.read(), batch, F.col("timestamp"), DAY_MS)
-    return history.append(_gathered(_dated(missing_from(batch, stored, TICK_KEY)), history))
+    days = _days(history, batch)
+    stored = history.read(day=days)
+    if stored.inputFiles():
+        batch = missing_from(batch, overlapping(stored, batch, "timestamp"), TICK_KEY)
+    return _add(history, batch, days)
 
 
-def append_by_volume(history: Table, batch: DataFrame) -> DataFrame:
+def append_by_volume(history: DailyTable, batch: DataFrame) -> DataFrame:
     """Append the wide rows whose market, volume and change time no stored row has.
 
     This key has no runner and a moving total, so it can both hold back new ticks and repeat old
     ones, and a null in it matches nothing. It is for histories that were always loaded this way;
     :func:`merge_unseen` is the safe choice. The batch is read twice.
     """
-    batch = _dated(batch)
-    stored = overlapping(history.read(), batch, F.unix_date("change_date"), 1)
-    unseen = missing_from(batch, stored.dropna(subset=VOLUME_KEY), VOLUME_KEY)
-    return history.append(_gathered(unseen, history))
-
-
-def load_or_hold(
-    ticks: DataFrame, runners: DataFrame, history: Table, waiting: Table, mark: int
-) -> None:
-    """Merge the ticks whose runner is known into ``history`` and leave the rest in ``waiting``.
-
-    ``ticks`` must include those already waiting. The waiting table and its mark change last, so
-    after a stop the same ticks are offered again and the merge skips those that got through.
-    """
-    offered, known = concurrently(
-        history.spark, lambda: materialize(ticks), lambda: runner_index(runners)
-    )
-    merge_unseen(history, wide_rows(best_prices(offered), known))
-    waiting.replace(left_waiting(offered, known), mark)
+    date = f"if(year(change_date) BETWEEN 2000 AND 2099, string(change_date), '{UNDATED}')"
+    days, dates = partitions_of(_dated(batch), history.partitions["day"], date)
+    stored = history.read().where(F.expr(date).isin(dates)).dropna(subset=VOLUME_KEY)
+    return _add(history, missing_from(batch, stored, VOLUME_KEY), days)
 
 
-def compact(history: Table) -> DataFrame:
-    """Rewrite the history with each tick's first load only; ``copies`` counts the rows it had."""
-    rows = history.read()
+def compact(history: DailyTable, days: list[str] | None = None) -> DataFrame:
+    """Rewrite all or some days with each tick's first load only; ``copies`` counts its rows."""
+    days = history.days() if days is None else days
+    rows, counted = history.read(day=days), history.extended("copies bigint")
     details = F.struct("as_of", *(c for c in rows.columns if c not in (*TICK_KEY, "as_of")))
     ticks = rows.groupBy(*TICK_KEY).agg(F.min(details).alias("kept"), F.count("*").alias("copies"))
-    compacted = _gathered(ticks.select(*TICK_KEY, "kept.*", "copies"), history)
-    return history.extended("copies bigint").replace(compacted)
+    counted.replace(ticks.select("*", "kept.*"), days)
+    return counted.read(day=days)
 
 
-def backfill(history: Table, runners: DataFrame) -> DataFrame:
+def backfill(history: DailyTable, runners: DataFrame) -> DataFrame:
     """Fill missing market details from the runner table and return the rows that changed.
 
-    Stored values are never overwritten. ``filled`` counts the columns that a row gained.
+    Stored values are never overwritten. ``filled`` counts the columns that a row gained. Only the
+    days that hold such a row are rewritten.
     """
-    rows = history.read()
     key = ["mkt_id", "selection_id"]
     has_gap = F.expr(" OR ".join(f"{name} IS NULL" for name in BACKFILLED_COLUMNS))
-    found = runners.select(*key, F.struct(*BACKFILLED_COLUMNS).alias("found"))
-
+    found = measure(runners.select(*key, F.struct(*BACKFILLED_COLUMNS).alias("found")))
     gains = {c: F.col(c).isNull() & F.col("found")[c].isNotNull() for c in BACKFILLED_COLUMNS}
     start_time = F.when(gains["opendate"], wall_clock(F.col("found.opendate") * SECOND_MS))
-    repaired = lookup(rows.where(has_gap), found, key, "left").withColumns(
-        {
-            **{name: F.coalesce(name, F.col("found")[name]) for name in BACKFILLED_COLUMNS},
-            "match_start_time": F.coalesce(start_time, "match_start_time"),
-            "filled": sum(gain.cast("int") for gain in gains.values()),
-        }
-    )
-    complete = rows.where(~has_gap).withColumn("filled", F.lit(0))
-    rewritten = complete.unionByName(_gathered(repaired.drop("found"), history))
-    return history.extended("filled int").replace(rewritten).where("filled > 0")
+
+    def repaired(rows: DataFrame) -> DataFrame:
+        return lookup(rows.where(has_gap), found, key, "left").withColumns(
+            {
+                **{name: F.coalesce(name, F.col("found")[name]) for name in BACKFILLED_COLUMNS},
+                "match_start_time": F.coalesce(start_time, "match_start_time"),
+                "filled": sum(gain.cast("int") for gain in gains.values()),
+            }
+        )
+
+    counted = history.extended("filled int")
+    days = _days(history, repaired(history.read()).where("filled > 0"))
+    if days:
+        rows = history.read(day=days)
+        complete = rows.where(~has_gap).withColumn("filled", F.lit(0))
+        counted.replace(complete.unionByName(repaired(rows).drop("found")), days)
+    return counted.read(day=days).where("filled > 0")

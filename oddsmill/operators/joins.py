@@ -6,12 +6,10 @@ exploded: left alone, it will broadcast millions of ticks. So every join here na
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -19,9 +17,10 @@ from oddsmill.session import materialize
 from oddsmill.settings import BROADCAST_LIMIT
 
 SALTS = 32
-"""Ways to split every key when the session does not split skewed partitions itself."""
+"""Ways to split a hot key when the session does not split skewed partitions itself."""
 
-MAX_PRUNING_RANGES = 64
+HOT_SHARE = 0.001
+"""The share of the rows from which a key is salted. At most a thousand keys can be."""
 
 
 class Measured(NamedTuple):
@@ -69,13 +68,15 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str)
 
     Spark cuts the partitions of hot keys into pieces at run time, but only if no neighbouring step
     shares the join's partitioning. Joining on a hash of the keys as well rules that out, and gives
-    the sorts a fast first key. In a session with skew splitting off, the keys are salted instead.
+    the sorts a fast first key. In a session with skew splitting off, hot keys are salted instead.
     """
+    rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
     if not _splits_skewed_joins(rows.sparkSession):
-        rows = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        table = table.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
+        hot = rows.freqItems(["_hash"], HOT_SHARE).first()[0]
+        salts = F.when(F.col("_hash").isin(hot), SALTS).otherwise(1)
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, "_salt"]
-    rows, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, table))
     return _null_safe_join(rows, table.hint("merge"), ["_hash", *keys], how).drop("_hash", "_salt")
 
 
@@ -101,25 +102,10 @@ def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def first_unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each key that ``seen`` lacks, the row with the least value of the unique ``order``.
-
-    The choice is made on the keys alone, and only keys that need one are joined back, so bulky
-    rows are not sorted and often not even shuffled.
-    """
+    """For each key of ``rows`` that ``seen`` lacks, the least value of their unique ``order``."""
     claims = rows.select(*keys, order).unionByName(seen.select(*keys), allowMissingColumns=True)
-    contested = (
-        claims.groupBy(*keys)
-        .agg(
-            F.count("*").alias("_claims"),
-            F.when(F.count(order) == F.count("*"), F.min(order)).alias("_winner"),
-        )
-        .where("_claims > 1")
-    )
-    return (
-        lookup(rows, contested, keys, "left")
-        .where(F.col("_claims").isNull() | (F.col(order) == F.col("_winner")))
-        .drop("_claims", "_winner")
-    )
+    first = F.when(F.count(order) == F.count("*"), F.min(order))
+    return claims.groupBy(*keys).agg(first.alias(order)).select(order).dropna()
 
 
 def even_join(
@@ -132,22 +118,13 @@ def even_join(
     return left.join(right.hint("merge"), list(keys), how)
 
 
-def overlapping(stored: DataFrame, batch: DataFrame, value: Column, width: int) -> DataFrame:
-    """Narrow a large ``stored`` table to the ranges of a whole-number key that a batch touches.
+def overlapping(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
+    """The ``stored`` rows whose value in a column also occurs in a batch, null included.
 
-    The result is for joining with the batch on that key: the filter reaches the scan, so the join
-    costs about as much as the batch however long the history is. There is one range per ``width``
-    so that a stray value does not stretch a single range over everything. A batch scattered over
-    too many ranges gets the whole table.
+    The batch's least and greatest value go to the scan as well, which skips the files outside them.
     """
-    if stored.isEmpty():
-        return stored
-    ranges = (
-        batch.groupBy(F.floor(value / width))
-        .agg(F.min(value).alias("low"), F.max(value).alias("high"))
-        .head(MAX_PRUNING_RANGES + 1)
-    )
-    if len(ranges) > MAX_PRUNING_RANGES:
-        return stored
-    tests = [value.isNull() if low is None else value.between(low, high) for _, low, high in ranges]
-    return stored.where(functools.reduce(operator.or_, tests, F.lit(False)))
+    values, value = measure(batch.select(name).distinct()), F.col(name)
+    bounds = F.min(value), F.max(value), F.count_if(value.isNull())
+    low, high, nulls = values.rows.agg(*bounds).first()
+    inside = value.between(low, high) | value.isNull() if nulls else value.between(low, high)
+    return lookup(stored.where(inside), values, [name], "left_semi")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import MINUTE_MS, floor_to
 from oddsmill.operators.joins import even_join
+from oddsmill.session import materialize
 
 SEGMENT_MS = 15 * MINUTE_MS
 SEGMENT_LINES = 100_000
@@ -30,6 +31,14 @@ def line_segment(lines: int = SEGMENT_LINES) -> Column:
     return floor_to(F.col("line_id"), lines)
 
 
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Materialize ``rows`` with a ``range`` number that rises with ``order``, for use as a segment.
+
+    Ranges hold about equally many rows, so unlike fixed spans of time they also cut up a burst.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+
+
 def with_margins(rows: DataFrame, behind_ms: int, ahead_ms: int = 0) -> DataFrame:
     """Add a time ``segment``, for windows that look only a short way behind or ahead.
 

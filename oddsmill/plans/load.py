@@ -1,8 +1,8 @@
 """The whole load: captured feed and catalogue replies in, stored odds history out.
 
 Stages talk to each other only through the warehouse, and each is safe to repeat, so a run that
-stopped anywhere is simply started again. A stage reads only the landed batches beyond its
-table's mark; all that a run rewrites is the tables of markets, runners and waiting ticks.
+stopped anywhere is simply started again. A stage reads only the batches beyond its table's mark,
+and writes nothing if there are none. All that is ever rewritten has one row per market or runner.
 """
 
 from __future__ import annotations
@@ -10,16 +10,21 @@ from __future__ import annotations
 import dataclasses
 import logging
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from oddsmill.catalogue.entries import newest_entries, parse_entries, replies_for_markets
-from oddsmill.catalogue.runners import runner_table
+from oddsmill.catalogue.entries import lookup_requests, lookup_slots, newest_entries, parse_entries
+from oddsmill.catalogue.runners import match_odds_runners
 from oddsmill.feed.logs import log_messages
 from oddsmill.feed.messages import parse_messages, runner_changes
 from oddsmill.feed.ticks import markets_with_ticks, merge_changes
-from oddsmill.history.store import import_history, load_or_hold
+from oddsmill.functions.times import SECOND_MS, utc_millis
+from oddsmill.history.store import import_history
+from oddsmill.operators.joins import even_join, skew_join
 from oddsmill.session import concurrently
+from oddsmill.sources.tables import NO_MARK
 from oddsmill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,11 +56,9 @@ class OddsLoad:
         """The stages in the order in which they run."""
         return [
             self.land_captures,
-            self.log_messages,
+            self.take_in_documents,
             self.list_markets,
-            self.update_catalogue,
-            self.look_up_catalogue,
-            self.rebuild_runners,
+            self.update_runners,
             self.extend_history,
         ]
 
@@ -74,58 +77,110 @@ class OddsLoad:
             self.warehouse.spark,
             lambda: self.warehouse.landed_feed.land(self.feed_lines),
             lambda: self.warehouse.landed_catalogue.land(self.catalogue_replies),
-            self._start_history,
         )
 
-    def log_messages(self) -> None:
-        """Append newly landed messages to the image and change logs."""
+    def take_in_documents(self) -> None:
+        """Append new messages to the logs, and fold new replies into each market's newest entry."""
+        steps = self._log_messages, self._update_entries, self._start_history
+        concurrently(self.warehouse.spark, *steps)
+
+    def list_markets(self) -> None:
+        """Replace the list of markets that have ever had a tick, if there is a new one."""
+        seen, listed = self.warehouse.markets_seen, self.warehouse.progress("listed_markets")
+        done, batch = listed.latest()[1], self._last_log_batch
+        if batch <= done:
+            return
+        known, markets = seen.read(), markets_with_ticks(self._logged_after(done))
+        new = skew_join(markets, known, ["market_id"], "left_anti")
+        if seen.mark == NO_MARK or not new.isEmpty():
+            seen.replace(known.unionByName(new), batch)
+        listed.note(batch)
+
+    def update_runners(self) -> None:
+        """Replace the runner table, and the requests that keep the catalogue's replies coming."""
+        concurrently(self.warehouse.spark, self._rebuild_runners, self._request_lookups)
+
+    def extend_history(self) -> None:
+        """Load new and waiting ticks whose runner is known; the others go on waiting."""
         store = self.warehouse
-        logged, landed = store.change_log.mark, store.landed_feed.mark
+        store.waiting_ticks.load_or_hold(
+            runner_changes(self._logged_after(store.waiting_ticks.mark)),
+            lambda changes: merge_changes(changes, "line_id"),
+            store.market_runners.read().withColumn("as_of", F.lit(self.as_of).cast("bigint")),
+            store.history,
+            self._last_log_batch,
+        )
+
+    def _log_messages(self) -> None:
+        store, batches = self.warehouse, self.warehouse.progress("logged_messages")
+        logged, landed = batches.latest()[1], store.landed_feed.mark
         if landed > logged:
             messages = parse_messages(store.landed_feed.read(after=logged))
-            log_messages(messages, store.image_log, store.change_log, landed)
-
-    def list_markets(self) -> None:
-        """Replace the list of markets that have ever had a tick."""
-        seen = self.warehouse.markets_seen
-        markets = markets_with_ticks(self._logged_after(seen.mark)).unionByName(seen.read())
-        seen.replace(markets.distinct(), self.warehouse.change_log.mark)
+            with batches.next(landed) as batch:
+                log_messages(messages, store.image_log, store.change_log, batch)
 
-    def update_catalogue(self) -> None:
-        """Fold newly landed replies into the table of every market's newest entry."""
+    def _update_entries(self) -> None:
         landed, newest = self.warehouse.landed_catalogue, self.warehouse.newest_entries
         if landed.mark > newest.mark:
             entries = parse_entries(landed.read(after=newest.mark))
             newest.replace(newest_entries(entries, newest.read()), landed.mark)
 
-    def look_up_catalogue(self) -> None:
-        """Pick the newest match-odds entry of every market seen."""
-        store = self.warehouse
-        replies = replies_for_markets(store.newest_entries.read(), store.markets_seen.read())
-        store.seen_catalogue.replace(replies)
+    def _start_history(self) -> None:
+        if self.earlier_history is not None and not self.warehouse.history.days():
+            import_history(self.warehouse.history, self.earlier_history)
 
-    def rebuild_runners(self) -> None:
-        """Replace the runner table from the picked entries."""
-        entries = parse_entries(self.warehouse.seen_catalogue.read())
-        self.warehouse.market_runners.replace(runner_table(entries, self.as_of))
+    def _request_lookups(self) -> None:
+        """Known markets are asked for too, because their volumes and start times change."""
+        seen, requests = self.warehouse.markets_seen, self.warehouse.lookup_requests
+        if seen.mark > requests.mark:
+            requests.replace(lookup_requests(lookup_slots(seen.read())), seen.mark)
 
-    def extend_history(self) -> None:
-        """Load new and waiting ticks whose runner is known; the others go on waiting."""
+    def _rebuild_runners(self) -> None:
         store = self.warehouse
-        waiting = store.waiting_ticks.read()
-        fresh = runner_changes(self._logged_after(store.waiting_ticks.mark))
-        load_or_hold(
-            merge_changes(fresh.select(*waiting.columns).unionByName(waiting)),
-            store.market_runners.read(),
-            store.history,
-            store.waiting_ticks,
-            store.change_log.mark,
-        )
+        seen, newest = store.markets_seen, store.newest_entries
+        # Both marks only rise, so their sum moves exactly when one of them does.
+        if (mark := seen.mark + newest.mark + 1) > store.market_runners.mark:
+            wanted = even_join(newest.read(), seen.read(), ["market_id"], "left_semi")
+            store.market_runners.replace(match_odds_runners(wanted, self.as_of), mark)
 
-    def _start_history(self) -> None:
-        if self.earlier_history is not None and not self.warehouse.history.pieces:
-            import_history(self.warehouse.history, self.earlier_history)
+    @property
+    def _last_log_batch(self) -> int:
+        return self.warehouse.progress("logged_messages").latest()[0]
 
-    def _logged_after(self, mark: int) -> DataFrame:
-        store = self.warehouse
-        return store.image_log.read_after(mark).unionByName(store.change_log.read_after(mark))
+    def _logged_after(self, batch: int) -> DataFrame:
+        """Batches that stopped count too: their retry skipped what they had logged."""
+        return self.warehouse.logged_messages(batch=range(batch + 1, self._last_log_batch + 1))
+
+
+class ImportedLines(Protocol):
+    """The lines of raw capture files, imported in numbered batches."""
+
+    @property
+    def mark(self) -> int:
+        """The number of the latest batch."""
+
+    def as_feed_lines(self, after: int) -> DataFrame:
+        """The lines of the batches numbered above ``after``."""
+
+
+def as_replies(lines: DataFrame) -> DataFrame:
+    """Imported lines as lookup replies, each fetched when its file was written."""
+    fetched_at = F.floor(utc_millis(F.col("received_at")) / SECOND_MS).alias("fetched_at")
+    return lines.select(F.col("line_id").alias("response_id"), fetched_at, "body")
+
+
+def load_imports(
+    warehouse: Warehouse,
+    feed: ImportedLines,
+    catalogue: ImportedLines,
+    as_of: int,
+    earlier_history: DataFrame | None = None,
+) -> None:
+    """Run the load on just those imported lines that no finished load has had."""
+    sources = {"loaded_feed_files": feed, "loaded_catalogue_files": catalogue}
+    marks = {name: warehouse.progress(name).latest()[1] for name in sources}
+    lines, replies = (source.as_feed_lines(marks[name]) for name, source in sources.items())
+    OddsLoad(warehouse, lines, as_replies(replies), as_of, earlier_history).run()
+    for name, source in sources.items():
+        if source.mark > marks[name]:
+            warehouse.progress(name).note(source.mark)

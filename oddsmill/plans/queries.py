@@ -2,17 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oddsmill.defaults import LOAD_TIME
+from oddsmill.catalogue import entries
+from oddsmill.catalogue.runners import match_odds_runners
+from oddsmill.defaults import LOAD_TIME, REPORT_TIME
+from oddsmill.feed.ticks import to_ticks
+from oddsmill.functions.times import SECOND_MS, wall_clock
+from oddsmill.history.audit import load_progress, rows_per_market
+from oddsmill.history.store import import_history
+from oddsmill.operators.joins import even_join, skew_join
 from oddsmill.plans.depth import run_depth_report
-from oddsmill.plans.load import OddsLoad
-from oddsmill.session import concurrently, scratch_folder
+from oddsmill.plans.load import OddsLoad, load_imports
+from oddsmill.quality.checks import run_checks
+from oddsmill.schemas import TICK_KEY
+from oddsmill.session import concurrently, scratch_folder, write_out
 from oddsmill.sources.inputs import Inputs
 from oddsmill.sources.landing import CATALOGUE, FEED, Landing
 from oddsmill.sources.replies import record_failures
+from oddsmill.sources.uploads import UploadedLines
 from oddsmill.sources.warehouse import Warehouse
+from oddsmill.streaming.ingest import WideStream
+from oddsmill.streaming.replay import Replay, run_through
+
+_REPLY_IDS_PER_RUN = 10**9
+_LOADED_DETAILS = (
+    "competition_name",
+    "eventtype_name",
+    "runner_name",
+    "opendate",
+    "total_matched",
+    "change_time",
+)
+
+
+def _received_before(instant: int) -> Column:
+    return F.col("received_at") < wall_clock(F.lit(instant * SECOND_MS), offset_hours=0)
+
+
+def _import_uploads(inputs: Inputs) -> list[UploadedLines]:
+    root, uploads = scratch_folder(inputs.spark), inputs.capture_files()
+    imports = [UploadedLines(inputs.spark, root, source) for source in (FEED, CATALOGUE)]
+    concurrently(inputs.spark, *(functools.partial(own.add, uploads) for own in imports))
+    return imports
 
 
 def odds_load_run(spark: SparkSession, data_dir: str, as_of: int = LOAD_TIME) -> DataFrame:
@@ -23,6 +58,71 @@ def odds_load_run(spark: SparkSession, data_dir: str, as_of: int = LOAD_TIME) ->
     return warehouse.history.read().drop("change_date")
 
 
+def import_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn a collector's raw files into numbered feed lines and catalogue replies."""
+    feed, catalogue = _import_uploads(Inputs(spark, data_dir))
+    return feed.read().unionByName(catalogue.read())
+
+
+def load_capture_files(spark: SparkSession, data_dir: str, as_of: int = LOAD_TIME) -> DataFrame:
+    """Run the whole load from a collector's raw files, and show which ticks reached the history."""
+    warehouse = Warehouse.scratch(spark)
+    load_imports(warehouse, *_import_uploads(Inputs(spark, data_dir)), as_of)
+    stored = warehouse.history.read().selectExpr(*TICK_KEY, "true AS loaded", *_LOADED_DETAILS)
+    ticks = to_ticks(warehouse.logged_messages())
+    return skew_join(ticks, stored, TICK_KEY, "left").fillna(False, "loaded")
+
+
+def load_lookup_cycle(
+    spark: SparkSession, data_dir: str, split_at: int = REPORT_TIME, as_of: int = LOAD_TIME
+) -> DataFrame:
+    """Run three loads, answering each one's lookup requests before the next; follow the ticks."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    latest = entries.newest_entries(entries.parse_entries(inputs.catalogue_replies()))
+    recorded, _ = concurrently(
+        spark,
+        lambda: write_out(latest),
+        lambda: import_history(warehouse.history, inputs.odds_history()),
+    )
+    is_early, reports = _received_before(split_at), []
+    for run, arrived in enumerate([is_early, ~is_early, F.lit(False)], start=1):
+        earlier = rows_per_market(warehouse.history.read())
+        requests = warehouse.lookup_requests.read()
+        answers = entries.answer_requests(requests, recorded, run * _REPLY_IDS_PER_RUN)
+        OddsLoad(warehouse, inputs.feed_lines().where(arrived), write_out(answers), as_of).run()
+        ticks = to_ticks(warehouse.logged_messages())
+        asked = entries.requested_markets(warehouse.lookup_requests.read()).drop("slot")
+        progress = load_progress(ticks, warehouse.history.read(), earlier)
+        report = even_join(asked, progress, ["market_id"]).selectExpr(f"{run} AS run", "*")
+        reports.append(write_out(report))
+    return functools.reduce(DataFrame.unionByName, reports)
+
+
+def shared_history_run(
+    spark: SparkSession, data_dir: str, split_at: int = REPORT_TIME, as_of: int = LOAD_TIME
+) -> DataFrame:
+    """Feed one history from the batch load and then from the stream, checking it after each."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    feed, catalogue = inputs.feed_lines(), inputs.catalogue_replies()
+    warehouse.quality_checkpoints.append(inputs.quality_checkpoints())
+
+    def checked(stage: str) -> DataFrame:
+        history = warehouse.history.read()
+        history.createOrReplaceTempView("odds_history")
+        report = run_checks(history.drop("change_date"), warehouse.quality_checkpoints)
+        return report.select(F.lit(stage).alias("stage"), "*")
+
+    def runners() -> DataFrame:
+        return match_odds_runners(warehouse.newest_entries.read(), as_of)
+
+    early = feed.where(_received_before(split_at))
+    OddsLoad(warehouse, early, catalogue, as_of, earlier_history=inputs.odds_history()).run()
+    after_batch = checked("batch")
+    stream = WideStream(spark, f"{warehouse.root}/streams/odds-wide", runners, warehouse.history)
+    run_through(stream, Replay(feed, "line_id"))
+    return after_batch.unionByName(checked("stream"))
+
+
 def land_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land feed messages and catalogue replies as bare JSON lines and read every line back."""
     inputs, root = Inputs(spark, data_dir), scratch_folder(spark)

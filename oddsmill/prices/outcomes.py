@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsmill.functions.times import SECOND_MS, local_date
-from oddsmill.operators.joins import even_join
+from oddsmill.functions.times import SECOND_MS, local_date, published_millis
+from oddsmill.operators.joins import even_join, lookup
 from oddsmill.operators.scans import so_far
-from oddsmill.prices.points import back_points, closing_price, opening_points, opening_price
+from oddsmill.prices.points import opening_points
 from oddsmill.schemas import RUNNER_KEY
 
 
@@ -71,13 +71,25 @@ def prices_at_the_start(history: DataFrame, notices: DataFrame) -> DataFrame:
     """Each runner's last back odds before its match began, their drift and its result.
 
     The starting price is the usual yardstick for earlier bets: ``opening_edge`` is the expected
-    profit per unit staked at the opening odds if the starting odds were fair.
+    profit per unit staked at the opening odds if the starting odds were fair. A match can be moved,
+    so its start is the last one loaded for its market. Ticks timed in seconds count too.
     """
-    early = history.where(F.floor(F.col("timestamp") / SECOND_MS) < F.col("opendate"))
-    runners = back_points(early).groupBy(*RUNNER_KEY).agg(
-        opening_price().alias("opening_odds"),
-        closing_price().alias("starting_odds"),
-        F.max("timestamp").alias("priced_at"),
-        (opening_price() / closing_price() - 1).alias("opening_edge"),
+    starts = (
+        history.dropna(subset="opendate")
+        .groupBy("market_id")
+        .agg(F.max(F.struct("as_of", "opendate"))["opendate"].alias("start"))
+    )
+    sent = published_millis(F.col("timestamp"), F.col("as_of")).alias("sent")
+    priced = history.where("batb_odds > 1").select(*RUNNER_KEY, "batb_odds", sent)
+    runners = (
+        lookup(priced, starts, ["market_id"])
+        .where(f"sent DIV {SECOND_MS} < start")
+        .groupBy(*RUNNER_KEY)
+        .agg(
+            F.expr("max_by(batb_odds, (-sent, batb_odds)) AS opening_odds"),
+            F.expr("max_by(batb_odds, (sent, batb_odds)) AS starting_odds"),
+            F.max("sent").alias("priced_at"),
+        )
+        .withColumn("opening_edge", F.expr("opening_odds / starting_odds - 1"))
     )
     return even_join(runners, final_results(notices), RUNNER_KEY, "left")

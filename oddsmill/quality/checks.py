@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DAY_SECONDS, floor_to, is_epoch_millis
 from oddsmill.operators.joins import even_join, lookup
 from oddsmill.operators.scans import before, running_max, running_sum, scan
-from oddsmill.quality.outliers import outlying_odds
+from oddsmill.quality.outliers import count_outlying_odds
 from oddsmill.quality.rules import has_bad_epoch, has_bad_market_id, lacks_value
 from oddsmill.schemas import PRICE_COLUMNS, TICK_KEY
 from oddsmill.session import concurrently, materialize
-from oddsmill.sources.tables import Table
+from oddsmill.sources.partitioned import AppendTable
 
 _INSTANT_KEY = ("market_id", "selection_id", "timestamp")
 
@@ -84,32 +84,40 @@ def growth_by_load(history: DataFrame) -> DataFrame:
     )
 
 
-def run_checks(history: DataFrame, checkpoints: Table) -> DataFrame:
-    """Run all seven checks, save this run's checkpoint and return one row per check.
+def run_checks(history: DataFrame, checkpoints: AppendTable, until: int | None = None) -> DataFrame:
+    """Run all seven checks in two passes, save this run's checkpoint and return a row per check.
 
     Growth and freshness pass only if strictly above the previous checkpoint; the others count
-    faults and pass at zero. A check that fails never stops the rest.
+    faults and pass at zero. A check that fails never stops the rest. ``until`` is the first epoch
+    second that is too late to believe, if not the session's setting.
     """
     spark = history.sparkSession
-    totals = history.agg(
-        F.count("*").alias("rows"),
+    instants = history.groupBy(*_INSTANT_KEY).agg(
+        F.count("*").alias("n"), F.count_if(lacks_value(history)).alias("incomplete")
+    )
+
+    def total(count: Column | str, name: str) -> Column:
+        return F.zeroifnull(F.sum(count)).alias(name)
+
+    totals = instants.agg(
+        total("n", "rows"),
         F.max("timestamp").alias("latest"),
-        F.count_if(lacks_value(history)).alias("incomplete"),
-        F.count_if(has_bad_market_id()).alias("bad_ids"),
-        F.count_if(has_bad_epoch("timestamp")).alias("bad_times"),
+        total("incomplete", "incomplete"),
+        F.count_if(F.col("n") > 1).alias("repeated"),
+        total(F.when(has_bad_market_id(), F.col("n")), "bad_ids"),
+        total(F.when(has_bad_epoch("timestamp", until), F.col("n")), "bad_times"),
     )
-    outliers, repeated, observed, previous = concurrently(
+    outliers, observed, previous = concurrently(
         spark,
-        lambda: outlying_odds(history).count(),
-        _repeated_instants(history).count,
+        lambda: count_outlying_odds(history),
         totals.first,
         lambda: _last_checkpoint(checkpoints),
     )
-    figures = {"outliers": outliers, "repeated": repeated} | observed.asDict() | previous.asDict()
+    figures = {"outliers": outliers} | observed.asDict() | previous.asDict()
     checkpoints.append(spark.sql(_CHECKPOINT, figures))
     return spark.sql(_REPORT, figures)
 
 
-def _last_checkpoint(checkpoints: Table) -> Row:
+def _last_checkpoint(checkpoints: AppendTable) -> Row:
     saved = checkpoints.read()
     return saved.agg(*(F.zeroifnull(F.max_by(c, "run_id")).alias(c) for c in saved.columns)).first()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import lookup
-from oddsmill.operators.ordering import exact_quantiles
+from oddsmill.operators.joins import lookup, skew_join
+from oddsmill.operators.ordering import histogram, histogram_quantiles
 from oddsmill.prices.points import TOLERANCE, odds_by_side
 from oddsmill.schemas import RUNNER_KEY
 
@@ -27,13 +27,23 @@ def _is_outside(name: str) -> Column:
     return (F.col(name) < low - TOLERANCE) | (F.col(name) > high + TOLERANCE)
 
 
+def _outlying_values(history: DataFrame) -> DataFrame:
+    """The distinct ``odds`` outside their fences, each with its ``weight`` in rows."""
+    counts = histogram(odds_by_side(history, *RUNNER_KEY), _SIDE_KEY, F.col("odds"))
+    quartiles = histogram_quantiles(counts, {"q1": 0.25, "q3": 0.75})
+    outside = skew_join(counts, quartiles, ["group"], "inner").where(_is_outside("value"))
+    return outside.selectExpr("group.*", "value AS odds", "q1", "q3", "weight")
+
+
 def outlying_odds(history: DataFrame) -> DataFrame:
     """One row per history row and side whose odds lie outside the runner's exact fences."""
     odds = odds_by_side(history, *RUNNER_KEY, "timestamp", "image")
-    fractions = {"least": 0.0, "q1": 0.25, "q3": 0.75, "greatest": 1.0}
-    quartiles = exact_quantiles(odds, _SIDE_KEY, "odds", fractions)
-    suspects = quartiles.where(_is_outside("least") | _is_outside("greatest"))
-    return lookup(odds, suspects.drop("least", "greatest"), _SIDE_KEY).where(_is_outside("odds"))
+    return lookup(odds, _outlying_values(history).drop("weight"), [*_SIDE_KEY, "odds"])
+
+
+def count_outlying_odds(history: DataFrame) -> int:
+    """The number of :func:`outlying_odds`, from a single pass over the history."""
+    return _outlying_values(history).agg(F.sum("weight")).first()[0] or 0
 
 
 def approximate_fences(history: DataFrame) -> DataFrame:

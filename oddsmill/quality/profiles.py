@@ -9,6 +9,7 @@ from oddsmill.functions.times import SECOND_MS, wall_clock
 from oddsmill.operators.joins import lookup
 from oddsmill.prices.points import odds_by_side
 from oddsmill.schemas import TICK_KEY
+from oddsmill.session import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
@@ -56,8 +57,8 @@ def dominant_markets(history: DataFrame, one_in: int = 500) -> DataFrame:
 
     The counts are exact: each task sends one counter per market it saw, no more than a sketch.
     """
-    counts = history.groupBy("eventtype_name", "market_id").count()
-    sports = history.groupBy("eventtype_name").agg(F.count("*").alias("sport_rows"))
+    counts = materialize(history.groupBy("eventtype_name", "market_id").count())
+    sports = counts.groupBy("eventtype_name").agg(F.sum("count").alias("sport_rows"))
     return (
         lookup(counts, sports, ["eventtype_name"])
         .where(F.col("count") * one_in >= F.col("sport_rows"))

@@ -13,7 +13,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the history for growth, freshness, nulls, repeats, formats and outliers."""
     inputs = Inputs(spark, data_dir)
     checkpoints = Warehouse.scratch(spark).quality_checkpoints
-    checkpoints.replace(inputs.quality_checkpoints())
+    checkpoints.append(inputs.quality_checkpoints())
     return checks.run_checks(inputs.odds_history(), checkpoints)
 
 

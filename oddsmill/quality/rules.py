@@ -25,9 +25,9 @@ def has_bad_market_id() -> Column:
     return ~F.coalesce(F.col("market_id").rlike(MARKET_ID_PATTERN), F.lit(False))
 
 
-def has_bad_epoch(name: str) -> Column:
+def has_bad_epoch(name: str, until: int | None = None) -> Column:
     """Whether a column is filled with something that is not a believable epoch time."""
-    return F.col(name).isNotNull() & ~is_epoch(F.col(name))
+    return F.col(name).isNotNull() & ~is_epoch(F.col(name), until)
 
 
 def null_profile(history: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ FEED_LINES = "line_id bigint, capture_id bigint, received_at timestamp_ntz, body
 
 REPLIES = "response_id bigint, fetched_at bigint, body string"
 
+CAPTURE_FILES = "file_id bigint, path string, modified_at bigint, content string"
+
 RUNNER_RESULTS = "market_id string, selection_id string, status string, settled_at bigint"
 
 QUALITY_CHECKPOINTS = "run_id bigint, last_time bigint, last_count bigint"
@@ -79,7 +81,7 @@ NEWEST_ENTRIES = f"""
     market_type string, item struct<{CATALOGUE_ENTRY}>
 """
 
-LOGGED_MESSAGES = f"line_id bigint, capture_id bigint, {MESSAGE}, body string, content binary"
+LOGGED_MESSAGES = f"line_id bigint, capture_id bigint, {MESSAGE}, body string, batch bigint"
 
 # Column groups.
 

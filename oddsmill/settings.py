@@ -21,6 +21,9 @@ class Setting(NamedTuple):
 BROADCAST_LIMIT = Setting("spark.oddsmill.broadcastLimitBytes", 64 * 1024 * 1024)
 """The largest measured table that a join may broadcast."""
 
+PARSE_TASKS = Setting("spark.oddsmill.parseTasks", 0)
+"""If set, JSON text is shuffled to so many tasks first: for files too few to fill the cores."""
+
 EARLIEST_TIME = Setting("spark.oddsmill.earliestEpochSeconds", 1_700_000_000)
 """The first believable time (2023-11-14); earlier ones count as faults."""
 

@@ -2,38 +2,53 @@
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
+@functools.lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _open(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    path_class, configuration = _hadoop(spark.sparkContext)
+    hadoop_path = path_class(path)
+    return hadoop_path.getFileSystem(configuration), hadoop_path
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, in name order."""
+    """The paths that match a pattern, in name order. Only folders above a ``*`` are listed."""
     system, path = _open(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, path = _open(spark, location)
+    return system.exists(path)
+
+
 def qualified(spark: SparkSession, *parts: str) -> str:
     """A path with its file system, in a form that does not depend on any working folder."""
     system, path = _open(spark, "/".join(parts))
     return system.makeQualified(path).toString()
 
 
-def total_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of everything under a folder."""
-    system, path = _open(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents if they are missing."""
     system, path = _open(spark, location)
     system.mkdirs(path)
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file, refusing to replace anything."""
+    system, path = _open(spark, location)
+    system.create(path, False).close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, refusing to replace anything."""
     system, source_path = _open(spark, source)

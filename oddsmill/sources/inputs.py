@@ -7,10 +7,7 @@ import dataclasses
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill import schemas
-from oddsmill.sources import files
-
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_JSON_TASK_BYTES = 64 * 1024
+from oddsmill.settings import PARSE_TASKS
 
 
 @dataclasses.dataclass(frozen=True)
@@ -36,6 +33,10 @@ class Inputs:
         """Replies to lookups of the list of sports."""
         return self._json_bodies("sport_responses", schemas.REPLIES)
 
+    def capture_files(self) -> DataFrame:
+        """Raw files as a collector uploaded them, one row per upload."""
+        return self._json_bodies("capture_files", schemas.CAPTURE_FILES)
+
     def odds_history(self) -> DataFrame:
         """The wide odds table as earlier loads left it."""
         return self._table("odds_history", schemas.ODDS_HISTORY)
@@ -48,20 +49,9 @@ class Inputs:
         """The row counts and latest times that earlier quality runs noted."""
         return self._table("quality_checkpoints", schemas.QUALITY_CHECKPOINTS)
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
     def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
     def _json_bodies(self, name: str, schema: str) -> DataFrame:
-        """A table of JSON text, spread over the cores if it is too small to be split by the scan.
-
-        Compressed JSON is costly to parse for its size. Large tables are never shuffled here.
-        """
-        rows = self._table(name, schema)
-        size = files.total_bytes(self.spark, self._path(name))
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _JSON_TASK_BYTES)
-        if tasks > 1 and size < tasks * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(tasks, rows.columns[0])
-        return rows
+        rows, tasks = self._table(name, schema), PARSE_TASKS.get()
+        return rows.repartition(tasks, rows.columns[0]) if tasks else rows

@@ -1,36 +1,44 @@
 """The landing area: captured documents as JSON-lines files that never change once written.
 
-Each landing adds a batch folder in three places under the root::
+Each landing is a numbered batch with three parts under the root::
 
     Streams/ or MatchInfos/   the documents
     Quarantine/<source>/      bodies that are not one complete JSON object
     Receipts/<source>/        the ids of all rows dealt with
 
-Receipts are written last. A batch without them is ignored and its rows are landed again, so a
-stopped or repeated landing neither loses nor repeats a document.
+A batch that did not finish is ignored and its rows are landed again, so a stopped or repeated
+landing neither loses nor repeats a document. Each body is written just once.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.functions.documents import with_document
-from oddsmill.operators.joins import even_join, overlapping
-from oddsmill.session import concurrently, materialize
-from oddsmill.sources import files
-from oddsmill.sources.tables import NO_MARK, empty_frame
+from oddsmill.sources.receipts import Receipts
+from oddsmill.sources.tables import NO_MARK, read_folders
 
 QUARANTINE = "source string, record_id bigint, body string"
 
-_FILE_PATTERN = "*.json"
-_IDS_PER_RANGE = 10**9
+_READ_OPTIONS = {"pathGlobFilter": "*.json", "mode": "FAILFAST"}
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Unlike the text writer, the CSV writer can name its files *.json. JSON text cannot hold these
+# control characters, so nothing is ever quoted or escaped and each line is the body as it came.
+_VERBATIM = {
+    "extension": "json",
+    "sep": "\x01",
+    "quote": "\x02",
+    "escape": "\x03",
+    "comment": "\x04",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 @dataclasses.dataclass(frozen=True)
 class Source:
@@ -40,11 +48,19 @@ class Source:
     folder: str
     schema: str
     id_column: str
+    ids_per_block: int
     payload: str | None = None
 
+    def with_verdict(self, rows: DataFrame) -> DataFrame:
+        """Add whether each ``body`` is ``wanted``, and whether it is ``malformed``."""
+        parsed = with_document(rows, f"{self.payload or 'result'} array<struct<>>")
+        needed = F.col("doc")[self.payload] if self.payload else F.col("doc")
+        verdict = {"wanted": needed.isNotNull(), "malformed": F.col("doc").isNull()}
+        return parsed.withColumns(verdict).drop("doc")
+
 
-FEED = Source("feed", "Streams", schemas.FEED_LINES, "line_id", payload="mc")
-CATALOGUE = Source("catalogue", "MatchInfos", schemas.REPLIES, "response_id")
+FEED = Source("feed", "Streams", schemas.FEED_LINES, "line_id", 10**7, payload="mc")
+CATALOGUE = Source("catalogue", "MatchInfos", schemas.REPLIES, "response_id", 10**5)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -63,39 +79,34 @@ class Landing:
     @property
     def mark(self) -> int:
         """The number of the latest landed batch."""
-        return max(self._batches().values(), default=NO_MARK)
+        return self._receipts.batches.latest()[0]
 
     def land(self, rows: DataFrame) -> None:
         """Land the captured ``rows`` that have no receipt yet, as one batch."""
-        source = self.source
-        triaged = materialize(self._with_verdict(self._without_receipt(rows)))
-        if triaged.isEmpty():
+        source, new = self.source, self._receipts.unreceipted(rows)
+        if new is None:
             return
-        batch = f"{self.mark + 1:08d}_{uuid.uuid4().hex[:8]}"
-        wanted = triaged.where("wanted").select(*rows.columns)
-        malformed = triaged.where("malformed").select(
+        judged = source.with_verdict(new)
+        wanted = judged.where("wanted").select(*rows.columns)
+        malformed = judged.where("malformed").select(
             F.lit(source.name).alias("source"), F.col(source.id_column).alias("record_id"), "body"
         )
-        concurrently(
-            self.spark,
-            lambda: self._write_documents(wanted, f"{self._documents}/{batch}"),
-            lambda: malformed.hint("rebalance").write.parquet(f"{self._quarantine}/{batch}"),
+        gathered = malformed.hint("rebalance")
+        self._receipts.take(
+            new,
+            lambda batch: self._write_documents(wanted, f"{self._documents}/{batch:08d}"),
+            lambda batch: gathered.write.parquet(f"{self._quarantine}/{batch:08d}"),
         )
-        receipts = triaged.select(source.id_column)
-        files.marking_writer(receipts).parquet(f"{self._receipts}/{batch}")
 
     def read(self, after: int = NO_MARK) -> DataFrame:
         """The landed rows of all batches, or of those numbered above ``after``."""
-        paths = self._paths(self._documents, after)
-        schema = "body string" if self.bare else self.source.schema
-        if not paths:
-            return empty_frame(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("pathGlobFilter", _FILE_PATTERN)
-        return reader.text(paths) if self.bare else reader.json(paths, mode="FAILFAST")
+        schema, form = ("body string", "text") if self.bare else (self.source.schema, "json")
+        folders = self._paths(self._documents, after)
+        return read_folders(self.spark, folders, schema, form, **_READ_OPTIONS)
 
     def quarantined(self) -> DataFrame:
         """The malformed bodies with their source and id."""
-        return self._read_parquet(self._quarantine, QUARANTINE)
+        return read_folders(self.spark, self._paths(self._quarantine), QUARANTINE)
 
     @property
     def _documents(self) -> str:
@@ -106,49 +117,16 @@ class Landing:
         return f"{self.root}/Quarantine/{self.source.name}"
 
     @property
-    def _receipts(self) -> str:
-        return f"{self.root}/Receipts/{self.source.name}"
-
-    def _batches(self) -> dict[str, int]:
-        names = files.finished_folders(self.spark, self._receipts)
-        return {name: int(name.partition("_")[0]) for name in names}
+    def _receipts(self) -> Receipts:
+        source = self.source
+        path = f"{self.root}/Receipts/{source.name}"
+        return Receipts(self.spark, path, source.id_column, source.ids_per_block)
 
     def _paths(self, parent: str, after: int = NO_MARK) -> list[str]:
-        return [f"{parent}/{name}" for name, number in self._batches().items() if number > after]
-
-    def _read_parquet(self, parent: str, schema: str) -> DataFrame:
-        paths = self._paths(parent)
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _without_receipt(self, rows: DataFrame) -> DataFrame:
-        """Compare ids first, so that the bodies of rows landed long ago are not read again."""
-        if self.mark == NO_MARK:
-            return rows
-        key = self.source.id_column
-
-        def near(stored: DataFrame, batch: DataFrame) -> DataFrame:
-            return overlapping(stored, batch, F.col(key), _IDS_PER_RANGE)
-
-        receipts = near(self._read_parquet(self._receipts, f"{key} bigint"), rows)
-        new_ids = materialize(even_join(rows.select(key), receipts, [key], "left_anti"))
-        return even_join(near(rows, new_ids), new_ids, [key], "left_semi")
-
-    def _with_verdict(self, rows: DataFrame) -> DataFrame:
-        payload = self.source.payload
-        parsed = with_document(rows, f"{payload or 'result'} array<struct<>>")
-        needed = F.col("doc")[payload] if payload else F.col("doc")
-        return parsed.select(
-            *rows.columns,
-            needed.isNotNull().alias("wanted"),
-            F.col("doc").isNull().alias("malformed"),
-        )
+        return [f"{parent}/{batch:08d}" for batch, _ in self._receipts.batches.finished(after)]
 
     def _write_documents(self, rows: DataFrame, folder: str) -> None:
-        if not self.bare:
+        if self.bare:
+            rows.select("body").write.options(**_VERBATIM).csv(folder, compression="none")
+        else:
             rows.write.option("timestampNTZFormat", _TIME_FORMAT).json(folder, compression="none")
-            return
-        rows.select("body").write.text(folder, compression="none")
-        for path in files.glob(self.spark, f"{folder}/*.txt"):
-            files.rename(self.spark, path, f"{path.removesuffix('.txt')}.json")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddsmill import schemas
 from oddsmill.functions.documents import with_document
 from oddsmill.operators.joins import even_join
-from oddsmill.sources.tables import Table
+from oddsmill.sources.partitioned import AppendTable
 
 
 def result_items(replies: DataFrame, fields: str) -> DataFrame:
@@ -68,10 +68,11 @@ def failed_replies(replies: DataFrame, source: str) -> DataFrame:
     )
 
 
-def record_failures(errors: Table, **replies: DataFrame) -> DataFrame:
-    """Append the failed replies of each named source that are not stored yet, and return them."""
+def record_failures(errors: AppendTable, **replies: DataFrame) -> DataFrame:
+    """Append the failed replies of each named source that are not stored yet; return the table."""
     failures = functools.reduce(
         DataFrame.unionByName, (failed_replies(rows, source) for source, rows in replies.items())
     )
     unseen = even_join(failures, errors.read(), ["source", "response_id"], "left_anti")
-    return errors.append(unseen.hint("rebalance"))
+    errors.append(unseen, gather=True)
+    return errors.read()

@@ -1,17 +1,16 @@
-"""Stored tables whose writes are all-or-nothing.
+"""Tables that are replaced as a whole, and the numbered attempts behind them.
 
-Spark's overwrite mode deletes a table before it writes the new one, and a stopped append can leave
-half its files behind. Here every write goes to a folder of its own, which counts only once Spark
-has marked it finished. A table is its latest replacement plus the appends since. Nothing is ever
-deleted, and each table expects one writer at a time.
+Spark's overwrite mode deletes a table before it writes the new one. Here a replacement goes to the
+next numbered folder instead, and counts once it is finished. Nothing is ever deleted, and each
+table expects one writer at a time. Tables that grow are in :mod:`oddsmill.sources.partitioned`.
 """
 
 from __future__ import annotations
 
+import bisect
+import contextlib
 import dataclasses
-import re
-import uuid
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -20,14 +19,9 @@ from oddsmill.sources import files
 
 NO_MARK = -1
 
-_FOLDER = re.compile(r"write=(\d+)_(append|replace)_(-?\d+)_\w+")
 
-
-class _Write(NamedTuple):
-    number: int
-    mode: str
-    mark: int
-    path: str
+def _typed(expression: str, field: StructField) -> str:
+    return f"CAST({expression} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -36,95 +30,114 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 
-def _typed(expression: str, field: StructField) -> str:
-    return f"CAST({expression} AS {field.dataType.simpleString()}) AS `{field.name}`"
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """The columns of ``schema``, matched by name."""
+    fields = StructType.fromDDL(schema)
+    return rows.selectExpr(*(_typed(f"`{field.name}`", field) for field in fields))
+
+
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], schema: str, form: str = "parquet", **options: str
+) -> DataFrame:
+    """The files that are in the folders now, with just the declared columns."""
+    if not folders:
+        return empty_frame(spark, schema)
+    fields = StructType.fromDDL(schema)
+    return spark.read.load(list(folders), form, fields, **options).selectExpr(*fields.names)
+
+
+@dataclasses.dataclass(frozen=True)
+class Attempts:
+    """Numbers from 0 for the attempts at a repeated write, kept as empty files under ``path``.
+
+    A finished attempt carries a *mark*: how far the input that it covers goes. The numbers have no
+    gaps, so the latest is found by bisection and earlier attempts are never listed.
+    """
+
+    spark: SparkSession
+    path: str
+
+    @contextlib.contextmanager
+    def next(self, mark: int = NO_MARK) -> Iterator[int]:
+        """Take the next number; the attempt is finished if the block ends without an error."""
+        number = self._count()
+        files.touch(self.spark, f"{self.path}/{number}/started")
+        yield number
+        self.finish(number, mark)
+
+    def note(self, mark: int) -> None:
+        """Record a mark that no write goes with."""
+        self.finish(self._count(), mark)
+
+    def finish(self, number: int, mark: int) -> None:
+        """Let an attempt count."""
+        files.touch(self.spark, f"{self.path}/{number}/mark={mark}")
+
+    def mark_of(self, number: int) -> int | None:
+        """An attempt's mark; none if it did not finish."""
+        marks = files.glob(self.spark, f"{self.path}/{number}/mark=*")
+        return int(marks[0].rpartition("=")[2]) if marks else None
+
+    def finished(self, after: int = NO_MARK) -> Iterator[tuple[int, int]]:
+        """The number and mark of the finished attempts above a number, latest first."""
+        for number in range(self._count() - 1, after, -1):
+            if (mark := self.mark_of(number)) is not None:
+                yield number, mark
+
+    def latest(self) -> tuple[int, int]:
+        """The number and mark of the latest finished attempt; both :data:`NO_MARK` without one."""
+        return next(self.finished(), (NO_MARK, NO_MARK))
+
+    def _count(self) -> int:
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, f"{self.path}/{number}")
+
+        low, high = 0, 0
+        while not is_free(high):
+            low, high = high + 1, 2 * high + 1
+        return bisect.bisect_left(range(high), True, low, key=is_free)
 
 
 @dataclasses.dataclass(frozen=True)
 class Table:
     """A folder of rows with a declared ``schema``. It need not exist before the first write.
 
-    A write can carry a ``mark``: the number of the last input batch that it covers. The mark
-    becomes visible together with the rows, so a restarted job knows exactly where to go on.
+    A replacement can carry a ``mark``, which becomes visible together with the rows, so a restarted
+    job knows exactly where to go on. A retention policy may remove all but the current version.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    partition_by: str | None = None
     file_format: str = "parquet"
 
     @property
     def mark(self) -> int:
-        """The greatest mark written so far."""
-        return max((write.mark for write in self._writes()), default=NO_MARK)
-
-    @property
-    def pieces(self) -> int:
-        """The number of writes that make up the current content."""
-        return len(self._current())
+        """The mark of the current content."""
+        return self._attempts.latest()[1]
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not change the returned frame."""
-        return self._read([write.path for write in self._current()])
-
-    def read_after(self, mark: int) -> DataFrame:
-        """The part of the current content that was written with a greater mark."""
-        return self._read([write.path for write in self._current() if write.mark > mark])
-
-    def read_before(self, mark: int) -> DataFrame:
-        """The part of the current content that was written with a smaller mark."""
-        return self._read([write.path for write in self._current() if write.mark < mark])
-
-    def append(self, rows: DataFrame, mark: int = NO_MARK) -> DataFrame:
-        """Add rows, matching columns by name, and return just those rows read back."""
-        return self._read([self._write(rows, "append", mark)])
-
-    def append_once(self, rows: DataFrame, mark: int) -> None:
-        """Add the rows of a numbered batch unless an earlier attempt already has."""
-        if self.mark < mark:
-            self._write(rows, "append", mark)
+        return self._read(self._attempts.latest()[0])
 
     def replace(self, rows: DataFrame, mark: int = NO_MARK) -> DataFrame:
         """Make ``rows`` the whole content and return it read back. They may read this table."""
-        return self._read([self._write(rows, "replace", max(mark, self.mark))])
+        rows = conform(rows, self.schema)
+        with self._attempts.next(mark) as version:
+            rows.write.save(self._folder(version), self.file_format)
+        return self._read(version)
 
     def extended(self, columns: str) -> Table:
         """The same table with extra DDL columns, which readers of the plain schema ignore."""
         return dataclasses.replace(self, schema=f"{self.schema}, {columns}")
 
-    def superseded(self) -> list[str]:
-        """Folders that a replacement has made obsolete, for the owner's retention policy."""
-        writes = self._writes()
-        return [write.path for write in writes[: _last_replacement(writes)]]
-
-    def _writes(self) -> list[_Write]:
-        names = map(_FOLDER.fullmatch, files.finished_folders(self.spark, self.path))
-        return sorted(
-            _Write(int(name[1]), name[2], int(name[3]), f"{self.path}/{name[0]}")
-            for name in names
-            if name
-        )
-
-    def _current(self) -> list[_Write]:
-        writes = self._writes()
-        return writes[_last_replacement(writes) :]
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        schema = StructType.fromDDL(self.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.load(paths, format=self.file_format).selectExpr(*schema.names)
-
-    def _write(self, rows: DataFrame, mode: str, mark: int) -> str:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        path = f"{self.path}/write={number:08d}_{mode}_{mark}_{uuid.uuid4().hex[:8]}"
-        fields = StructType.fromDDL(self.schema)
-        rows = rows.selectExpr(*(_typed(f"`{field.name}`", field) for field in fields))
-        files.marking_writer(rows).save(path, self.file_format, partitionBy=self.partition_by)
-        return path
-
-
-def _last_replacement(writes: list[_Write]) -> int:
-    return max((at for at, write in enumerate(writes) if write.mode == "replace"), default=0)
+    @property
+    def _attempts(self) -> Attempts:
+        return Attempts(self.spark, f"{self.path}/_attempts")
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
+    def _read(self, version: int) -> DataFrame:
+        folders = [] if version == NO_MARK else [self._folder(version)]
+        return read_folders(self.spark, folders, self.schema, self.file_format)

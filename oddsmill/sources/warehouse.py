@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from oddsmill import schemas
+from oddsmill.feed.logs import ticks_by_log
+from oddsmill.feed.ticks import to_ticks
+from oddsmill.history.waiting import WaitingTicks
 from oddsmill.session import scratch_folder
 from oddsmill.sources.landing import CATALOGUE, FEED, Landing
-from oddsmill.sources.tables import Table
+from oddsmill.sources.partitioned import AppendTable, DailyTable, block_of, day_of
+from oddsmill.sources.tables import Attempts, Table
 
-_HISTORY = f"{schemas.ODDS_HISTORY}, change_date date"
+_IMAGE_LAYOUT = {"day": day_of("pt"), "captures": block_of("capture_id", 10**4), "batch": "batch"}
+_CHANGE_LAYOUT = {"day": day_of("pt"), "batch": "batch"}
+_SORTED_TICKS = f"position bigint, {schemas.TICKS}"
+_UNMATCHED_TICKS = f"{schemas.TICK_ENTRIES}, reason string"
 _FAILED_REPLIES = """
     source string, response_id bigint, fetched_at bigint, reason string,
     error_code bigint, error_message string, body string
@@ -23,45 +32,81 @@ _FAULTS = "has_null boolean, bad_market_id boolean, bad_epoch boolean"
 _COVERAGE = "load_date date, row_count bigint, markets binary, competitors binary, ticks binary"
 
 
+def history_table(spark: SparkSession, path: str) -> DailyTable:
+    """A stored history of wide rows."""
+    layout = {"day": day_of("timestamp"), "change_date": "change_date"}
+    return DailyTable(spark, path, f"{schemas.ODDS_HISTORY}, change_date date", layout)
+
+
 class Warehouse:
     """The landing area and stored tables under one root folder on shared storage."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.tables: dict[str, Table] = {}
+        self.root = root
+        self.tables: dict[str, Table | AppendTable | WaitingTicks] = {}
 
-        def table(name: str, schema: str, **layout: str) -> Table:
-            self.tables[name] = Table(spark, f"{root}/{name}", schema, **layout)
+        def table(kind: Callable, name: str, *details: object):
+            self.tables[name] = kind(spark, f"{root}/{name}", *details)
             return self.tables[name]
 
         self.landed_feed = Landing(spark, f"{root}/landing", FEED)
         self.landed_catalogue = Landing(spark, f"{root}/landing", CATALOGUE)
 
-        self.image_log = table("image_log", schemas.LOGGED_MESSAGES)
-        self.change_log = table("change_log", schemas.LOGGED_MESSAGES)
-        self.slim_messages = table("slim_messages", _SLIM_MESSAGES)
-        self.snapshot_ticks = table("snapshot_ticks", f"position bigint, {schemas.TICKS}")
-        self.change_ticks = table("change_ticks", f"position bigint, {schemas.TICKS}")
-        self.markets_seen = table("markets_seen", "market_id string")
+        self.image_log = table(AppendTable, "image_log", schemas.LOGGED_MESSAGES, _IMAGE_LAYOUT)
+        self.change_log = table(AppendTable, "change_log", schemas.LOGGED_MESSAGES, _CHANGE_LAYOUT)
+        self.slim_messages = table(Table, "slim_messages", _SLIM_MESSAGES)
+        self.snapshot_ticks = table(Table, "sorted_snapshot_ticks", _SORTED_TICKS)
+        self.change_ticks = table(Table, "sorted_change_ticks", _SORTED_TICKS)
+        self.markets_seen = table(Table, "markets_seen", "market_id string")
+
+        self.lookup_requests = table(Table, "lookup_requests", _LOOKUP_REQUESTS, "json")
+        self.newest_entries = table(Table, "newest_entries", schemas.NEWEST_ENTRIES)
+        self.seen_catalogue = table(Table, "seen_catalogue", schemas.REPLIES, "json")
+        self.market_runners = table(Table, "market_runners", schemas.MARKET_RUNNERS)
+        self.failed_replies = table(AppendTable, "failed_replies", _FAILED_REPLIES)
 
-        self.lookup_requests = table("lookup_requests", _LOOKUP_REQUESTS, file_format="json")
-        self.newest_entries = table("newest_entries", schemas.NEWEST_ENTRIES)
-        self.seen_catalogue = table("seen_catalogue", schemas.REPLIES, file_format="json")
-        self.market_runners = table("market_runners", schemas.MARKET_RUNNERS)
-        self.failed_replies = table("failed_replies", _FAILED_REPLIES)
+        self.history = table(history_table, "odds_history")
+        self.waiting_ticks = table(WaitingTicks, "waiting_ticks")
+        self.unmatched_ticks = table(Table, "unmatched_ticks", _UNMATCHED_TICKS)
 
-        self.history = table("odds_history", _HISTORY, partition_by="change_date")
-        self.waiting_ticks = table("waiting_ticks", schemas.TICK_ENTRIES)
+        self.valid_history = table(Table, "valid_history", schemas.ODDS_HISTORY)
+        self.faulty_history = table(Table, "faulty_history", f"{schemas.ODDS_HISTORY}, {_FAULTS}")
+        self.daily_coverage = table(Table, "daily_coverage", _COVERAGE)
+        self.quality_checkpoints = table(
+            AppendTable, "quality_checkpoints", schemas.QUALITY_CHECKPOINTS
+        )
 
-        self.valid_history = table("valid_history", schemas.ODDS_HISTORY)
-        self.faulty_history = table("faulty_history", f"{schemas.ODDS_HISTORY}, {_FAULTS}")
-        self.quality_checkpoints = table("quality_checkpoints", schemas.QUALITY_CHECKPOINTS)
-        self.daily_coverage = table("daily_coverage", _COVERAGE)
+    def progress(self, step: str) -> Attempts:
+        """How far a step has come whose output has no mark of its own."""
+        return Attempts(self.spark, f"{self.root}/progress/{step}")
+
+    def logged_messages(self, **chosen: Iterable) -> DataFrame:
+        """The messages of both logs: all, or those of a chosen ``day`` or ``batch``."""
+        return self.image_log.read(**chosen).unionByName(self.change_log.read(**chosen))
 
     def publish_views(self) -> None:
-        """Make the current content of every table a temporary view, named like its folder."""
+        """Make the current content of every table a temporary view, and the logs' ticks too."""
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
+        self.publish_tick_views()
+
+    def publish_tick_views(self) -> DataFrame:
+        """Publish the ticks of every load so far, straight from the logs.
+
+        ``ticks`` has each tick once. ``logged_ticks``, which is returned, keeps the two logs apart,
+        and ``snapshot_ticks`` and ``change_ticks`` are its halves.
+        """
+        by_log = ticks_by_log(self.image_log, self.change_log)
+        views = {
+            "ticks": to_ticks(self.logged_messages()),
+            "logged_ticks": by_log,
+            "snapshot_ticks": by_log.where("log_name = 'image'").drop("log_name"),
+            "change_ticks": by_log.where("log_name = 'change'").drop("log_name"),
+        }
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return by_log
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from oddsmill.feed.messages import market_updates
-from oddsmill.functions.times import DAY_SECONDS, SECOND_MS
+from oddsmill.functions.times import SECOND_MS
 from oddsmill.operators.joins import overlapping, skew_join
 from oddsmill.session import concurrently, materialize
+from oddsmill.sources.partitioned import AppendTable
 from oddsmill.sources.replies import market_items
-from oddsmill.sources.tables import Table
-from oddsmill.streaming.job import RollingTable, StreamingJob
+from oddsmill.streaming.job import StreamingJob
 
 LEAD_SECONDS = 2
 
 _SECOND_KEY = ("fetched_at", "market_id")
 _BOOK_KEY = ("response_id", "book_pos", *_SECOND_KEY)
-_SECONDS = "fetched_at bigint, market_id string, updates bigint, last_pt bigint"
+_SECONDS = "fetched_at bigint, market_id string, updates bigint, last_pt bigint, batch_id bigint"
+_MILLIS = f"try_multiply(fetched_at, {SECOND_MS})"
 
 
 def _total_per_book(rows: DataFrame) -> DataFrame:
@@ -32,14 +33,14 @@ class BookActivity(StreamingJob):
 
     Books are fetched on whole seconds, so updates are first totalled under the seconds they lead
     up to, which turns the interval join into an equi-join. New books meet all updates so far and
-    old books meet the new updates, so either stream may run ahead.
+    old books meet the new updates, so either stream may run ahead. Each batch appends its own
+    totals; one that comes twice appends the same rows, which count once.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.seconds = self.table("updates_by_second", _SECONDS)
-        matches = self.table("books", f"response_id bigint, book_pos int, {_SECONDS}")
-        self.books = RollingTable(matches, _total_per_book)
+        self.seconds = self.table("updates_by_second", _SECONDS, _MILLIS)
+        self.books = self.table("books", f"response_id bigint, book_pos int, {_SECONDS}", _MILLIS)
 
     def writer(self, replies: DataFrame, lines: DataFrame) -> DataStreamWriter:
         pt = F.col("timestamp")
@@ -55,29 +56,33 @@ class BookActivity(StreamingJob):
         return both.writeStream.foreachBatch(self._match)
 
     def result(self) -> DataFrame:
-        return self.books.read()
+        return _total_per_book(self.books.read().distinct())
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         totals = materialize(_total_per_book(batch))
         new_books = totals.where("response_id IS NOT NULL").select(*_BOOK_KEY)
         new_seconds = totals.where("response_id IS NULL").drop("response_id", "book_pos")
 
-        def stored_near(table: Table, others: DataFrame) -> DataFrame:
-            earlier = table.read_before(batch_id)
-            return overlapping(earlier, others, F.col("fetched_at"), DAY_SECONDS)
+        def stored_near(table: AppendTable, others: DataFrame) -> DataFrame:
+            earlier = table.near(others).where(F.col("batch_id") < batch_id)
+            return overlapping(earlier, others, "fetched_at").distinct().drop("batch_id")
+
+        def append(table: AppendTable, rows: DataFrame) -> None:
+            table.append(rows.withColumn("batch_id", F.lit(batch_id)), gather=True)
 
         old_books, old_seconds = concurrently(
             self.spark,
-            lambda: stored_near(self.books.partials, new_seconds).select(*_BOOK_KEY).distinct(),
+            lambda: stored_near(self.books, new_seconds).select(*_BOOK_KEY).distinct(),
             lambda: stored_near(self.seconds, new_books),
         )
         books = _flagging_new(new_books, old_books, "is_new_book")
         seconds = _flagging_new(new_seconds, old_seconds, "is_new_total")
         matched = skew_join(books, seconds, _SECOND_KEY, "left")
+        gains = _total_per_book(matched.where("is_new_book OR is_new_total"))
         concurrently(
             self.spark,
-            lambda: self.books.add(matched.where("is_new_book OR is_new_total"), batch_id),
-            lambda: self.seconds.append_once(new_seconds, batch_id),
+            lambda: append(self.books, gains),
+            lambda: append(self.seconds, new_seconds),
         )
 
 

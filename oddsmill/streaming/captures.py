@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill import schemas
-from oddsmill.functions.times import SECOND_MS, utc_millis, wall_clock
+from oddsmill.functions.times import wall_clock
 from oddsmill.operators.ordering import number_rows
+from oddsmill.sources.tables import NO_MARK, Attempts, read_folders
 from oddsmill.streaming.job import BatchwiseJob
 
 _IDS_PER_BATCH = 2**40
@@ -32,9 +33,11 @@ class CaptureImport(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.lines = self.table("lines", schemas.FEED_LINES)
+        self.batches = Attempts(spark, f"{folder}/batches")
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
+        if self.batches.latest()[1] >= batch_id:
+            return
         as_read = lines.withColumn("serial", F.monotonically_increasing_id())
         numbered = number_rows(as_read, ["written_at", "file", "block", "serial"], "position")
         rows = numbered.select(
@@ -43,20 +46,28 @@ class CaptureImport(BatchwiseJob):
             wall_clock(F.unix_millis("written_at"), offset_hours=0).alias("received_at"),
             "body",
         )
-        self.lines.append_once(rows, batch_id)
+        with self.batches.next(batch_id) as number:
+            rows.write.parquet(self._folder(number))
+
+    @property
+    def mark(self) -> int:
+        """The number of the latest import."""
+        return self.batches.latest()[0]
+
+    def as_feed_lines(self, after: int = NO_MARK) -> DataFrame:
+        """The lines of all imports, or of those numbered above ``after``."""
+        folders = [self._folder(number) for number, _ in self.batches.finished(after)]
+        return read_folders(self.spark, folders, schemas.FEED_LINES)
 
     def result(self) -> DataFrame:
-        return self.lines.read()
+        return self.as_feed_lines()
+
+    def _folder(self, number: int) -> str:
+        return f"{self.folder}/lines/{number:08d}"
 
 
-def import_captures(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """Import the new files under ``source`` into ``folder`` and return all lines so far."""
+def import_captures(spark: SparkSession, source: str, folder: str) -> CaptureImport:
+    """Import the new files under ``source`` into ``folder``."""
     job = CaptureImport(spark, folder)
     job.catch_up(read_capture_files(spark, source))
-    return job.result()
-
-
-def as_replies(lines: DataFrame) -> DataFrame:
-    """Imported lines as lookup replies, each fetched when its file was written."""
-    fetched_at = F.floor(utc_millis(F.col("received_at")) / SECOND_MS).alias("fetched_at")
-    return lines.select(F.col("line_id").alias("response_id"), fetched_at, "body")
+    return job

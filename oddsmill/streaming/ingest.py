@@ -6,18 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from oddsmill import schemas
 from oddsmill.feed.messages import parse_lines, parse_messages, runner_changes
 from oddsmill.feed.ticks import best_prices
-from oddsmill.functions.times import DAY_MS
-from oddsmill.history.store import load_or_hold
-from oddsmill.operators.joins import first_unseen, overlapping
-from oddsmill.session import concurrently, materialize
-from oddsmill.sources import files
-from oddsmill.sources.tables import empty_frame
-from oddsmill.streaming.job import BatchwiseJob, StreamingJob
+from oddsmill.history.waiting import WaitingTicks
+from oddsmill.operators.joins import first_unseen, lookup, overlapping
+from oddsmill.session import materialize
+from oddsmill.sources.partitioned import DailyTable
+from oddsmill.sources.warehouse import history_table
+from oddsmill.streaming.job import BatchwiseJob, FileSinkJob
 
 _LOG = """
     line_id bigint, capture_id bigint, token string, pt bigint, markets int, body string,
@@ -31,40 +29,41 @@ def _log_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-class TickStream(BatchwiseJob):
-    """Appends every runner change as a tick, and every malformed line to a quarantine."""
+class TickStream(FileSinkJob):
+    """Appends every runner change as a tick, and every malformed line to a quarantine.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.ticks = self.table("ticks", f"line_id bigint, {schemas.TICKS}")
-        self.quarantine = self.table("quarantine", schemas.FEED_LINES)
+    Both are folders of one sink, so they are parsed once and committed together.
+    """
 
-    def process(self, lines: DataFrame, batch_id: int) -> None:
-        is_malformed = F.col("kind") == "malformed"
-        parsed = parse_lines(lines).withColumn("body", F.when(is_malformed, F.col("body")))
-        parsed = materialize(parsed)
-        ticks = best_prices(runner_changes(parsed), "line_id")
-        concurrently(
-            self.spark,
-            lambda: self.ticks.append_once(ticks, batch_id),
-            lambda: self.quarantine.append_once(parsed.where(is_malformed), batch_id),
+    schema = f"line_id bigint, {schemas.TICKS}, body string, kind string"
+
+    def rows(self, lines: DataFrame) -> DataFrame:
+        parsed, is_malformed = parse_lines(lines), F.col("kind") == "malformed"
+        one_blank_change = F.from_json(F.lit('[{"rc": [{}]}]'), parsed.schema["mc"].dataType)
+        sorted_out = parsed.withColumns(
+            {
+                "mc": F.when(is_malformed, one_blank_change).otherwise(F.col("mc")),
+                "body": F.when(is_malformed, F.col("body")),
+                "kind": F.when(is_malformed, "malformed").otherwise("tick"),
+            }
         )
+        return best_prices(runner_changes(sorted_out, "body", "kind"), "line_id", "body", "kind")
 
     def result(self) -> DataFrame:
-        return self.ticks.read()
+        return super().result().where("kind = 'tick'").drop("body", "kind")
 
+    def quarantined(self) -> DataFrame:
+        """The id and body of every malformed line."""
+        return super().result().where("kind = 'malformed'").select("line_id", "body")
 
-class MessageLog(StreamingJob):
-    """Logs every message whole and exactly once, in a folder per kind, through the file sink."""
 
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        sink = _log_rows(lines).writeStream.format("parquet").partitionBy("kind")
-        return sink.option("path", f"{self.folder}/log")
+class MessageLog(FileSinkJob):
+    """Logs every message whole and exactly once, as an image or a change."""
 
-    def result(self) -> DataFrame:
-        if not files.glob(self.spark, f"{self.folder}/log"):
-            return empty_frame(self.spark, _LOG)
-        return self.spark.read.schema(_LOG).parquet(f"{self.folder}/log")
+    schema = _LOG
+
+    def rows(self, lines: DataFrame) -> DataFrame:
+        return _log_rows(lines)
 
 
 class DistinctMessages(BatchwiseJob):
@@ -76,48 +75,51 @@ class DistinctMessages(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.log = self.table("log", _LOG)
+        self.log = self.table("log", _LOG, "pt")
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         # Without a token or a time a message has no identity, so it counts as unlike any other.
-        own_line = F.expr("if(token IS NULL OR pt IS NULL, line_id, NULL)")
-        rows = materialize(_log_rows(lines)).withColumn("own_line", own_line)
-        logged = overlapping(self.log.read(), rows, F.col("pt"), DAY_MS)
-        seen = logged.withColumn("own_line", own_line)
-        unseen = first_unseen(rows, seen, ["pt", "token", "own_line"], "line_id")
-        self.log.append_once(unseen, batch_id)
+        own_line = F.expr("if(token IS NULL OR pt IS NULL, line_id, NULL) AS own_line")
+        rows = _log_rows(lines)
+        identities = materialize(rows.select("line_id", "pt", "token", own_line))
+        seen = overlapping(self.log.near(identities), identities, "pt").select("*", own_line)
+        firsts = first_unseen(identities, seen, ["pt", "token", "own_line"], "line_id")
+        self.log.append(lookup(rows, firsts, ["line_id"], "left_semi"), gather=True)
 
     def result(self) -> DataFrame:
         return self.log.read()
 
 
+def _from_first_lines(changes: DataFrame) -> DataFrame:
+    """Later lines with the same tick are replays, so both sides come from the first line."""
+    earliness = -F.col("line_id")
+    sides = (F.max_by(side, F.struct(earliness, side)).alias(side) for side in ("back", "lay"))
+    return changes.groupBy(*schemas.TICK_KEY).agg(*sides, F.min("line_id").alias("line_id"))
+
+
 class WideStream(BatchwiseJob):
-    """Keeps the wide table current, holding ticks back until ``runners()`` knows their runner.
+    """Keeps a wide table current, holding ticks back until ``runners()`` knows their runner.
 
-    ``runners`` is called for every batch, so it can read a table that another job refreshes.
+    ``runners`` is called for every batch, so it can read a table that another job refreshes. Pass
+    a warehouse's ``history`` to share it with the batch load; each skips the other's ticks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, runners: Callable[[], DataFrame]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        runners: Callable[[], DataFrame],
+        history: DailyTable | None = None,
+    ) -> None:
         super().__init__(spark, folder)
         self.runners = runners
-        self.wide = self.table("odds_wide", schemas.ODDS_HISTORY)
-        self.waiting = self.table("waiting_ticks", f"line_id bigint, {schemas.TICK_ENTRIES}")
+        self.history = history or history_table(spark, f"{folder}/odds_wide")
+        self.waiting = WaitingTicks(spark, f"{folder}/waiting_ticks")
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Store one batch, together with the waiting ticks that can now be matched."""
-        if self.waiting.mark >= batch_id:
-            return
-        waiting = self.waiting.read()
-        changes = runner_changes(parse_messages(lines)).select(*waiting.columns)
-        # Later lines with the same tick are replays, so both sides come from the first line.
-        earliness = -F.col("line_id")
-        sides = (F.max_by(side, F.struct(earliness, side)).alias(side) for side in ("back", "lay"))
-        ticks = (
-            changes.unionByName(waiting)
-            .groupBy(*schemas.TICK_KEY)
-            .agg(*sides, F.min("line_id").alias("line_id"))
-        )
-        load_or_hold(ticks, self.runners(), self.wide, self.waiting, batch_id)
+        changes, runners = runner_changes(parse_messages(lines)), self.runners()
+        self.waiting.load_or_hold(changes, _from_first_lines, runners, self.history, batch_id)
 
     def result(self) -> DataFrame:
-        return self.wide.read()
+        return self.history.read().drop("change_date")

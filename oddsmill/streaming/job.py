@@ -1,18 +1,17 @@
-"""What the streaming jobs share: their source, saved progress and incrementally kept tables."""
+"""What the streaming jobs share: their source, saved progress and stored aggregates."""
 
 from __future__ import annotations
 
 import abc
-import dataclasses
-from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from oddsmill.sources.tables import Table
-
-MAX_PIECES = 16
+from oddsmill.session import materialize
+from oddsmill.sources import files
+from oddsmill.sources.partitioned import AppendTable, DailyTable, day_of, partitions_of
+from oddsmill.sources.tables import read_folders
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -50,18 +49,26 @@ class StreamingJob(abc.ABC):
         """Process everything that has arrived, then stop."""
         self.start(*streams).awaitTermination()
 
-    def table(self, name: str, schema: str) -> Table:
-        """A stored table that belongs to this job."""
-        return Table(self.spark, f"{self.folder}/{name}", schema)
+    def table(self, name: str, schema: str, millis: str) -> AppendTable:
+        """A table of this job, kept by the day of a time in epoch milliseconds."""
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema, {"day": day_of(millis)})
 
-    def keyed_table(self, name: str, schema: str, keys: Sequence[str]) -> RollingTable:
-        """A table in which rows with a later ``batch_id`` replace all rows of their keys."""
 
-        def latest(rows: DataFrame) -> DataFrame:
-            age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
-            return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+class FileSinkJob(StreamingJob):
+    """A job without state whose rows go through Spark's file sink, in a folder per ``kind``."""
 
-        return RollingTable(self.table(name, f"{schema}, batch_id bigint"), latest)
+    schema: str
+
+    @abc.abstractmethod
+    def rows(self, lines: DataFrame) -> DataFrame:
+        """The output, in the shape of ``schema``."""
+
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        sink = self.rows(lines).writeStream.format("parquet").partitionBy("kind")
+        return sink.option("path", f"{self.folder}/log")
+
+    def result(self) -> DataFrame:
+        return read_folders(self.spark, files.glob(self.spark, f"{self.folder}/log"), self.schema)
 
 
 class BatchwiseJob(StreamingJob):
@@ -75,29 +82,45 @@ class BatchwiseJob(StreamingJob):
         return lines.writeStream.foreachBatch(self.process)
 
 
-@dataclasses.dataclass(frozen=True)
-class RollingTable:
-    """An aggregate stored as partial results, which ``fold`` combines in any grouping.
+class AggregatingJob(StreamingJob):
+    """An aggregate in Spark's state store. Each batch appends the rows it changed to a table.
 
-    A batch writes only its own partial result instead of rewriting the table. Once there are
-    ``max_pieces`` of them they are folded into one, which keeps reading cheap.
+    A key's current row is the one with the greatest ``batch_id``, so a batch neither reads nor
+    rewrites earlier output, and one that comes twice does no harm.
     """
 
-    partials: Table
-    fold: Callable[[DataFrame], DataFrame]
-    max_pieces: int = MAX_PIECES
-
-    def add(self, partial: DataFrame, batch_id: int) -> None:
-        """Take in a batch's partial result, unless an earlier attempt already has."""
-        table = self.partials
-        if table.mark >= batch_id:
-            return
-        if table.pieces < self.max_pieces:
-            table.append(partial, batch_id)
-        else:
-            stored = table.read()
-            table.replace(self.fold(stored.unionByName(partial.select(*stored.columns))), batch_id)
-
-    def read(self) -> DataFrame:
-        """The aggregate over all batches so far."""
-        return self.fold(self.partials.read())
+    keys: tuple[str, ...]
+    schema: str
+    millis: str
+    """SQL for the time by whose day a row is stored."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        schema, layout = f"{self.schema}, batch_id bigint", {"day": day_of(self.millis)}
+        self.updates = DailyTable(spark, f"{folder}/updates", schema, layout)
+
+    @abc.abstractmethod
+    def aggregate(self, lines: DataFrame) -> DataFrame:
+        """One row per value of ``keys``, in the shape of ``schema``."""
+
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        changes = self.aggregate(lines).writeStream.outputMode("update")
+        return changes.foreachBatch(lambda rows, batch_id: self.store(materialize(rows), batch_id))
+
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        """Append the rows that a batch changed."""
+        days = partitions_of(changed, self.updates.partitions["day"])[0]
+        self.updates.append(changed.withColumn("batch_id", F.lit(batch_id)), gather=True, days=days)
+
+    def result(self) -> DataFrame:
+        return self.current(self.updates.read()).drop("batch_id")
+
+    def compact(self, days: list[str] | None = None) -> None:
+        """Drop the outdated rows of all or some days, for cheaper reading. Stop the job first."""
+        days = self.updates.days() if days is None else days
+        self.updates.replace(self.current(self.updates.read(day=days)), days)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that are not outdated."""
+        latest = F.max_by(F.struct(*rows.columns), "batch_id").alias("latest")
+        return rows.groupBy(*self.keys).agg(latest).select("latest.*")

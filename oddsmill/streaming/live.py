@@ -1,73 +1,102 @@
-"""Streaming jobs that follow each runner's current price.
-
-Their state lives in stored tables and is updated with ordinary aggregates. A keyed state function
-would have to take all of a busy market's rows in one task; these are reduced before any shuffle.
-"""
+"""Streaming jobs that follow each runner's current price, which Spark's state store holds."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from oddsmill.feed.messages import parse_messages, runner_changes
-from oddsmill.feed.quotes import (
-    lacks_odds,
-    latest_entries,
-    latest_offers,
-    merge_states,
-    standing_prices,
-)
+from oddsmill.feed.quotes import drop_omitted, latest_offers, running_states, standing_prices
 from oddsmill.functions.ladders import entry_odds
-from oddsmill.operators.joins import lookup, matching, measure
+from oddsmill.operators.joins import even_join, missing_from
 from oddsmill.operators.scans import before, line_segment, running_max, scan
 from oddsmill.prices.points import TOLERANCE
 from oddsmill.schemas import RUNNER_KEY
 from oddsmill.session import materialize
-from oddsmill.streaming.job import BatchwiseJob, RollingTable
+from oddsmill.streaming.job import AggregatingJob, StreamingJob
 
 _BATCH_SEGMENT_LINES = 5_000
 
 _OFFER = "struct<timestamp bigint, image string, entry array<double>>"
-_RUNNER_STATES = f"""
-    market_id string, id string, back {_OFFER}, lay {_OFFER}, last_timestamp bigint, reset_at bigint
-"""
-_QUOTES = "market_id string, id string, pt bigint, line_id bigint, odds double"
+_QUOTE = "pt bigint, line_id bigint, odds double"
 _ALERTS = """
     market_id string, id string, pt bigint, line_id bigint,
     previous_odds double, odds double, move double
 """
 
+_Parts = Iterator[pd.DataFrame]
 
-class LiveOdds(BatchwiseJob):
+
+class LiveOdds(AggregatingJob):
     """Keeps a stored table of every runner's current prices, without the runners an image omits.
 
-    Only each side's last entry is kept, by publish time, so a late tick never overwrites a newer
-    price. Should that entry have come without odds, the price before it still stands; the prices
-    are then rebuilt from ``archive()``, the lines received so far.
+    Each side's last priced entry is kept, by publish time, so a late tick never overwrites a newer
+    price. In the rare case that a cut-off copy of a tick may have cancelled its price, the batch
+    rebuilds that runner from ``archive()``, the lines received so far.
+    """
+
+    keys = RUNNER_KEY
+    schema = f"""
+        market_id string, id string, back {_OFFER}, lay {_OFFER},
+        last_timestamp bigint, reset_at bigint
     """
+    millis = "last_timestamp"
 
     def __init__(self, spark: SparkSession, folder: str, archive: Callable[[], DataFrame]) -> None:
         super().__init__(spark, folder)
         self.archive = archive
-        self.prices = self.keyed_table("prices", _RUNNER_STATES, ["market_id"])
 
-    def process(self, lines: DataFrame, batch_id: int) -> None:
-        """Rewrite the prices of the markets that the batch touches, and of no others."""
-        changes = materialize(latest_entries(parse_messages(lines)))
-        stored = matching(self.prices.partials.read().drop("batch_id"), changes, ["market_id"])
-        current = merge_states(changes.unionByName(stored))
-        self.prices.add(current.withColumn("batch_id", F.lit(batch_id)), batch_id)
+    def aggregate(self, lines: DataFrame) -> DataFrame:
+        return running_states(parse_messages(lines))
+
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        doubtful = changed.where("in_doubt").drop("back", "lay")
+        if not doubtful.isEmpty():
+            sides = latest_offers(parse_messages(self.archive()), only=doubtful)
+            sides = sides.select(*RUNNER_KEY, "back", "lay")
+            rebuilt = even_join(doubtful, sides, RUNNER_KEY, "left")
+            changed = materialize(changed.where("NOT in_doubt").unionByName(rebuilt))
+        super().store(changed, batch_id)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        return drop_omitted(super().current(rows))
 
     def result(self) -> DataFrame:
-        states = self.prices.read()
-        if not states.where(lacks_odds()).isEmpty():
-            states = latest_offers(parse_messages(self.archive()))
-        return standing_prices(states).drop("reset_at")
+        return standing_prices(super().result()).drop("reset_at")
 
 
-class PriceAlerts(BatchwiseJob):
+def _remembered(quotes: DataFrame) -> DataFrame:
+    """For each runner in a batch, the last quote that earlier batches accepted.
+
+    Tasks first cut their quotes down to one per runner, so a busy runner sends its state only a
+    few rows.
+    """
+    runner, fields = list(RUNNER_KEY), ["pt", "line_id", "odds"]
+
+    def best_of_each_runner(parts: _Parts) -> _Parts:
+        for part in parts:
+            yield part.sort_values(fields, ascending=[False, True, False]).drop_duplicates(runner)
+
+    def exchange(key: tuple, parts: _Parts, state: GroupState) -> _Parts:
+        earlier = [state.get] if state.exists else []
+        columns = ([part[name].tolist() for name in fields] for part in parts)
+        offered = [quote for own in columns for quote in zip(*own, strict=True)]
+        state.update(max(earlier + offered, key=lambda quote: (quote[0], -quote[1], quote[2])))
+        for quote in earlier:
+            yield pd.DataFrame([(*key, *quote)], columns=runner + fields)
+
+    candidates = quotes.mapInPandas(best_of_each_runner, quotes.schema).groupBy(*runner)
+    return candidates.applyInPandasWithState(
+        exchange, quotes.schema, _QUOTE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+class PriceAlerts(StreamingJob):
     """Appends an alert whenever a runner's back odds jump by more than ``threshold``.
 
     Quotes are taken in order of arrival, and one is accepted only if it was published after the
@@ -77,47 +106,38 @@ class PriceAlerts(BatchwiseJob):
     def __init__(self, spark: SparkSession, folder: str, threshold: float = 0.2) -> None:
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.alerts = self.table("alerts", _ALERTS)
-        self.last_quotes = RollingTable(self.table("last_quotes", _QUOTES), _last_accepted)
+        self.alerts = self.table("alerts", _ALERTS, "pt")
 
-    def process(self, lines: DataFrame, batch_id: int) -> None:
-        """Store one batch. The last quotes move on only once its alerts are safe."""
-        quotes = materialize(
+    def writer(self, lines: DataFrame) -> DataStreamWriter:
+        quotes = (
             runner_changes(parse_messages(lines))
             .withColumns({"pt": F.col("timestamp"), "odds": entry_odds(F.col("back"))})
             .select(*RUNNER_KEY, "pt", "line_id", "odds")
             .dropna()
             .where("odds > 1")
         )
-        latest = measure(_last_accepted(quotes))
-        earlier = lookup(self.last_quotes.partials.read(), latest, RUNNER_KEY, "left_semi")
-        self.alerts.append_once(self._alerts(quotes, earlier), batch_id)
-        self.last_quotes.add(latest.rows, batch_id)
+        new = quotes.withColumn("is_new", F.lit(True))
+        timeline = new.unionByName(_remembered(quotes), allowMissingColumns=True)
+        return timeline.writeStream.outputMode("update").foreachBatch(self._raise_alerts)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _alerts(self, quotes: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _raise_alerts(self, quotes: DataFrame, batch_id: int) -> None:
+        # Greatest for the last accepted quote: the latest time, its first line, its best odds.
+        acceptance = F.struct("pt", (-F.col("line_id")).alias("earliness"), "odds")
         timeline = scan(
-            quotes.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True),
-            {"previous": running_max(_acceptance())},
+            materialize(quotes),
+            {"previous": running_max(acceptance)},
             keys=RUNNER_KEY,
             order=["line_id", -F.col("odds")],
             segment=line_segment(_BATCH_SEGMENT_LINES),
             frame=before,
         )
-        return (
+        alerts = materialize(
             timeline.where("is_new AND pt > previous.pt")
             .selectExpr("*", "previous.odds AS previous_odds", "odds / previous.odds - 1 AS move")
             .where(F.abs("move") > self.threshold + TOLERANCE)
         )
-
-
-def _acceptance() -> Column:
-    """Greatest for the last accepted quote: the latest time, its first line, its best odds."""
-    return F.struct("pt", (-F.col("line_id")).alias("earliness"), "odds")
-
-
-def _last_accepted(quotes: DataFrame) -> DataFrame:
-    last = quotes.groupBy(*RUNNER_KEY).agg(F.max(_acceptance()).alias("last"))
-    return last.selectExpr(*RUNNER_KEY, "last.pt", "-last.earliness AS line_id", "last.odds")
+        unraised = missing_from(alerts, self.alerts.near(alerts), ["pt", *RUNNER_KEY])
+        self.alerts.append(unraised, gather=True)

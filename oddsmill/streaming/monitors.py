@@ -2,52 +2,21 @@
 
 from __future__ import annotations
 
-import abc
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from oddsmill import schemas
 from oddsmill.feed.messages import market_updates, parse_lines, parse_messages, runner_changes
 from oddsmill.functions.ladders import entry_amount
 from oddsmill.functions.times import DAY_SECONDS, SECOND_MS, floor_to, utc_millis
 from oddsmill.operators.scans import before, running_max, scan, so_far
-from oddsmill.streaming.job import BatchwiseJob, RollingTable, StreamingJob
+from oddsmill.streaming.job import AggregatingJob
 
 PERIOD_MS = 30 * SECOND_MS
 SESSION_GAP_MS = 30 * SECOND_MS
 
 
-class _StatefulAggregate(StreamingJob):
-    """A streaming aggregate in Spark's state store, whose changed rows update a stored table."""
-
-    keys: tuple[str, ...]
-    schema: str
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.metrics = self.keyed_table("metrics", self.schema, self.keys)
-
-    @abc.abstractmethod
-    def aggregate(self, lines: DataFrame) -> DataFrame:
-        """One row per value of ``keys``, in the shape of ``schema``."""
-
-    def writer(self, lines: DataFrame) -> DataStreamWriter:
-        return self.aggregate(lines).writeStream.outputMode("update").foreachBatch(self._store)
-
-    def result(self) -> DataFrame:
-        return self.metrics.read().drop("batch_id")
-
-    def _store(self, changed: DataFrame, batch_id: int) -> None:
-        if self.metrics.partials.mark >= batch_id:
-            # The rows are stored already, but the state store commits only if they are consumed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            self.metrics.add(changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
-
-
-class MarketActivity(_StatefulAggregate):
+class MarketActivity(AggregatingJob):
     """Counts each market's runner changes in one-minute windows that start every 30 seconds."""
 
     keys = ("market_id", "window_start")
@@ -55,6 +24,7 @@ class MarketActivity(_StatefulAggregate):
         market_id string, window_start bigint, changes bigint, withdrawals bigint,
         largest_offer double
     """
+    millis = "window_start"
 
     def aggregate(self, lines: DataFrame) -> DataFrame:
         back, lay = entry_amount(F.col("back")), entry_amount(F.col("lay"))
@@ -72,13 +42,14 @@ class MarketActivity(_StatefulAggregate):
         )
 
 
-class FeedHealth(_StatefulAggregate):
+class FeedHealth(AggregatingJob):
     """Counts lines per 30 seconds of arrival; a period is ``fresh`` if publish time moved on."""
 
     keys = ("period_start",)
     schema = """
         period_start bigint, lines bigint, malformed bigint, messages bigint, latest_pt bigint
     """
+    millis = f"period_start * {SECOND_MS}"
 
     def aggregate(self, lines: DataFrame) -> DataFrame:
         period = F.floor(floor_to(utc_millis(F.col("received_at")), PERIOD_MS) / SECOND_MS)
@@ -108,57 +79,46 @@ class FeedHealth(_StatefulAggregate):
         return periods.withColumn("fresh", fresh).drop("seen")
 
 
-def _total_spells(spells: DataFrame, label: str) -> DataFrame:
-    return (
-        spells.groupBy("market_id", label)
-        .agg(
-            F.min("first_pt").alias("first_pt"),
-            F.max("last_pt").alias("last_pt"),
-            F.sum("updates").alias("updates"),
-            F.sum("images").alias("images"),
-        )
-        .drop(label)
-    )
-
-
-def merge_spells(spells: DataFrame) -> DataFrame:
-    """Join a market's spells of updates wherever they overlap or lie within the session gap.
+class MarketSessions(AggregatingJob):
+    """Groups each market's updates into spells of unbroken coverage, which late lines can join.
 
-    Spells that start in the same gap-long period always join, so they are totalled first. The
-    window over a market then has at most one row per period, however many updates there were.
+    Without a watermark Spark's session windows must emit every session again for each batch.
+    Updates within one gap-long period always belong together, so the stream totals those periods.
+    They are joined into sessions on reading: one row per period, however busy the market.
     """
-    periods = spells.withColumn("period", floor_to(F.col("first_pt"), SESSION_GAP_MS))
-    in_time = Window.partitionBy("market_id").orderBy("first_pt")
-    covered_until = F.try_add(F.max("last_pt").over(before(in_time)), F.lit(SESSION_GAP_MS))
-    sessions = (
-        _total_spells(periods, "period")
-        .withColumn("follows_gap", F.col("first_pt") > covered_until)
-        .withColumn("session", F.count_if("follows_gap").over(so_far(in_time)))
-    )
-    return _total_spells(sessions, "session")
-
-
-class MarketSessions(BatchwiseJob):
-    """Groups each market's updates into spells of unbroken coverage, which late lines can join.
 
-    Without a watermark Spark's session windows must emit every session again for each batch, so
-    the sessions are kept as a rolling table instead.
+    keys = ("market_id", "period")
+    schema = """
+        market_id string, period bigint, first_pt bigint, last_pt bigint,
+        updates bigint, images bigint
     """
+    millis = "period"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = "market_id string, first_pt bigint, last_pt bigint, updates bigint, images bigint"
-        self.sessions = RollingTable(self.table("sessions", schema), merge_spells)
-
-    def process(self, lines: DataFrame, batch_id: int) -> None:
-        spells = market_updates(lines).selectExpr(
-            "market_id",
-            "timestamp AS first_pt",
-            "timestamp AS last_pt",
-            "1 AS updates",
-            "int(is_image) AS images",
+    def aggregate(self, lines: DataFrame) -> DataFrame:
+        period = floor_to(F.col("timestamp"), SESSION_GAP_MS).alias("period")
+        return (
+            market_updates(lines)
+            .groupBy("market_id", period)
+            .agg(
+                F.min("timestamp").alias("first_pt"),
+                F.max("timestamp").alias("last_pt"),
+                F.count("*").alias("updates"),
+                F.count_if("is_image").alias("images"),
+            )
         )
-        self.sessions.add(merge_spells(spells), batch_id)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        in_time = Window.partitionBy("market_id").orderBy("first_pt")
+        covered_until = F.try_add(F.lag("last_pt").over(in_time), F.lit(SESSION_GAP_MS))
+        periods = super().result().withColumn("follows_gap", F.col("first_pt") > covered_until)
+        return (
+            periods.withColumn("session", F.count_if("follows_gap").over(so_far(in_time)))
+            .groupBy("market_id", "session")
+            .agg(
+                F.min("first_pt").alias("first_pt"),
+                F.max("last_pt").alias("last_pt"),
+                F.sum("updates").alias("updates"),
+                F.sum("images").alias("images"),
+            )
+            .drop("session")
+        )

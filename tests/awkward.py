@@ -50,6 +50,7 @@ SCHEMAS = {
     "odds_history": schemas.ODDS_HISTORY,
     "runner_results": schemas.RUNNER_RESULTS,
     "quality_checkpoints": schemas.QUALITY_CHECKPOINTS,
+    "capture_files": schemas.CAPTURE_FILES,
 }
 
 
@@ -86,6 +87,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         odds_history=maker.history(),
         runner_results=maker.results(),
         quality_checkpoints=[(1, NOW_MS * 2, 10**6), (7, maker.maybe(NOW_MS, 0.5), 10**6)],
+        capture_files=maker.uploads(),
     )
 
 
@@ -175,6 +177,22 @@ class _Maker(random.Random):
             rows.append((number, REPORT_TIME + offset, self.maybe(self.body(document), 0.03)))
         return rows
 
+    def uploads(self) -> list[tuple]:
+        bodies = {
+            "Streams": [line[-1] for line in self.feed_lines()],
+            "MatchInfos": [reply[-1] or "" for reply in self.replies(self.entry, 150)],
+        }
+        names = ["{}/a.json"] * 8 + ["{}/sub/é b.json", "{}/a.JSON", "{}/a.json.tmp", "x/{}/a.json"]
+        rows = []
+        for number in self.sample(range(40_000), 90):
+            folder = self.choice(list(bodies))
+            lines = self.choices(bodies[folder] + ["", " \t"] * 9, k=self.choice([0, 1, 6, 20]))
+            content = "".join(line + self.choice(["\n", "\r\n", "\r", " \n"]) for line in lines)
+            content = self.maybe(content[: self.choice([None, None, -1, -9])])
+            written = REPORT_TIME + self.randint(-3, 3)
+            rows.append((number, self.choice(names).format(folder), written, content))
+        return rows
+
     def volume(self):
         return self.maybe(self.choice([-1, 0, 500.5, 10_000, 10_000.01, 25_000]))
 

@@ -20,6 +20,7 @@ TABLES = (
     "odds_history",
     "runner_results",
     "quality_checkpoints",
+    "capture_files",
 )
 
 

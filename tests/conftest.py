@@ -30,16 +30,23 @@ def spark():
     return session
 
 
+class DataSets(dict):
+    """Data folders by name. Asking for one that is not there skips the test."""
+
+    def __missing__(self, name: str) -> str:
+        pytest.skip(f"Set TEST_DATA_DIR to the folder with sf0.01 and sf0.1 for the {name} tables.")
+
+
 @pytest.fixture(scope="session")
-def data_sets(tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: realistic at two sizes, dense with faults, and without any rows."""
-    root = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "realistic": str(root / "sf0.01"),
-        "large": str(root / "sf0.1"),
-        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def data_sets(tmp_path_factory) -> DataSets:
+    """Tables that are realistic at two sizes, dense with faults, and without any rows."""
+    folders = DataSets(
+        awkward=write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
+    if root := os.environ.get("TEST_DATA_DIR"):
+        folders.update(realistic=str(Path(root, "sf0.01")), large=str(Path(root, "sf0.1")))
+    return folders
 
 
 @pytest.fixture

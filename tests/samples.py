@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from oddsmill.catalogue.entries import parse_entries
 from oddsmill.catalogue.runners import runner_table
 from oddsmill.history.wide import runner_index, wide_rows
 from oddsmill.session import materialize
+from oddsmill.sources import files
 from tests.awkward import arrow_table, clock
 
 T0 = 1_704_067_200_000
@@ -154,6 +156,44 @@ def wide_table(spark: SparkSession, **volumes) -> DataFrame:
     return materialize(wide_rows(ticks, runner_index(known_runners(spark, **volumes))))
 
 
+def history(spark: SparkSession, *changes: dict) -> DataFrame:
+    """History rows, each given by how it differs from one sound row."""
+    sound = {"market_id": "1.1", "id": "1", "timestamp": T0, "image": "c", "batb_odds": 2.0}
+    sound |= {"as_of": AS_OF, "opendate": AS_OF, "total_matched": 1.0}
+    sound |= {"competition_name": "Open", "eventtype_name": "Tennis", "runner_name": "Alder"}
+    names = [field.split()[0] for field in schemas.ODDS_HISTORY.split(",")]
+    rows = []
+    for own in changes:
+        row = sound | own
+        derived = {
+            "mkt_id": row["market_id"],
+            "selection_id": row["id"],
+            "as_of_time": clock(row["as_of"] * 1000, 16),
+            "match_start_time": clock(row["opendate"] and row["opendate"] * 1000, 8),
+            "change_time": clock(row["timestamp"], 8),
+        }
+        rows.append(tuple(map((derived | row).get, names)))
+    return frame(spark, rows, schemas.ODDS_HISTORY)
+
+
+def contents(folder: Path | str) -> dict[Path, bytes]:
+    """Every file under a folder."""
+    return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def record_file_lookups(monkeypatch) -> list[str]:
+    """A list that gets every path or pattern which the library looks up from now on."""
+    asked = []
+    for name in ("glob", "exists"):
+
+        def recorded(spark, path, original=getattr(files, name)):
+            asked.append(path)
+            return original(spark, path)
+
+        monkeypatch.setattr(files, name, recorded)
+    return asked
+
+
 def fail(*args, **kwargs):
     """Stands in for any step that an outage interrupts."""
     raise OSError("made-up outage")

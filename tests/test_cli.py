@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import types
 from pathlib import Path
 
 import pytest
 
 from oddsmill.cli import main
+from oddsmill.history.store import import_history
 from oddsmill.registry import ready_made_queries
 from oddsmill.sources.warehouse import Warehouse
 from tests import samples
@@ -58,9 +60,19 @@ def test_a_warehouse_is_loaded_kept_checked_and_followed(spark, data, capsys):
     assert main(["sql", *root, "SELECT max(runner_name) FROM odds_history"]) == 0
     assert "Cedar" in capsys.readouterr().out
 
-    samples.lines(spark, samples.FEED).write.parquet(f"{data}/inbox")
+    streamed = samples.change("C9", 9000, {"1.200": [samples.runner(22, back=(2, 5))]})
+    samples.lines(spark, [*samples.FEED, streamed]).write.parquet(f"{data}/inbox")
     assert main(["follow", "odds-wide", "--feed", f"{data}/inbox", *root]) == 0
     assert capsys.readouterr().out.count("Birch-Lane") == 2
+    assert main(["check", *root]) == 1
+    assert re.search(r"row_growth *\|6 *\|5 *\|true", capsys.readouterr().out)
+
+
+def test_the_checks_believe_any_time_up_to_the_clock(spark, warehouse, monkeypatch):
+    february_2027 = 1_802_000_000
+    import_history(warehouse.history, samples.history(spark, {"timestamp": february_2027 * 1000}))
+    monkeypatch.setattr("oddsmill.cli.time", types.SimpleNamespace(time=lambda: february_2027))
+    assert main(["check", "--warehouse", warehouse.root]) == 0
 
 
 def test_raw_capture_files_are_loaded(spark, tmp_path):

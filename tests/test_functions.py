@@ -31,6 +31,7 @@ def test_only_one_complete_object_is_readable(spark):
     # Deliberately broken text, made up for the test.
     bad = [None, "", " ", "null", "7", '"x"', "[]", "[{}]", "{", "{}{}", "{},{}", "{} x", "{}]}"]
     bad += ["{'mc':[]}", '{"a":NaN}', '{"a":1,}', '{"a":01}', '{"a":1}],"b":[{}', "<html></html>"]
+    bad += ['{"pt":1,"mc":[]},{"_end":"end"}]} junk']
     assert readable(spark, good + bad) == set(good)
 
 

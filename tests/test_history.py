@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from oddsmill.functions.times import DAY_MS
 from oddsmill.history import queries, store
-from oddsmill.sources import files
+from oddsmill.sources.partitioned import DailyTable
 from tests import samples
 from tests.compare import rows_of
-from tests.samples import known_runners, wide_table
+from tests.samples import T0, known_runners, wide_table
 
 
 def test_wall_clocks_are_fixed_offsets_from_utc(spark):
@@ -49,7 +50,7 @@ def test_overlapping_merges_create_the_table_and_store_each_tick_once(spark, war
     for piece in (batch.where("image = 'I0'"), batch.select(*reversed(batch.columns)), batch):
         store.merge_unseen(warehouse.history, piece)
     assert rows_of(warehouse.history.read().drop("change_date")) == rows_of(batch)
-    days = {path.name for path in Path(warehouse.history.path).glob("*/change_date=*")}
+    days = {path.name for path in Path(warehouse.history.path).rglob("change_date=*")}
     assert days == {"change_date=2024-01-01"}
 
 
@@ -65,7 +66,7 @@ def test_compaction_keeps_first_loads_and_survives_a_stop(spark, warehouse, monk
     reloaded = first.withColumns({"as_of": F.col("as_of") + 1, "total_matched": F.lit(1.0)})
     store.import_history(warehouse.history, reloaded.union(first).union(first))
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "marking_writer", samples.fail)
+        patch.setattr(DailyTable, "finish", samples.fail)
         store.compact(warehouse.history)
     assert warehouse.history.read().count() == 15
 
@@ -86,6 +87,35 @@ def test_backfill_fills_only_gaps_and_only_once(spark, warehouse):
     assert rows_of(warehouse.history.read().drop("change_date")) == rows_of(whole)
 
 
+def test_backfill_rewrites_only_the_days_that_it_changes(spark, warehouse):
+    gap = {"market_id": "1.100", "id": "9", "runner_name": None}
+    unfillable = {"runner_name": None, "timestamp": T0 + DAY_MS}
+    history = warehouse.history
+    store.import_history(history, samples.history(spark, {}, gap, unfillable))
+    other_day = samples.contents(f"{history.path}/day=2024-01-02")
+    assert store.backfill(history, known_runners(spark)).count() == 1
+    assert samples.contents(f"{history.path}/day=2024-01-02") == other_day != {}
+    written = samples.contents(history.path)
+    store.backfill(history, known_runners(spark))
+    assert (samples.contents(history.path), history.read().count()) == (written, 3)
+
+
+def test_a_batch_with_many_stray_times_reads_only_its_own_days(spark, warehouse, monkeypatch):
+    history = warehouse.history
+    stored = [{"timestamp": T0 + day * DAY_MS} for day in range(20)] + [{"timestamp": 0}]
+    store.import_history(history, samples.history(spark, *stored))
+    for path in Path(history.path).glob("day=2024-01-*/*/*/*.parquet"):
+        if "2024-01-06" not in str(path):
+            path.write_text("corrupted on purpose: reading this day would fail")
+
+    strays = [{"timestamp": (number - 50) * 10 * DAY_MS} for number in range(100)]
+    batch = samples.history(spark, *strays, stored[5], stored[5] | {"id": "2"})
+    asked = samples.record_file_lookups(monkeypatch)
+    assert store.merge_unseen(history, batch).count() == 99 + 1
+    days = {part for path in asked for part in path.split("/") if part.startswith("day=")}
+    assert days == {"day=2024-01-06", "day=undated"}
+
+
 def test_the_wide_table_is_published_for_sql(spark, data_sets):
     rows = queries.odds_wide(spark, data_sets["awkward"])
     assert rows_of(spark.sql("SELECT * FROM odds_wide")) == rows_of(rows)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import itertools
-
 import pytest
 
+from oddsmill.definitions import sql_definition
+from oddsmill.plans import queries
 from oddsmill.plans.load import OddsLoad, StageFailed
 from oddsmill.schemas import TICK_COLUMNS
-from oddsmill.sources import files
+from oddsmill.sources.tables import NO_MARK, Attempts
+from oddsmill.sources.warehouse import Warehouse
 from tests import samples
-from tests.compare import assert_same_rows, rows_of
-from tests.samples import AS_OF, FEED, TICKS
+from tests.awkward import clock, write_tables
+from tests.compare import assert_matches_definition, assert_same_rows, connect, rows_of
+from tests.samples import AS_OF, FEED, T0, TICKS, change, runner
 
 
 def load(warehouse, feed=FEED, catalogue=None, as_of=AS_OF) -> OddsLoad:
@@ -54,15 +56,13 @@ def test_a_feed_loaded_in_overlapping_parts_gives_the_same_tables(warehouse):
 
 
 def test_stopping_in_every_stage_in_turn_still_loads_everything_once(warehouse, monkeypatch):
-    job, marking_writer = load(warehouse), files.marking_writer
+    job = load(warehouse)
     for done, stage in enumerate(job.stages):
         for earlier in job.stages[:done]:
             earlier()
-        # The stage's last write fails, after any write before it has gone through.
-        writes = 2 if stage.__name__ in ("land_captures", "log_messages", "extend_history") else 1
-        attempts = itertools.chain([marking_writer] * (writes - 1), [samples.fail])
+        # All the stage's rows are written, but it stops before it can say so.
         with monkeypatch.context() as patch, pytest.raises(OSError):
-            patch.setattr(files, "marking_writer", lambda rows, left=attempts: next(left)(rows))
+            patch.setattr(Attempts, "finish", samples.fail)
             stage()
     job.run()
     assert_sample_is_loaded_once(warehouse)
@@ -72,5 +72,85 @@ def test_a_failed_stage_is_named_and_stops_the_run(warehouse, monkeypatch):
     monkeypatch.setattr("oddsmill.plans.load.log_messages", samples.fail)
     with pytest.raises(StageFailed) as failure:
         load(warehouse).run()
-    assert failure.value.stage == "log_messages"
-    assert warehouse.markets_seen.pieces == 0
+    assert failure.value.stage == "take_in_documents"
+    assert warehouse.markets_seen.mark == NO_MARK
+
+
+def test_a_load_requests_lookups_and_publishes_its_ticks(spark, warehouse):
+    load(warehouse).run()
+    request = warehouse.lookup_requests.read().first()
+    assert tuple(request.filter) == (["1.100", "1.200", "1.300"], ["MATCH_ODDS"])
+
+    session = spark.newSession()
+    Warehouse(session, warehouse.root).publish_views()
+    assert_same_rows(rows_of(session.sql("SELECT * FROM ticks")), TICKS)
+    assert_same_rows(rows_of(session.sql("SELECT * FROM snapshot_ticks")), TICKS[:3])
+    assert_same_rows(rows_of(session.sql("SELECT * FROM change_ticks")), TICKS[3:])
+
+
+def test_a_load_rewrites_no_table_that_its_batch_leaves_as_it_is(warehouse):
+    load(warehouse).run()
+    everything = samples.contents(warehouse.root)
+    load(warehouse).run()
+    assert samples.contents(warehouse.root) == everything
+
+    steady = ["markets_seen", "lookup_requests", "newest_entries", "market_runners"]
+    before = [samples.contents(f"{warehouse.root}/{name}") for name in steady]
+    later = change("C9", 9000, {"1.100": [runner(9, back=(2, 5))]})
+    load(warehouse, [*FEED, later], as_of=AS_OF + 30).run()
+    assert [samples.contents(f"{warehouse.root}/{name}") for name in steady] == before
+    assert warehouse.waiting_ticks.held.read().count() == 1
+    assert rows_of(
+        warehouse.history.read().where("image = 'C9'").select("as_of")
+    ) == [(AS_OF + 30,)]
+
+
+def test_no_checkpoint_holds_a_body(spark, warehouse, monkeypatch):
+    frames, columns = type(spark.range(0)), set()
+    checkpoint = frames.checkpoint
+    monkeypatch.setattr(
+        frames, "checkpoint", lambda own: columns.update(own.columns) or checkpoint(own)
+    )
+    load(warehouse, FEED[:4]).run()
+    load(warehouse).run()
+    assert "line_id" in columns
+    assert not columns & {"body", "mc"}
+
+
+@pytest.mark.parametrize("data_set", ["awkward", "realistic"])
+def test_raw_files_load_like_the_tables_of_their_lines(spark, data_sets, tmp_path, data_set):
+    lines = connect(data_sets[data_set]).sql(sql_definition("import_capture_files")).fetchall()
+    feed = [(n, file, None, body) for folder, n, file, *_, body in lines if folder == "Streams"]
+    replies = [(n, at, body) for folder, n, _, _, at, _, body in lines if folder == "MatchInfos"]
+    tables = write_tables(tmp_path, feed_lines=feed, catalogue_responses=replies)
+    result = queries.load_capture_files(spark, data_sets[data_set])
+    assert_matches_definition(result, "ticks_with_loaded_details", tables)
+    assert {row.loaded for row in result.select("loaded").collect()} == {True, False}
+
+
+def test_the_batch_load_and_the_stream_are_checked_as_one_history(spark, tmp_path):
+    split, later = T0 + 5000, change("C9", 9000, {"1.200": [runner(21, back=(4, 5))]})
+    feed = [(n, 1, clock(split - (n < 4)), body) for n, body in enumerate([*FEED, later])]
+    data = write_tables(
+        tmp_path,
+        feed_lines=feed,
+        catalogue_responses=rows_of(samples.replies(spark, samples.catalogue())),
+        odds_history=rows_of(samples.history(spark, {}, {})),
+        quality_checkpoints=[(4, T0 + 1500, 5)],
+    )
+    report = queries.shared_history_run(spark, data, split_at=split // 1000, as_of=AS_OF)
+    expected = [
+        ("batch", "row_growth", 6, 5, True),
+        ("batch", "freshness", T0 + 1500, T0 + 1500, False),
+        ("batch", "not_null", 1, None, False),
+        ("stream", "row_growth", 8, 6, True),
+        ("stream", "freshness", T0 + 9000, T0 + 1500, True),
+        ("stream", "not_null", 2, None, False),
+    ]
+    for stage in ("batch", "stream"):
+        expected.append((stage, "duplicates", 1, None, False))
+        expected += [
+            (stage, name, 0, None, True) for name in ("market_id_format", "epoch_range", "outliers")
+        ]
+    assert_same_rows(rows_of(report), expected)
+    assert spark.sql("SELECT * FROM odds_history").count() == 8

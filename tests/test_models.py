@@ -40,6 +40,36 @@ def test_win_chances_are_about_as_sharp_as_the_prices(spark, data_sets, data_set
     assert error(rows.probability) <= error(1 / rows.price) + 0.01
 
 
+def test_win_chances_correct_prices_that_underrate_favourites(spark):
+    # Favourites at 1.6 imply a chance of 62.5%, but here nine in ten of them win.
+    history, notices = [], []
+    for number in range(400):
+        opened = {"market_id": f"1.{number}", "timestamp": (TRAINING_CUTOFF + number - 300) * 1000}
+        for runner, odds, wins in [("1", 1.6, number % 10 > 0), ("2", 2.6, number % 10 == 0)]:
+            history.append(opened | {"id": runner, "batb_odds": odds})
+            notices.append((opened["market_id"], runner, "WINNER" if wins else "LOSER", 0))
+    points = back_points(samples.history(spark, *history))
+    settled = samples.frame(spark, notices, schemas.RUNNER_RESULTS)
+    rows = forecasts.win_chances(points, settled, TRAINING_CUTOFF).toPandas()
+    assert len(rows) == 200
+    assert ((1 / rows.price - rows.won) ** 2).mean() > 0.16
+    assert ((rows.probability - rows.won) ** 2).mean() < 0.11
+
+
+def test_a_move_that_ends_after_the_cutoff_is_not_learned_from(spark):
+    def chances(*straddling: tuple) -> list[tuple]:
+        paths = [(str(n), -50_000, -40_000, 2.0 + n % 3 - 0.5) for n in range(30)]
+        paths += [("scored", 0, 1, 3.0), *straddling]
+        history = [
+            {"id": runner, "timestamp": TRAINING_CUTOFF * 1000 + at, "batb_odds": odds}
+            for runner, first, second, price in paths
+            for at, odds in [(first, 2.0), (second, price)]
+        ]
+        return rows_of(forecasts.next_moves(samples.history(spark, *history), TRAINING_CUTOFF))
+
+    assert chances(("x", -1, 0, 1.5)) == chances() != chances(("x", -2, -1, 1.5))
+
+
 @pytest.mark.parametrize("data_set", SIZES)
 def test_next_moves_are_ranked_better_than_by_chance(spark, data_sets, data_set):
     rows = scored(spark, queries.next_move_model, data_sets[data_set], "held_out_moves")

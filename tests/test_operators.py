@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.operators import joins, scans
 from oddsmill.operators.components import connected_components
-from oddsmill.operators.ordering import exact_quantiles, number_rows
+from oddsmill.operators.ordering import histogram, histogram_quantiles, number_rows
 from oddsmill.settings import BROADCAST_LIMIT
 from tests.compare import assert_same_rows, final_plan, rows_of
 from tests.samples import frame
@@ -74,16 +74,22 @@ def test_a_hot_key_is_salted_when_spark_will_not_split_it(spark, configure):
     assert largest_partition_share(joins.lookup(*skewed(spark), ["key"])) < 0.3
 
 
-def test_overlapping_keeps_just_the_ranges_of_the_batch(spark):
+def test_only_hot_keys_are_copied_for_salting(spark, configure, monkeypatch):
+    configure(SALTED)
+    monkeypatch.setattr(joins, "_null_safe_join", lambda rows, table, keys, how: table)
+    rows, table = skewed(spark)
+    assert joins.skew_join(rows, table, ["key"], "inner").count() < 2 * table.count()
+
+
+def test_overlapping_keeps_just_the_values_of_the_batch(spark):
     stored = frame(spark, [(None,), *((n,) for n in range(1000))], "n bigint")
 
     def kept(values: list) -> set:
         batch = frame(spark, [(value,) for value in values], "n bigint")
-        return {row.n for row in joins.overlapping(stored, batch, F.col("n"), 10).collect()}
+        return {row.n for row in joins.overlapping(stored, batch, "n").collect()}
 
-    assert kept([0, 501, 503, None]) == {0, 501, 502, 503, None}
-    assert kept([]) == set()
-    assert len(kept(list(range(0, 1000, 10)))) == 1001
+    for values in ([0, 501, 503, None], [], [None], list(range(0, 1000, 10))):
+        assert kept(values) == set(values)
 
 
 @pytest.mark.parametrize("window_frame", [scans.so_far, scans.before])
@@ -132,9 +138,9 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark, configure):
     assert largest_partition_share(numbered) < 0.25
 
 
-@pytest.mark.parametrize("large_group_rows", [0, 500, 5000])
-def test_quantiles_are_exact_for_small_and_large_groups(spark, configure, large_group_rows):
-    configure(UNCOALESCED)
+@pytest.mark.parametrize("ranges", [1, 8, 30])
+def test_quantiles_are_exact_for_small_and_large_groups(spark, configure, ranges):
+    configure(UNCOALESCED | {"spark.sql.shuffle.partitions": ranges})
     chance = random.Random(2)
     groups = {
         "spread": [chance.random() for _ in range(1000)],
@@ -145,7 +151,8 @@ def test_quantiles_are_exact_for_small_and_large_groups(spark, configure, large_
     values = [(key, value) for key, group in groups.items() for value in [*group, None]]
     rows = frame(spark, values, "key string, x double")
     fractions = {"low": 0.25, "mid": 0.5, "top": 1.0}
-    found = exact_quantiles(rows, ["key"], "x", fractions, large_group_rows)
+    counts = histogram(rows, ["key"], F.col("x"))
+    found = histogram_quantiles(counts, fractions).select("group.*", *fractions)
     expected = [(key, *np.quantile(xs, [0.25, 0.5, 1]).tolist()) for key, xs in groups.items()]
     assert_same_rows(rows_of(found), expected)
 

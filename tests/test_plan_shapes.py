@@ -5,12 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from oddsmill.history import store
+from oddsmill.history import audit, store
+from oddsmill.operators.scans import scan
+from oddsmill.quality import checks, outliers
 from oddsmill.registry import ready_made_queries
 from oddsmill.settings import BROADCAST_LIMIT
 from tests import samples
-from tests.compare import assert_matches_definition, final_plan
+from tests.awkward import write_tables
+from tests.compare import assert_matches_definition, final_plan, rows_of
 
 QUERIES = ready_made_queries()
 
@@ -40,7 +44,7 @@ def test_filters_and_columns_reach_the_history_scan(spark, data_sets, configure)
     ("load", "pruning"),
     [
         (store.merge_unseen, r"PushedFilters: .*GreaterThanOrEqual\(timestamp,1704067200000\)"),
-        (store.append_by_volume, r"PartitionFilters: \[[^\]]*unix_date\(change_date"),
+        (store.append_by_volume, r"PartitionFilters: \[[^\]]*change_date[^\]]*2024-01-01"),
     ],
 )
 def test_a_load_reads_only_the_history_near_its_batch(
@@ -59,6 +63,64 @@ def test_a_load_reads_only_the_history_near_its_batch(
     assert re.search(pruning, plans[0])
 
 
+def test_the_key_audit_pushes_its_time_bounds_to_the_scan(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    batch = samples.wide_table(spark)
+    batch.write.parquet(str(tmp_path / "history"))
+    near = spark.read.parquet(str(tmp_path / "history")).where(
+        audit.in_times_of(batch, "change_time")
+    )
+    assert "LessThanOrEqual(change_time,2024-01-01T08:00:03)" in final_plan(near)
+    assert near.count() == 5
+
+
+def test_the_checks_and_the_outliers_each_read_the_history_twice(spark, warehouse):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = samples.history(spark, *({"batb_odds": odds} for odds in (2.0, 2.0, 2.0, 2.0, 50.0)))
+    history = rows.mapInArrow(counted, rows.schema)
+    checks.run_checks(history, warehouse.quality_checkpoints).collect()
+    assert reads.value == 2 * 5
+    assert len(outliers.outlying_odds(history).collect()) == 1
+    assert reads.value == 4 * 5
+
+
+@pytest.mark.parametrize(
+    ("name", "module"),
+    [
+        ("quote_history", "feed.quotes"),
+        ("ticks_with_known_volume", "feed.enrichment"),
+        ("book_feed_reconciliation", "books.timeline"),
+    ],
+)
+def test_a_burst_of_one_runner_is_spread_over_the_tasks(
+    spark, tmp_path, configure, monkeypatch, name, module
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    burst = [samples.change("c", -n, {"1.100": [samples.runner(9, (2, n))]}) for n in range(4000)]
+    books = [samples.reply(samples.book("1.100", 1.0, (9, "ACTIVE", [], [])))]
+    data = write_tables(
+        tmp_path,
+        feed_lines=rows_of(samples.lines(spark, burst)),
+        catalogue_responses=rows_of(samples.replies(spark, samples.catalogue())),
+        book_responses=rows_of(samples.replies(spark, books)),
+    )
+    largest = []
+
+    def measured(rows, measures, *, segment, **options):
+        largest.append(rows.groupBy(segment).count().agg(F.max("count")).first()[0])
+        return scan(rows, measures, segment=segment, **options)
+
+    monkeypatch.setattr(f"oddsmill.{module}.scan", measured)
+    assert_matches_definition(QUERIES[name](spark, data), name, data)
+    assert 0 < max(largest) < 4000 / 5
+
+
 def test_top_movers_are_cut_down_before_their_shuffle(spark, data_sets):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(spark, data_sets, "top_price_movers"))
 

@@ -8,73 +8,128 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
-from oddsmill import session
-from oddsmill.sources import files
+from oddsmill import schemas, session
+from oddsmill.functions.times import DAY_MS
 from oddsmill.sources.landing import CATALOGUE, FEED, Landing
+from oddsmill.sources.partitioned import UNDATED, AppendTable, DailyTable, day_of
 from oddsmill.sources.replies import record_failures
-from oddsmill.sources.tables import NO_MARK, Table
+from oddsmill.sources.tables import NO_MARK, Attempts, Table
+from oddsmill.sources.uploads import UploadedLines
 from tests import samples
 from tests.compare import assert_same_rows, rows_of
-from tests.samples import frame
+from tests.samples import T0, contents, frame
 
 SCHEMA = "name string, n bigint"
 MESSAGES = [samples.FEED[at] for at in (2, 3, 4, 6, 7)]
 
 
-@pytest.fixture(params=[None, "n"], ids=["plain", "partitioned"])
-def table(request, spark, tmp_path):
-    return Table(spark, str(tmp_path / "table"), SCHEMA, partition_by=request.param)
+@pytest.fixture
+def table(spark, tmp_path):
+    return Table(spark, str(tmp_path / "table"), SCHEMA)
 
 
-def contents(folder: Path) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
-
-
-def test_a_table_is_its_last_replacement_and_later_appends(spark, table):
-    assert (table.read().count(), table.read().columns, table.mark) == (0, ["name", "n"], NO_MARK)
-    table.append(frame(spark, [("gone", 1)], SCHEMA))
-    table.replace(table.read().selectExpr("n + 1 AS n", "'kept' AS name"))
-    added = table.append(frame(spark, [(3, "added", "x")], "n bigint, name string, other string"))
-    assert rows_of(added) == [("added", 3)]
-    assert rows_of(table.read()) == [("added", 3), ("kept", 2)]
-    assert [Path(folder).exists() for folder in table.superseded()] == [True]
+@pytest.fixture
+def daily(spark, tmp_path):
+    return DailyTable(
+        spark, str(tmp_path / "daily"), SCHEMA, {"day": day_of(f"{T0} + n * {DAY_MS}")}
+    )
 
 
-def test_a_failed_write_changes_nothing(spark, table):
-    table.replace(frame(spark, [("old", 1)], SCHEMA), mark=4)
-    failing = spark.range(4, numPartitions=4).selectExpr(
+def failing_rows(spark):
+    return spark.range(4, numPartitions=4).selectExpr(
         "if(id = 3, raise_error('lost'), 'new') AS name", "id AS n"
     )
-    for write in (table.replace, table.append):
-        with pytest.raises(PySparkException):
-            write(failing, mark=5)
-    assert (rows_of(table.read()), table.mark) == ([("old", 1)], 4)
 
 
-def test_files_of_an_unfinished_write_are_ignored(spark, table):
-    table.append(frame(spark, [("old", 1)], SCHEMA))
-    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    half_written = frame(spark, [("half", 2)], SCHEMA).write.options(**unmarked)
-    half_written.parquet(f"{table.path}/write=00000002_replace_9_0000")
-    assert (rows_of(table.read()), table.mark) == ([("old", 1)], NO_MARK)
-
-
-def test_marks_make_batches_idempotent_and_incremental(spark, table):
-    for batch in (0, 1, 1):
-        table.append_once(frame(spark, [("row", batch)], SCHEMA), batch)
-    assert rows_of(table.read()) == [("row", 0), ("row", 1)]
-    assert rows_of(table.read_after(0)) == [("row", 1)]
+def test_a_table_is_its_last_replacement(spark, table):
+    assert (table.read().count(), table.read().columns, table.mark) == (0, ["name", "n"], NO_MARK)
+    first = table.replace(frame(spark, [(1, "gone", "x")], "n bigint, name string, other string"))
+    table.replace(table.read().selectExpr("n + 1 AS n", "'kept' AS name"), mark=7)
+    assert (rows_of(table.read()), table.mark) == ([("kept", 2)], 7)
+    assert rows_of(first) == [("gone", 1)]
 
 
-def test_a_replacement_covers_all_batches_before_it(spark, table):
-    table.append(frame(spark, [("row", 1)], SCHEMA), mark=7)
-    table.replace(table.read())
-    assert rows_of(table.read_after(6)) == [("row", 1)]
+def test_a_day_is_its_last_rewrite_and_later_appends(spark, daily):
+    assert (daily.read().count(), daily.read().columns, daily.days()) == (0, ["name", "n"], [])
+    daily.append(frame(spark, [("gone", 0), ("emptied", 1), ("other", 2), ("odd", None)], SCHEMA))
+    daily.replace(frame(spark, [("kept", 0)], SCHEMA), ["2024-01-01", "2024-01-02"])
+    daily.append(frame(spark, [(0, "added", "x")], "n bigint, name string, other string"))
+    assert rows_of(daily.read()) == [("added", 0), ("kept", 0), ("odd", None), ("other", 2)]
+    assert rows_of(daily.read(day=[UNDATED, "2024-01-02", "2030-01-01"])) == [("odd", None)]
 
 
-def test_a_missing_column_is_an_error(spark, table):
-    with pytest.raises(AnalysisException):
-        table.append(spark.range(1).selectExpr("id AS n"))
+def test_a_failed_write_changes_nothing(spark, table, daily):
+    table.replace(frame(spark, [("old", 1)], SCHEMA), mark=4)
+    daily.append(table.read())
+    for write in (table.replace, daily.replace, daily.append):
+        with pytest.raises(PySparkException):
+            write(failing_rows(spark))
+    assert (rows_of(table.read()), table.mark) == ([("old", 1)], 4)
+    assert rows_of(daily.read()) == [("old", 1)]
+
+
+def test_files_of_an_unfinished_write_are_ignored(spark, table, daily, monkeypatch):
+    for stored, finisher in [(table, Attempts), (daily, DailyTable)]:
+        stored.replace(frame(spark, [("old", 1)], SCHEMA))
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(finisher, "finish", samples.fail)
+            stored.replace(frame(spark, [("half", 1), ("half", 2)], SCHEMA))
+        assert rows_of(stored.read()) == [("old", 1)]
+        stored.replace(frame(spark, [("new", 2)], SCHEMA))
+        assert rows_of(stored.read()) == [("new", 2)]
+
+
+def test_an_append_does_not_publish_what_a_killed_one_left(spark, tmp_path):
+    log, rows = AppendTable(spark, str(tmp_path), SCHEMA), frame(spark, [("once", 1)], SCHEMA)
+    rows.write.parquet(f"{tmp_path}/_temporary/0/task_202401010000000000_0001_m_000000")
+    log.append(rows)
+    assert rows_of(log.read()) == [("once", 1)]
+
+
+def test_the_current_version_is_found_without_listing_earlier_ones(spark, table, monkeypatch):
+    for number in range(3000):
+        Path(table.path, "_attempts", str(number), f"mark={number}").mkdir(parents=True)
+    asked = samples.record_file_lookups(monkeypatch)
+    assert table.mark == 2999
+    assert len(asked) <= 25
+    assert [pattern for pattern in asked if "*" in pattern] == [
+        f"{table.path}/_attempts/2999/mark=*"
+    ]
+
+
+def test_a_missing_column_is_an_error(spark, table, daily):
+    for write in (table.replace, daily.append):
+        with pytest.raises(AnalysisException):
+            write(spark.range(1).selectExpr("id AS n"))
+
+
+def test_uploads_are_numbered_alike_at_once_in_pieces_and_after_a_stop(
+    spark, tmp_path, monkeypatch
+):
+    # Uploads made up for the test; one line is two objects run together on purpose.
+    uploads = [
+        (7, "Streams/sub/a.json", 70, '{"mc":[]}\r\n \t\r\r {"op":1} \n{}{}'),
+        (3, "Streams/a.json", 30, '\n{"mc":[]}\n'),
+        (4, "Streams/null.json", 40, None),
+        (5, "Streams/a.JSON", 50, "{}"),
+        (6, "MatchInfos/a.json", 60, "{}"),
+    ]
+    files = frame(spark, uploads, schemas.CAPTURE_FILES)
+    imported = UploadedLines(spark, str(tmp_path), FEED)
+    imported.add(files.where("file_id < 5"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Attempts, "finish", samples.fail)
+        imported.add(files)
+    imported.add(files)
+    written = contents(tmp_path)
+    imported.add(files)
+    assert contents(tmp_path) == written
+    assert rows_of(imported.read()) == [
+        ("Streams", 1, 3, 2, 30, "message", '{"mc":[]}'),
+        ("Streams", 2, 7, 1, 70, "message", '{"mc":[]}'),
+        ("Streams", 3, 7, 4, 70, "control", ' {"op":1} '),
+        ("Streams", 4, 7, 5, 70, "malformed", "{}{}"),
+    ]
 
 
 def test_bare_landing_keeps_bodies_exactly_and_sets_the_rest_aside(spark, tmp_path):
@@ -111,10 +166,10 @@ def test_landing_again_adds_only_new_lines_and_changes_no_file(spark, tmp_path,
     assert landing.read(after=0).count() == 3
 
 
-def test_a_landing_that_stopped_before_its_receipts_is_done_again(spark, tmp_path, monkeypatch):
+def test_a_landing_that_stopped_before_it_finished_is_done_again(spark, tmp_path, monkeypatch):
     landing, captured = Landing(spark, str(tmp_path), FEED), samples.lines(spark, samples.FEED)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "marking_writer", samples.fail)
+        patch.setattr(Attempts, "finish", samples.fail)
         landing.land(captured)
     assert landing.read().count() == 0
     landing.land(captured)

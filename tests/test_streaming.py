@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,18 +14,19 @@ from oddsmill import schemas
 from oddsmill.catalogue.entries import parse_entries
 from oddsmill.catalogue.runners import runner_table
 from oddsmill.defaults import LOAD_TIME
+from oddsmill.functions.times import DAY_MS
+from oddsmill.plans.load import as_replies
 from oddsmill.sources.inputs import Inputs
-from oddsmill.sources.tables import Table
+from oddsmill.sources.partitioned import AppendTable
 from oddsmill.streaming import books, ingest, live, monitors
-from oddsmill.streaming.captures import as_replies, import_captures
-from oddsmill.streaming.job import RollingTable, read_arrivals, read_arrived
+from oddsmill.streaming.captures import import_captures
+from oddsmill.streaming.job import read_arrivals, read_arrived
 from oddsmill.streaming.replay import Replay, run_through
 from tests import samples
 from tests.compare import assert_matches_definition, rows_of
 from tests.samples import FEED, T0, change, image, runner
 
 JOBS = {
-    "stream_ticks": ingest.TickStream,
     "stream_drop_replays": ingest.DistinctMessages,
     "stream_odds_wide": ingest.WideStream,
     "stream_live_odds": live.LiveOdds,
@@ -47,10 +50,14 @@ class Inbox:
     def so_far(self):
         return read_arrived(self.spark, self.folder, schemas.FEED_LINES)
 
-    def send(self, job, *bodies: str):
+    def put(self, *bodies: str, day: int = 0):
         lines = samples.lines(self.spark, list(bodies), first_id=self.sent + 1)
+        lines = lines.withColumn("received_at", F.expr(f"received_at + INTERVAL {day} DAYS"))
         lines.coalesce(1).write.mode("append").parquet(self.folder)
         self.sent += len(bodies)
+
+    def send(self, job, *bodies: str):
+        self.put(*bodies)
         job.catch_up(self.stream)
         return job.result()
 
@@ -76,7 +83,7 @@ def test_a_batch_that_fails_after_a_write_is_neither_lost_nor_repeated(
     needs = {"stream_live_odds": [replays[0].delivered], "stream_odds_wide": [lambda: runners]}
     if name == "stream_book_activity":
         replays.insert(0, Replay(inputs.book_replies(), "response_id", deliveries=2))
-    streams, write = [replay.stream for replay in replays], Table._write
+    streams, write = [replay.stream for replay in replays], AppendTable._write
 
     def restarted():
         return JOBS[name](spark, folder, *needs.get(name, []))
@@ -85,13 +92,54 @@ def test_a_batch_that_fails_after_a_write_is_neither_lost_nor_repeated(
     restarted().catch_up(*streams)
     assert all([replay.deliver() for replay in replays])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="outage"):
-        patch.setattr(Table, "_write", lambda *args: samples.fail(write(*args)))
+        patch.setattr(AppendTable, "_write", lambda *args: samples.fail(write(*args)))
         restarted().catch_up(*streams)
     restarted().catch_up(*streams)
     result = restarted().result().drop("body", "kind")
     assert_matches_definition(result, name, data_sets["awkward"])
 
 
+def test_ticks_of_a_batch_that_fails_while_writing_are_neither_lost_nor_repeated(
+    spark, data_sets, folder
+):
+    lines = Inputs(spark, data_sets["awkward"]).feed_lines()
+    replay, job = Replay(lines.repartition(4), "line_id", 2), ingest.TickStream(spark, folder)
+    replay.deliver()
+    job.catch_up(replay.stream)
+    replay.deliver()
+    last = lines.agg(F.max("line_id")).first()[0]
+    outage = F.expr(f"if(line_id = {last}, raise_error('made-up outage'), body)")
+    with pytest.raises(StreamingQueryException, match="outage"):
+        job.catch_up(replay.stream.withColumn("body", outage))
+    job.catch_up(replay.stream)
+    assert_matches_definition(job.result(), "stream_ticks", data_sets["awkward"])
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"stream_book_activity"}))
+def test_a_batch_neither_lists_nor_rewrites_what_earlier_batches_left(
+    spark, inbox, folder, monkeypatch, configure, name
+):
+    configure({"spark.sql.shuffle.partitions": 1})
+    runners = samples.known_runners(spark)
+    needs = {"stream_live_odds": [samples.fail], "stream_odds_wide": [lambda: runners]}
+    job = JOBS[name](spark, folder, *needs.get(name, []))
+    asked = samples.record_file_lookups(monkeypatch)
+    costs, earlier = [], set()
+    for day in range(4):
+        asked.clear()
+        doubled = {"1.100": [runner(9, back=(2 ** (day + 1), 5))]}
+        inbox.put(change("c", day * DAY_MS, doubled), day=day)
+        job.catch_up(inbox.stream)
+        days = {part for path in asked for part in path.split("/") if part.startswith("day=")}
+        assert days <= {f"day=2024-01-0{day + 1}"}
+        written = set(Path(folder).rglob("*.parquet"))
+        rows = sum(pq.read_metadata(path).num_rows for path in written - earlier)
+        costs.append((sum("*" in pattern for pattern in asked), rows))
+        earlier = written
+    assert costs[1] == costs[2] == costs[3]
+    assert costs[3][1] > 0
+
+
 @pytest.mark.parametrize("ahead", ["books", "feed"])
 def test_either_stream_may_run_ahead(spark, data_sets, folder, ahead):
     inputs, job = Inputs(spark, data_sets["awkward"]), books.BookActivity(spark, folder)
@@ -127,7 +175,7 @@ def test_a_running_job_quarantines_malformed_lines(spark, inbox, folder):
     finally:
         query.stop()
     assert job.result().count() == 7
-    assert rows_of(job.quarantine.read().select("line_id", "body")) == [(9, FEED[8])]
+    assert rows_of(job.quarantined()) == [(9, FEED[8])]
 
 
 def test_live_odds_ignore_late_ticks_and_drop_runners_that_an_image_omits(spark, inbox, folder):
@@ -139,6 +187,8 @@ def test_live_odds_ignore_late_ticks_and_drop_runners_that_an_image_omits(spark,
     both = {"1.1": [runner(1, back=(2, 5)), runner(2, back=(3, 5))]}
     assert odds_after(image("a", 10, both)) == [("1", 2.0), ("2", 3.0)]
     assert odds_after(image("b", 30, {"1.1": [runner(1, back=(4, 5))]})) == [("1", 4.0)]
+    job.compact()
+    assert rows_of(job.updates.read().select("id")) == [("1",)]
     assert odds_after(change("c", 20, both)) == [("1", 4.0)]
 
 
@@ -148,6 +198,16 @@ def test_live_odds_fall_back_when_a_later_copy_of_a_tick_has_no_odds(spark, inbo
     assert inbox.send(job, *priced).first().batb_odds == 3
     cut_short = change("c", 3, {"1.1": [{"id": 1, "batb": [[1]]}]})
     assert inbox.send(job, cut_short).first().batb_odds == 2
+    assert live.LiveOdds(spark, folder, archive=samples.fail).result().first().batb_odds == 2
+
+
+def test_the_stored_price_outlasts_an_entry_without_odds(spark, inbox, folder):
+    job = live.LiveOdds(spark, folder, archive=samples.fail)
+    inbox.send(job, change("a", 1, {"1.1": [runner(1, back=(2.5, 9))]}))
+    current = inbox.send(job, change("b", 2, {"1.1": [{"id": 1, "batb": [[0]]}]}))
+    assert rows_of(current) == [("1.1", "1", 2.5, 9.0, None, None, T0 + 2)]
+    job.compact()
+    assert rows_of(job.updates.read().select("back.entry", "batch_id")) == [([0, 2.5, 9], 1)]
 
 
 def test_a_late_line_joins_two_sessions(spark, inbox, folder):
@@ -166,17 +226,6 @@ def test_alerts_compare_with_the_last_accepted_quote_of_an_earlier_run(spark, in
     assert rows_of(alerts) == [("1.1", "1", T0 + 30, 5, 2.4, 3.0, 0.25)]
 
 
-def test_a_rolling_table_folds_its_pieces_without_changing_the_total(spark, folder):
-    def fold(rows):
-        return rows.agg(F.sum("id").alias("id"))
-
-    rolling = RollingTable(Table(spark, folder, "id bigint"), fold, max_pieces=2)
-    for batch in (0, 1, 2, 2, 3, 4):
-        rolling.add(spark.range(batch + 1, batch + 2), batch)
-        assert rolling.partials.pieces <= 2
-    assert rows_of(rolling.read()) == [(15,)]
-
-
 def test_raw_capture_files_are_numbered_in_order_and_imported_once(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
     raw, bodies = tmp_path / "raw", [change(str(n), n, {}) for n in range(300)]
@@ -191,7 +240,9 @@ def test_raw_capture_files_are_numbered_in_order_and_imported_once(spark, tmp_pa
     capture("notes.txt", ["not a capture"], 2000)
     import_captures(spark, str(raw), str(tmp_path / "job"))
     capture("c.json", bodies[250:], 3000)
-    lines = import_captures(spark, str(raw), str(tmp_path / "job"))
+    imported = import_captures(spark, str(raw), str(tmp_path / "job"))
+    lines = imported.result()
+    assert imported.as_feed_lines(after=0).count() == 50
 
     assert [row.body for row in lines.orderBy("line_id").collect()] == bodies
     assert lines.select("capture_id").distinct().count() == 3
