@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.feed.ticks import to_ticks
-from oddsmill.operators.joins import even_join, first_unseen, lookup, measure, overlapping
+from oddsmill.operators.joins import Measured, even_join, first_unseen, lookup, measure
 from oddsmill.session import concurrently, materialize
-from oddsmill.sources.partitioned import AppendTable, partitions_of
+from oddsmill.sources.partitioned import AppendTable, Extent
 
 # A JSON string, which is kept, or the sign of a negative zero, which is dropped.
 _STRING_OR_SIGN_OF_ZERO = r'("(?:[^"\\]++|\\.)*+")|-(?=0\.0[,\]])'
@@ -23,9 +23,7 @@ def _digests(messages: DataFrame) -> DataFrame:
     return spelt.select("line_id", "capture_id", "pt", F.unhex(digest).alias("content"))
 
 
-def log_messages(
-    messages: DataFrame, images: AppendTable, changes: AppendTable, batch: int = 0
-) -> None:
+def log_messages(messages: DataFrame, images: AppendTable, changes: AppendTable) -> None:
     """Append each new capture's top message to ``images`` and other new content to ``changes``.
 
     The top message stands for the capture even if its real image was lost. Messages are compared
@@ -33,23 +31,24 @@ def log_messages(
     again, and neither is anything when the call is repeated. All choices are made on ids and
     digests, against only the days and captures that the batch touches.
     """
-    spark, digests = messages.sparkSession, materialize(_digests(messages))
-    days, blocks = partitions_of(digests, images.partitions["day"], images.partitions["captures"])
-    tops = digests.groupBy("capture_id").agg(F.expr("min(struct(line_id, content)) AS top"))
+    digests = materialize(_digests(messages))
+    extent = Extent(digests, "pt", images.partitions["day"], images.partitions["captures"])
+    days, blocks = extent.partitions
+    logged = extent.narrow(images.read(day=days).unionByName(changes.read(day=days)))
+
+    tops = digests.groupBy("capture_id").agg(F.min("line_id").alias("line_id"))
     tops = even_join(tops, images.read(captures=blocks), ["capture_id"], "left_anti")
-    tops = measure(tops.select("top.*"))
+    tops = measure(tops.select("line_id"))
 
-    taken = tops.rows.select("content")
-    logged = images.read(day=days).unionByName(changes.read(day=days))
-    if logged.inputFiles():
-        taken = taken.union(_digests(overlapping(logged, digests, "pt")).select("content"))
-    firsts = first_unseen(digests, taken, ["content"], "line_id")
+    def chosen(rows: DataFrame, lines: DataFrame | Measured) -> DataFrame:
+        return lookup(rows, lines, ["line_id"], "left_semi")
 
-    messages = messages.withColumn("batch", F.lit(batch))
+    taken = chosen(digests, tops).unionByName(_digests(logged))
+    firsts = first_unseen(digests, taken, ["content"], "line_id")
     concurrently(
-        spark,
-        lambda: images.append(lookup(messages, tops, ["line_id"], "left_semi"), gather=True),
-        lambda: changes.append(lookup(messages, firsts, ["line_id"], "left_semi"), gather=True),
+        messages.sparkSession,
+        lambda: images.append(chosen(messages, tops), gather=True),
+        lambda: changes.append(chosen(messages, firsts), gather=True),
     )
 
 

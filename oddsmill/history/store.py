@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import SECOND_MS, wall_clock
-from oddsmill.operators.joins import lookup, measure, missing_from, overlapping
+from oddsmill.operators.joins import lookup, measure, missing_from
 from oddsmill.schemas import TICK_KEY
-from oddsmill.sources.partitioned import UNDATED, DailyTable, partitions_of
+from oddsmill.sources.partitioned import UNDATED, DailyTable, Extent, partitions_of
 
 VOLUME_KEY = ("mkt_id", "total_matched", "change_time")
 BACKFILLED_COLUMNS = ("competition_name", "eventtype_name", "runner_name", "opendate")
@@ -45,14 +45,13 @@ def merge_unseen(history: DailyTable, batch: DataFrame) -> DataFrame:
     """Append the wide rows whose tick is not stored yet, and return them read back.
 
     A tick keeps the values of its first load, so retries and changed volumes add nothing. Only the
-    batch's days are read, and of those only the keys at its instants are shuffled. The batch is
+    batch's days are read, and of those only the keys near its times are shuffled. The batch is
     read several times, so materialize one that is costly to compute.
     """
-    days = _days(history, batch)
-    stored = history.read(day=days)
-    if stored.inputFiles():
-        batch = missing_from(batch, overlapping(stored, batch, "timestamp"), TICK_KEY)
-    return _add(history, batch, days)
+    extent = Extent(batch, "timestamp", history.partitions["day"])
+    days = extent.partitions[0]
+    stored = extent.narrow(history.read(day=days))
+    return _add(history, missing_from(batch, stored, TICK_KEY), days)
 
 
 def append_by_volume(history: DailyTable, batch: DataFrame) -> DataFrame:

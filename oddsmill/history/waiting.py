@@ -12,7 +12,7 @@ from oddsmill.history.store import merge_unseen
 from oddsmill.history.wide import left_waiting, runner_index, wide_rows
 from oddsmill.operators.joins import lookup, matching, skew_join
 from oddsmill.schemas import RUNNER_KEY
-from oddsmill.session import concurrently, materialize
+from oddsmill.session import materialize
 from oddsmill.sources.partitioned import AppendTable, DailyTable, day_of, partitions_of
 from oddsmill.sources.tables import NO_MARK, Table
 
@@ -45,33 +45,32 @@ class WaitingTicks:
 
     def load_or_hold(
         self,
-        changes: DataFrame,
-        to_ticks: Callable[[DataFrame], DataFrame],
+        ticks: DataFrame,
+        fold: Callable[[DataFrame], DataFrame],
         runners: DataFrame,
         history: DailyTable,
         mark: int,
     ) -> None:
         """Merge the new and held ticks of known ``runners`` into ``history`` and hold the rest.
 
-        ``to_ticks`` folds runner changes into ticks with a ``line_id``. The list of awaited runners
-        and its mark change last, so after a stop the same ticks are offered again and the merge
-        skips those that got through. With nothing new or due, nothing is written.
+        ``ticks`` are a materialized result of ``fold``, which makes one row of a tick's copies.
+        The list of awaited runners and its mark count last, so after a stop the same ticks are
+        offered again and the merge skips those that got through. With nothing new or due, nothing
+        is written.
         """
         last_mark, awaited, known = self.mark, self.awaited.read(), runner_index(runners)
-        changes = changes.select("line_id", *schemas.TICK_KEY, "back", "lay")
         due = lookup(awaited, known, RUNNER_KEY, "left_semi")
         if days := last_mark != NO_MARK and partitions_of(due, "day")[0]:
-            changes = changes.unionByName(matching(self.held.read(day=days), due, RUNNER_KEY))
+            released = matching(self.held.read(day=days), due, RUNNER_KEY)
+            ticks = materialize(fold(ticks.unionByName(released)))
         elif mark <= last_mark:
             return
 
-        offered = materialize(to_ticks(changes))
-        unmatched = left_waiting(offered, known)
-        concurrently(
-            self.spark,
-            lambda: merge_unseen(history, wide_rows(best_prices(offered), known)),
-            lambda: self.held.append(unmatched, gather=True),
-        )
+        unmatched = left_waiting(ticks, known)
         newly = unmatched.selectExpr(*RUNNER_KEY, f"{_DAY} AS day")
         still = lookup(awaited, known, RUNNER_KEY, "left_anti")
-        self.awaited.replace(still.unionByName(newly).distinct(), mark)
+        writes = [
+            lambda: merge_unseen(history, wide_rows(best_prices(ticks), known)),
+            lambda: self.held.append(unmatched, gather=True),
+        ]
+        self.awaited.replace(still.unionByName(newly).distinct(), mark, alongside=writes)

@@ -116,15 +116,3 @@ def even_join(
     It costs no shuffle for a side that was just aggregated or windowed by the same keys.
     """
     return left.join(right.hint("merge"), list(keys), how)
-
-
-def overlapping(stored: DataFrame, batch: DataFrame, name: str) -> DataFrame:
-    """The ``stored`` rows whose value in a column also occurs in a batch, null included.
-
-    The batch's least and greatest value go to the scan as well, which skips the files outside them.
-    """
-    values, value = measure(batch.select(name).distinct()), F.col(name)
-    bounds = F.min(value), F.max(value), F.count_if(value.isNull())
-    low, high, nulls = values.rows.agg(*bounds).first()
-    inside = value.between(low, high) | value.isNull() if nulls else value.between(low, high)
-    return lookup(stored.where(inside), values, [name], "left_semi")

@@ -19,11 +19,11 @@ from oddsmill.catalogue.entries import lookup_requests, lookup_slots, newest_ent
 from oddsmill.catalogue.runners import match_odds_runners
 from oddsmill.feed.logs import log_messages
 from oddsmill.feed.messages import parse_messages, runner_changes
-from oddsmill.feed.ticks import markets_with_ticks, merge_changes
+from oddsmill.feed.ticks import merge_changes
 from oddsmill.functions.times import SECOND_MS, utc_millis
 from oddsmill.history.store import import_history
 from oddsmill.operators.joins import even_join, skew_join
-from oddsmill.session import concurrently
+from oddsmill.session import concurrently, materialize
 from oddsmill.sources.tables import NO_MARK
 from oddsmill.sources.warehouse import Warehouse
 
@@ -50,16 +50,16 @@ class OddsLoad:
     catalogue_replies: DataFrame
     as_of: int
     earlier_history: DataFrame | None = None
+    _ticks: dict[tuple[int, int], DataFrame] = dataclasses.field(default_factory=dict, init=False)
 
     @property
     def stages(self) -> list[Callable[[], None]]:
         """The stages in the order in which they run."""
         return [
             self.land_captures,
-            self.take_in_documents,
-            self.list_markets,
-            self.update_runners,
-            self.extend_history,
+            self.update_markets,
+            self.rebuild_runners,
+            self.store_results,
         ]
 
     def run(self) -> None:
@@ -79,45 +79,59 @@ class OddsLoad:
             lambda: self.warehouse.landed_catalogue.land(self.catalogue_replies),
         )
 
-    def take_in_documents(self) -> None:
-        """Append new messages to the logs, and fold new replies into each market's newest entry."""
-        steps = self._log_messages, self._update_entries, self._start_history
+    def update_markets(self) -> None:
+        """Bring the list of markets seen and every market's newest entry up to date."""
+        steps = self._list_markets, self._update_entries, self._start_history
         concurrently(self.warehouse.spark, *steps)
 
-    def list_markets(self) -> None:
-        """Replace the list of markets that have ever had a tick, if there is a new one."""
-        seen, listed = self.warehouse.markets_seen, self.warehouse.progress("listed_markets")
-        done, batch = listed.latest()[1], self._last_log_batch
-        if batch <= done:
-            return
-        known, markets = seen.read(), markets_with_ticks(self._logged_after(done))
-        new = skew_join(markets, known, ["market_id"], "left_anti")
-        if seen.mark == NO_MARK or not new.isEmpty():
-            seen.replace(known.unionByName(new), batch)
-        listed.note(batch)
-
-    def update_runners(self) -> None:
-        """Replace the runner table, and the requests that keep the catalogue's replies coming."""
-        concurrently(self.warehouse.spark, self._rebuild_runners, self._request_lookups)
-
-    def extend_history(self) -> None:
+    def rebuild_runners(self) -> None:
+        """Replace the runner table with the runners of the match-odds markets seen."""
+        store = self.warehouse
+        seen, newest = store.markets_seen, store.newest_entries
+        # Both marks only rise, so their sum moves exactly when one of them does.
+        if (mark := seen.mark + newest.mark + 1) > store.market_runners.mark:
+            wanted = even_join(newest.read(), seen.read(), ["market_id"], "left_semi")
+            store.market_runners.replace(match_odds_runners(wanted, self.as_of), mark)
+
+    def store_results(self) -> None:
+        """Append to the history and the message logs, and request lookups of the markets seen."""
+        steps = self._extend_history, self._log_messages, self._request_lookups
+        concurrently(self.warehouse.spark, *steps)
+
+    def _extend_history(self) -> None:
         """Load new and waiting ticks whose runner is known; the others go on waiting."""
         store = self.warehouse
         store.waiting_ticks.load_or_hold(
-            runner_changes(self._logged_after(store.waiting_ticks.mark)),
-            lambda changes: merge_changes(changes, "line_id"),
+            self._ticks_after(store.waiting_ticks.mark),
+            _fold,
             store.market_runners.read().withColumn("as_of", F.lit(self.as_of).cast("bigint")),
             store.history,
-            self._last_log_batch,
+            store.landed_feed.mark,
         )
 
     def _log_messages(self) -> None:
-        store, batches = self.warehouse, self.warehouse.progress("logged_messages")
-        logged, landed = batches.latest()[1], store.landed_feed.mark
+        store, progress = self.warehouse, self.warehouse.progress("logged_messages")
+        logged, landed = progress.latest()[1], store.landed_feed.mark
         if landed > logged:
             messages = parse_messages(store.landed_feed.read(after=logged))
-            with batches.next(landed) as batch:
-                log_messages(messages, store.image_log, store.change_log, batch)
+            log_messages(messages, store.image_log, store.change_log)
+            progress.note(landed)
+
+    def _list_markets(self) -> None:
+        store, progress = self.warehouse, self.warehouse.progress("listed_markets")
+        seen, listed, landed = store.markets_seen, progress.latest()[1], store.landed_feed.mark
+        if landed > listed:
+            known, markets = seen.read(), self._ticks_after(listed).select("market_id").distinct()
+            new = skew_join(markets, known, ["market_id"], "left_anti")
+            if seen.mark == NO_MARK or not new.isEmpty():
+                seen.replace(known.unionByName(new), landed)
+            progress.note(landed)
+
+    def _request_lookups(self) -> None:
+        """Known markets are asked for again, because their volumes and start times change."""
+        seen, requests = self.warehouse.markets_seen, self.warehouse.lookup_requests
+        if seen.mark > requests.mark:
+            requests.replace(lookup_requests(lookup_slots(seen.read())), seen.mark)
 
     def _update_entries(self) -> None:
         landed, newest = self.warehouse.landed_catalogue, self.warehouse.newest_entries
@@ -129,27 +143,18 @@ class OddsLoad:
         if self.earlier_history is not None and not self.warehouse.history.days():
             import_history(self.warehouse.history, self.earlier_history)
 
-    def _request_lookups(self) -> None:
-        """Known markets are asked for too, because their volumes and start times change."""
-        seen, requests = self.warehouse.markets_seen, self.warehouse.lookup_requests
-        if seen.mark > requests.mark:
-            requests.replace(lookup_requests(lookup_slots(seen.read())), seen.mark)
+    def _ticks_after(self, mark: int) -> DataFrame:
+        """The ticks of the batches landed after a mark, computed once for the stages that ask."""
+        landed = self.warehouse.landed_feed
+        batches = mark, landed.mark
+        if batches not in self._ticks:
+            changes = runner_changes(parse_messages(landed.read(after=mark)))
+            self._ticks[batches] = materialize(_fold(changes))
+        return self._ticks[batches]
 
-    def _rebuild_runners(self) -> None:
-        store = self.warehouse
-        seen, newest = store.markets_seen, store.newest_entries
-        # Both marks only rise, so their sum moves exactly when one of them does.
-        if (mark := seen.mark + newest.mark + 1) > store.market_runners.mark:
-            wanted = even_join(newest.read(), seen.read(), ["market_id"], "left_semi")
-            store.market_runners.replace(match_odds_runners(wanted, self.as_of), mark)
-
-    @property
-    def _last_log_batch(self) -> int:
-        return self.warehouse.progress("logged_messages").latest()[0]
 
-    def _logged_after(self, batch: int) -> DataFrame:
-        """Batches that stopped count too: their retry skipped what they had logged."""
-        return self.warehouse.logged_messages(batch=range(batch + 1, self._last_log_batch + 1))
+def _fold(changes: DataFrame) -> DataFrame:
+    return merge_changes(changes, "line_id")
 
 
 class ImportedLines(Protocol):

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DAY_MS, HOUR_MS, LOCAL_OFFSET_HOURS
+from oddsmill.operators.joins import Measured, lookup
 from oddsmill.sources import files
 from oddsmill.sources.tables import conform, read_folders
 
@@ -24,6 +25,7 @@ UNDATED = "undated"
 
 _CENTURY_MS = (946_684_800_000, 4_102_444_799_999)
 _ID_BLOCKS = 1024
+_BYTES_PER_VALUE = 48
 _FIRST_VERSION = "000000"
 
 
@@ -44,6 +46,29 @@ def partitions_of(rows: DataFrame, *partitions: str) -> list[list]:
     return list(rows.selectExpr(*(f"collect_set({own})" for own in partitions)).first())
 
 
+class Extent:
+    """Where a batch lies in one whole-number column, and its ``partitions``, from a single pass."""
+
+    def __init__(self, batch: DataFrame, name: str, *partitions: str) -> None:
+        self._values = batch.select(name)
+        figures = f"min({name})", f"max({name})", f"count_if({name} IS NULL)", "count(*)"
+        found = batch.selectExpr(*figures, *(f"collect_set({own})" for own in partitions)).first()
+        self._low, self._high, self._nulls, self._rows, *self.partitions = found
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """Drop ``stored`` rows that a join with the batch on that column could not match.
+
+        The bounds reach the scan, which skips the files outside them. A batch whose values were
+        counted and found few also filters by them, so one late row does not bring in hours more.
+        """
+        name = self._values.columns[0]
+        value = F.col(name)
+        inside = value.between(self._low, self._high)
+        stored = stored.where(inside | value.isNull() if self._nulls else inside)
+        values = Measured(self._values, self._rows * _BYTES_PER_VALUE)
+        return lookup(stored, values, [name], "left_semi") if values.is_small else stored
+
+
 @dataclasses.dataclass(frozen=True)
 class AppendTable:
     """Rows of a declared ``schema``, in folders named by the SQL expressions of ``partitions``."""
@@ -61,12 +86,12 @@ class AppendTable:
         """
         return read_folders(self.spark, self._folders(chosen), self.schema, basePath=self.path)
 
-    def near(self, batch: DataFrame) -> DataFrame:
-        """The rows that lie in the same outermost partitions as those of a batch would."""
+    def near(self, batch: DataFrame, column: str) -> DataFrame:
+        """The rows that may share a value with a batch in the ``column`` that decides the day."""
         if not files.exists(self.spark, self.path):
             return self.read()
-        name, expression = next(iter(self.partitions.items()))
-        return self.read(**{name: partitions_of(batch, expression)[0]})
+        extent = Extent(batch, column, self.partitions["day"])
+        return extent.narrow(self.read(day=extent.partitions[0]))
 
     def append(self, rows: DataFrame, gather: bool = False) -> None:
         """Add rows, matching columns by name. To ``gather`` them first gives fewer files."""

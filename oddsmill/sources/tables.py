@@ -10,11 +10,12 @@ from __future__ import annotations
 import bisect
 import contextlib
 import dataclasses
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from oddsmill.session import concurrently
 from oddsmill.sources import files
 
 NO_MARK = -1
@@ -120,11 +121,16 @@ class Table:
         """The current content. Later writes do not change the returned frame."""
         return self._read(self._attempts.latest()[0])
 
-    def replace(self, rows: DataFrame, mark: int = NO_MARK) -> DataFrame:
-        """Make ``rows`` the whole content and return it read back. They may read this table."""
-        rows = conform(rows, self.schema)
+    def replace(
+        self, rows: DataFrame, mark: int = NO_MARK, alongside: Sequence[Callable[[], object]] = ()
+    ) -> DataFrame:
+        """Make ``rows`` the whole content and return it read back. They may read this table.
+
+        Other writes can run ``alongside``; the replacement counts only once they are done too.
+        """
+        writer = conform(rows, self.schema).write.format(self.file_format)
         with self._attempts.next(mark) as version:
-            rows.write.save(self._folder(version), self.file_format)
+            concurrently(self.spark, lambda: writer.save(self._folder(version)), *alongside)
         return self._read(version)
 
     def extended(self, columns: str) -> Table:

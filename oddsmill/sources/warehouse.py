@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +15,8 @@ from oddsmill.sources.landing import CATALOGUE, FEED, Landing
 from oddsmill.sources.partitioned import AppendTable, DailyTable, block_of, day_of
 from oddsmill.sources.tables import Attempts, Table
 
-_IMAGE_LAYOUT = {"day": day_of("pt"), "captures": block_of("capture_id", 10**4), "batch": "batch"}
-_CHANGE_LAYOUT = {"day": day_of("pt"), "batch": "batch"}
+_IMAGE_LAYOUT = {"day": day_of("pt"), "captures": block_of("capture_id", 10**4)}
+_CHANGE_LAYOUT = {"day": day_of("pt")}
 _SORTED_TICKS = f"position bigint, {schemas.TICKS}"
 _UNMATCHED_TICKS = f"{schemas.TICK_ENTRIES}, reason string"
 _FAILED_REPLIES = """
@@ -81,9 +81,9 @@ class Warehouse:
         """How far a step has come whose output has no mark of its own."""
         return Attempts(self.spark, f"{self.root}/progress/{step}")
 
-    def logged_messages(self, **chosen: Iterable) -> DataFrame:
-        """The messages of both logs: all, or those of a chosen ``day`` or ``batch``."""
-        return self.image_log.read(**chosen).unionByName(self.change_log.read(**chosen))
+    def logged_messages(self) -> DataFrame:
+        """The messages of both logs."""
+        return self.image_log.read().unionByName(self.change_log.read())
 
     def publish_views(self) -> None:
         """Make the current content of every table a temporary view, and the logs' ticks too."""

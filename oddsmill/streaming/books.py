@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from oddsmill.feed.messages import market_updates
 from oddsmill.functions.times import SECOND_MS
-from oddsmill.operators.joins import overlapping, skew_join
+from oddsmill.operators.joins import skew_join
 from oddsmill.session import concurrently, materialize
 from oddsmill.sources.partitioned import AppendTable
 from oddsmill.sources.replies import market_items
@@ -64,8 +64,8 @@ class BookActivity(StreamingJob):
         new_seconds = totals.where("response_id IS NULL").drop("response_id", "book_pos")
 
         def stored_near(table: AppendTable, others: DataFrame) -> DataFrame:
-            earlier = table.near(others).where(F.col("batch_id") < batch_id)
-            return overlapping(earlier, others, "fetched_at").distinct().drop("batch_id")
+            earlier = table.near(others, "fetched_at").where(F.col("batch_id") < batch_id)
+            return earlier.distinct().drop("batch_id")
 
         def append(table: AppendTable, rows: DataFrame) -> None:
             table.append(rows.withColumn("batch_id", F.lit(batch_id)), gather=True)

@@ -11,7 +11,7 @@ from oddsmill import schemas
 from oddsmill.feed.messages import parse_lines, parse_messages, runner_changes
 from oddsmill.feed.ticks import best_prices
 from oddsmill.history.waiting import WaitingTicks
-from oddsmill.operators.joins import first_unseen, lookup, overlapping
+from oddsmill.operators.joins import first_unseen, lookup
 from oddsmill.session import materialize
 from oddsmill.sources.partitioned import DailyTable
 from oddsmill.sources.warehouse import history_table
@@ -82,7 +82,7 @@ class DistinctMessages(BatchwiseJob):
         own_line = F.expr("if(token IS NULL OR pt IS NULL, line_id, NULL) AS own_line")
         rows = _log_rows(lines)
         identities = materialize(rows.select("line_id", "pt", "token", own_line))
-        seen = overlapping(self.log.near(identities), identities, "pt").select("*", own_line)
+        seen = self.log.near(identities, "pt").select("*", own_line)
         firsts = first_unseen(identities, seen, ["pt", "token", "own_line"], "line_id")
         self.log.append(lookup(rows, firsts, ["line_id"], "left_semi"), gather=True)
 
@@ -118,8 +118,8 @@ class WideStream(BatchwiseJob):
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Store one batch, together with the waiting ticks that can now be matched."""
-        changes, runners = runner_changes(parse_messages(lines)), self.runners()
-        self.waiting.load_or_hold(changes, _from_first_lines, runners, self.history, batch_id)
+        ticks = materialize(_from_first_lines(runner_changes(parse_messages(lines))))
+        self.waiting.load_or_hold(ticks, _from_first_lines, self.runners(), self.history, batch_id)
 
     def result(self) -> DataFrame:
         return self.history.read().drop("change_date")

@@ -139,5 +139,5 @@ class PriceAlerts(StreamingJob):
             .selectExpr("*", "previous.odds AS previous_odds", "odds / previous.odds - 1 AS move")
             .where(F.abs("move") > self.threshold + TOLERANCE)
         )
-        unraised = missing_from(alerts, self.alerts.near(alerts), ["pt", *RUNNER_KEY])
+        unraised = missing_from(alerts, self.alerts.near(alerts, "pt"), ["pt", *RUNNER_KEY])
         self.alerts.append(unraised, gather=True)

@@ -69,11 +69,11 @@ def test_stopping_in_every_stage_in_turn_still_loads_everything_once(warehouse,
 
 
 def test_a_failed_stage_is_named_and_stops_the_run(warehouse, monkeypatch):
-    monkeypatch.setattr("oddsmill.plans.load.log_messages", samples.fail)
+    monkeypatch.setattr("oddsmill.plans.load.newest_entries", samples.fail)
     with pytest.raises(StageFailed) as failure:
         load(warehouse).run()
-    assert failure.value.stage == "take_in_documents"
-    assert warehouse.markets_seen.mark == NO_MARK
+    assert failure.value.stage == "update_markets"
+    assert warehouse.market_runners.mark == NO_MARK
 
 
 def test_a_load_requests_lookups_and_publishes_its_ticks(spark, warehouse):

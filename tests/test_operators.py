@@ -81,17 +81,6 @@ def test_only_hot_keys_are_copied_for_salting(spark, configure, monkeypatch):
     assert joins.skew_join(rows, table, ["key"], "inner").count() < 2 * table.count()
 
 
-def test_overlapping_keeps_just_the_values_of_the_batch(spark):
-    stored = frame(spark, [(None,), *((n,) for n in range(1000))], "n bigint")
-
-    def kept(values: list) -> set:
-        batch = frame(spark, [(value,) for value in values], "n bigint")
-        return {row.n for row in joins.overlapping(stored, batch, "n").collect()}
-
-    for values in ([0, 501, 503, None], [], [None], list(range(0, 1000, 10))):
-        assert kept(values) == set(values)
-
-
 @pytest.mark.parametrize("window_frame", [scans.so_far, scans.before])
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_equals_a_window_over_the_whole_series(spark, keys, window_frame):

@@ -10,8 +10,9 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from oddsmill import schemas, session
 from oddsmill.functions.times import DAY_MS
+from oddsmill.settings import BROADCAST_LIMIT
 from oddsmill.sources.landing import CATALOGUE, FEED, Landing
-from oddsmill.sources.partitioned import UNDATED, AppendTable, DailyTable, day_of
+from oddsmill.sources.partitioned import UNDATED, AppendTable, DailyTable, Extent, day_of
 from oddsmill.sources.replies import record_failures
 from oddsmill.sources.tables import NO_MARK, Attempts, Table
 from oddsmill.sources.uploads import UploadedLines
@@ -86,6 +87,19 @@ def test_an_append_does_not_publish_what_a_killed_one_left(spark, tmp_path):
     assert rows_of(log.read()) == [("once", 1)]
 
 
+def test_an_extent_keeps_just_the_values_of_a_small_batch(spark, configure):
+    stored = frame(spark, [(None,), *((n,) for n in range(1000))], "n bigint")
+
+    def kept(values: list) -> set:
+        batch = frame(spark, [(value,) for value in values], "n bigint")
+        return {row.n for row in Extent(batch, "n").narrow(stored).collect()}
+
+    for values in ([0, 501, 503, None], [], [None], list(range(0, 1000, 10))):
+        assert kept(values) == set(values)
+    configure({BROADCAST_LIMIT.key: 0})
+    assert kept([501, 503, None]) == {501, 502, 503, None}
+
+
 def test_the_current_version_is_found_without_listing_earlier_ones(spark, table, monkeypatch):
     for number in range(3000):
         Path(table.path, "_attempts", str(number), f"mark={number}").mkdir(parents=True)
