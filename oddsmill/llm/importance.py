@@ -62,7 +62,7 @@ def fit_log_ratios(texts: DataFrame) -> np.ndarray:
     They are whole multiples of a small unit, so that sums do not depend on how rows are batched.
     """
     counts = (
-        texts.select("text", "is_target")
+        texts.selectExpr("string(text)", "is_target")
         .mapInArrow(_count_ngrams, "bucket long, raw long, target long")
         .groupBy("bucket")
         .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))

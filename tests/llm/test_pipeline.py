@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from oddsmill.session import write_out
-from tests.llm.texts import prose, table, with_clashing_columns
+from tests.llm.texts import by_id, prose, table, with_clashing_columns
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
@@ -57,6 +57,28 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     assert sum(len(row.text.split()) for row in mix) == pytest.approx(1.5 * words, rel=0.002)
 
 
+@pytest.mark.parametrize(
+    ("name", "staying"),
+    [
+        ("quality_classifier", [3, 3, 4, None]),
+        ("line_dedup", [1, 2, 3, 3, 4, None]),
+        ("near_dedup", [1, 2, 3, None]),
+        ("decontamination", [1, 2, 3, 3, 4, None]),
+        ("source_mix", [3, 3, 4, 4, None]),
+    ],
+)
+def test_each_stage_on_odd_rows(spark, tmp_path, name, staying):
+    rows = [(1, None, None, None, None), (2, "", "en", "a", 0)]
+    rows += [(number, "tie", None, "a", None) for number in (3, 3, 4)]
+    rows.append((None, prose("long", 100_000), "en", None, 1))
+    docs = with_clashing_columns(table(spark, rows, DOCS))
+    folder = write_corpus(spark, tmp_path, docs, [(3, None, None)], [(None, None), (1, "")])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    ids = [row.doc_id for row in by_id(result)]
+    assert ids[: ids.index(None) + 1] == staying
+    assert result.columns[: len(docs.columns)] == docs.columns
+
+
 def test_empty_tables(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, table(spark, [], DOCS), [], [])
     assert corpus_pipeline.run(spark, folder).collect() == []
