@@ -101,7 +101,10 @@ def smooth(points: DataFrame, half_life_ms: int = 30 * SECOND_MS) -> DataFrame:
     def move(new_price: Column, old_price: Column, old_time: Column) -> Column:
         return F.zeroifnull((new_price - old_price) * fade(segment + segment_ms - old_time))
 
-    moves = points.withColumn("segment", floor_to(timestamp, segment_ms)).withColumn(
+    # Saying here what the join below implies lets both its sides share one scan and shuffle.
+    placed = points.withColumn("segment", floor_to(timestamp, segment_ms))
+    placed = placed.where(" AND ".join(f"{name} IS NOT NULL" for name in _SEGMENT_KEY))
+    moves = placed.withColumn(
         "move", move(price, F.lag(price).over(within), F.lag(timestamp).over(within))
     )
     # A segment inherits the move into its first point and the net moves of earlier segments.
