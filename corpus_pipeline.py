@@ -36,7 +36,8 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that importance resampling towards the good ``labels`` draws.
 
-    Texts without words go, null ones too. Repeated rows stay or go together.
+    Junk and toxic texts go, and so do those without words, null ones too. Repeated rows stay or go
+    together.
     """
     selection = resample(docs, Corpus(spark, sf_dir).labels())
     kept = selection.apply(pack(docs, "doc_id", "text")).where("kept")

@@ -4,6 +4,9 @@ Two bag-of-n-grams models over hashed words and word pairs describe the target t
 corpus. Their ratio weighs each document, and the ``k`` greatest log weights after adding Gumbel
 noise are a sample without replacement in proportion to the weights. See Xie et al., "Data Selection
 for Language Models via Importance Resampling" (2023).
+
+Toxic text is ordinary but for a few words, which that ratio averages away. So the target leaves out
+the texts that a model of the toxic examples explains far better than one of the clean examples.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import dataclasses
 import functools
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.llm.frames import SLICE_BYTES, annotate, bounded_sample
-from oddsmill.llm.words import Words, extend_hashes, group_sums, slices_by_size, split_words
+from oddsmill.llm.words import (
+    NOT_PUNCTUATION,
+    Words,
+    extend_hashes,
+    group_sums,
+    slices_by_size,
+    split_words,
+)
 from oddsmill.operators.ordering import number_rows
 from oddsmill.session import write_out
 
@@ -30,64 +41,154 @@ PRIOR_COUNT = 10
 STANDARD_NGRAMS = 1000
 """Every document is weighed as if it had this many n-grams, or length alone would decide."""
 
+MAX_TOXIC_PROBABILITY = 0.9
+"""A text that is more surely toxic than this lies outside the target and is never drawn."""
+
+# A word marks toxic text if so many toxic examples have it, at so many times the clean examples'
+# rate, and if its G statistic is significant at 0.1%.
+MARKER_EXAMPLES = 3
+MARKER_RATE = 10
+MARKER_SIGNIFICANCE = 10.83
+
 UNITS_PER_NAT = 2**20
+_BUCKETS = 1 << BUCKET_BITS
 _HELD_OUT_ONE_IN = 4
 
 
+class _Counts(NamedTuple):
+    """By bucket: raw and target n-grams, then the examples' words and the texts that have them."""
+
+    raw: np.ndarray
+    target: np.ndarray
+    clean_words: np.ndarray
+    clean_texts: np.ndarray
+    toxic_words: np.ndarray
+    toxic_texts: np.ndarray
+
+
+class Ratios(NamedTuple):
+    """By bucket, the logs of ``target`` over raw and of ``toxic`` over clean probability.
+
+    They are whole multiples of a small unit, so that sums do not depend on how rows are batched.
+    ``toxic_prior`` is the log odds that a text is toxic before any of it is read.
+    """
+
+    target: np.ndarray
+    toxic: np.ndarray
+    toxic_prior: float
+
+
+def _bucket_of(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
+
+
 def ngram_buckets(words: Words) -> np.ndarray:
     """Two rows: the bucket of each word, and of the word with the one before it."""
     hashes = words.hashes()
     previous = np.roll(hashes, 1)
     previous[words.bounds[:-1][words.counts > 0]] = 0
-    ngrams = np.stack([hashes, extend_hashes(previous, hashes)])
-    return (ngrams >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
+    return _bucket_of(np.stack([hashes, extend_hashes(previous, hashes)]))
+
+
+def _bare_words(texts: pa.Array) -> Words:
+    """Case and punctuation give junk away, but would only hide an insult."""
+    return split_words(texts, NOT_PUNCTUATION, lower=True)
+
+
+def _tally(buckets: np.ndarray) -> np.ndarray:
+    return np.bincount(buckets.ravel(), minlength=_BUCKETS)
+
+
+def _count_examples(texts: pa.Array, word_counts: np.ndarray, text_counts: np.ndarray) -> None:
+    if len(texts):
+        words = _bare_words(texts)
+        buckets = _bucket_of(words.hashes())
+        uses = np.sort(words.owners() * _BUCKETS + buckets)
+        word_counts += _tally(buckets)
+        text_counts += _tally(uses[np.diff(uses, prepend=-1) > 0] % _BUCKETS)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(2 << BUCKET_BITS, np.int64)
+    slots = np.zeros((len(_Counts._fields), _BUCKETS), np.int64)
+    counts = _Counts(*slots)
     for batch in batches:
         for rows in slices_by_size(batch["text"], 4 * SLICE_BYTES):
-            words = split_words(batch["text"][rows])
-            in_target = np.repeat(np.array(batch["is_target"][rows]), words.counts)
-            slots = 2 * ngram_buckets(words) + in_target
-            counts += np.bincount(slots.ravel(), minlength=len(counts))
-    raw, target = counts[::2] + counts[1::2], counts[1::2]
-    used = np.flatnonzero(raw)
-    yield pa.record_batch({"bucket": used, "raw": raw[used], "target": target[used]})
+            texts, is_target, is_clean, is_toxic = batch[rows].columns
+            words = split_words(texts)
+            buckets = ngram_buckets(words)
+            counts.raw[:] += _tally(buckets)
+            counts.target[:] += _tally(buckets[:, np.repeat(np.array(is_target), words.counts)])
+            _count_examples(texts.filter(is_clean), counts.clean_words, counts.clean_texts)
+            _count_examples(texts.filter(is_toxic), counts.toxic_words, counts.toxic_texts)
+    used = np.flatnonzero(slots)
+    yield pa.record_batch({"slot": used, "count": slots.take(used)})
 
 
-def fit_log_ratios(texts: DataFrame) -> np.ndarray:
-    """Each bucket's log of target over raw probability, from all rows of ``text``, ``is_target``.
+def _toxic_log_ratios(counts: _Counts, share: float) -> np.ndarray:
+    """The two models differ freely in marker words alone; all other words share one ratio.
 
-    They are whole multiples of a small unit, so that sums do not depend on how rows are batched.
+    Otherwise the chance differences between a few examples would add up over a long text.
     """
-    counts = (
-        texts.selectExpr("string(text)", "is_target")
-        .mapInArrow(_count_ngrams, "bucket long, raw long, target long")
-        .groupBy("bucket")
-        .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+    seen = np.stack([counts.clean_texts, counts.toxic_texts])
+    shares = np.array([[1 - share], [share]])
+    rates = seen / (shares * np.maximum(seen.sum(axis=0), 1))
+    significance = 2 * (seen * np.log(np.where(seen > 0, rates, 1))).sum(axis=0)
+    is_marker = (
+        (counts.toxic_texts >= MARKER_EXAMPLES)
+        & (rates[1] >= MARKER_RATE * rates[0])
+        & (significance >= MARKER_SIGNIFICANCE)
+    )
+    words = np.stack([counts.clean_words, counts.toxic_words])
+    pooled = np.where(is_marker, words, words[:, ~is_marker].sum(axis=1, keepdims=True))
+    clean, toxic = np.log((pooled + shares) / (words.sum(axis=1, keepdims=True) + shares))
+    return toxic - clean
+
+
+def fit_ratios(texts: DataFrame) -> Ratios:
+    """Count, in one pass, all rows of ``text``, ``is_target``, ``is_clean`` and ``is_toxic``."""
+    totals = (
+        texts.selectExpr("string(text)", "is_target", "is_clean", "is_toxic")
+        .mapInArrow(_count_ngrams, "slot long, count long")
+        .groupBy("slot")
+        .agg(F.sum("count").alias("count"))
         .toArrow()
     )
-    buckets, raw, target = (column.to_numpy() for column in counts.columns)
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    ratios = np.zeros(1 << BUCKET_BITS, np.int32)
-    ratios[buckets] = np.log((target + PRIOR_COUNT) / (expected + PRIOR_COUNT)) * UNITS_PER_NAT
-    return ratios
-
-
-def _weigh(log_ratios: np.ndarray, texts: pa.Array) -> dict[str, np.ndarray]:
-    words = split_words(texts)
-    totals = group_sums(log_ratios[ngram_buckets(words)].sum(axis=0, dtype=np.int64), words.bounds)
-    mean = totals / np.maximum(2 * words.counts, 1) / UNITS_PER_NAT
-    return {"log_weight": np.ma.array(mean * STANDARD_NGRAMS, mask=words.counts == 0)}
-
-
-def weigh(docs: DataFrame, log_ratios: np.ndarray, seed: int) -> DataFrame:
-    """Add ``log_weight`` and ``sampling_key``, which is that plus seeded Gumbel noise."""
+    slots = np.zeros((len(_Counts._fields), _BUCKETS), np.int64)
+    slots.put(totals["slot"].to_numpy(), totals["count"].to_numpy())
+    counts = _Counts(*slots)
+
+    expected = counts.raw * (counts.target.sum() / max(counts.raw.sum(), 1))
+    target = np.log((counts.target + PRIOR_COUNT) / (expected + PRIOR_COUNT))
+    toxic, prior = np.zeros(_BUCKETS), -math.inf
+    if counts.clean_texts.any() and counts.toxic_texts.any():
+        odds = counts.toxic_texts.sum() / counts.clean_texts.sum()
+        toxic, prior = _toxic_log_ratios(counts, odds / (1 + odds)), min(math.log(odds), 0.0)
+    return Ratios(*((nats * UNITS_PER_NAT).astype(np.int32) for nats in (target, toxic)), prior)
+
+
+def _weigh(ratios: Ratios, texts: pa.Array) -> dict[str, np.ndarray]:
+    words, bare = split_words(texts), _bare_words(texts)
+    by_word = ratios.target[ngram_buckets(words)].sum(axis=0, dtype=np.int64)
+    mean = group_sums(by_word, words.bounds) / np.maximum(2 * words.counts, 1) / UNITS_PER_NAT
+    by_bare_word = ratios.toxic[_bucket_of(bare.hashes())].astype(np.int64)
+    log_odds = ratios.toxic_prior + group_sums(by_bare_word, bare.bounds) / UNITS_PER_NAT
+    return {
+        "log_weight": np.ma.array(mean * STANDARD_NGRAMS, mask=words.counts == 0),
+        "toxic_probability": (1 + np.tanh(log_odds / 2)) / 2,
+    }
+
+
+def weigh(docs: DataFrame, ratios: Ratios, seed: int) -> DataFrame:
+    """Add ``log_weight``, ``toxic_probability`` and ``sampling_key``.
+
+    The key is the log weight plus seeded Gumbel noise, or null for a text that cannot be drawn.
+    """
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12)
     gumbel = -F.log(-F.log((bits + 0.5) / 2**52))
-    weighed = annotate(docs, functools.partial(_weigh, log_ratios), "log_weight double")
-    return weighed.withColumn("sampling_key", F.col("log_weight") + gumbel)
+    schema = "log_weight double, toxic_probability double"
+    weighed = annotate(docs, functools.partial(_weigh, ratios), schema)
+    in_target = F.col("toxic_probability") <= MAX_TOXIC_PROBABILITY
+    return weighed.withColumn("sampling_key", F.when(in_target, F.col("log_weight") + gumbel))
 
 
 def best_cut(good: np.ndarray, bad: np.ndarray) -> float:
@@ -111,18 +212,18 @@ def _kth_greatest_key(scores: DataFrame, k: int) -> float:
 class Selection:
     """A Gumbel top-k sample: the documents whose sampling key is at least ``least_key``."""
 
-    log_ratios: np.ndarray
+    ratios: Ratios
     seed: int
     least_key: float
     scores: DataFrame
 
     def verdicts(self) -> DataFrame:
-        """``doc_id``, ``log_weight``, ``sampling_key`` and ``kept``, without reading any text."""
+        """``doc_id``, the columns of :func:`weigh` and ``kept``, without reading any text."""
         return self._judged(self.scores)
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Add the same columns to documents. Weighing them again is cheaper than a shuffle."""
-        return self._judged(weigh(docs, self.log_ratios, self.seed))
+        return self._judged(weigh(docs, self.ratios, self.seed))
 
     def _judged(self, rows: DataFrame) -> DataFrame:
         kept = F.coalesce(F.col("sampling_key") >= self.least_key, F.lit(False))
@@ -141,32 +242,38 @@ def resample(
     The raw model counts every document, and the target model those among a seeded sample of at most
     ``max_labels`` labels. A quarter of that sample is held out to find the weight that best parts
     good from poor documents. By default ``k`` is the number of documents above it, so the sample is
-    as large as the good part of the corpus. Toxic words lower a weight but seldom decide it.
+    as large as the good part of the corpus. The same labels teach which words mark toxic text, and
+    a document that is very probably toxic is never drawn, whatever its weight and ``k``.
 
     A text without words, null included, has no weight and is never drawn. Long texts are weighed
     whole. Rows with the same ``doc_id`` and text draw the same noise, and rows that tie with the
     ``k``-th are all kept. A null quality is no label, a null ``toxic`` is 0, and of repeated labels
-    the worst counts. Without both good and poor labels every text with words is kept by default.
-    No rows give no rows, and the results replace input columns of the same names.
+    the worst counts. Without both good and poor labels no text is rejected for its weight by
+    default, and without both clean and toxic ones none is toxic. No rows give no rows, and the
+    results replace input columns of the same names.
     """
     judged = (
         labels.dropna(subset=["doc_id", "quality"])
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.zeroifnull(F.max("toxic")).alias("toxic"))
-        .where("quality = 0 OR toxic = 0")
     )
     held_out = (F.pmod(F.hash("draw"), F.lit(_HELD_OUT_ONE_IN)) == 0).alias("held_out")
     examples = bounded_sample(judged, max_labels, seed)
-    examples = write_out(examples.select("doc_id", "quality", held_out))
-    is_target = F.expr("coalesce(quality > 0 AND NOT held_out, false)")
+    examples = write_out(examples.select("doc_id", "quality", "toxic", held_out))
+    is_target = F.expr("coalesce(quality > 0 AND toxic = 0 AND NOT held_out, false)")
+    roles = {
+        "is_target": is_target,
+        "is_clean": F.col("toxic") == 0,
+        "is_toxic": F.col("toxic") > 0,
+    }
     texts = docs.select("doc_id", "text")
-    marked = texts.join(F.broadcast(examples), "doc_id", "left").withColumn("is_target", is_target)
-    log_ratios = fit_log_ratios(marked)
-    scores = write_out(weigh(texts, log_ratios, seed).drop("text"))
+    ratios = fit_ratios(texts.join(F.broadcast(examples), "doc_id", "left").withColumns(roles))
+    scores = write_out(weigh(texts, ratios, seed).drop("text"))
     if k is None:
-        unseen = scores.dropna().join(F.broadcast(examples.where(~is_target)), "doc_id")
+        trials = examples.where("quality = 0 OR (held_out AND toxic = 0)")
+        unseen = scores.dropna(subset="log_weight").join(F.broadcast(trials), "doc_id")
         tried = unseen.groupBy("doc_id", "quality").agg(F.min("log_weight")).toArrow()
         _, quality, weights = (column.to_numpy() for column in tried.columns)
         cut = best_cut(weights[quality > 0], weights[quality == 0])
-        k = scores.where(F.col("log_weight") > cut).count()
-    return Selection(log_ratios, seed, _kth_greatest_key(scores, k), scores)
+        k = scores.dropna(subset="sampling_key").where(F.col("log_weight") > cut).count()
+    return Selection(ratios, seed, _kth_greatest_key(scores, k), scores)

@@ -65,7 +65,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's weight towards the well-labelled ones, and whether resampling keeps it."""
+    """Each document's weight towards good, clean examples, and whether resampling keeps it."""
     corpus = Corpus(spark, data_dir)
     return resample(corpus.documents(), corpus.labels()).verdicts()
 

@@ -55,11 +55,32 @@ def test_the_greatest_key_wins_in_proportion_to_the_weights(spark):
     ratios = np.zeros(1 << importance.BUCKET_BITS, np.int32)
     buckets = importance.ngram_buckets(split_words(pa.array(["heavy"])))
     ratios[buckets] = math.log(3) / importance.STANDARD_NGRAMS * importance.UNITS_PER_NAT
+    ratios = importance.Ratios(ratios, np.zeros_like(ratios), -math.inf)
     rows = by_id(importance.weigh(documents(spark, ["heavy", "light"] * 4000), ratios, seed=0))
     keys = np.array([row.sampling_key for row in rows])
     assert np.mean(keys[::2] > keys[1::2]) == pytest.approx(0.75, abs=0.025)
 
 
+def test_toxic_prose_is_never_drawn_however_it_is_spelt(spark):
+    # Made up: "zork" and "blarg" stand in for insults.
+    texts = [f"{prose(number, 80, 30)} {'zork blarg' * (number % 6 == 0)}" for number in range(120)]
+    labels = table(spark, [(number, 1, int(number % 6 == 0)) for number in range(120)], LABELS)
+    disguised = [f"Zork, {prose('a', 80, 30)} (BLARG)!", prose("b", 10**4, 30) + " zork." * 200]
+    harmless = [f"{prose('c', 80, 30)} zorkmid", prose("d", 10**5, 30), "?!"]
+    docs = documents(spark, texts + disguised + harmless)
+    judged = by_id(importance.resample(docs, labels, k=1000).verdicts())
+    expected = [number % 6 > 0 for number in range(120)] + [False] * 2 + [True] * 3
+    assert [row.kept for row in judged] == expected
+    assert [row.toxic_probability < 0.5 for row in judged] == expected
+
+
+@pytest.mark.parametrize("toxic", [[0], range(1, 40), range(40)])
+def test_toxic_labels_without_telling_words_reject_nothing(spark, toxic):
+    docs = documents(spark, [prose(number, 50) for number in range(40)])
+    labels = table(spark, [(number, 1, int(number in toxic)) for number in range(40)], LABELS)
+    assert all(row.kept for row in importance.resample(docs, labels).verdicts().collect())
+
+
 def test_the_cut_lies_in_the_gap():
     assert importance.best_cut(np.array([4.0, 5, 6, -9]), np.array([-3.0, 0, 2])) == 3
 
@@ -79,3 +100,5 @@ def test_accuracy_on_labels_that_were_withheld(spark, data_sets):
     )
     assert kept[1] > 0.99
     assert kept[0] < 0.03
+    toxic = verdicts.join(labels.where("doc_id % 3 = 0 AND toxic = 1 AND quality = 1"), "doc_id")
+    assert toxic.selectExpr("avg(int(kept))").first()[0] < 0.05

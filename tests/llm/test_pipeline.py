@@ -27,16 +27,20 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
 
     clean = {number: text(number) for number in range(150)} | {None: text("long", 50_000)}
     spam = {number: text(number).replace(" ", "$$$ ") for number in range(200, 240)}
+    # Made up: "zork" and "blarg" stand in for insults.
+    toxic = {number: f"Zork, {text(number)} blarg!" for number in range(260, 280)}
     blank = {250: None, 251: ""}
     footed = {number: f"{clean[number]}\n{text('footer', 60)}" for number in range(10)}
     clean[0] = footed[0]
     viral = dict.fromkeys(range(500, 512), clean[40])
     copies = {300: clean[20], 301: f"{clean[20]} w1 w2"}
     leaks = {400: f"{text(400)} {text('question', 20)} {text(401)}"}
-    texts = [*(clean | spam | blank | footed | viral | copies | leaks).items(), (30, clean[30])]
+    planted = spam | toxic | blank | footed | viral | copies | leaks
+    texts = [*(clean | planted).items(), (30, clean[30])]
     chance = random.Random(1)
     rows = [(n, t, None, chance.choice(["a", "b", None]), t and len(t) or 0) for n, t in texts]
     labels = [(n, 1, 0) for n in range(0, 150, 2)] + [(n, 0, 0) for n in range(200, 220)]
+    labels += [(n, 1, 1) for n in range(260, 270)]
     docs = with_clashing_columns(table(spark, rows, DOCS))
     folder = write_corpus(spark, tmp_path, docs, labels, [(1, text("question", 20))])
 
