@@ -8,7 +8,8 @@ import random
 
 import pytest
 
-from oddsmill.llm.chat import HEADINGS, emit_segments, format_chats, read_back
+from oddsmill.llm.chat import HEADINGS, emit_segments, format_chats
+from oddsmill.llm.chat_audit import read_back
 from tests.llm.texts import table, with_clashing_columns
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -73,6 +74,22 @@ def test_hostile_texts_and_odd_rows_survive_the_round_trip(spark):
     assert max(row.n_turns for row in parts.collect()) == 256 < audited[0].n_turns
 
 
+def test_digests_run_on_across_batches_and_restart_with_each_conversation(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    lengths = {None: 700, 1: 2, 2: 5000, 3: 257, 4: 256}
+    rows = [
+        (conv_id, turn, "assistant" if turn % 2 and conv_id != 3 else "user", f"é{conv_id} {turn}")
+        for conv_id, turns in lengths.items()
+        for turn in range(turns)
+    ]
+    audited = read_back(format_chats(table(spark, rows, TURNS).repartition(5))).collect()
+    assert {row.conv_id: row.n_turns for row in audited} == lengths
+    for row in audited:
+        own = [(role, text) for conv_id, _, role, text in rows if conv_id == row.conv_id]
+        assert row.turns_sha256 == digest("".join(f"{role}\n{text}\n" for role, text in own))
+        assert row.loss_sha256 == digest("".join(text for role, text in own if role != "user"))
+
+
 def test_no_turns(spark):
     assert read_back(format_chats(table(spark, [], TURNS))).collect() == []
 
