@@ -210,42 +210,3 @@ def format_chats(turns: DataFrame, template: Template = HEADINGS) -> DataFrame:
     }
     parts = placed.groupBy(*part).agg(*(value.alias(name) for name, value in results.items()))
     return parts.select("conversation.*", *results, "all_turns")
-
-
-def read_back(parts: DataFrame, template: Template = HEADINGS) -> DataFrame:
-    """Audit the output of :func:`format_chats`: parse it again and digest each conversation.
-
-    ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars``
-    and ``loss_sha256`` cover the unescaped text under the loss mask. SHA-256 cannot be computed in
-    pieces, so here, unlike in formatting, the parts of a long conversation must meet in one task.
-    A conversation of one part is digested where it lies.
-    """
-    formatted = F.col("formatted")
-
-    def lines(turn: Column) -> Column:
-        return F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n"))
-
-    def masked(span: Column) -> Column:
-        start, size = (span.start + 1).cast("int"), (span.end - span.start).cast("int")
-        return template.unescape(formatted.substr(start, size))
-
-    def digest(text: str) -> Column:
-        is_whole = F.col("n_turns") == F.col("all_turns")
-        pieces = F.sort_array(F.collect_list(F.when(~is_whole, F.struct("position", text))))
-        joined = F.sha2(F.array_join(pieces[text], ""), 256)
-        return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), joined)
-
-    texts = {
-        "transcript": F.array_join(F.transform("turns", lines), ""),
-        "learned": F.array_join(F.transform("loss_spans", masked), ""),
-    }
-    parsed = parts.withColumn("turns", template.parse(formatted)).withColumns(texts)
-    return parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest("transcript").alias("turns_sha256"),
-        F.sum(F.length("learned")).alias("loss_chars"),
-        digest("learned").alias("loss_sha256"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-        (F.isnull(F.min("first_fault")) & F.max_by("may_close", "position")).alias("valid"),
-        F.min("first_fault").alias("first_fault"),
-    )
