@@ -8,18 +8,18 @@ it. Everything here is built-in Spark expressions.
 
 from __future__ import annotations
 
-import contextlib
 import dataclasses
 import functools
 import re
 import string
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.llm.buckets import bucketed_table, catalog_entry, default_buckets
 from oddsmill.llm.frames import attach, pack, text_or_empty, unpack
 from oddsmill.llm.words import BLANKS
 from oddsmill.operators.joins import even_join, skew_join
@@ -104,7 +104,7 @@ class LineIndex:
         """
         runs = self.runs()
         if not runs or runs[-1].last < batch:
-            buckets = runs[0].buckets if runs else self._default_buckets()
+            buckets = runs[0].buckets if runs else default_buckets(self.spark)
             counts = (
                 hashes.select(F.explode(F.array_distinct("hashes")).alias("line_hash"))
                 .dropna()
@@ -152,9 +152,6 @@ class LineIndex:
         }
         return unpack(rows.withColumns(results), docs, "doc_id", *results)
 
-    def _default_buckets(self) -> int:
-        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
     def _compact(self) -> None:
         runs = self.runs()
         for level in sorted({run.level for run in runs}):
@@ -179,27 +176,13 @@ class LineIndex:
         writer = files.marking_writer(counts.repartition(buckets, "line_hash"))
         writer = writer.bucketBy(buckets, "line_hash").sortBy("line_hash")
         path = files.qualified(self.spark, self.folder, name)
-        with self._catalog_entry() as table:
+        with catalog_entry(self.spark) as table:
             writer.saveAsTable(table, "parquet", path=path)
 
     def _read(self, run: Run) -> DataFrame:
-        location = files.qualified(self.spark, run.path).replace("\\", "\\\\").replace("'", "\\'")
-        with self._catalog_entry() as table:
-            self.spark.sql(
-                f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet CLUSTERED BY (line_hash) "
-                f"SORTED BY (line_hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
-            )
+        with bucketed_table(self.spark, run.path, _RUN_SCHEMA, "line_hash", run.buckets) as table:
             return self.spark.table(table)
 
-    @contextlib.contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """A passing name for an external table: Spark knows of buckets only through its catalog."""
-        table = f"line_run_{uuid.uuid4().hex}"
-        try:
-            yield table
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-
 
 def drop_common_lines(
     docs: DataFrame, min_documents: int = 10, batches: int = 4, spare_first: bool = False
