@@ -11,12 +11,14 @@ import functools
 import hashlib
 import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsmill.llm.buckets import bucketed_table, default_buckets
 from oddsmill.llm.frames import annotate, text_or_empty
 from oddsmill.llm.words import text_bytes
 from oddsmill.operators.joins import even_join, lookup, measure, skew_join
@@ -90,8 +92,9 @@ def _scan(rules: Sequence[Rule], texts: pa.Array, done: pa.Array) -> dict[str, l
 class BlobLedger:
     """A Parquet folder with one row for each blob and scan of it.
 
-    Every row is true on its own and repeats are harmless, so a scan that stopped part-way is simply
-    run again.
+    It is bucketed by blob, so finding what a scan may skip never shuffles the earlier entries. Its
+    first use fixes the number of buckets at the session's shuffle partitions. Every row is true on
+    its own and repeats are harmless, so a scan that stopped part-way is simply run again.
     """
 
     spark: SparkSession
@@ -100,8 +103,18 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         """``blob_id``, the versions of the ``rules`` that were applied, and their ``matches``."""
-        files.make_folder(self.spark, self.folder)
-        return self.spark.read.schema(f"blob_id binary, {_SCANNED}").parquet(self.folder)
+        with self._table() as table:
+            return self.spark.table(table)
+
+    def unseen(self, blobs: DataFrame) -> DataFrame:
+        """Of rows with one ``blob_id`` each, those that some rule has yet to scan.
+
+        ``done`` lists the rule versions that have scanned the blob; it is null for a new one.
+        """
+        wanted = F.lit([rule.version for rule in self.rules])
+        done = self.entries().groupBy("blob_id").agg(_union_of("rules").alias("done"))
+        known = even_join(blobs.repartition(self._buckets(), "blob_id"), done, ["blob_id"], "left")
+        return known.where(F.isnull("done") | (F.size(F.array_except(wanted, "done")) > 0))
 
     def scan(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Scan what the ledger has not seen of ``text``, and give every row its findings.
@@ -125,20 +138,26 @@ class BlobLedger:
             F.coalesce("findings", F.array()).alias("findings"),
         )
 
+    def _buckets(self) -> int:
+        folders = files.glob(self.spark, f"{self.folder}/buckets-*")
+        return int(folders[0].rpartition("-")[2]) if folders else default_buckets(self.spark)
+
+    def _table(self) -> AbstractContextManager[str]:
+        buckets = self._buckets()
+        folder = f"{self.folder}/buckets-{buckets}"
+        files.make_folder(self.spark, folder)
+        return bucketed_table(self.spark, folder, f"blob_id binary, {_SCANNED}", "blob_id", buckets)
+
     def _scan_unseen(self, addressed: DataFrame, paths: DataFrame) -> None:
         """Choose by ids alone which row carries each pending blob, then fetch just those texts."""
-        wanted = F.lit([rule.version for rule in self.rules])
-        done = self.entries().groupBy("blob_id").agg(_union_of("rules").alias("done"))
         blobs = paths.groupBy("blob_id").agg(F.min("carrier").alias("carrier"))
-        pending = measure(
-            even_join(blobs, done, ["blob_id"], "left")
-            .where(F.isnull("done") | (F.size(F.array_except(wanted, "done")) > 0))
-            .select("carrier", "done")
-        )
+        pending = measure(self.unseen(blobs).select("carrier", "done"))
         if pending.size:
             texts = lookup(addressed.drop("path"), pending, ["carrier"])
             scanned = annotate(texts, functools.partial(_scan, self.rules), _SCANNED, F.col("done"))
-            scanned.select("blob_id", "rules", "matches").write.parquet(self.folder, "append")
+            new = scanned.select("blob_id", "rules", "matches")
+            with self._table() as table:
+                new.repartition(self._buckets(), "blob_id").write.insertInto(table)
 
     def _findings(self) -> DataFrame:
         versions = F.lit([rule.version for rule in self.rules])

@@ -7,6 +7,7 @@ import hashlib
 import pytest
 
 from oddsmill.llm.secret_scan import BASE_RULES, FORMAT_RULES, BlobLedger, Rule
+from tests.compare import final_plan
 from tests.llm.texts import by_id, documents, table, with_clashing_columns
 
 HEX = "0123456789abcdef01234567"
@@ -68,6 +69,21 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     assert scan(edited, history) == ([[], [("pin", 4, 8)], [], []], 2 * 3 + 2 * 2 + 4)
 
 
+@pytest.mark.parametrize("later_partitions", [3, 13])
+def test_earlier_entries_are_not_shuffled(spark, tmp_path, configure, later_partitions):
+    texts = [f"version {number}" for number in range(60)]
+    ledger = BlobLedger(spark, str(tmp_path / "it's a ledger"))
+    ledger.scan(documents(spark, texts[:30]))
+    configure({"spark.sql.shuffle.partitions": later_partitions})
+    ledger.scan(documents(spark, texts[20:50]))
+    assert ledger.entries().count() == 50
+
+    ids = [hashlib.sha256(text.encode()).digest() for text in texts]
+    unseen = ledger.unseen(table(spark, zip(ids), "blob_id binary"))
+    assert sorted(row.blob_id for row in unseen.collect()) == sorted(ids[50:])
+    assert final_plan(unseen).count("Exchange") == 1
+
+
 def test_repeated_rows_null_ids_long_texts_and_clashing_columns(spark, tmp_path):
     rows = [(1, HEX), (1, HEX), (None, "é " * 10**6 + HEX)]
     docs = with_clashing_columns(table(spark, rows, "doc_id long, text string"))
