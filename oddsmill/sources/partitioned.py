@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import dataclasses
 import itertools
+import json
 import uuid
 from collections.abc import Iterable, Mapping
 from typing import Self
@@ -135,7 +136,7 @@ class DailyTable(AppendTable):
         rewritten = {day: own for day, own in self._versions(days).items() if own != _FIRST_VERSION}
         version = F.lit(_FIRST_VERSION)
         if rewritten:
-            listed = F.str_to_map(F.lit(",".join(map(":".join, rewritten.items()))))
+            listed = F.from_json(F.lit(json.dumps(rewritten)), "map<string, string>")
             version = F.coalesce(listed[F.col("day")], version)
         self._write_version(self._placed(rows, gather), version)
 
