@@ -47,8 +47,9 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
 
 def histogram_quantiles(counts: DataFrame, fractions: dict[str, float]) -> DataFrame:
     """Linearly interpolated quantiles of each ``group`` of a :func:`histogram`, ignoring nulls."""
-    counts = counts.where(F.col("value").isNotNull())
-    part = ["range", "group"]
+    # Spark sorts fastest on its first key, and a hash tells parts apart where their range cannot.
+    counts = counts.where(F.col("value").isNotNull()).withColumn("hash", F.xxhash64("group"))
+    part = ["hash", "range", "group"]
     group = Window.partitionBy("group")
     ranges = (
         counts.groupBy(*part)
