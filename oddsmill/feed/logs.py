@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsmill.feed.messages import parse_messages
 from oddsmill.feed.ticks import to_ticks
 from oddsmill.operators.joins import Measured, even_join, first_unseen, lookup, measure
 from oddsmill.session import concurrently, materialize
@@ -23,15 +24,16 @@ def _digests(messages: DataFrame) -> DataFrame:
     return spelt.select("line_id", "capture_id", "pt", F.unhex(digest).alias("content"))
 
 
-def log_messages(messages: DataFrame, images: AppendTable, changes: AppendTable) -> None:
+def log_messages(lines: DataFrame, images: AppendTable, changes: AppendTable) -> None:
     """Append each new capture's top message to ``images`` and other new content to ``changes``.
 
     The top message stands for the capture even if its real image was lost. Messages are compared
     by a digest of their parsed fields, so a replay with other spacing or key order is not logged
     again, and neither is anything when the call is repeated. All choices are made on ids and
-    digests, against only the days and captures that the batch touches.
+    digests, against only the days and captures that the batch touches. Only the captured ``lines``
+    that are chosen are parsed a second time.
     """
-    digests = materialize(_digests(messages))
+    digests = materialize(_digests(parse_messages(lines)))
     extent = Extent(digests, "pt", images.partitions["day"], images.partitions["captures"])
     days, blocks = extent.partitions
     logged = extent.narrow(images.read(day=days).unionByName(changes.read(day=days)))
@@ -40,15 +42,15 @@ def log_messages(messages: DataFrame, images: AppendTable, changes: AppendTable)
     tops = even_join(tops, images.read(captures=blocks), ["capture_id"], "left_anti")
     tops = measure(tops.select("line_id"))
 
-    def chosen(rows: DataFrame, lines: DataFrame | Measured) -> DataFrame:
-        return lookup(rows, lines, ["line_id"], "left_semi")
+    def chosen(rows: DataFrame, ids: DataFrame | Measured) -> DataFrame:
+        return lookup(rows, ids, ["line_id"], "left_semi")
 
     taken = chosen(digests, tops).unionByName(_digests(logged))
     firsts = first_unseen(digests, taken, ["content"], "line_id")
     concurrently(
-        messages.sparkSession,
-        lambda: images.append(chosen(messages, tops), gather=True),
-        lambda: changes.append(chosen(messages, firsts), gather=True),
+        lines.sparkSession,
+        lambda: images.append(parse_messages(chosen(lines, tops)), gather=True),
+        lambda: changes.append(parse_messages(chosen(lines, firsts)), gather=True),
     )
 
 

@@ -23,21 +23,21 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_entries(Inputs(spark, data_dir).catalogue_replies())
 
 
-def _landed_messages(warehouse: Warehouse, data_dir: str) -> DataFrame:
+def _landed_lines(warehouse: Warehouse, data_dir: str) -> DataFrame:
     warehouse.landed_feed.land(Inputs(warehouse.spark, data_dir).feed_lines())
-    return messages.parse_messages(warehouse.landed_feed.read())
+    return warehouse.landed_feed.read()
 
 
 def _with_filled_logs(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    landed = _landed_messages(warehouse, data_dir)
-    logs.log_messages(landed, warehouse.image_log, warehouse.change_log)
+    logs.log_messages(_landed_lines(warehouse, data_dir), warehouse.image_log, warehouse.change_log)
     return warehouse
 
 
 def feed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed and flatten it to ticks, published for SQL as the view ``ticks``."""
-    flat = ticks.to_ticks(_landed_messages(Warehouse.scratch(spark), data_dir))
+    landed = _landed_lines(Warehouse.scratch(spark), data_dir)
+    flat = ticks.to_ticks(messages.parse_messages(landed))
     flat.createOrReplaceTempView(TICKS_VIEW)
     return flat
 

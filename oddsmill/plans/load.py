@@ -113,8 +113,7 @@ class OddsLoad:
         store, progress = self.warehouse, self.warehouse.progress("logged_messages")
         logged, landed = progress.latest()[1], store.landed_feed.mark
         if landed > logged:
-            messages = parse_messages(store.landed_feed.read(after=logged))
-            log_messages(messages, store.image_log, store.change_log)
+            log_messages(store.landed_feed.read(after=logged), store.image_log, store.change_log)
             progress.note(landed)
 
     def _list_markets(self) -> None:

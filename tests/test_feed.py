@@ -63,10 +63,10 @@ def test_a_quote_survives_hours_of_silence_but_not_an_image_without_its_runner(s
     ]
 
 
-def test_a_capture_sent_again_adds_an_image_but_no_changes(spark, warehouse, messages):
+def test_a_capture_sent_again_adds_an_image_but_no_changes(spark, warehouse):
     logs = warehouse.image_log, warehouse.change_log
-    resent = parse_messages(samples.lines(spark, FEED, first_id=101, capture=2))
-    for batch in (messages, messages, resent):
+    sent, resent = samples.lines(spark, FEED), samples.lines(spark, FEED, first_id=101, capture=2)
+    for batch in (sent, sent, resent):
         log_messages(batch, *logs)
     assert_same_rows(
         rows_of(describe_logs(*logs).select("log_name", "line_id")),
@@ -78,7 +78,7 @@ def test_messages_are_compared_by_value_not_by_spelling(spark, warehouse):
     logs = warehouse.image_log, warehouse.change_log
     variants = [("[0.0]", 0), ("[0.0]", -0.0), ("[-0.0]", 0), ("[0.0]", -0.01)]
     feed = [change(token, 0, {"1.1": [runner(1, back=(2, amount))]}) for token, amount in variants]
-    log_messages(parse_messages(samples.lines(spark, feed)), *logs)
+    log_messages(samples.lines(spark, feed), *logs)
     assert rows_of(describe_logs(*logs).select("line_id")) == [(1,), (3,), (4,)]
 
 
