@@ -49,7 +49,7 @@ def test_secret_findings(spark, data_sets):
     rows = by_id(queries.secret_findings(spark, data_sets["realistic"]))
     for doc, row in zip(docs, rows, strict=True):
         found = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, least in kinds
             for match in re.finditer(pattern, doc.text or "")
             if len(match[group]) >= least

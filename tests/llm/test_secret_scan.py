@@ -20,9 +20,9 @@ def findings(rows) -> list[list[tuple]]:
 
 def test_base_rules_at_their_limits(spark, tmp_path):
     cases = {
-        f'😀 API_Key" = "{HEX}"': [("assign", 14, 38), ("hex", 14, 38)],
+        f'😀 API_Key" = "{HEX}"': [("assign", 2, 38), ("hex", 14, 38)],
         f"{HEX[:23]} AKIA{'B' * 15} passwd: short": [],
-        f"xAKIA{'B' * 16}y secret=sixsix": [("access", 1, 21), ("assign", 30, 36)],
+        f"xAKIA{'B' * 16}y secret=sixsix": [("access", 1, 21), ("assign", 23, 36)],
         "token=token = swallowed": [],
         "ſecret = notasecret": [],
         "": [],
@@ -33,6 +33,14 @@ def test_base_rules_at_their_limits(spark, tmp_path):
     assert scanned[-1].blob_id == scanned[-2].blob_id == hashlib.sha256(b"").hexdigest()
 
 
+def test_an_assignment_starts_at_its_name_also_in_a_ledger_that_noted_values(spark, tmp_path):
+    docs, assign = documents(spark, ["a token: sixsix, password: five5"]), BASE_RULES[0]
+    values = [Rule(assign.kind, assign.pattern, assign.group, assign.min_length)]
+    for rules, start in [(values, 9), (BASE_RULES, 2)]:
+        scanned = by_id(BlobLedger(spark, str(tmp_path), rules).scan(docs))
+        assert findings(scanned) == [[("assign", start, 15)]]
+
+
 @pytest.mark.parametrize(
     ("kind", "text", "secret"),
     [
