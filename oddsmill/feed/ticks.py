@@ -13,12 +13,17 @@ from oddsmill.feed.messages import market_changes, runner_changes
 from oddsmill.functions.ladders import entry_amount, entry_odds
 from oddsmill.operators.ordering import number_rows
 from oddsmill.schemas import TICK_KEY
-from oddsmill.session import concurrently, materialize
+from oddsmill.session import COMPACT_CODEC, concurrently, materialize, write_out
 from oddsmill.sources.tables import Table
 
 _EXPORT_ORDER = ("market_id", "timestamp", "image", "id")
 
 
+def saved_changes(messages: DataFrame) -> DataFrame:
+    """The runner changes, copies included, written out so that their bodies are parsed once."""
+    return write_out(runner_changes(messages).drop("is_image"), codec=COMPACT_CODEC)
+
+
 def merge_changes(changes: DataFrame, *flags: str) -> DataFrame:
     """Collapse replayed messages and repeated runners to one row per tick.
 

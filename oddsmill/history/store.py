@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import SECOND_MS, wall_clock
 from oddsmill.operators.joins import lookup, measure, missing_from
 from oddsmill.schemas import TICK_KEY
+from oddsmill.settings import BULK_ROWS
 from oddsmill.sources.partitioned import UNDATED, DailyTable, Extent, partitions_of
 
 VOLUME_KEY = ("mkt_id", "total_matched", "change_time")
 BACKFILLED_COLUMNS = ("competition_name", "eventtype_name", "runner_name", "opendate")
 
+_MINUTE = f"timestamp DIV {60 * SECOND_MS} AS _minute"
+
 
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("change_date", F.col("change_time").cast("date"))
@@ -28,17 +31,34 @@ def _days(history: DailyTable, rows: DataFrame) -> list[str]:
     return partitions_of(rows, history.partitions["day"])[0]
 
 
-def _add(history: DailyTable, rows: DataFrame, days: list[str]) -> DataFrame:
+def _add(
+    history: DailyTable, rows: DataFrame, days: list[str], gather: bool | Column = True
+) -> DataFrame:
     """Append rows under a new load id, by which they are then read back."""
     tagged, load_id = history.extended("load_id string"), F.lit(uuid.uuid4().hex)
     if days:
-        tagged.append(_dated(rows).withColumn("load_id", load_id), gather=True, days=days)
+        tagged.append(_dated(rows).withColumn("load_id", load_id), gather, days)
     return tagged.read(day=days).where(F.col("load_id") == load_id).drop("load_id")
 
 
 def import_history(history: DailyTable, rows: DataFrame) -> None:
     """Start the stored history from existing wide rows, exactly as they are."""
-    history.replace(_dated(rows))
+    dated = _dated(rows)
+    history.replace(dated, gather=history.scattered(dated))
+
+
+def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose tick is not stored. Those of minutes without stored rows are not compared."""
+    minutes = measure(stored.selectExpr(_MINUTE).distinct())
+    if not minutes.size:
+        return batch
+    if not minutes.is_small:
+        return missing_from(batch, stored, TICK_KEY)
+    new, doubtful = (
+        lookup(batch.selectExpr("*", _MINUTE), minutes, ["_minute"], how).drop("_minute")
+        for how in ("left_anti", "left_semi")
+    )
+    return new.unionByName(missing_from(doubtful, stored, TICK_KEY))
 
 
 def merge_unseen(history: DailyTable, batch: DataFrame) -> DataFrame:
@@ -51,7 +71,9 @@ def merge_unseen(history: DailyTable, batch: DataFrame) -> DataFrame:
     extent = Extent(batch, "timestamp", history.partitions["day"])
     days = extent.partitions[0]
     stored = extent.narrow(history.read(day=days))
-    return _add(history, missing_from(batch, stored, TICK_KEY), days)
+    if extent.rows < BULK_ROWS.get():
+        return _add(history, missing_from(batch, stored, TICK_KEY), days)
+    return _add(history, _unseen(batch, stored), days, history.scattered(_dated(batch)))
 
 
 def append_by_volume(history: DailyTable, batch: DataFrame) -> DataFrame:

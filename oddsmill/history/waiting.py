@@ -10,9 +10,9 @@ from oddsmill import schemas
 from oddsmill.feed.ticks import best_prices, merge_changes
 from oddsmill.history.store import merge_unseen
 from oddsmill.history.wide import left_waiting, runner_index, wide_rows
-from oddsmill.operators.joins import lookup, matching, skew_join
-from oddsmill.schemas import RUNNER_KEY
-from oddsmill.session import materialize
+from oddsmill.operators.joins import lookup, matching, measure, skew_join
+from oddsmill.schemas import RUNNER_KEY, TICK_KEY
+from oddsmill.session import COMPACT_CODEC, materialize, write_out
 from oddsmill.sources.partitioned import AppendTable, DailyTable, day_of, partitions_of
 from oddsmill.sources.tables import NO_MARK, Table
 
@@ -23,7 +23,7 @@ class WaitingTicks:
     """The ``held`` ticks, appended once and kept by day, and a list of the runners they wait for.
 
     Only that list is ever rewritten, and held ticks are read again only when a runner on it has
-    become known.
+    become known. They are held as they came, and their copies are folded on reading.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -53,24 +53,37 @@ class WaitingTicks:
     ) -> None:
         """Merge the new and held ticks of known ``runners`` into ``history`` and hold the rest.
 
-        ``ticks`` are a materialized result of ``fold``, which makes one row of a tick's copies.
-        The list of awaited runners and its mark count last, so after a stop the same ticks are
-        offered again and the merge skips those that got through. With nothing new or due, nothing
-        is written.
+        ``ticks`` are read several times, so write them out first. They may hold copies of a tick,
+        of which ``fold`` makes one row. The list of awaited runners and its mark count last, so
+        after a stop the same ticks are offered again and the merge skips those that got through.
+        With nothing new or due, nothing is written.
         """
         last_mark, awaited, known = self.mark, self.awaited.read(), runner_index(runners)
-        due = lookup(awaited, known, RUNNER_KEY, "left_semi")
+        due, offered = lookup(awaited, known, RUNNER_KEY, "left_semi"), ticks
         if days := last_mark != NO_MARK and partitions_of(due, "day")[0]:
-            released = matching(self.held.read(day=days), due, RUNNER_KEY)
-            ticks = materialize(fold(ticks.unionByName(released)))
+            offered = ticks.unionByName(self._released(due, days))
         elif mark <= last_mark:
             return
 
-        unmatched = left_waiting(ticks, known)
-        newly = unmatched.selectExpr(*RUNNER_KEY, f"{_DAY} AS day")
+        def load() -> None:
+            # One shuffle by ranges of time brings both a tick's copies and a day's rows together.
+            folded = fold(offered.repartitionByRange(*TICK_KEY))
+            wide = wide_rows(best_prices(folded), known)
+            merge_unseen(history, write_out(wide, codec=COMPACT_CODEC))
+
+        def hold() -> None:
+            self.held.append(matching(ticks, newly, RUNNER_KEY))
+
+        named = ticks.selectExpr(*RUNNER_KEY, f"{_DAY} AS day").distinct()
+        newly = materialize(left_waiting(named, known))
         still = lookup(awaited, known, RUNNER_KEY, "left_anti")
-        writes = [
-            lambda: merge_unseen(history, wide_rows(best_prices(ticks), known)),
-            lambda: self.held.append(unmatched, gather=True),
-        ]
+        writes = [hold, load] if known.size else [hold]
         self.awaited.replace(still.unionByName(newly).distinct(), mark, alongside=writes)
+
+    def _released(self, due: DataFrame, days: list[str]) -> DataFrame:
+        """The held ticks of the ``due`` runners, or all of their days if that saves a shuffle.
+
+        The others do no harm: their runner is still unknown, or they are stored already.
+        """
+        held, runners = self.held.read(day=days), measure(due.select(*RUNNER_KEY).distinct())
+        return lookup(held, runners, RUNNER_KEY, "left_semi") if runners.is_small else held

@@ -45,6 +45,13 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     )
 
 
+def list_quantile(ordered: Column, fraction: float) -> Column:
+    """A linearly interpolated quantile of a sorted array that is not empty and has no nulls."""
+    rank = (F.size(ordered) - 1) * fraction
+    low, high = (F.get(ordered, at.cast("int")) for at in (F.floor(rank), F.ceil(rank)))
+    return low + (high - low) * (rank - F.floor(rank))
+
+
 def histogram_quantiles(counts: DataFrame, fractions: dict[str, float]) -> DataFrame:
     """Linearly interpolated quantiles of each ``group`` of a :func:`histogram`, ignoring nulls."""
     # Spark sorts fastest on its first key, and a hash tells parts apart where their range cannot.

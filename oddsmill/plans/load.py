@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from oddsmill.catalogue.entries import lookup_requests, lookup_slots, newest_entries, parse_entries
 from oddsmill.catalogue.runners import match_odds_runners
 from oddsmill.feed.logs import log_messages
-from oddsmill.feed.messages import parse_messages, runner_changes
-from oddsmill.feed.ticks import merge_changes
+from oddsmill.feed.messages import parse_messages
+from oddsmill.feed.ticks import merge_changes, saved_changes
 from oddsmill.functions.times import SECOND_MS, utc_millis
 from oddsmill.history.store import import_history
 from oddsmill.operators.joins import even_join, skew_join
-from oddsmill.session import concurrently, materialize
+from oddsmill.session import concurrently
 from oddsmill.sources.tables import NO_MARK
 from oddsmill.sources.warehouse import Warehouse
 
@@ -143,12 +143,11 @@ class OddsLoad:
             import_history(self.warehouse.history, self.earlier_history)
 
     def _ticks_after(self, mark: int) -> DataFrame:
-        """The ticks of the batches landed after a mark, computed once for the stages that ask."""
+        """The ticks landed after a mark with their copies, parsed once for the stages that ask."""
         landed = self.warehouse.landed_feed
         batches = mark, landed.mark
         if batches not in self._ticks:
-            changes = runner_changes(parse_messages(landed.read(after=mark)))
-            self._ticks[batches] = materialize(_fold(changes))
+            self._ticks[batches] = saved_changes(parse_messages(landed.read(after=mark)))
         return self._ticks[batches]
 
 

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.operators.joins import lookup, skew_join
-from oddsmill.operators.ordering import histogram, histogram_quantiles
+from oddsmill.operators.joins import lookup, measure, skew_join
+from oddsmill.operators.ordering import histogram, histogram_quantiles, list_quantile
 from oddsmill.prices.points import TOLERANCE, odds_by_side
 from oddsmill.schemas import RUNNER_KEY
+from oddsmill.session import COMPACT_CODEC, write_out
 
 FENCE_WIDTH = 1.5
 """How many interquartile ranges lie between a quartile and its fence."""
 
+LISTED_ODDS = 10_000
+"""The most odds of one runner and side that are sorted as a single list."""
+
 _SIDE_KEY = (*RUNNER_KEY, "side")
+_QUARTILES = {"q1": 0.25, "q3": 0.75}
 _QUARTILE_ACCURACY = 1000
 
 
@@ -27,10 +32,10 @@ def _is_outside(name: str) -> Column:
     return (F.col(name) < low - TOLERANCE) | (F.col(name) > high + TOLERANCE)
 
 
-def _outlying_values(history: DataFrame) -> DataFrame:
+def _outlying_values(odds: DataFrame) -> DataFrame:
     """The distinct ``odds`` outside their fences, each with its ``weight`` in rows."""
-    counts = histogram(odds_by_side(history, *RUNNER_KEY), _SIDE_KEY, F.col("odds"))
-    quartiles = histogram_quantiles(counts, {"q1": 0.25, "q3": 0.75})
+    counts = histogram(odds, _SIDE_KEY, F.col("odds"))
+    quartiles = histogram_quantiles(counts, _QUARTILES)
     outside = skew_join(counts, quartiles, ["group"], "inner").where(_is_outside("value"))
     return outside.selectExpr("group.*", "value AS odds", "q1", "q3", "weight")
 
@@ -38,12 +43,32 @@ def _outlying_values(history: DataFrame) -> DataFrame:
 def outlying_odds(history: DataFrame) -> DataFrame:
     """One row per history row and side whose odds lie outside the runner's exact fences."""
     odds = odds_by_side(history, *RUNNER_KEY, "timestamp", "image")
-    return lookup(odds, _outlying_values(history).drop("weight"), [*_SIDE_KEY, "odds"])
+    values = _outlying_values(odds_by_side(history, *RUNNER_KEY))
+    return lookup(odds, values.drop("weight"), [*_SIDE_KEY, "odds"])
+
+
+def _outlying_in_lists(odds: DataFrame) -> DataFrame:
+    """One row for each of the ``odds`` outside its fences, for sides that fit in a list."""
+    lists = odds.groupBy(*_SIDE_KEY).agg(F.sort_array(F.collect_list("odds")).alias("odds"))
+    quartiles = {name: list_quantile(F.col("odds"), at) for name, at in _QUARTILES.items()}
+    fenced = lists.withColumns(quartiles).withColumn("odds", F.explode("odds"))
+    return fenced.where(_is_outside("odds"))
 
 
 def count_outlying_odds(history: DataFrame) -> int:
-    """The number of :func:`outlying_odds`, from a single pass over the history."""
-    return _outlying_values(history).agg(F.sum("weight")).first()[0] or 0
+    """The number of :func:`outlying_odds`, from a single pass over the history.
+
+    Most runners have few odds, which are shuffled once, as a list under one copy of their key.
+    Only the busy ones need the range-partitioned histogram.
+    """
+    odds = write_out(odds_by_side(history, *RUNNER_KEY), codec=COMPACT_CODEC)
+    sizes = odds.groupBy(*_SIDE_KEY).count()
+    busy = measure(sizes.where(F.col("count") > LISTED_ODDS).drop("count"))
+    count = _outlying_in_lists(lookup(odds, busy, _SIDE_KEY, "left_anti")).count()
+    if busy.size:
+        values = _outlying_values(lookup(odds, busy, _SIDE_KEY, "left_semi"))
+        count += values.agg(F.sum("weight")).first()[0] or 0
+    return count
 
 
 def approximate_fences(history: DataFrame) -> DataFrame:

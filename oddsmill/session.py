@@ -26,6 +26,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+COMPACT_CODEC = "zstd"
+"""The Parquet compression of the stored tables and of a load's intermediate rows."""
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -69,14 +72,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def write_out(
+    rows: DataFrame, partition_by: str | None = None, codec: str | None = None
+) -> DataFrame:
     """Like :func:`materialize`, but through Parquet files, whose real size Spark then knows.
 
     A checkpoint keeps the size estimate of the plan behind it, and joins multiply estimates. A loop
     of joins must pass through here every few steps, or that number alone stalls the planner.
     """
     folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder, partitionBy=partition_by, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -21,6 +21,9 @@ class Setting(NamedTuple):
 BROADCAST_LIMIT = Setting("spark.oddsmill.broadcastLimitBytes", 64 * 1024 * 1024)
 """The largest measured table that a join may broadcast."""
 
+BULK_ROWS = Setting("spark.oddsmill.bulkRows", 200_000)
+"""From so many rows, a merge into the history first works out which of them need no shuffle."""
+
 PARSE_TASKS = Setting("spark.oddsmill.parseTasks", 0)
 """If set, JSON text is shuffled to so many tasks first: for files too few to fill the cores."""
 

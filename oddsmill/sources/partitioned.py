@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DAY_MS, HOUR_MS, LOCAL_OFFSET_HOURS
 from oddsmill.operators.joins import Measured, lookup
+from oddsmill.session import COMPACT_CODEC
 from oddsmill.sources import files
 from oddsmill.sources.tables import conform, read_folders
 
@@ -27,6 +28,7 @@ UNDATED = "undated"
 _CENTURY_MS = (946_684_800_000, 4_102_444_799_999)
 _ID_BLOCKS = 1024
 _BYTES_PER_VALUE = 48
+_LEAST_ROWS_PER_FILE = 5000
 _FIRST_VERSION = "000000"
 
 
@@ -54,7 +56,7 @@ class Extent:
         self._values = batch.select(name)
         figures = f"min({name})", f"max({name})", f"count_if({name} IS NULL)", "count(*)"
         found = batch.selectExpr(*figures, *(f"collect_set({own})" for own in partitions)).first()
-        self._low, self._high, self._nulls, self._rows, *self.partitions = found
+        self._low, self._high, self._nulls, self.rows, *self.partitions = found
 
     def narrow(self, stored: DataFrame) -> DataFrame:
         """Drop ``stored`` rows that a join with the batch on that column could not match.
@@ -66,7 +68,7 @@ class Extent:
         value = F.col(name)
         inside = value.between(self._low, self._high)
         stored = stored.where(inside | value.isNull() if self._nulls else inside)
-        values = Measured(self._values, self._rows * _BYTES_PER_VALUE)
+        values = Measured(self._values, self.rows * _BYTES_PER_VALUE)
         return lookup(stored, values, [name], "left_semi") if values.is_small else stored
 
 
@@ -102,15 +104,17 @@ class AppendTable:
         """The same table with extra DDL columns, which readers of the plain schema ignore."""
         return dataclasses.replace(self, schema=f"{self.schema}, {columns}")
 
-    def _placed(self, rows: DataFrame, gather: bool) -> DataFrame:
+    def _placed(self, rows: DataFrame, gather: bool | Column) -> DataFrame:
         derived = (f"{sql} AS {name}" for name, sql in self.partitions.items() if sql != name)
         rows = conform(rows, self.schema).selectExpr("*", *derived)
+        if isinstance(gather, Column):
+            return rows.where(~gather).union(rows.where(gather).hint("rebalance", *self.partitions))
         return rows.hint("rebalance", *self.partitions) if gather else rows
 
     def _write(self, rows: DataFrame, levels: list[str]) -> None:
         # With the default attempt id, an append would also publish the files of a killed one.
         attempt = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
-        rows.write.options(**attempt).parquet(self.path, "append", levels or None)
+        rows.write.options(**attempt).parquet(self.path, "append", levels or None, COMPACT_CODEC)
 
     def _folders(self, chosen: Mapping[str, Iterable]) -> list[str]:
         names = list(self.partitions)
@@ -131,7 +135,21 @@ class DailyTable(AppendTable):
         """The days that have been written."""
         return list(self._versions(["*"]))
 
-    def append(self, rows: DataFrame, gather: bool = False, days: Iterable[str] = ("*",)) -> None:
+    def scattered(self, rows: DataFrame) -> bool | Column:
+        """Which ``rows`` to ``gather``: those of the days that would otherwise get tiny files.
+
+        The other days come in runs long enough to be written without a shuffle.
+        """
+        places = (F.expr(sql).alias(name) for name, sql in self.partitions.items())
+        sizes = rows.select(F.spark_partition_id().alias("task"), *places)
+        sizes = sizes.groupBy("task", *self.partitions).count()
+        days = sizes.groupBy("day").agg(F.avg("count") < _LEAST_ROWS_PER_FILE).collect()
+        thin = [day for day, is_thin in days if is_thin]
+        return F.col("day").isin(thin) if 0 < len(thin) < len(days) else bool(thin)
+
+    def append(
+        self, rows: DataFrame, gather: bool | Column = False, days: Iterable[str] = ("*",)
+    ) -> None:
         """Add rows. ``days``, if given, must hold all the rows; no other day is looked at."""
         rewritten = {day: own for day, own in self._versions(days).items() if own != _FIRST_VERSION}
         version = F.lit(_FIRST_VERSION)
@@ -140,12 +158,14 @@ class DailyTable(AppendTable):
             version = F.coalesce(listed[F.col("day")], version)
         self._write_version(self._placed(rows, gather), version)
 
-    def replace(self, rows: DataFrame, days: Iterable[str] = ("*",)) -> None:
+    def replace(
+        self, rows: DataFrame, days: Iterable[str] = ("*",), gather: bool | Column = True
+    ) -> None:
         """Make ``rows``, which may read this table, all there is in some days or in every day."""
         old = self._versions(days)
         number = max((int(version[:6]) for version in old.values()), default=0) + 1
         version = f"{number:06d}-{uuid.uuid4().hex[:8]}"
-        self._write_version(self._placed(rows, gather=True), F.lit(version))
+        self._write_version(self._placed(rows, gather), F.lit(version))
         for day in old:
             files.touch(self.spark, f"{self.path}/day={day}/version={version}/_rewritten")
         self.finish(version)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from oddsmill import schemas
 from oddsmill.feed.messages import parse_lines, parse_messages, runner_changes
-from oddsmill.feed.ticks import best_prices
+from oddsmill.feed.ticks import best_prices, saved_changes
 from oddsmill.history.waiting import WaitingTicks
 from oddsmill.operators.joins import first_unseen, lookup
 from oddsmill.session import materialize
@@ -118,7 +118,7 @@ class WideStream(BatchwiseJob):
 
     def process(self, lines: DataFrame, batch_id: int) -> None:
         """Store one batch, together with the waiting ticks that can now be matched."""
-        ticks = materialize(_from_first_lines(runner_changes(parse_messages(lines))))
+        ticks = saved_changes(parse_messages(lines))
         self.waiting.load_or_hold(ticks, _from_first_lines, self.runners(), self.history, batch_id)
 
     def result(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsmill.session import scratch_folder
+from oddsmill.session import COMPACT_CODEC, scratch_folder
 from oddsmill.sources import files
 from oddsmill.streaming.job import StreamingJob, read_arrivals, read_arrived
 
@@ -29,7 +29,8 @@ class Replay:
         ends = rows.agg(F.percentile_approx(place, fractions, 100)).first()[0] or []
         delivery = sum(((place > end).cast("int") for end in ends[:-1]), F.lit(0))
         labelled = rows.withColumn("delivery", F.lpad(delivery.cast("string"), 6, "0"))
-        labelled.write.partitionBy("delivery").parquet(f"{folder}/pending")
+        writer = labelled.write.partitionBy("delivery")
+        writer.parquet(f"{folder}/pending", compression=COMPACT_CODEC)
         self._pending = files.glob(self._spark, f"{folder}/pending/delivery=*")
 
         files.make_folder(self._spark, self._arrived)

@@ -83,6 +83,17 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert_same_rows(map(respell, _tuples(actual)), map(respell, _tuples(expected)))
 
 
+def rows_shuffled(spark, action) -> int:
+    """Run an action and count the rows that its stages wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(own).shuffleWriteRecords() for own in known)
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that it ended up with."""
     frame.collect()

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DAY_MS
 from oddsmill.history import queries, store
+from oddsmill.settings import BROADCAST_LIMIT, BULK_ROWS
 from oddsmill.sources.partitioned import DailyTable
 from tests import samples
-from tests.compare import rows_of
+from tests.compare import rows_of, rows_shuffled
 from tests.samples import T0, known_runners, wide_table
 
 
@@ -116,6 +117,21 @@ def test_a_batch_with_many_stray_times_reads_only_its_own_days(spark, warehouse,
     assert days == {"day=2024-01-06", "day=undated"}
 
 
+def test_long_runs_of_a_day_are_stored_without_a_shuffle(spark, warehouse, configure):
+    def run_of(start: int, end: int):
+        offsets = spark.range(start, end, numPartitions=1).toDF("offset")
+        rows = offsets.crossJoin(F.broadcast(samples.history(spark, {})))
+        time = F.when(F.col("offset") % 10_000 > 0, T0 + F.col("offset") * 1000)
+        return rows.withColumn("timestamp", time).drop("offset")
+
+    configure({BULK_ROWS.key: 10_000, BROADCAST_LIMIT.key: 2000})
+    history = warehouse.history
+    assert rows_shuffled(spark, lambda: store.import_history(history, run_of(0, 10_000))) < 1000
+    assert rows_shuffled(spark, lambda: store.merge_unseen(history, run_of(9900, 20_000))) < 1000
+    times = [row.timestamp for row in history.read().select("timestamp").collect()]
+    assert len(times) == len(set(times)) == 19_999
+
+
 def test_the_wide_table_is_published_for_sql(spark, data_sets):
     rows = queries.odds_wide(spark, data_sets["awkward"])
     assert rows_of(spark.sql("SELECT * FROM odds_wide")) == rows_of(rows)

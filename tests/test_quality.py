@@ -12,7 +12,7 @@ from oddsmill.definitions import sql_definition
 from oddsmill.quality import checks, outliers, profiles, queries, rules
 from oddsmill.sources.inputs import Inputs
 from tests import samples
-from tests.compare import assert_same_rows, connect, rows_of
+from tests.compare import assert_same_rows, connect, rows_of, rows_shuffled
 from tests.samples import T0
 
 
@@ -115,3 +115,22 @@ def test_coverage_estimates_are_close_per_day_and_overall(spark, data_sets, data
     for day, row_count, *distinct in exact:
         assert estimates[day][0] == row_count
         assert estimates[day][1:] == pytest.approx(distinct, rel=0.05, abs=2)
+
+
+def test_counting_outliers_does_not_shuffle_the_odds_one_by_one(spark):
+    odds = [*(2 + step / 1000 for step in range(1000)), 50.0]
+    history, counts = samples.history(spark, *({"batb_odds": own} for own in odds)), []
+    assert rows_shuffled(spark, lambda: counts.append(outliers.count_outlying_odds(history))) < 100
+    assert counts == [1]
+
+
+def test_outliers_of_busy_and_quiet_runners_are_counted_alike(spark):
+    history = spark.range(3 * outliers.LISTED_ODDS).selectExpr(
+        "if(id % 2 = 0, NULL, string(id % 999)) AS market_id",
+        "'1' AS id",
+        "if(id % 37 = 0, 90D, 1D + id % 101 / 7) AS batb_odds",
+        "if(id % 7 = 0, 1D + pow(2, id % 11), NULL) AS batl_odds",
+    )
+    assert outliers.count_outlying_odds(history) == outliers.outlying_odds(
+        history.selectExpr("*", "0L AS timestamp", "'c' AS image")
+    ).count() > 0
