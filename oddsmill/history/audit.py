@@ -101,13 +101,23 @@ def rows_per_market(history: DataFrame) -> DataFrame:
     return materialize(history.groupBy("market_id").count())
 
 
-def load_progress(ticks: DataFrame, history: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per market: ``ticks``, rows ``added`` since :func:`rows_per_market` and ticks ``waiting``."""
-    keys = history.select(*TICK_KEY).distinct().withColumn("is_stored", F.lit(True))
+def load_progress(
+    ticks: DataFrame, history: DataFrame, earlier: DataFrame, near: DataFrame | None = None
+) -> DataFrame:
+    """Per market: ``ticks``, rows ``added`` since :func:`rows_per_market` and ticks ``waiting``.
+
+    If a part of the history is known to hold all stored copies of the ticks, pass it as ``near``.
+    Both sides meet in a union grouped by the tick key, where a join would shuffle them again.
+    """
+    keys = (history if near is None else near).select(*TICK_KEY).distinct()
     markets = (
-        skew_join(ticks, keys, TICK_KEY, "left")
+        ticks.selectExpr(*TICK_KEY, "1 AS sent")
+        .unionByName(keys.selectExpr("*", "0 AS sent"))
+        .groupBy(*TICK_KEY)
+        .agg(F.sum("sent").alias("n"), F.expr("min(sent) = 0 AS is_stored"))
+        .where("n > 0")
         .groupBy("market_id")
-        .agg(F.count("*").alias("ticks"), F.expr("count_if(is_stored IS NULL) AS waiting"))
+        .agg(F.sum("n").alias("ticks"), F.expr("sum(if(is_stored, 0, n)) AS waiting"))
     )
     counts = history.selectExpr("market_id", "1 AS n")
     counts = counts.union(earlier.selectExpr("market_id", "-count"))

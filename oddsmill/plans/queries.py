@@ -90,9 +90,10 @@ def load_lookup_cycle(
         requests = warehouse.lookup_requests.read()
         answers = entries.answer_requests(requests, recorded, run * _REPLY_IDS_PER_RUN)
         OddsLoad(warehouse, inputs.feed_lines().where(arrived), write_out(answers), as_of).run()
-        ticks = to_ticks(warehouse.logged_messages())
+        messages = warehouse.logged_messages()
+        near = warehouse.history.near(messages.selectExpr("pt AS timestamp"), "timestamp")
         asked = entries.requested_markets(warehouse.lookup_requests.read()).drop("slot")
-        progress = load_progress(ticks, warehouse.history.read(), earlier)
+        progress = load_progress(to_ticks(messages), warehouse.history.read(), earlier, near)
         report = even_join(asked, progress, ["market_id"]).selectExpr(f"{run} AS run", "*")
         reports.append(write_out(report))
     return functools.reduce(DataFrame.unionByName, reports)
