@@ -24,9 +24,12 @@ from oddsmill.sources.tables import NO_MARK, read_folders
 
 QUARANTINE = "source string, record_id bigint, body string"
 
-_READ_OPTIONS = {"pathGlobFilter": "*.json", "mode": "FAILFAST"}
+_READ_OPTIONS = {"pathGlobFilter": "*.{json,json.gz}", "mode": "FAILFAST"}
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A gzip file cannot be split between tasks, so a long run of rows goes on in a new file.
+_PACKED = {"compression": "gzip", "maxRecordsPerFile": 100_000, "timestampNTZFormat": _TIME_FORMAT}
+
 # Unlike the text writer, the CSV writer can name its files *.json. JSON text cannot hold these
 # control characters, so nothing is ever quoted or escaped and each line is the body as it came.
 _VERBATIM = {
@@ -67,8 +70,9 @@ CATALOGUE = Source("catalogue", "MatchInfos", schemas.REPLIES, "response_id", 10
 class Landing:
     """The landed documents of one source.
 
-    A line is normally the captured row as JSON, because later stages need its id and time. With
-    ``bare`` it is the body alone, character for character, for loaders that take raw documents.
+    A line is normally the captured row as JSON, because later stages need its id and time, and the
+    files are gzipped. With ``bare`` they are plain and a line is the body alone, character for
+    character, for loaders that take raw documents.
     """
 
     spark: SparkSession
@@ -129,4 +133,4 @@ class Landing:
         if self.bare:
             rows.select("body").write.options(**_VERBATIM).csv(folder, compression="none")
         else:
-            rows.write.option("timestampNTZFormat", _TIME_FORMAT).json(folder, compression="none")
+            rows.write.options(**_PACKED).json(folder)

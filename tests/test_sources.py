@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import types
 from pathlib import Path
 
@@ -191,6 +193,16 @@ def test_a_landing_that_stopped_before_it_finished_is_done_again(spark, tmp_path
     assert landing.quarantined().count() == 1
 
 
+def test_landed_rows_are_gzipped_and_plain_files_are_still_read(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path), FEED)
+    landing.land(samples.lines(spark, samples.FEED))
+    batch = next((tmp_path / "Streams").iterdir())
+    text = b"".join(gzip.decompress(path.read_bytes()) for path in batch.glob("part-*"))
+    assert sorted(json.loads(line)["body"] for line in text.splitlines()) == sorted(MESSAGES)
+    (batch / "plain.json").write_bytes(text)
+    assert sorted(row.body for row in landing.read().collect()) == sorted(2 * MESSAGES)
+
+
 def test_only_json_files_are_read_from_the_landing_area(spark, tmp_path):
     landing = Landing(spark, str(tmp_path), FEED)
     landing.land(samples.lines(spark, samples.FEED))
