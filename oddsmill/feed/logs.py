@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsmill.feed.messages import parse_messages
 from oddsmill.feed.ticks import to_ticks
-from oddsmill.operators.joins import Measured, even_join, first_unseen, lookup, measure
+from oddsmill.operators.joins import even_join, first_unseen, lookup, measure, with_ids
 from oddsmill.session import concurrently, materialize
 from oddsmill.sources.partitioned import AppendTable, Extent
 
@@ -31,7 +31,8 @@ def log_messages(lines: DataFrame, images: AppendTable, changes: AppendTable) ->
     by a digest of their parsed fields, so a replay with other spacing or key order is not logged
     again, and neither is anything when the call is repeated. All choices are made on ids and
     digests, against only the days and captures that the batch touches. Only the captured ``lines``
-    that are chosen are parsed a second time.
+    that are chosen are parsed a second time. Changes are written in their order of arrival, which
+    already keeps a day's messages together.
     """
     digests = materialize(_digests(parse_messages(lines)))
     extent = Extent(digests, "pt", images.partitions["day"], images.partitions["captures"])
@@ -42,15 +43,15 @@ def log_messages(lines: DataFrame, images: AppendTable, changes: AppendTable) ->
     tops = even_join(tops, images.read(captures=blocks), ["capture_id"], "left_anti")
     tops = measure(tops.select("line_id"))
 
-    def chosen(rows: DataFrame, ids: DataFrame | Measured) -> DataFrame:
-        return lookup(rows, ids, ["line_id"], "left_semi")
+    def top(rows: DataFrame) -> DataFrame:
+        return lookup(rows, tops, ["line_id"], "left_semi")
 
-    taken = chosen(digests, tops).unionByName(_digests(logged))
+    taken = top(digests).unionByName(_digests(logged))
     firsts = first_unseen(digests, taken, ["content"], "line_id")
     concurrently(
         lines.sparkSession,
-        lambda: images.append(parse_messages(chosen(lines, tops)), gather=True),
-        lambda: changes.append(parse_messages(chosen(lines, firsts)), gather=True),
+        lambda: images.append(parse_messages(top(lines)), gather=True),
+        lambda: changes.append(parse_messages(with_ids(lines, firsts, "line_id"))),
     )
 
 

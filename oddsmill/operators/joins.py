@@ -101,6 +101,19 @@ def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose whole-number ``key`` occurs in ``ids``. A null is no id.
+
+    Up to 64 neighbouring ids share one row as its bits, so far more of them can be broadcast
+    before bulky ``rows`` have to be shuffled.
+    """
+    word, bit = f"shiftright(`{key}`, 6) AS _word", f"shiftleft(1L, int(`{key}` & 63))"
+    words = ids.selectExpr(word, f"{bit} AS _bits").groupBy("_word")
+    words = words.agg(F.bit_or("_bits").alias("_bits"))
+    found = lookup(rows.selectExpr("*", word), words, ["_word"])
+    return found.where(f"(_bits & {bit}) != 0").drop("_word", "_bits")
+
+
 def first_unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """For each key of ``rows`` that ``seen`` lacks, the least value of their unique ``order``."""
     claims = rows.select(*keys, order).unionByName(seen.select(*keys), allowMissingColumns=True)

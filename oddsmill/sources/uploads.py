@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import SECOND_MS, floor_to, wall_clock
 from oddsmill.operators.joins import lookup
 from oddsmill.operators.scans import before, running_sum, scan
-from oddsmill.session import materialize
+from oddsmill.session import COMPACT_CODEC, materialize
 from oddsmill.sources.landing import Source
 from oddsmill.sources.receipts import Receipts
 from oddsmill.sources.tables import NO_MARK, conform, read_folders
@@ -80,7 +80,8 @@ class UploadedLines:
         }
         rows = conform(source.with_verdict(lines).withColumns(described), _LINES)
         last += sizes.agg(F.sum("size")).first()[0]
-        self._receipts.take(new, lambda batch: rows.write.parquet(self._folder(batch)), mark=last)
+        writer = rows.write.option("compression", COMPACT_CODEC)
+        self._receipts.take(new, lambda batch: writer.parquet(self._folder(batch)), mark=last)
 
     def read(self, after: int = NO_MARK) -> DataFrame:
         """The lines of all imports, or of those numbered above ``after``."""
