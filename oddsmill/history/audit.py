Stop rescanning the history in load_lookup_cycle

Symptom: Every run read the whole stored history twice just to count what it added, and a bulk merge scanned the overlapping days twice.
Evidence: At ten times sf0.1 the query read 55.1 million rows in 132 scans and 260 stages; six of those scans covered the whole history.
Fix: A load returns the rows it appended, read back from their own days, and the report counts those. The merge takes the stored keys once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 6076 -> 3793 s, shuffle 5.21 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 8.03 -> 7.15 GB, longest task 52 -> 48 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 25168 -> 17522 s, shuffle 42.62 -> 41.04 GB, spill 6.56 -> 6.99 GB, read 44.57 -> 42.39 GB, longest task 128 -> 67 s, peak JVM execution memory of a task 1342 -> 1208 MB; with hot keys, at 1 GB of input CPU 5236 -> 5405 s, shuffle 5.20 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 7.18 GB, longest task 37 -> 52 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -102,14 +102,21 @@ def rows_per_market(history: DataFrame) -> DataFrame:
 
 
 def load_progress(
-    ticks: DataFrame, history: DataFrame, earlier: DataFrame, near: DataFrame | None = None
+    ticks: DataFrame,
+    history: DataFrame,
+    earlier: DataFrame | None = None,
+    *,
+    added: DataFrame | None = None,
 ) -> DataFrame:
-    """Per market: ``ticks``, rows ``added`` since :func:`rows_per_market` and ticks ``waiting``.
+    """Per market: ``ticks``, rows ``added`` by a load and ticks ``waiting``.
 
-    If a part of the history is known to hold all stored copies of the ticks, pass it as ``near``.
+    Pass the :func:`rows_per_market` of either the ``earlier`` history or the rows that were
+    ``added``. With the latter, ``history`` need only hold all stored copies of the ticks.
     Both sides meet in a union grouped by the tick key, where a join would shuffle them again.
     """
-    keys = (history if near is None else near).select(*TICK_KEY).distinct()
+    if (earlier is None) == (added is None):
+        raise ValueError("Pass the counts of either the earlier or the added rows.")
+    keys = history.select(*TICK_KEY).distinct()
     markets = (
         ticks.selectExpr(*TICK_KEY, "1 AS sent")
         .unionByName(keys.selectExpr("*", "0 AS sent"))
@@ -119,8 +126,10 @@ def load_progress(
         .groupBy("market_id")
         .agg(F.sum("n").alias("ticks"), F.expr("sum(if(is_stored, 0, n)) AS waiting"))
     )
-    counts = history.selectExpr("market_id", "1 AS n")
-    counts = counts.union(earlier.selectExpr("market_id", "-count"))
-    growth = counts.groupBy("market_id").agg(F.sum("n").alias("added"))
+    if added is None:
+        counts = history.selectExpr("market_id", "1 AS n")
+        counts = counts.union(earlier.selectExpr("market_id", "-count"))
+        added = counts.groupBy("market_id").agg(F.sum("n").alias("count"))
+    growth = added.withColumnRenamed("count", "added")
     joined = even_join(markets, growth, ["market_id"], "left").fillna(0, "added")
     return joined.select("market_id", "ticks", "added", "waiting")

@@ -49,16 +49,17 @@ def import_history(history: DailyTable, rows: DataFrame) -> None:
 
 def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose tick is not stored. Those of minutes without stored rows are not compared."""
-    minutes = measure(stored.selectExpr(_MINUTE).distinct())
-    if not minutes.size:
+    keys = measure(stored.select(*TICK_KEY).distinct())
+    if not keys.size:
         return batch
+    minutes = measure(keys.rows.selectExpr(_MINUTE).distinct())
     if not minutes.is_small:
-        return missing_from(batch, stored, TICK_KEY)
+        return missing_from(batch, keys, TICK_KEY)
     new, doubtful = (
         lookup(batch.selectExpr("*", _MINUTE), minutes, ["_minute"], how).drop("_minute")
         for how in ("left_anti", "left_semi")
     )
-    return new.unionByName(missing_from(doubtful, stored, TICK_KEY))
+    return new.unionByName(missing_from(doubtful, keys, TICK_KEY))
 
 
 def merge_unseen(history: DailyTable, batch: DataFrame) -> DataFrame:

@@ -50,26 +50,28 @@ class WaitingTicks:
         runners: DataFrame,
         history: DailyTable,
         mark: int,
-    ) -> None:
+    ) -> DataFrame:
         """Merge the new and held ticks of known ``runners`` into ``history`` and hold the rest.
 
         ``ticks`` are read several times, so write them out first. They may hold copies of a tick,
         of which ``fold`` makes one row. The list of awaited runners and its mark count last, so
         after a stop the same ticks are offered again and the merge skips those that got through.
-        With nothing new or due, nothing is written.
+        With nothing new or due, nothing is written. Returns the appended rows, read back.
         """
+        appended = history.read(day=[])
         last_mark, awaited, known = self.mark, self.awaited.read(), runner_index(runners)
         due, offered = lookup(awaited, known, RUNNER_KEY, "left_semi"), ticks
         if days := last_mark != NO_MARK and partitions_of(due, "day")[0]:
             offered = ticks.unionByName(self._released(due, days))
         elif mark <= last_mark:
-            return
+            return appended
 
         def load() -> None:
+            nonlocal appended
             # One shuffle by ranges of time brings both a tick's copies and a day's rows together.
             folded = fold(offered.repartitionByRange(*TICK_KEY))
             wide = wide_rows(best_prices(folded), known)
-            merge_unseen(history, write_out(wide, codec=COMPACT_CODEC))
+            appended = merge_unseen(history, write_out(wide, codec=COMPACT_CODEC))
 
         def hold() -> None:
             self.held.append(matching(ticks, newly, RUNNER_KEY))
@@ -79,6 +81,7 @@ class WaitingTicks:
         still = lookup(awaited, known, RUNNER_KEY, "left_anti")
         writes = [hold, load] if known.size else [hold]
         self.awaited.replace(still.unionByName(newly).distinct(), mark, alongside=writes)
+        return appended
 
     def _released(self, due: DataFrame, days: list[str]) -> DataFrame:
         """The held ticks of the ``due`` runners, or all of their days if that saves a shuffle.

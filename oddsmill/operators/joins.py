@@ -96,9 +96,13 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
-def missing_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose keys do not occur in ``others``. Either side may repeat a key heavily."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+def missing_from(rows: DataFrame, others: DataFrame | Measured, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys do not occur in ``others``. Either side may repeat a key heavily.
+
+    If ``others`` are measured already, they must be distinct keys.
+    """
+    distinct = others if isinstance(others, Measured) else others.select(*keys).distinct()
+    return lookup(rows, distinct, keys, "left_anti")
 
 
 def with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:

@@ -53,7 +53,7 @@ class OddsLoad:
     _ticks: dict[tuple[int, int], DataFrame] = dataclasses.field(default_factory=dict, init=False)
 
     @property
-    def stages(self) -> list[Callable[[], None]]:
+    def stages(self) -> list[Callable[[], DataFrame | None]]:
         """The stages in the order in which they run."""
         return [
             self.land_captures,
@@ -62,14 +62,18 @@ class OddsLoad:
             self.store_results,
         ]
 
-    def run(self) -> None:
-        """Run every stage, stopping with :class:`StageFailed` at the first that fails."""
+    def run(self) -> DataFrame:
+        """Run every stage, stopping with :class:`StageFailed` at the first that fails.
+
+        Returns the last stage's result: the rows that this run appended to the history.
+        """
         for stage in self.stages:
             logger.info("Running %s", stage.__name__)
             try:
-                stage()
+                result = stage()
             except Exception as error:
                 raise StageFailed(stage.__name__) from error
+        return result
 
     def land_captures(self) -> None:
         """Write new documents as JSON files and quarantine the malformed ones."""
@@ -93,15 +97,19 @@ class OddsLoad:
             wanted = even_join(newest.read(), seen.read(), ["market_id"], "left_semi")
             store.market_runners.replace(match_odds_runners(wanted, self.as_of), mark)
 
-    def store_results(self) -> None:
-        """Append to the history and the message logs, and request lookups of the markets seen."""
+    def store_results(self) -> DataFrame:
+        """Append to the history and the message logs, and request lookups of the markets seen.
+
+        Returns the history's new rows.
+        """
         steps = self._extend_history, self._log_messages, self._request_lookups
-        concurrently(self.warehouse.spark, *steps)
+        appended, _, _ = concurrently(self.warehouse.spark, *steps)
+        return appended
 
-    def _extend_history(self) -> None:
+    def _extend_history(self) -> DataFrame:
         """Load new and waiting ticks whose runner is known; the others go on waiting."""
         store = self.warehouse
-        store.waiting_ticks.load_or_hold(
+        return store.waiting_ticks.load_or_hold(
             self._ticks_after(store.waiting_ticks.mark),
             _fold,
             store.market_runners.read().withColumn("as_of", F.lit(self.as_of).cast("bigint")),

@@ -86,14 +86,14 @@ def load_lookup_cycle(
     )
     is_early, reports = _received_before(split_at), []
     for run, arrived in enumerate([is_early, ~is_early, F.lit(False)], start=1):
-        earlier = rows_per_market(warehouse.history.read())
         requests = warehouse.lookup_requests.read()
         answers = entries.answer_requests(requests, recorded, run * _REPLY_IDS_PER_RUN)
-        OddsLoad(warehouse, inputs.feed_lines().where(arrived), write_out(answers), as_of).run()
+        load = OddsLoad(warehouse, inputs.feed_lines().where(arrived), write_out(answers), as_of)
+        added = rows_per_market(load.run())
         messages = warehouse.logged_messages()
         near = warehouse.history.near(messages.selectExpr("pt AS timestamp"), "timestamp")
         asked = entries.requested_markets(warehouse.lookup_requests.read()).drop("slot")
-        progress = load_progress(to_ticks(messages), warehouse.history.read(), earlier, near)
+        progress = load_progress(to_ticks(messages), near, added=added)
         report = even_join(asked, progress, ["market_id"]).selectExpr(f"{run} AS run", "*")
         reports.append(write_out(report))
     return functools.reduce(DataFrame.unionByName, reports)

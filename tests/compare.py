@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from oddsmill.definitions import sql_definition
@@ -94,6 +95,17 @@ def rows_shuffled(spark, action) -> int:
     return sum(context.statusStore().lastStageAttempt(own).shuffleWriteRecords() for own in known)
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, which add their number to ``reads`` whenever they are computed."""
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema)
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that it ended up with."""
     frame.collect()

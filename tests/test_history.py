@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from oddsmill.functions.times import DAY_MS
 from oddsmill.history import queries, store
 from oddsmill.settings import BROADCAST_LIMIT, BULK_ROWS
-from oddsmill.sources.partitioned import DailyTable
+from oddsmill.sources.partitioned import DailyTable, Extent
 from tests import samples
-from tests.compare import rows_of, rows_shuffled
+from tests.compare import counting_reads, rows_of, rows_shuffled
 from tests.samples import T0, known_runners, wide_table
 
 
@@ -132,6 +132,20 @@ def test_long_runs_of_a_day_are_stored_without_a_shuffle(spark, warehouse, confi
     assert len(times) == len(set(times)) == 19_999
 
 
+@pytest.mark.parametrize("limit", [BROADCAST_LIMIT.default, 200, -1])
+def test_a_bulk_merge_scans_the_stored_rows_once(spark, warehouse, configure, monkeypatch, limit):
+    stored = [{}, {}, {"image": None}, {"timestamp": None}, {"market_id": None}]
+    new = [{"id": None}, {"id": None}, {"timestamp": T0 + 120_000}]
+    store.import_history(warehouse.history, samples.history(spark, *stored))
+
+    configure({BULK_ROWS.key: 1, BROADCAST_LIMIT.key: limit})
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(Extent, "narrow", lambda _, rows: counting_reads(rows, reads))
+    appended = store.merge_unseen(warehouse.history, samples.history(spark, *stored, *new))
+    assert rows_of(appended.drop("change_date")) == rows_of(samples.history(spark, *new))
+    assert reads.value == len(stored)
+
+
 def test_the_wide_table_is_published_for_sql(spark, data_sets):
     rows = queries.odds_wide(spark, data_sets["awkward"])
     assert rows_of(spark.sql("SELECT * FROM odds_wide")) == rows_of(rows)

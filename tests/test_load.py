@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from oddsmill.definitions import sql_definition
+from oddsmill.functions.times import DAY_MS
+from oddsmill.history.store import import_history
 from oddsmill.plans import queries
 from oddsmill.plans.load import OddsLoad, StageFailed
 from oddsmill.schemas import TICK_COLUMNS
@@ -128,6 +132,39 @@ def test_raw_files_load_like_the_tables_of_their_lines(spark, data_sets, tmp_pat
     assert {row.loaded for row in result.select("loaded").collect()} == {True, False}
 
 
+def test_the_lookup_cycle_reads_only_the_days_of_its_ticks(spark, tmp_path, monkeypatch):
+    def import_and_spoil(history, rows):
+        import_history(history, rows)
+        (path,) = Path(history.path).glob("day=2024-01-06/*/*/*.parquet")
+        path.write_text("corrupted on purpose: reading this day would fail")
+
+    early = change(None, 0, {"1.1": [runner(1), runner(2), runner(None)], None: [runner(1)]})
+    late = change("c", 1, {"1.1": [runner(1)], "1.2": [runner(1)]})
+    feed = [(1, 1, clock(T0 - 1), early), (2, 2, clock(T0), early), (3, 2, clock(T0), late)]
+    known = [samples.entry(market, 1.0, {1: "Alder", 2: "Birch"}) for market in ("1.1", "1.2")]
+    stored = [{"image": None}, {"image": None}, {"timestamp": T0 + 5 * DAY_MS}]
+    data = write_tables(
+        tmp_path,
+        feed_lines=[*feed, feed[-1]],
+        catalogue_responses=rows_of(samples.replies(spark, [samples.reply(*known)])),
+        odds_history=rows_of(samples.history(spark, *stored)),
+    )
+    monkeypatch.setattr(queries, "import_history", import_and_spoil)
+    assert rows_of(queries.load_lookup_cycle(spark, data, split_at=T0 // 1000)) == [
+        (1, "1.1", 0, 3, 0, 2),
+        (2, "1.1", 0, 4, 2, 1),
+        (2, "1.2", 0, 1, 0, 1),
+        (3, "1.1", 0, 4, 0, 1),
+        (3, "1.2", 0, 1, 1, 0),
+    ]
+
+
+def test_a_load_returns_just_the_rows_that_it_appended(warehouse):
+    assert_same_rows(rows_of(load(warehouse, FEED[:4]).run().select(*TICK_COLUMNS)), TICKS[:4])
+    assert_same_rows(rows_of(load(warehouse).run().select(*TICK_COLUMNS)), TICKS[4:5])
+    assert load(warehouse).run().isEmpty()
+
+
 def test_the_batch_load_and_the_stream_are_checked_as_one_history(spark, tmp_path):
     split, later = T0 + 5000, change("C9", 9000, {"1.200": [runner(21, back=(4, 5))]})
     feed = [(n, 1, clock(split - (n < 4)), body) for n, body in enumerate([*FEED, later])]
