Count outliers in place in shared_history_run

Symptom: Each quality check copied the odds of the stored history, one row per side, and then read that copy three times.
Evidence: At ten times sf0.1 the two outlier counts made up 30.4 of the 68.6 million rows read.
Fix: Scan the four needed columns of a stored history where they lie, size runners before splitting their sides, and push the busy markets down to the last scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5626 -> 5022 s, shuffle 6.66 -> 6.62 GB, spill 0.08 -> 0.00 GB, read 8.34 -> 6.97 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 24059 -> 18571 s, shuffle 41.96 -> 42.18 GB, spill 9.66 -> 6.17 GB, read 45.93 -> 40.22 GB, longest task 128 -> 92 s, peak JVM execution memory of a task 906 -> 923 MB; with hot keys, at 1 GB of input CPU 5612 -> 3405 s, shuffle 6.78 -> 6.73 GB, spill 0.04 -> 0.00 GB, read 8.56 -> 7.25 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -110,7 +110,8 @@ def shared_history_run(
     def checked(stage: str) -> DataFrame:
         history = warehouse.history.read()
         history.createOrReplaceTempView("odds_history")
-        report = run_checks(history.drop("change_date"), warehouse.quality_checkpoints)
+        rows = history.drop("change_date")
+        report = run_checks(rows, warehouse.quality_checkpoints, is_stored=True)
         return report.select(F.lit(stage).alias("stage"), "*")
 
     def runners() -> DataFrame:

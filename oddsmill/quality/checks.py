@@ -84,12 +84,15 @@ def growth_by_load(history: DataFrame) -> DataFrame:
     )
 
 
-def run_checks(history: DataFrame, checkpoints: AppendTable, until: int | None = None) -> DataFrame:
-    """Run all seven checks in two passes, save this run's checkpoint and return a row per check.
+def run_checks(
+    history: DataFrame, checkpoints: AppendTable, until: int | None = None, is_stored: bool = False
+) -> DataFrame:
+    """Run all seven checks, save this run's checkpoint and return a row per check.
 
     Growth and freshness pass only if strictly above the previous checkpoint; the others count
     faults and pass at zero. A check that fails never stops the rest. ``until`` is the first epoch
-    second that is too late to believe, if not the session's setting.
+    second that is too late to believe, if not the session's setting. The history is computed
+    twice and its odds are copied, unless it ``is_stored`` as Parquet and can be scanned in place.
     """
     spark = history.sparkSession
     instants = history.groupBy(*_INSTANT_KEY).agg(
@@ -109,7 +112,7 @@ def run_checks(history: DataFrame, checkpoints: AppendTable, until: int | None =
     )
     outliers, observed, previous = concurrently(
         spark,
-        lambda: count_outlying_odds(history),
+        lambda: count_outlying_odds(history, is_stored),
         totals.first,
         lambda: _last_checkpoint(checkpoints),
     )

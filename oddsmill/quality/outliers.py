@@ -20,6 +20,7 @@ LISTED_ODDS = 10_000
 _SIDE_KEY = (*RUNNER_KEY, "side")
 _QUARTILES = {"q1": 0.25, "q3": 0.75}
 _QUARTILE_ACCURACY = 1000
+_NAMED_RUNNERS = 1000
 
 
 def _fences() -> tuple[Column, Column]:
@@ -55,18 +56,32 @@ def _outlying_in_lists(odds: DataFrame) -> DataFrame:
     return fenced.where(_is_outside("odds"))
 
 
-def count_outlying_odds(history: DataFrame) -> int:
-    """The number of :func:`outlying_odds`, from a single pass over the history.
+def _near_markets(history: DataFrame, runners: DataFrame) -> DataFrame:
+    """The rows that may be of these ``runners``. Naming a few markets lets the scan skip files."""
+    markets = [row.market_id for row in runners.head(_NAMED_RUNNERS + 1)]
+    if len(markets) > _NAMED_RUNNERS or None in markets:
+        return history
+    return history.where(F.col("market_id").isin(markets))
+
+
+def count_outlying_odds(history: DataFrame, is_stored: bool = False) -> int:
+    """The number of :func:`outlying_odds`.
 
     Most runners have few odds, which are shuffled once, as a list under one copy of their key.
-    Only the busy ones need the range-partitioned histogram.
+    Only the busy ones need the range-partitioned histogram. A history that ``is_stored`` as Parquet
+    is scanned where it lies; any other is computed once, into a copy of the four columns needed.
     """
-    odds = write_out(odds_by_side(history, *RUNNER_KEY), codec=COMPACT_CODEC)
-    sizes = odds.groupBy(*_SIDE_KEY).count()
+    history = history.select(*RUNNER_KEY, "batb_odds", "batl_odds")
+    if not is_stored:
+        history = write_out(history, codec=COMPACT_CODEC)
+    longer_side = F.greatest(F.count("batb_odds"), F.count("batl_odds"))
+    sizes = history.groupBy(*RUNNER_KEY).agg(longer_side.alias("count"))
     busy = measure(sizes.where(F.col("count") > LISTED_ODDS).drop("count"))
-    count = _outlying_in_lists(lookup(odds, busy, _SIDE_KEY, "left_anti")).count()
+    quiet_rows = lookup(history, busy, RUNNER_KEY, "left_anti")
+    count = _outlying_in_lists(odds_by_side(quiet_rows, *RUNNER_KEY)).count()
     if busy.size:
-        values = _outlying_values(lookup(odds, busy, _SIDE_KEY, "left_semi"))
+        busy_rows = lookup(_near_markets(history, busy.rows), busy, RUNNER_KEY, "left_semi")
+        values = _outlying_values(odds_by_side(busy_rows, *RUNNER_KEY))
         count += values.agg(F.sum("weight")).first()[0] or 0
     return count
 

@@ -12,7 +12,7 @@ from oddsmill.definitions import sql_definition
 from oddsmill.quality import checks, outliers, profiles, queries, rules
 from oddsmill.sources.inputs import Inputs
 from tests import samples
-from tests.compare import assert_same_rows, connect, rows_of, rows_shuffled
+from tests.compare import assert_same_rows, connect, final_plan, rows_of, rows_shuffled
 from tests.samples import T0
 
 
@@ -134,3 +134,32 @@ def test_outliers_of_busy_and_quiet_runners_are_counted_alike(spark):
     assert outliers.count_outlying_odds(history) == outliers.outlying_odds(
         history.selectExpr("*", "0L AS timestamp", "'c' AS image")
     ).count() > 0
+
+
+@pytest.mark.parametrize(
+    ("market", "named", "is_pruned"), [("'1.1'", 2, True), ("'1.1'", 1, False), ("NULL", 2, False)]
+)
+def test_outliers_of_a_stored_history_are_counted_without_a_copy(
+    spark, tmp_path, configure, monkeypatch, market, named, is_pruned
+):
+    spark.range(5 * outliers.LISTED_ODDS).selectExpr(
+        f"if(id % 2 = 0, {market}, string(id % 999)) AS market_id",
+        "if(id % 500 = 0, 'quiet', if(id % 4 = 0, NULL, '1')) AS id",
+        "if(id % 37 = 0, 90D, 1D + id % 101 / 7) AS batb_odds",
+        "if(id % 7 = 0, pow(2, id % 11), if(id % 99 = 0, double('NaN'), NULL)) AS batl_odds",
+        "0L AS timestamp",
+        "'c' AS image",
+    ).write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    expected, histogram, plans = outliers.outlying_odds(history).count(), outliers.histogram, []
+
+    def record(odds, *details):
+        plans.append(final_plan(odds))
+        return histogram(odds, *details)
+
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    monkeypatch.setattr(outliers, "write_out", samples.fail)
+    monkeypatch.setattr(outliers, "histogram", record)
+    monkeypatch.setattr(outliers, "_NAMED_RUNNERS", named)
+    assert outliers.count_outlying_odds(history, is_stored=True) == expected > 0
+    assert ("EqualTo(market_id,1.1)" in plans[0]) == is_pruned
