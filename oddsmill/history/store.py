@@ -62,14 +62,15 @@ def _unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return new.unionByName(missing_from(doubtful, keys, TICK_KEY))
 
 
-def merge_unseen(history: DailyTable, batch: DataFrame) -> DataFrame:
+def merge_unseen(history: DailyTable, batch: DataFrame, extent: Extent | None = None) -> DataFrame:
     """Append the wide rows whose tick is not stored yet, and return them read back.
 
     A tick keeps the values of its first load, so retries and changed volumes add nothing. Only the
     batch's days are read, and of those only the keys near its times are shuffled. The batch is
-    read several times, so materialize one that is costly to compute.
+    read several times, so materialize one that is costly to compute, and pass its ``extent`` in
+    timestamps and days if that is known.
     """
-    extent = Extent(batch, "timestamp", history.partitions["day"])
+    extent = extent or Extent(batch, "timestamp", history.partitions["day"])
     days = extent.partitions[0]
     stored = extent.narrow(history.read(day=days))
     if extent.rows < BULK_ROWS.get():

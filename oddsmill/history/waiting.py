@@ -12,13 +12,18 @@ from oddsmill.history.store import merge_unseen
 from oddsmill.history.wide import left_waiting, runner_index, wide_rows
 from oddsmill.operators.joins import lookup, matching, measure, skew_join
 from oddsmill.schemas import RUNNER_KEY, TICK_KEY
-from oddsmill.session import COMPACT_CODEC, materialize, write_out
-from oddsmill.sources.partitioned import AppendTable, DailyTable, day_of, partitions_of
+from oddsmill.session import materialize
+from oddsmill.sources.partitioned import AppendTable, DailyTable, Extent, day_of, partitions_of
 from oddsmill.sources.tables import NO_MARK, Table
 
 _DAY = day_of("timestamp")
 
 
+def runner_days(ticks: DataFrame) -> DataFrame:
+    """One row for each runner and ``day`` that has ticks."""
+    return ticks.selectExpr(*RUNNER_KEY, f"{_DAY} AS day").distinct()
+
+
 class WaitingTicks:
     """The ``held`` ticks, appended once and kept by day, and a list of the runners they wait for.
 
@@ -50,13 +55,15 @@ class WaitingTicks:
         runners: DataFrame,
         history: DailyTable,
         mark: int,
+        named: DataFrame | None = None,
     ) -> DataFrame:
         """Merge the new and held ticks of known ``runners`` into ``history`` and hold the rest.
 
         ``ticks`` are read several times, so write them out first. They may hold copies of a tick,
-        of which ``fold`` makes one row. The list of awaited runners and its mark count last, so
-        after a stop the same ticks are offered again and the merge skips those that got through.
-        With nothing new or due, nothing is written. Returns the appended rows, read back.
+        of which ``fold`` makes one row. Their :func:`runner_days`, if at hand, go in ``named``.
+        The list of awaited runners and its mark count last, so after a stop the same ticks are
+        offered again and the merge skips those that got through. With nothing new or due, nothing
+        is written. Returns the appended rows, read back.
         """
         appended = history.read(day=[])
         last_mark, awaited, known = self.mark, self.awaited.read(), runner_index(runners)
@@ -71,13 +78,13 @@ class WaitingTicks:
             # One shuffle by ranges of time brings both a tick's copies and a day's rows together.
             folded = fold(offered.repartitionByRange(*TICK_KEY))
             wide = wide_rows(best_prices(folded), known)
-            appended = merge_unseen(history, write_out(wide, codec=COMPACT_CODEC))
+            batch, extent = Extent.on_writing(wide, "timestamp", history.partitions["day"])
+            appended = merge_unseen(history, batch, extent)
 
         def hold() -> None:
             self.held.append(matching(ticks, newly, RUNNER_KEY))
 
-        named = ticks.selectExpr(*RUNNER_KEY, f"{_DAY} AS day").distinct()
-        newly = materialize(left_waiting(named, known))
+        newly = materialize(left_waiting(runner_days(ticks) if named is None else named, known))
         still = lookup(awaited, known, RUNNER_KEY, "left_anti")
         writes = [hold, load] if known.size else [hold]
         self.awaited.replace(still.unionByName(newly).distinct(), mark, alongside=writes)

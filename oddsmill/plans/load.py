@@ -10,7 +10,7 @@ from __future__ import annotations
 import dataclasses
 import logging
 from collections.abc import Callable
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ from oddsmill.feed.messages import parse_messages
 from oddsmill.feed.ticks import merge_changes, saved_changes
 from oddsmill.functions.times import SECOND_MS, utc_millis
 from oddsmill.history.store import import_history
+from oddsmill.history.waiting import runner_days
 from oddsmill.operators.joins import even_join, skew_join
-from oddsmill.session import concurrently
+from oddsmill.session import concurrently, materialize
 from oddsmill.sources.tables import NO_MARK
 from oddsmill.sources.warehouse import Warehouse
 
@@ -38,6 +39,13 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
+class _Ticks(NamedTuple):
+    """Parsed ticks with their copies, and the far shorter list of their runners and days."""
+
+    changes: DataFrame
+    named: DataFrame
+
+
 @dataclasses.dataclass(frozen=True)
 class OddsLoad:
     """One run of the load. The inputs may overlap those of earlier runs.
@@ -50,7 +58,7 @@ class OddsLoad:
     catalogue_replies: DataFrame
     as_of: int
     earlier_history: DataFrame | None = None
-    _ticks: dict[tuple[int, int], DataFrame] = dataclasses.field(default_factory=dict, init=False)
+    _ticks: dict[tuple[int, int], _Ticks] = dataclasses.field(default_factory=dict, init=False)
 
     @property
     def stages(self) -> list[Callable[[], DataFrame | None]]:
@@ -109,12 +117,14 @@ class OddsLoad:
     def _extend_history(self) -> DataFrame:
         """Load new and waiting ticks whose runner is known; the others go on waiting."""
         store = self.warehouse
+        ticks = self._ticks_after(store.waiting_ticks.mark)
         return store.waiting_ticks.load_or_hold(
-            self._ticks_after(store.waiting_ticks.mark),
+            ticks.changes,
             _fold,
             store.market_runners.read().withColumn("as_of", F.lit(self.as_of).cast("bigint")),
             store.history,
             store.landed_feed.mark,
+            ticks.named,
         )
 
     def _log_messages(self) -> None:
@@ -128,8 +138,8 @@ class OddsLoad:
         store, progress = self.warehouse, self.warehouse.progress("listed_markets")
         seen, listed, landed = store.markets_seen, progress.latest()[1], store.landed_feed.mark
         if landed > listed:
-            known, markets = seen.read(), self._ticks_after(listed).select("market_id").distinct()
-            new = skew_join(markets, known, ["market_id"], "left_anti")
+            known, named = seen.read(), self._ticks_after(listed).named
+            new = skew_join(named.select("market_id").distinct(), known, ["market_id"], "left_anti")
             if seen.mark == NO_MARK or not new.isEmpty():
                 seen.replace(known.unionByName(new), landed)
             progress.note(landed)
@@ -150,12 +160,13 @@ class OddsLoad:
         if self.earlier_history is not None and not self.warehouse.history.days():
             import_history(self.warehouse.history, self.earlier_history)
 
-    def _ticks_after(self, mark: int) -> DataFrame:
-        """The ticks landed after a mark with their copies, parsed once for the stages that ask."""
+    def _ticks_after(self, mark: int) -> _Ticks:
+        """The ticks landed after a mark, parsed and listed once for the stages that ask."""
         landed = self.warehouse.landed_feed
         batches = mark, landed.mark
         if batches not in self._ticks:
-            self._ticks[batches] = saved_changes(parse_messages(landed.read(after=mark)))
+            changes = saved_changes(parse_messages(landed.read(after=mark)))
+            self._ticks[batches] = _Ticks(changes, materialize(runner_days(changes)))
         return self._ticks[batches]
 
 

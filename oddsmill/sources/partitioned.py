@@ -13,12 +13,12 @@ import uuid
 from collections.abc import Iterable, Mapping
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from oddsmill.functions.times import DAY_MS, HOUR_MS, LOCAL_OFFSET_HOURS
 from oddsmill.operators.joins import Measured, lookup
-from oddsmill.session import COMPACT_CODEC
+from oddsmill.session import COMPACT_CODEC, write_out
 from oddsmill.sources import files
 from oddsmill.sources.tables import conform, read_folders
 
@@ -29,6 +29,7 @@ _CENTURY_MS = (946_684_800_000, 4_102_444_799_999)
 _ID_BLOCKS = 1024
 _BYTES_PER_VALUE = 48
 _LEAST_ROWS_PER_FILE = 5000
+_STRAY_SHARE = 0.01
 _FIRST_VERSION = "000000"
 
 
@@ -49,15 +50,31 @@ def partitions_of(rows: DataFrame, *partitions: str) -> list[list]:
     return list(rows.selectExpr(*(f"collect_set({own})" for own in partitions)).first())
 
 
+def _extent_figures(name: str, partitions: Iterable[str]) -> list[Column]:
+    figures = [f"min({name})", f"max({name})", f"count_if({name} IS NULL)", "count(*)"]
+    figures += [f"collect_set({own})" for own in partitions]
+    return [F.expr(sql).alias(f"figure_{number}") for number, sql in enumerate(figures)]
+
+
 class Extent:
     """Where a batch lies in one whole-number column, and its ``partitions``, from a single pass."""
 
-    def __init__(self, batch: DataFrame, name: str, *partitions: str) -> None:
+    def __init__(
+        self, batch: DataFrame, name: str, *partitions: str, found: Iterable | None = None
+    ) -> None:
         self._values = batch.select(name)
-        figures = f"min({name})", f"max({name})", f"count_if({name} IS NULL)", "count(*)"
-        found = batch.selectExpr(*figures, *(f"collect_set({own})" for own in partitions)).first()
+        if found is None:
+            found = batch.select(*_extent_figures(name, partitions)).first()
         self._low, self._high, self._nulls, self.rows, *self.partitions = found
 
+    @classmethod
+    def on_writing(cls, rows: DataFrame, name: str, *partitions: str) -> tuple[DataFrame, Self]:
+        """Write ``rows`` out and return them with their extent, which is taken along the way."""
+        seen = Observation()
+        observed = rows.observe(seen, *_extent_figures(name, partitions))
+        batch = write_out(observed, codec=COMPACT_CODEC)
+        return batch, cls(batch, name, *partitions, found=seen.get.values())
+
     def narrow(self, stored: DataFrame) -> DataFrame:
         """Drop ``stored`` rows that a join with the batch on that column could not match.
 
@@ -138,14 +155,20 @@ class DailyTable(AppendTable):
     def scattered(self, rows: DataFrame) -> bool | Column:
         """Which ``rows`` to ``gather``: those of the days that would otherwise get tiny files.
 
-        The other days come in runs long enough to be written without a shuffle.
+        The other days come in runs long enough to be written without a shuffle. Setting the two
+        kinds apart takes a second scan, which a few stray rows in a few files are not worth.
         """
         places = (F.expr(sql).alias(name) for name, sql in self.partitions.items())
         sizes = rows.select(F.spark_partition_id().alias("task"), *places)
         sizes = sizes.groupBy("task", *self.partitions).count()
-        days = sizes.groupBy("day").agg(F.avg("count") < _LEAST_ROWS_PER_FILE).collect()
-        thin = [day for day, is_thin in days if is_thin]
-        return F.col("day").isin(thin) if 0 < len(thin) < len(days) else bool(thin)
+        totals = F.sum("count").alias("rows"), F.count("*").alias("files")
+        days = sizes.groupBy("day").agg(*totals).collect()
+        thin = [own for own in days if own.rows < _LEAST_ROWS_PER_FILE * own.files]
+        few_rows = sum(own.rows for own in thin) <= _STRAY_SHARE * sum(own.rows for own in days)
+        few_files = sum(own.files for own in thin) <= sum(own.files for own in days) / 2
+        if few_rows and few_files:
+            return False
+        return F.col("day").isin([own.day for own in thin]) if len(thin) < len(days) else True
 
     def append(
         self, rows: DataFrame, gather: bool | Column = False, days: Iterable[str] = ("*",)

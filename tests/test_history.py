@@ -132,6 +132,31 @@ def test_long_runs_of_a_day_are_stored_without_a_shuffle(spark, warehouse, confi
     assert len(times) == len(set(times)) == 19_999
 
 
+@pytest.mark.parametrize(("strays", "days", "scans"), [(10, 1, 2), (1000, 1, 3), (10, 10, 3)])
+def test_only_many_stray_rows_or_files_get_a_scan_of_their_own(
+    spark, warehouse, strays, days, scans
+):
+    offsets = spark.range(10_000, numPartitions=1).toDF("offset")
+    time = F.expr(f"{T0} + if(offset < {strays}, 1 + offset % {days}, 0) * {DAY_MS}")
+    rows = offsets.crossJoin(F.broadcast(samples.history(spark, {})))
+    rows, reads = rows.withColumn("timestamp", time), spark.sparkContext.accumulator(0)
+    store.import_history(warehouse.history, counting_reads(rows, reads))
+    assert reads.value == scans * 10_000
+    assert warehouse.history.read().count() == 10_000
+    assert len(warehouse.history.days()) == 1 + days
+
+
+@pytest.mark.parametrize("times", [[], [None], [T0, T0, T0 + DAY_MS, 0, None]])
+def test_an_extent_taken_on_writing_equals_a_scanned_one(spark, warehouse, times):
+    stored = samples.history(spark, *({"timestamp": time} for time in [*times, T0 + 1]))
+    rows = samples.frame(spark, [(time,) for time in times], "timestamp bigint").repartition(3)
+    day = warehouse.history.partitions["day"]
+    batch, extent = Extent.on_writing(rows, "timestamp", day)
+    assert extent.rows == batch.count() == len(times)
+    assert sorted(extent.partitions[0]) == sorted(Extent(rows, "timestamp", day).partitions[0])
+    assert rows_of(extent.narrow(stored).select("timestamp")) == rows_of(rows)
+
+
 @pytest.mark.parametrize("limit", [BROADCAST_LIMIT.default, 200, -1])
 def test_a_bulk_merge_scans_the_stored_rows_once(spark, warehouse, configure, monkeypatch, limit):
     stored = [{}, {}, {"image": None}, {"timestamp": None}, {"market_id": None}]

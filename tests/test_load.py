@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from oddsmill.definitions import sql_definition
+from oddsmill.feed.ticks import saved_changes
 from oddsmill.functions.times import DAY_MS
 from oddsmill.history.store import import_history
 from oddsmill.plans import queries
@@ -16,7 +17,13 @@ from oddsmill.sources.tables import NO_MARK, Attempts
 from oddsmill.sources.warehouse import Warehouse
 from tests import samples
 from tests.awkward import clock, write_tables
-from tests.compare import assert_matches_definition, assert_same_rows, connect, rows_of
+from tests.compare import (
+    assert_matches_definition,
+    assert_same_rows,
+    connect,
+    counting_reads,
+    rows_of,
+)
 from tests.samples import AS_OF, FEED, T0, TICKS, change, runner
 
 
@@ -159,6 +166,19 @@ def test_the_lookup_cycle_reads_only_the_days_of_its_ticks(spark, tmp_path, monk
     ]
 
 
+def test_markets_and_awaited_runners_are_listed_from_one_scan(spark, warehouse, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        "oddsmill.plans.load.saved_changes", lambda own: counting_reads(saved_changes(own), reads)
+    )
+    line = change("c", 0, {"1.1": [runner(1)], "1.2": [runner(None)], None: [runner(1)]})
+    load(warehouse, [line, line]).run()
+    assert set(rows_of(warehouse.markets_seen.read())) == {("1.1",), ("1.2",), (None,)}
+    assert rows_of(warehouse.waiting_ticks.awaited.read()) == [("1.1", "1", "2024-01-01")]
+    # One scan for both lists and one to hold the ticks.
+    assert reads.value == 2 * 6
+
+
 def test_a_load_returns_just_the_rows_that_it_appended(warehouse):
     assert_same_rows(rows_of(load(warehouse, FEED[:4]).run().select(*TICK_COLUMNS)), TICKS[:4])
     assert_same_rows(rows_of(load(warehouse).run().select(*TICK_COLUMNS)), TICKS[4:5])
